@@ -8,6 +8,7 @@ shuffle partitions.
 from __future__ import annotations
 
 import decimal
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -22,7 +23,7 @@ from tallyhouse.session import shuffle_partitions
 FIRST_KEY = 101
 
 # Keeps a small batch from being cut into as many files as a full table.
-_LEAST_ROWS_PER_RANGE = 10_000
+_ROWS_WORTH_A_RANGE = 10_000
 
 
 def number_rows(
@@ -86,7 +87,7 @@ class KeyRanges:
         count, quantiles = rows.selectExpr(
             "count(*)", f"percentile_approx({identifier(key)}, {shares}, {20 * most})"
         ).first()
-        wanted = min(most, count // _LEAST_ROWS_PER_RANGE)
+        wanted = min(most, math.ceil(count / _ROWS_WORTH_A_RANGE))
         bounds = sorted({quantiles[each * most // wanted - 1] for each in range(1, wanted)})
         if not bounds:
             return cls(key, bounds, [count])

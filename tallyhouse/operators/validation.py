@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import identifier, literal
 from tallyhouse.functions.values import RawValue, is_number
@@ -34,7 +35,14 @@ def conform(rows: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFr
 
 def good_rows(rows: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """The conformed rows that have no fault."""
-    return conform(rows, layout, keep).where(GOOD).drop("faults")
+    return _where_faults(conform(rows, layout, keep), GOOD).drop("faults")
+
+
+def bad_rows(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with any fault in the layout's columns, as they came, and their ``faults``."""
+    checked = [identifier(name) for name in rows.columns if name in layout.names]
+    with_raw = conform(rows.selectExpr(*checked, "struct(*) AS _raw"), layout, ["_raw"])
+    return _where_faults(with_raw, BAD).select("_raw.*", "faults")
 
 
 def convert(
@@ -68,6 +76,15 @@ def value_rules(field: Field) -> list[str]:
     return [rule for rule in applies if applies[rule]]
 
 
+def _where_faults(checked: DataFrame, condition: str) -> DataFrame:
+    """Filter on ``faults`` behind a one-row explode, which the optimiser cannot push a filter past.
+
+    Pushed down, the filter would repeat every conversion. Any later join would then infer one
+    constraint per subset of the converted columns, and never finish planning.
+    """
+    return checked.withColumn("faults", F.explode(F.array("faults"))).where(condition)
+
+
 def _fault(field: Field, missing: str, numeric: str) -> str:
     def label(rule: str) -> str:
         return literal(f"{field.name}:{rule}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.layout import Layout
@@ -80,46 +80,57 @@ class Star:
         fact, days, rejects = (self.table(n).read() for n in (FACT_TABLE, CALENDAR_TABLE, REJECTS_TABLE))
         return StarTables(fact, self._members(), days, rejects)
 
-    def publish(self, through_load: int) -> None:
-        self.release.publish(map(self._view, _LAYOUTS), through_load)
-
-    def add_lines(self, lines: DataFrame, run: Run) -> dict[str, int]:
-        """Add the staged lines that the build lacks. Stored rows and keys never change.
+    def add_lines(self, staged: Snapshot, run: Run) -> None:
+        """Add the staged lines that the build lacks, and publish it. Stored keys never change.
 
         Members are stored before the fact rows that use them, and each table takes only what it
-        lacks, so a stopped call can be repeated. Returns the first new value of each key column.
+        lacks, so a stopped call can be repeated.
         """
         spark, fact = self.warehouse.spark, self.table(FACT_TABLE)
         with scratch_scope(spark):
             if fact.load_ids():
-                lines = materialize(absent_rows(lines, fact.read(), "row_id"))
-            fitting = lines.where(FITS_FACT)
-            ranges, _, _, *first_member_keys = run_together(
+                fresh = absent_rows(staged.rows, fact.read(), "row_id")
+                staged = staged._replace(rows=materialize(fresh))
+            fitting = staged.rows.where(FITS_FACT)
+            ranges, *_ = run_together(
                 spark,
                 partial(KeyRanges.measure, fitting, "row_id"),
-                partial(self._add_rejects, lines),
+                partial(self._add_rejects, staged),
                 partial(self._add_calendar, run),
-                *(partial(self._add_members, each, lines, run) for each in DIMENSIONS),
+                *(partial(self._add_members, each, staged, run) for each in DIMENSIONS),
             )
             with run.step(f"create_{FACT_TABLE}"):
                 first_key = _next_key(fact, "sales_id")
                 if ranges.row_count:
-                    fact.append(ranges.number(fact_rows(fitting, self._members()), "sales_id", first_key))
+                    rows = ranges.number(fact_rows(fitting, self._members()), "sales_id", first_key)
+                    _append(fact, rows, staged)
+        self.release.publish(map(self._view, _LAYOUTS), staged.last_load)
         run.rows_count = first_key - FIRST_KEY + ranges.row_count
-        return {"sales_id": first_key, **{d.key: k for d, k in zip(DIMENSIONS, first_member_keys)}}
 
-    def _add_members(self, dimension: Dimension, lines: DataFrame, run: Run) -> int:
+    def added_after(self, staging_load: int) -> DataFrame:
+        """The fact rows that later staging loads brought, each with ``new_customer``, ``new_geo``
+        and so on to tell which of its members came with those loads too.
+        """
+
+        def added(name: str) -> DataFrame:
+            return self.table(name).read_loads(staging_load + 1).drop("load_id")
+
+        def is_new(dimension: Dimension) -> Column:
+            first_new_key = added(dimension.table_name).agg(F.min(dimension.key)).scalar()
+            return F.coalesce(F.col(dimension.key) >= first_new_key, F.lit(False))
+
+        return added(FACT_TABLE).withColumns({f"new_{each.name}": is_new(each) for each in DIMENSIONS})
+
+    def _add_members(self, dimension: Dimension, staged: Snapshot, run: Run) -> None:
         with run.step(f"create_{dimension.table_name}"):
             table = self.table(dimension.table_name)
-            first_key = _next_key(table, dimension.key)
-            if first_key == FIRST_KEY:
-                members = dimension.members(lines)
-            else:
-                members = dimension.new_members(lines, table.read())
-            keyed = dimension.with_keys(members, first_key)
-            if first_key == FIRST_KEY or not keyed.isEmpty():
-                table.append(keyed)
-            return first_key
+            if not table.load_ids():
+                _append(table, dimension.build(staged.rows), staged)
+                return
+            members = dimension.new_members(staged.rows, table.read())
+            keyed = dimension.with_keys(members, _next_key(table, dimension.key))
+            if not keyed.isEmpty():
+                _append(table, keyed, staged)
 
     def _add_calendar(self, run: Run) -> None:
         with run.step(f"create_{CALENDAR_TABLE}"):
@@ -127,9 +138,11 @@ class Star:
             if not table.load_ids():
                 table.append(calendar(self.warehouse.spark))
 
-    def _add_rejects(self, lines: DataFrame) -> None:
-        table, misfits = self.table(REJECTS_TABLE), misfit_lines(lines).hint("rebalance")
-        table.append(absent_rows(misfits, table.read(), "row_id") if table.load_ids() else misfits)
+    def _add_rejects(self, staged: Snapshot) -> None:
+        table, misfits = self.table(REJECTS_TABLE), misfit_lines(staged.rows).hint("rebalance")
+        if table.load_ids():
+            misfits = absent_rows(misfits, table.read(), "row_id")
+        _append(table, misfits, staged)
 
     def _members(self) -> dict[Dimension, DataFrame]:
         return {each: self.table(each.table_name).read() for each in DIMENSIONS}
@@ -140,35 +153,23 @@ class Star:
 
 
 def run_star_job(warehouse: Warehouse, table_name: str = "orders") -> Star:
-    """Rebuild the star from a staging table and log the run."""
+    """Build a new star from staging and log the run. Until it is whole, readers keep the last."""
     with logged_run(warehouse, STAR_JOB) as run:
-        return rebuild_star(run, warehouse, staging_table(warehouse, table_name).snapshot())
-
-
-def rebuild_star(run: Run, warehouse: Warehouse, staged: Snapshot) -> Star:
-    """Build a new star and publish it. Until then, readers keep the whole of the last one."""
-    star = Star.begin(warehouse)
-    star.add_lines(staged.rows, run)
-    star.publish(staged.last_load)
+        star = Star.begin(warehouse)
+        star.add_lines(staging_table(warehouse, table_name).snapshot(), run)
     return star
 
 
 def update_star(warehouse: Warehouse, table_name: str = "orders") -> DataFrame:
     """Extend the published star with the staging loads that came after it, and log the run.
 
-    Returns the added fact rows, with ``new_customer``, ``new_geo`` and so on telling which of their
-    members are new too. Corrections to lines that the star already has need a rebuild.
+    Returns the added fact rows. Corrections to lines that the star already has need a rebuild.
     """
     with logged_run(warehouse, STAR_JOB) as run:
-        staging = staging_table(warehouse, table_name)
         star = Star.current(warehouse)
-        last_load = staging.last_load()
-        lines = staging.read_loads(star.release.through_load + 1, last_load).drop("load_id")
-        first_keys = star.add_lines(lines, run)
-        star.publish(last_load)
-    fact = star.table(FACT_TABLE).read()
-    flags = (f"{each.key} >= {first_keys[each.key]} AS new_{each.name}" for each in DIMENSIONS)
-    return fact.where(f"sales_id >= {first_keys['sales_id']}").selectExpr("*", *flags)
+        covered = star.release.through_load
+        star.add_lines(staging_table(warehouse, table_name).snapshot(after=covered), run)
+    return star.added_after(covered)
 
 
 def refresh_dimension(table: RefreshTable, dimension: Dimension, lines: DataFrame) -> None:
@@ -181,6 +182,11 @@ def _pointer(warehouse: Warehouse) -> Table:
     return warehouse.table(Table, warehouse.mart, "star_release")
 
 
+def _append(table: LoadTable, rows: DataFrame, staged: Snapshot) -> None:
+    """Store rows under the id of the staging load that they came with, or else the next free id."""
+    table.append(rows, max(staged.last_load, table.last_load() + 1))
+
+
 def _next_key(table: LoadTable, key: str) -> int:
     """Keys rise from load to load, so only the newest load with any rows has to be read."""
     for load_id in reversed(table.load_ids()):

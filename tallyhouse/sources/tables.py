@@ -172,10 +172,10 @@ class LoadTable(Table):
         rows = self.read_loads() if load_id is None else self.read_loads(load_id, load_id)
         return rows.drop("load_id")
 
-    def snapshot(self) -> Snapshot:
-        """Pin the current rows, so that many reads agree whatever is loaded or rewritten later."""
+    def snapshot(self, after: int = NO_LOAD) -> Snapshot:
+        """Pin all rows, or those loaded ``after`` a load, against later loads and rewrites."""
         last = self.last_load()
-        rows = self.read_loads(last=last).drop("load_id")
+        rows = self.read_loads(after + 1, last).drop("load_id")
         folders = sorted(_folders(rows))
         # The recursive lookup keeps Spark from reading partition values out of the folder names.
         reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", "true")

@@ -16,6 +16,7 @@ from tallyhouse.plans.row_loads import load_rows
 from tallyhouse.plans.staging import StagingTable
 from tallyhouse.plans.star import STAR_JOB, Star
 from tallyhouse.sources.files import empty_files, stream_files
+from tallyhouse.sources.tables import Snapshot
 from tallyhouse.streaming.batches import Schedule, start
 from tallyhouse.warehouse import Warehouse
 
@@ -50,7 +51,6 @@ def feed_star(warehouse: Warehouse, lines: DataFrame, schedule: Schedule) -> Str
     def add(batch: DataFrame) -> None:
         with logged_run(warehouse, STAR_JOB) as run:
             star = Star.current(warehouse)
-            star.add_lines(batch, run)
-            star.publish(star.release.through_load)
+            star.add_lines(Snapshot(batch, star.release.through_load), run)
 
     return start(lines, add, schedule)

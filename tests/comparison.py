@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path
 
@@ -37,6 +38,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_same_rows(actual, expected) -> None:
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
