@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.cleaning import normalize_headers
 from tallyhouse.plans import backfills, publishing
-from tallyhouse.plans.audit import job_log, logged_job
+from tallyhouse.plans.audit import apply_run_reports, job_log, logged_job
 from tallyhouse.plans.daily import run_daily
 from tallyhouse.plans.file_loads import load_sheet, store_delivery_account
 from tallyhouse.plans.orders_job import run_csv_load, run_orders_job
@@ -19,8 +19,9 @@ from tallyhouse.plans.staging import create_staging_tables, staging_table
 from tallyhouse.plans.star import Star, run_star_job, update_star
 from tallyhouse.reports.mart import reconciliation
 from tallyhouse.session import build_session
+from tallyhouse.sources.datasets import read_dataset, stream_dataset
+from tallyhouse.streaming import loads, summaries
 from tallyhouse.streaming.batches import Schedule
-from tallyhouse.streaming.loads import watch_workbooks
 from tallyhouse.warehouse import Warehouse
 
 _LAYERS = ("staging", "core", "mart", "audit")
@@ -28,6 +29,7 @@ _ROWS_SHOWN = 1000
 
 _ARGUMENTS = {
     "folder": {"help": "the folder that holds the input"},
+    "exports": {"help": "the folder of exported tables, each as <name>.parquet"},
     "statement": {"help": "one Spark SQL statement"},
     "--table": {"default": "orders", "help": "the staging table (default: orders)"},
     "--sheet": {"default": "Orders", "help": "the sheet to read (default: Orders)"},
@@ -120,11 +122,61 @@ def _repair_postal_codes(warehouse: Warehouse, args: argparse.Namespace) -> None
     backfills.backfill(staging_table(warehouse, args.table))
 
 
+@_command("exports", "--table")
+def _fill_from_sheets(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fill the staged lines' manager and return flag from people_sheet and return_sheet."""
+    sheets = (_export(warehouse, args, name) for name in ("people_sheet", "return_sheet"))
+    backfills.fill_manager_and_returned(staging_table(warehouse, args.table), *sheets)
+
+
+@_command("exports")
+def _log_runs(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring the audit log up to the runs that other jobs reported in job_runs and step_timings."""
+    reports = (_export(warehouse, args, name) for name in ("job_runs", "step_timings"))
+    apply_run_reports(job_log(warehouse), *reports)
+
+
 @_command("folder", "--checkpoint", "--interval", "--sheet", "--table")
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run job 1001 on workbooks as they land."""
-    schedule = Schedule(args.checkpoint, args.interval)
-    watch_workbooks(warehouse, args.folder, schedule, args.sheet, args.table).awaitTermination()
+    stream = loads.watch_workbooks(warehouse, args.folder, _schedule(args), args.sheet, args.table)
+    stream.awaitTermination()
+
+
+@_command("exports", "--checkpoint", "--interval", "--table")
+def _stream_rows(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load the rows of order_sheet as they arrive."""
+    rows = _stream(warehouse, args, "order_sheet").drop("extract_id", "received_at")
+    table = staging_table(warehouse, args.table)
+    loads.load_row_stream(table, rows, "arrival_id", _schedule(args)).awaitTermination()
+
+
+@_command("exports", "--checkpoint", "--interval")
+def _stream_star(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Add the lines of staged_orders to the star as they arrive."""
+    lines = _stream(warehouse, args, "staged_orders")
+    loads.feed_star(warehouse, lines, _schedule(args)).awaitTermination()
+
+
+@_command("exports", "--checkpoint", "--interval")
+def _stream_segments(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Keep the monthly segment report current from staged_orders."""
+    lines = _stream(warehouse, args, "staged_orders")
+    summaries.track_segment_months(warehouse, lines, _schedule(args)).awaitTermination()
+
+
+@_command("exports", "--checkpoint", "--interval")
+def _stream_returns(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Keep the table of returned orders current from staged_orders and return_sheet."""
+    streams = (_stream(warehouse, args, name) for name in ("staged_orders", "return_sheet"))
+    summaries.track_returned_orders(warehouse, *streams, _schedule(args)).awaitTermination()
+
+
+@_command("exports", "--checkpoint", "--interval")
+def _stream_runs(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Keep each job's latest run current from job_runs."""
+    runs = _stream(warehouse, args, "job_runs")
+    summaries.track_latest_runs(warehouse, runs, _schedule(args)).awaitTermination()
 
 
 @_command("--table")
@@ -170,6 +222,18 @@ def _batch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return normalize_headers(warehouse.spark.read.parquet(args.folder)).drop(*args.ignore)
 
 
+def _export(warehouse: Warehouse, args: argparse.Namespace, name: str) -> DataFrame:
+    return read_dataset(warehouse.spark, args.exports, name)
+
+
+def _stream(warehouse: Warehouse, args: argparse.Namespace, name: str) -> DataFrame:
+    return stream_dataset(warehouse.spark, args.exports, name)
+
+
+def _schedule(args: argparse.Namespace) -> Schedule:
+    return Schedule(args.checkpoint, args.interval)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 

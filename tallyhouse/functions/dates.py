@@ -34,8 +34,7 @@ def date_parts(day: Column | str) -> list[Column]:
 
 
 def weekday_name(day: Column | str) -> Column:
-    """``mon`` to ``sun``."""
-    return F.lower(F.dayname(day))
+    return F.get(F.split(F.lit("mon tue wed thu fri sat sun"), " "), F.weekday(day))
 
 
 def leap_flag(day: Column | str) -> Column:

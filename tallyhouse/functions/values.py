@@ -6,6 +6,7 @@ The rules are applied to every column of a layout, so they are written as SQL te
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 _NUMBER_TEXT = r"^[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
@@ -54,6 +55,17 @@ class RawValue:
             return f"({self.usable} AND {self.sql} RLIKE r'{_NUMBER_TEXT}')"
         return self.usable if is_number(self.sql_type) else "false"
 
+    def fits(self, target: str) -> str | None:
+        """SQL for whether a value that is there converts, or None if only converting can tell."""
+        if self.sql_type == target or is_time(self.sql_type) and is_time(target):
+            return self.usable
+        digits = re.fullmatch(r"decimal\((\d+),(\d+)\)", target)
+        if self.sql_type == "double" and digits:
+            precision, scale = map(int, digits.groups())
+            rounds_up_too_far = f"{'9' * precision}.5e-{scale}D"
+            return f"({self.usable} AND abs({self.sql}) < {rounds_up_too_far})"
+        return None
+
     def to(self, target: str) -> str:
         """SQL for the value in the target type; null if it is missing or cannot take that type.
 

@@ -35,5 +35,5 @@ def value_segments(lines: DataFrame, segments: int = 5) -> DataFrame:
             for (name, sql), (mean, deviation) in zip(_FEATURES.items(), moments)
         }
     )
-    centres = fit_centres(scaled, "customer_id", list(_FEATURES), segments)
+    centres = fit_centres(scaled, list(_FEATURES), segments)
     return scaled.select(*customers.columns, nearest_centre(list(_FEATURES), centres).alias("cluster"))

@@ -1,46 +1,55 @@
 """k-means whose result does not depend on how the input is partitioned.
 
-Spark's own ``KMeans`` draws its starting centres per partition, and tries only one start. Here the
-best of many starts is found on a small weighted sample that is chosen by hash (Bachem, Lucic and
-Krause, "Scalable k-means clustering via lightweight coresets", 2018). Lloyd's iterations then run
-over all the points, one aggregation each.
+Spark's own ``KMeans`` draws its starting centres per partition, and tries only one start. Here one
+aggregation sums all points into the cells of a coarse grid, and the best of many starts is found on
+those cells. Lloyd's iterations then run over the points themselves, one aggregation each. The grid
+suits a handful of features, not hundreds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLE_POINTS = 10_000
-_STARTS = 12
+# Cells are a fifth of a standard deviation wide at the mean, and grow with their distance from it.
+# So even a point a thousand deviations out is under forty cells away.
+_CELL = "round(5 * asinh({}))"
+_STARTS = 24
 _MOST_ITERATIONS = 100
+# The last digits of a float sum depend on the order of its terms, so means are cut to these places.
+_PLACES = 8
 
 
 def fit_centres(
-    points: DataFrame, key: str, features: Sequence[str], k: int, tolerance: float = 0.002
+    points: DataFrame, features: Sequence[str], k: int, tolerance: float = 0.002
 ) -> np.ndarray:
     """Up to ``k`` centres for points whose features each have mean 0 and variance 1, or are 0.
 
     Iteration ends when moving the centres to their clusters' means would change the cluster of at
     most the ``tolerance`` share of the points.
     """
-    count = points.count()
-    if not count:
+    grid = points.groupBy(*(F.expr(_CELL.format(name)) for name in features))
+    filled = sorted(grid.agg(F.count("*"), *map(F.avg, features)).collect())
+    if not filled:
         return np.zeros((1, len(features)))
-    centres, earlier = _starting_centres(points, count, key, features, k), None
+    cells = np.array(filled)[:, len(features) :].round(_PLACES)
+    sizes, means, random = cells[:, 0], cells[:, 1:], np.random.default_rng(0)
+    starts = (_weighted_kmeans(means, sizes, k, random) for _ in range(_STARTS))
+    centres, earlier = np.unique(min(starts, key=itemgetter(0))[1], axis=0), None
+
     for _ in range(_MOST_ITERATIONS):
         cluster = nearest_centre(features, centres)
         moved = F.lit(True) if earlier is None else cluster != nearest_centre(features, earlier)
         clusters = points.groupBy(cluster).agg(F.count_if(moved), *map(F.avg, features)).collect()
-        if earlier is not None and sum(row[1] for row in clusters) <= tolerance * count:
+        if sum(row[1] for row in clusters) <= tolerance * sizes.sum():
             return earlier
         earlier, centres = centres, centres.copy()
         for number, _, *mean in clusters:
-            # The last digits of a float sum depend on the order of its terms.
-            centres[number] = np.round(mean, 8)
+            centres[number] = np.round(mean, _PLACES)
     return centres
 
 
@@ -54,37 +63,24 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     return F.expr(f"array_min(array({', '.join(options)})).number")
 
 
-def _starting_centres(
-    points: DataFrame, count: int, key: str, features: Sequence[str], k: int
-) -> np.ndarray:
-    # Far points are likelier to be drawn, and weigh less. The chances add up to the sample's size.
-    spread = f"({' + '.join(f'pow({name}, 2)' for name in features)}) / {len(features)}"
-    chance = f"least(1D, {_SAMPLE_POINTS} * (1 + {spread}) / {2 * count})"
-    drawn = points.where(f"pmod(xxhash64({key}), {2**48}) < {2**48} * {chance}")
-    sample = np.array(sorted(drawn.selectExpr(*features, f"1 / {chance}").collect())).round(8)
-    random = np.random.default_rng(0)
-    fits = [_weighted_kmeans(sample[:, :-1], sample[:, -1], k, random) for _ in range(_STARTS)]
-    return np.unique(min(fits, key=lambda fit: fit[0])[1], axis=0)
-
-
 def _weighted_kmeans(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
     """One k-means++ start followed by Lloyd's iterations. Returns the cost and the centres."""
-    chosen, gaps = [], np.full(len(sample), np.inf)
+    chosen, gaps = [], np.full(len(cells), np.inf)
     while len(chosen) < k and gaps.any():
         odds = weights * gaps if chosen else weights
-        chosen.append(sample[random.choice(len(sample), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, ((sample - chosen[-1]) ** 2).sum(axis=1))
+        chosen.append(cells[random.choice(len(cells), p=odds / odds.sum())])
+        gaps = np.minimum(gaps, ((cells - chosen[-1]) ** 2).sum(axis=1))
 
     centres, cost = np.array(chosen), np.inf
-    lengths = (sample**2).sum(axis=1)
+    lengths = (cells**2).sum(axis=1)
     for _ in range(_MOST_ITERATIONS):
-        distances = lengths + (centres**2).sum(axis=1)[:, None] - 2 * centres @ sample.T
+        distances = lengths + (centres**2).sum(axis=1)[:, None] - 2 * centres @ cells.T
         earlier_cost, cost = cost, weights @ distances.min(axis=0)
         if earlier_cost - cost <= 1e-5 * abs(cost):
             break
         shares = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
         filled = shares.any(axis=1)
-        centres[filled] = shares[filled] @ sample / shares[filled].sum(axis=1)[:, None]
+        centres[filled] = shares[filled] @ cells / shares[filled].sum(axis=1)[:, None]
     return cost, centres

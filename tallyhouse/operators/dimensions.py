@@ -168,10 +168,10 @@ def with_dimension_keys(lines: DataFrame, members: Mapping[Dimension, DataFrame]
 
 
 def fact_rows(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The fact's columns, all but ``sales_id``, for lines that meet ``FITS_FACT``."""
+    """The fact's columns, all but ``sales_id``, for the lines that meet ``FITS_FACT``."""
     days = {f"{name}_id": dates.date_key(name) for name in ("order_date", "ship_date")}
-    keyed = with_dimension_keys(with_fact_measures(lines).withColumns(days), members)
-    return keyed.select(*FACT.without("sales_id").names)
+    fitting = with_fact_measures(lines.where(FITS_FACT)).withColumns(days)
+    return with_dimension_keys(fitting, members).select(*FACT.without("sales_id").names)
 
 
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import identifier
@@ -25,6 +25,9 @@ FIRST_KEY = 101
 # Keeps a small batch from being cut into as many files as a full table.
 _ROWS_WORTH_A_RANGE = 10_000
 
+# The lower 33 bits of this id count a partition's rows from 0, without a window's buffering.
+_PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 
 def number_rows(
     rows: DataFrame,
@@ -42,12 +45,11 @@ def number_rows(
     running = running or {}
     ranged = materialize(
         rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
+            "*", "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} AS _place"
         )
     )
     summary = ranged.groupBy("_range").agg(
         F.expr("count(*) AS _size"),
-        F.expr("min(_serial) AS _first_serial"),
         *(F.sum(source).alias(target) for target, source in running.items()),
     )
     ranges = {row["_range"]: row for row in summary.collect()}
@@ -56,14 +58,13 @@ def number_rows(
         every_range = range(max(ranges, default=0) + 1)
         return [(ranges[each][column] or 0) if each in ranges else 0 for each in every_range]
 
-    starts = _totals_before(per_range("_size"))
-    shifts = [first + start - serial for start, serial in zip(starts, per_range("_first_serial"))]
-    added = {name: F.expr(f"_serial + {_array(shifts)}[_range]")}
+    starts = [first + start for start in _totals_before(per_range("_size"))]
+    added = {name: F.expr(f"{_array(starts)}[_range] + _place")}
     for target, source in running.items():
         carried = _array(_totals_before(per_range(target)), dict(summary.dtypes)[target])
         added[target] = F.expr(
             f"{carried}[_range] + sum(coalesce({identifier(source)}, 0)) "
-            "OVER (PARTITION BY _range ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
+            "OVER (PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING)"
         )
     return ranged.withColumns(added).drop("_range", "_serial")
 
@@ -81,7 +82,8 @@ class KeyRanges:
     sizes: Sequence[int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> KeyRanges:
+    def measure(cls, rows: DataFrame, key: str, where: str = "true") -> KeyRanges:
+        """Ranges for the rows that meet ``where``, which should be most of them."""
         most = shuffle_partitions(rows.sparkSession)
         shares = _array([(each + 1) / most for each in range(most)], "double")
         count, quantiles = rows.selectExpr(
@@ -89,9 +91,7 @@ class KeyRanges:
         ).first()
         wanted = min(most, math.ceil(count / _ROWS_WORTH_A_RANGE))
         bounds = sorted({quantiles[each * most // wanted - 1] for each in range(1, wanted)})
-        if not bounds:
-            return cls(key, bounds, [count])
-        sizes = dict(rows.groupBy(_range_of(key, bounds)).count().collect())
+        sizes = dict(rows.where(where).groupBy(_range_of(key, bounds)).count().collect())
         return cls(key, bounds, [sizes.get(each, 0) for each in range(len(bounds) + 1)])
 
     @property
@@ -100,12 +100,12 @@ class KeyRanges:
 
     def number(self, rows: DataFrame, name: str, first: int = FIRST_KEY) -> DataFrame:
         """Number ``rows`` in key order. They must have exactly the keys that were measured."""
-        starts = [first - 1 + start for start in _totals_before(self.sizes)]
-        place = F.row_number().over(Window.partitionBy("_range").orderBy(self.key))
+        starts = [first + start for start in _totals_before(self.sizes)]
         return (
             rows.withColumn("_range", _range_of(self.key, self.upper_bounds))
             .repartitionById(len(self.sizes), "_range")
-            .withColumn(name, F.expr(f"{_array(starts)}[_range]") + place)
+            .sortWithinPartitions(self.key)
+            .withColumn(name, F.expr(f"{_array(starts)}[_range] + {_PLACE_IN_PARTITION}"))
             .drop("_range")
         )
 

@@ -56,11 +56,10 @@ def convert(
     kept = [identifier(name) for name in keep]
     values, facts, faults = [], [], []
     for number, field in enumerate(layout):
-        source = raw.get(field.name, _ABSENT)
-        missing, numeric = f"_missing_{number}", f"_numeric_{number}"
-        values.append(f"{source.to(field.value_type)} AS {identifier(field.name)}")
-        facts += [f"{source.missing} AS {missing}", f"{source.numeric} AS {numeric}"]
-        faults.append(_fault(field, missing, numeric))
+        source, name = raw.get(field.name, _ABSENT), identifier(field.name)
+        values.append(f"{source.to(field.value_type)} AS {name}")
+        facts += [f"{source.sql} AS _raw_{number}", f"{source.usable} AS _usable_{number}"]
+        faults.append(_fault(field, RawValue(f"_raw_{number}", source.sql_type, f"_usable_{number}")))
     return rows.selectExpr(*kept, *values, *facts).selectExpr(
         *kept, *map(identifier, layout.names), f"concat_ws(',', {', '.join(faults)}) AS faults"
     )
@@ -85,15 +84,18 @@ def _where_faults(checked: DataFrame, condition: str) -> DataFrame:
     return checked.withColumn("faults", F.explode(F.array("faults"))).where(condition)
 
 
-def _fault(field: Field, missing: str, numeric: str) -> str:
+def _fault(field: Field, raw: RawValue) -> str:
     def label(rule: str) -> str:
         return literal(f"{field.name}:{rule}")
 
-    value = identifier(field.name)
-    cases = [f"WHEN {missing} THEN {label('missing') if field.required else 'NULL'}"]
+    fits = raw.fits(field.value_type) or f"{identifier(field.name)} IS NOT NULL"
+    misfit = label("wrong_type")
     if is_number(field.sql_type):
-        cases.append(f"WHEN {value} IS NULL AND {numeric} THEN {label('out_of_range')}")
-    cases.append(f"WHEN {value} IS NULL THEN {label('wrong_type')}")
+        misfit = f"IF({raw.numeric}, {label('out_of_range')}, {misfit})"
+    cases = [
+        f"WHEN {raw.missing} THEN {label('missing') if field.required else 'NULL'}",
+        f"WHEN NOT ({fits}) THEN {misfit}",
+    ]
     if field.width:
-        cases.append(f"WHEN length({value}) > {field.width} THEN {label('too_long')}")
+        cases.append(f"WHEN length({raw.sql}) > {field.width} THEN {label('too_long')}")
     return f"CASE {' '.join(cases)} END"

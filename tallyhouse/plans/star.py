@@ -91,10 +91,9 @@ class Star:
             if fact.load_ids():
                 fresh = absent_rows(staged.rows, fact.read(), "row_id")
                 staged = staged._replace(rows=materialize(fresh))
-            fitting = staged.rows.where(FITS_FACT)
             ranges, *_ = run_together(
                 spark,
-                partial(KeyRanges.measure, fitting, "row_id"),
+                partial(KeyRanges.measure, staged.rows, "row_id", FITS_FACT),
                 partial(self._add_rejects, staged),
                 partial(self._add_calendar, run),
                 *(partial(self._add_members, each, staged, run) for each in DIMENSIONS),
@@ -102,8 +101,8 @@ class Star:
             with run.step(f"create_{FACT_TABLE}"):
                 first_key = _next_key(fact, "sales_id")
                 if ranges.row_count:
-                    rows = ranges.number(fact_rows(fitting, self._members()), "sales_id", first_key)
-                    _append(fact, rows, staged)
+                    rows = fact_rows(staged.rows, self._members())
+                    _append(fact, ranges.number(rows, "sales_id", first_key), staged)
         self.release.publish(map(self._view, _LAYOUTS), staged.last_load)
         run.rows_count = first_key - FIRST_KEY + ranges.row_count
 

@@ -80,17 +80,19 @@ def logged_step_times(log: DataFrame) -> DataFrame:
 
     A status that is not one valid JSON object gives no rows. Of a repeated key the last one counts.
     """
-    timed = f"""filter(entries, (entry, i) -> entry.key != 'error'
-        AND entry.value RLIKE r'{_CLOCK}' AND array_position(entries.key, entry.key) = i + 1)"""
-    seconds = "aggregate(split(entry.value, ':'), 0, (so_far, part) -> so_far * 60 + int(part))"
+    by_key = "sort_array(transform(entries, (each, i) -> struct(each.key, i AS i, each.value)))"
+    timed = f"""filter(entries, (each, i) -> each.key != 'error' AND each.value RLIKE r'{_CLOCK}'
+        AND each.key IS DISTINCT FROM get(entries, i + 1).key)"""
+    seconds = "aggregate(split(each.value, ':'), 0, (so_far, part) -> so_far * 60 + int(part))"
+    steps = f"transform({timed}, each -> struct(each.key AS step, {seconds} AS seconds))"
+    # A plain inline would get an emptiness filter that parses the status again for every entry.
     return (
-        log.withColumn("entries", F.reverse(json_entries("etl_status")))
-        .withColumn(
-            "steps",
-            F.expr(f"transform({timed}, entry -> struct(entry.key AS step, {seconds} AS seconds))"),
-        )
-        .withColumn("longest", F.array_max("steps.seconds"))
-        .selectExpr("job_id", "command", "longest", "inline(steps)")
+        log.select("job_id", "command", json_entries("etl_status").alias("entries"))
+        .selectExpr("job_id", "command", f"{by_key} AS entries")
+        .selectExpr("job_id", "command", f"{steps} AS steps")
+        .selectExpr("*", "array_max(steps.seconds) AS longest")
+        .selectExpr("job_id", "command", "longest", "inline_outer(steps)")
+        .where("step IS NOT NULL")
         .selectExpr("job_id", "command", "step", "seconds", "seconds = longest AS slowest")
     )
 

@@ -10,16 +10,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile longer methods, and converting a wide sheet would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(app_name: str = "tallyhouse") -> SparkSession:
     """A session whose catalog is kept between runs. Sizing is left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .enableHiveSupport()
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    return builder.enableHiveSupport().getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

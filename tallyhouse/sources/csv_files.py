@@ -49,13 +49,14 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     lines = files.selectExpr(
         *passed_on, f"array_remove(regexp_extract_all({text}, r'{_RECORD_IN_FILE}'), '') AS lines"
     )
-    # The header is line 1, so a block that starts at record n starts at line n + 1.
+    # The header is line 0, so line n is record n. Spark's slice would copy all lines for each block.
+    last_no = "nullif(greatest(size(lines) - 1, 0), 0)"
+    piece = f"transform(sequence(n, least(n + {ROWS_PER_BLOCK - 1}, {last_no})), i -> lines[i])"
     pieces = lines.selectExpr(
         *passed_on,
         "get(lines, 0) AS header_line",
         f"""inline_outer(transform(
-            sequence(1, greatest(size(lines) - 1, 1), {ROWS_PER_BLOCK}),
-            n -> struct(n AS first_no, slice(lines, n + 1, {ROWS_PER_BLOCK}) AS piece)))""",
+            sequence(1, {last_no}, {ROWS_PER_BLOCK}), n -> struct(n AS first_no, {piece} AS piece)))""",
     ).repartition(shuffle_partitions(files.sparkSession), *passed_on, "first_no")
     split = pieces.selectExpr(
         *passed_on,

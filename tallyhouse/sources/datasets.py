@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import JOB_LOG, ORDER_SHEET, ORDERS
+from tallyhouse.sources.files import ANY_FILE_AGE
+
+_BYTES_PER_BATCH = 256 * 2**30
 
 # A decoded sheet has a spreadsheet's types: every day has a time and every amount is a double.
 _DECODED_TYPES = {"date": "timestamp_ntz", "decimal(20,4)": "double"}
@@ -41,6 +44,13 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream: the files it has now, then each one that is added."""
+    """Read a table as a stream: the files it has now, then each one that is added.
+
+    A backlog is cut into batches of bounded size, except that of ``order_sheet``. Its rows must be
+    seen in arrival order, which the files of a backlog need not follow.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
+    if name != "order_sheet":
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # A file stream refuses the path of a lone file, but takes a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(dataset_path(data_dir, f"{{{name}}}"))

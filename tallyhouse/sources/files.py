@@ -16,6 +16,9 @@ from tallyhouse.scratch import new_folder
 
 FILE_COLUMNS = ("file_id", "path", "stamp")
 
+# By default a stream ignores a file whose time is over a week behind the newest one's.
+ANY_FILE_AGE = "36500d"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -31,12 +34,12 @@ def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files of a folder as they land. None is passed over for having an old file time.
+    """The files of a folder as they land.
 
     All waiting files form one batch, so that a backlog loads in name order and not by file time.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _deliveries(reader.load(folder, pathGlobFilter=pattern, maxFileAge="36500d"))
+    return _deliveries(reader.load(folder, pathGlobFilter=pattern, maxFileAge=ANY_FILE_AGE))
 
 
 def unpack_archive(archive: DataFrame, suffix: str) -> str:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.sheets import DATE, NO_SHEET, NUMBER, OTHER, ROWS_PER_BLOCK, TEXT, UNREADABLE
 
 # The decoder travels with its tasks, so the executors do not need this package installed.
@@ -77,8 +78,10 @@ def workbook_blocks(
                         names=passed_on.schema.names + _BLOCK.names,
                     )
 
-    schema = StructType(files.drop("content").schema.fields + from_arrow_schema(_BLOCK).fields)
-    return files.mapInArrow(decode, schema)
+    # A file scan packs the largest files together, and decoding costs far more than this shuffle.
+    identity = files.drop("content").schema
+    spread = files.repartition(shuffle_partitions(files.sparkSession), *identity.names)
+    return spread.mapInArrow(decode, StructType([*identity, *from_arrow_schema(_BLOCK)]))
 
 
 def _block(sheet: str | None, problem=None, headers=(), records=()) -> pa.RecordBatch:

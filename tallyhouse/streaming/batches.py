@@ -6,7 +6,8 @@ restart. Every handler in this package gives the same tables when it sees a batc
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -60,3 +61,13 @@ def start(
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Cache a batch for the block. Otherwise each use would read all of its source's columns."""
+    batch.persist().count()
+    try:
+        yield
+    finally:
+        batch.unpersist()

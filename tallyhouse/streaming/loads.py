@@ -17,7 +17,7 @@ from tallyhouse.plans.staging import StagingTable
 from tallyhouse.plans.star import STAR_JOB, Star
 from tallyhouse.sources.files import empty_files, stream_files
 from tallyhouse.sources.tables import Snapshot
-from tallyhouse.streaming.batches import Schedule, start
+from tallyhouse.streaming.batches import Schedule, read_once, start
 from tallyhouse.warehouse import Warehouse
 
 
@@ -35,7 +35,10 @@ def watch_workbooks(
             landed = files.unionByName(empty_files(warehouse.spark, folder, WORKBOOKS))
             load_workbooks(run, warehouse, landed, sheet, table_name)
 
-    return start(stream_files(warehouse.spark, folder, WORKBOOKS), load, schedule)
+    # By default Spark would start one task for each file of a batch just to look up its size.
+    listing_tasks = str(warehouse.spark.sparkContext.defaultParallelism)
+    defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    return start(stream_files(warehouse.spark, folder, WORKBOOKS), load, schedule, defaults)
 
 
 def load_row_stream(
@@ -49,7 +52,7 @@ def feed_star(warehouse: Warehouse, lines: DataFrame, schedule: Schedule) -> Str
     """Add a stream of staged lines to the star, with each member as it first appears."""
 
     def add(batch: DataFrame) -> None:
-        with logged_run(warehouse, STAR_JOB) as run:
+        with logged_run(warehouse, STAR_JOB) as run, read_once(batch):
             star = Star.current(warehouse)
             star.add_lines(Snapshot(batch, star.release.through_load), run)
 

@@ -99,9 +99,9 @@ def test_value_segments_are_near_the_best_split_and_repeatable(spark, exports):
     assert cost <= 1.03 * min(map(cost_from, range(30)))
 
 
-def test_a_lone_far_point_gets_a_centre_though_only_a_sample_is_seen(spark):
+def test_a_lone_far_point_gets_a_centre_of_its_own(spark):
     points = spark.range(90_000).selectExpr("id", "IF(id = 7, 300D, -1 / 300D) AS x", "id % 2 * 2D - 1 AS y")
-    centres = fit_centres(points, "id", ["x", "y"], 3)
+    centres = fit_centres(points, ["x", "y"], 3)
     assert sorted(centres.round().tolist()) == [[0, -1], [0, 1], [300, 1]]
 
 

@@ -14,8 +14,10 @@ from tallyhouse.functions import dates, money, text
 from tallyhouse.functions.sql_text import identifier, literal
 from tallyhouse.functions.values import RawValue
 from tallyhouse.operators.dimensions import calendar, calendar_of
+from tallyhouse.reports.runs import logged_step_times
 from tests.comparison import rows_of
 from tests.conftest import setting
+from tests.samples import frame
 
 
 def test_percent_ratio_rounds_the_exact_quotient_once(spark):
@@ -82,6 +84,12 @@ def test_json_strings_are_spelled_as_python_spells_them(spark):
         assert quoted == json.dumps(value, ensure_ascii=False)
 
 
+def test_a_very_long_status_is_read_whole(spark):
+    status = json.dumps({f"step {n}": f"00:00:{n % 60:02}" for n in range(60_000)})
+    steps = logged_step_times(frame(spark, "job_log", [{"job_id": 1, "etl_status": status}]).repartition(2))
+    assert rows_of(steps.groupBy("slowest").count()) == [(False, 59_000), (True, 1000)]
+
+
 @pytest.mark.parametrize(
     "header, name", [("Sub-Category", "subcategory"), (" Row  ID", "_row__id"), ("ИТОГ-2", "итог2")]
 )
