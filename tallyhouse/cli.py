@@ -243,7 +243,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", required=True, help="the shared folder that holds the tables")
     for layer in _LAYERS:
         default = getattr(Warehouse, layer)
-        parser.add_argument(f"--{layer}", default=default, help=f"its database (default: {default})")
+        parser.add_argument(
+            f"--{layer}", default=default, help=f"its database (default: {default})"
+        )
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _commands.items():
         name = run.__name__.strip("_").replace("_", "-")

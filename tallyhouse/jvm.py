@@ -27,10 +27,14 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate for ``rows``. It starts from file sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` are within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def jdbc_connection(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:

@@ -53,8 +53,8 @@ def _common_values(lines: DataFrame) -> Sequence[str]:
 
     Rarer and unseen values get no feature of their own, and so share the baseline.
     """
-    values = lines.unpivot([], list(_DESCRIPTIONS), "name", "value").groupBy("name", "value").count()
-    common = values.orderBy(F.desc("count"), "name", "value").take(_MOST_INDICATORS)
+    values = lines.unpivot([], list(_DESCRIPTIONS), "name", "value").groupBy("name", "value")
+    common = values.count().orderBy(F.desc("count"), "name", "value").take(_MOST_INDICATORS)
     return [f"avg(int({row.name} = {literal(row.value)}))" for row in common]
 
 
@@ -64,9 +64,13 @@ def _fit(history: DataFrame) -> Column:
     if returned in (0, orders):
         return F.lit((returned + 1) / (orders + 2))
     training = history.select(
-        array_to_vector(F.col("features")).alias("features"), F.expr("double(was_returned) AS label")
+        array_to_vector(F.col("features")).alias("features"), F.expr(
+            "double(was_returned) AS label"
+        )
     )
     model = LogisticRegression(regParam=_PRIOR_ORDERS / orders, tol=1e-4).fit(training)
     terms = (f"features[{i}] * {weight!r}D" for i, weight in enumerate(model.coefficients.tolist()))
     log_odds = f"{model.intercept!r}D + {' + '.join(terms)}"
-    return F.expr(f"1 / (1 + exp(-least(greatest({log_odds}, -{_SUREST_LOG_ODDS}), {_SUREST_LOG_ODDS})))")
+    return F.expr(
+        f"1 / (1 + exp(-least(greatest({log_odds}, -{_SUREST_LOG_ODDS}), {_SUREST_LOG_ODDS})))"
+    )

@@ -36,4 +36,6 @@ def value_segments(lines: DataFrame, segments: int = 5) -> DataFrame:
         }
     )
     centres = fit_centres(scaled, list(_FEATURES), segments)
-    return scaled.select(*customers.columns, nearest_centre(list(_FEATURES), centres).alias("cluster"))
+    return scaled.select(
+        *customers.columns, nearest_centre(list(_FEATURES), centres).alias("cluster")
+    )

@@ -57,7 +57,9 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     """The index of the centre that is nearest to each point."""
 
     def distance(centre: np.ndarray) -> str:
-        return " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(features, centre.tolist()))
+        return " + ".join(
+            f"pow({name} - ({at!r}D), 2)" for name, at in zip(features, centre.tolist())
+        )
 
     options = (f"struct({distance(c)} AS distance, {n} AS number)" for n, c in enumerate(centres))
     return F.expr(f"array_min(array({', '.join(options)})).number")

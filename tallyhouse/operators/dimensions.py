@@ -141,7 +141,9 @@ class StarTables:
 
 def with_attributes(lines: DataFrame) -> DataFrame:
     """Staged lines under the star's column names, with the postal code as text: ``5401.0000``."""
-    renamed = lines.withColumnsRenamed({"ship_mode": "shipping_mode", "subcategory": "sub_category"})
+    renamed = lines.withColumnsRenamed(
+        {"ship_mode": "shipping_mode", "subcategory": "sub_category"}
+    )
     return renamed.withColumn("postal_code", F.expr("string(postal_code)"))
 
 

@@ -39,7 +39,9 @@ def lookup(
     is_hot = f"{_key_hash(on)} IN ({', '.join(f'{each}L' for each in hot)})"
     # An input partition holds the same rows when its task is retried, so this salt is repeatable.
     salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, spark_partition_id() % {salts}, 0)"))
-    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
+    copied = table.withColumn(
+        "_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
+    )
     return null_safe_join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 

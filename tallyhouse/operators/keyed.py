@@ -43,5 +43,7 @@ def _one_per_key(
     return (
         rows.groupBy(*(names[name] for name in key))
         .agg(F.expr(f"{choose}(struct({others}), struct({rank})) AS _row"))
-        .selectExpr(*(quoted if name in key else f"_row.{quoted}" for name, quoted in names.items()))
+        .selectExpr(
+            *(quoted if name in key else f"_row.{quoted}" for name, quoted in names.items())
+        )
     )

@@ -66,7 +66,7 @@ def number_rows(
             f"{carried}[_range] + sum(coalesce({identifier(source)}, 0)) "
             "OVER (PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING)"
         )
-    return ranged.withColumns(added).drop("_range", "_serial")
+    return ranged.withColumns(added).drop("_range", "_place")
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,6 @@ from tallyhouse.functions.sql_text import literal
 
 
 def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Union the parts by name, each with its key in ``label``. Columns that a part lacks are null."""
+    """Union the parts by name, each with its key in ``label``. Absent columns are null."""
     labelled = (rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in parts.items())
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)

@@ -59,7 +59,9 @@ def convert(
         source, name = raw.get(field.name, _ABSENT), identifier(field.name)
         values.append(f"{source.to(field.value_type)} AS {name}")
         facts += [f"{source.sql} AS _raw_{number}", f"{source.usable} AS _usable_{number}"]
-        faults.append(_fault(field, RawValue(f"_raw_{number}", source.sql_type, f"_usable_{number}")))
+        faults.append(
+            _fault(field, RawValue(f"_raw_{number}", source.sql_type, f"_usable_{number}"))
+        )
     return rows.selectExpr(*kept, *values, *facts).selectExpr(
         *kept, *map(identifier, layout.names), f"concat_ws(',', {', '.join(faults)}) AS faults"
     )

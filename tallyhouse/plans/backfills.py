@@ -1,4 +1,4 @@
-"""Filling gaps in lines that are already staged. Only the loads that have such gaps are rewritten."""
+"""Filling gaps in lines that are already staged. Only loads with such gaps are rewritten."""
 
 from __future__ import annotations
 

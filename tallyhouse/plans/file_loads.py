@@ -113,7 +113,9 @@ def commit_files(table: StagingTable, load: PendingLoad, files: DecodedFiles) ->
     """Publish a load together with the account of the files that it was made from."""
     added = load.rows.groupBy(F.col("source_path").alias("path")).count()
     account = files.verdicts().join(added, "path", "left")
-    return table.commit(load, account.withColumnRenamed("count", "rows_added").fillna(0, "rows_added"))
+    return table.commit(
+        load, account.withColumnRenamed("count", "rows_added").fillna(0, "rows_added")
+    )
 
 
 def store_delivery_account(warehouse: Warehouse, table_name: str = "orders") -> DataFrame:
@@ -127,8 +129,8 @@ def store_delivery_account(warehouse: Warehouse, table_name: str = "orders") ->
     from_files = F.col("load_id").isin(table.deliveries.load_ids())
     other_rows = table.read_loads().where(~from_files).count()
     in_order = number_rows(
-        deliveries, ["load_id", "file_id", "path"], "file_no", running={"added_so_far": "rows_added"}
+        deliveries, ["load_id", "file_id", "path"], "file_no", running={"so_far": "rows_added"}
     )
-    staging_rows = f"{other_rows} + added_so_far AS staging_rows"
+    staging_rows = f"{other_rows} + so_far AS staging_rows"
     account.replace(in_order.selectExpr(*deliveries.columns, staging_rows))
     return account.read()

@@ -21,7 +21,9 @@ from tallyhouse.sources.files import read_files
 from tallyhouse.warehouse import Warehouse
 
 # The id, the name and the step names that this job has in the audit log.
-ORDERS_JOB = Job(1001, "1001_ETL_orders", ("check_pk", "extracting_data", "read_csv", "insert_data"))
+ORDERS_JOB = Job(
+    1001, "1001_ETL_orders", ("check_pk", "extracting_data", "read_csv", "insert_data")
+)
 
 
 def run_orders_job(

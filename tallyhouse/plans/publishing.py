@@ -18,7 +18,9 @@ from tallyhouse.sources.tables import NO_LOAD, Table, UpsertTable
 from tallyhouse.warehouse import Warehouse
 
 _MONTHLY_KEY = ["month", "product_name"]
-_MONTHLY = Layout.of({"month": "string", "product_name": "string", "sales": MONEY, "status": "string"})
+_MONTHLY = Layout.of(
+    {"month": "string", "product_name": "string", "sales": MONEY, "status": "string"}
+)
 
 
 def publish_reports(warehouse: Warehouse, table_name: str = "orders") -> dict[str, DataFrame]:

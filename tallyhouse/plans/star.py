@@ -77,7 +77,9 @@ class Star:
         return table
 
     def read(self) -> StarTables:
-        fact, days, rejects = (self.table(n).read() for n in (FACT_TABLE, CALENDAR_TABLE, REJECTS_TABLE))
+        fact, days, rejects = (
+            self.table(n).read() for n in (FACT_TABLE, CALENDAR_TABLE, REJECTS_TABLE)
+        )
         return StarTables(fact, self._members(), days, rejects)
 
     def add_lines(self, staged: Snapshot, run: Run) -> None:
@@ -118,7 +120,9 @@ class Star:
             first_new_key = added(dimension.table_name).agg(F.min(dimension.key)).scalar()
             return F.coalesce(F.col(dimension.key) >= first_new_key, F.lit(False))
 
-        return added(FACT_TABLE).withColumns({f"new_{each.name}": is_new(each) for each in DIMENSIONS})
+        return added(FACT_TABLE).withColumns(
+            {f"new_{each.name}": is_new(each) for each in DIMENSIONS}
+        )
 
     def _add_members(self, dimension: Dimension, staged: Snapshot, run: Run) -> None:
         with run.step(f"create_{dimension.table_name}"):

@@ -54,7 +54,10 @@ def rule_sql(field: Field) -> dict[str, str]:
     """The condition under which a decoded sheet value breaks each of its column's rules."""
     name, rules = field.name, {"missing": f"{field.name} IS NULL"}
     if field.width:
-        rules = {"missing": f"coalesce({name}, '') = ''", "too_long": f"length({name}) > {field.width}"}
+        rules = {
+            "missing": f"coalesce({name}, '') = ''",
+            "too_long": f"length({name}) > {field.width}",
+        }
     elif field.sql_type.startswith("decimal"):
         rules = {
             "missing": f"({name} IS NULL OR isnan({name}))",
@@ -88,8 +91,8 @@ MANAGERS_SQL = """(
     QUALIFY sheet_row = min(sheet_row) OVER (PARTITION BY person)
 )"""
 
-IS_RETURNED_SQL = (
-    "order_id IN (SELECT order_id FROM return_sheet WHERE returned = 'Yes' AND order_id IS NOT NULL)"
-)
+IS_RETURNED_SQL = """order_id IN (
+    SELECT order_id FROM return_sheet WHERE returned = 'Yes' AND order_id IS NOT NULL
+)"""
 
 MONTH_SQL = "strftime(order_date, '%Y-%m')"

@@ -148,8 +148,10 @@ LOAD_OUTCOMES_SQL = f"""{SHEET_ROWS_SQL}, outcomes AS (
     FROM order_sheet LEFT JOIN good USING (arrival_id) LEFT JOIN first_new USING (arrival_id)
 )
 SELECT extract_id, min(received_at) AS received_at, count(*) AS rows_read,
-    count(*) FILTER (outcome = 'rejected') AS rejected, count(*) FILTER (outcome = 'stored') AS stored,
-    count(*) FILTER (outcome = 'repeated') AS repeated, count(*) FILTER (outcome = 'added') AS added,
+    count(*) FILTER (outcome = 'rejected') AS rejected,
+    count(*) FILTER (outcome = 'stored') AS stored,
+    count(*) FILTER (outcome = 'repeated') AS repeated,
+    count(*) FILTER (outcome = 'added') AS added,
     coalesce(sum(sales), 0) AS added_sales,
     count(*) FILTER (order_date < date_trunc('month', received_at)) AS late_added
 FROM outcomes GROUP BY extract_id"""
@@ -179,8 +181,8 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIMENSION_CONFLICTS_SQL = " UNION ALL ".join(
-    f"""SELECT '{column}' AS column_name, {column} AS value, count(DISTINCT ({variant})) AS variants,
-        count(*) AS lines, sum(sales) AS sales
+    f"""SELECT '{column}' AS column_name, {column} AS value,
+        count(DISTINCT ({variant})) AS variants, count(*) AS lines, sum(sales) AS sales
     FROM staged_orders GROUP BY {column} HAVING variants > 1"""
     for column, variant in {
         "customer_id": "customer_name",

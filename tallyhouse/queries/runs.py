@@ -12,6 +12,7 @@ from tallyhouse.warehouse import Warehouse
 MEASURED_SQL = "(SELECT * FROM step_timings WHERE seconds >= 0 AND isfinite(seconds))"
 CLOCK_SQL = "(TIME '00:00:00' + to_seconds(floor(fmod(seconds, 86400))))::VARCHAR"
 _RUNS_SQL = "(SELECT DISTINCT * FROM job_runs)"
+_IN_TURN_SQL = "(PARTITION BY job_id ORDER BY finished_at, run_id)"
 
 
 def _json_sql(text: str) -> str:
@@ -104,7 +105,7 @@ def step_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROWS_ADDED_PER_RUN_SQL = f"""
 SELECT run_id, job_id, finished_at, rows_count,
-    rows_count - lag(rows_count) OVER (PARTITION BY job_id ORDER BY finished_at, run_id) AS rows_added
+    rows_count - lag(rows_count) OVER {_IN_TURN_SQL} AS rows_added
 FROM {_RUNS_SQL} WHERE error_text IS NULL AND rows_count IS NOT NULL"""
 
 
@@ -115,7 +116,7 @@ def rows_added_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FAILURE_STREAKS_SQL = f"""
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY finished_at, run_id) AS n FROM {_RUNS_SQL}
+    SELECT *, row_number() OVER {_IN_TURN_SQL} AS n FROM {_RUNS_SQL}
 ), streaks AS (
     SELECT *, n - max(if(error_text IS NULL, n, 0)) OVER (PARTITION BY job_id ORDER BY n) AS streak
     FROM numbered
@@ -130,4 +131,6 @@ GROUP BY job_id"""
 
 def job_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which jobs are failing, and for how many runs in a row."""
-    return runs.failure_streaks(*(read_dataset(spark, data_dir, n) for n in ("job_runs", "job_log")))
+    return runs.failure_streaks(
+        *(read_dataset(spark, data_dir, n) for n in ("job_runs", "job_log"))
+    )

@@ -74,7 +74,8 @@ def monthly_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales_by_product(staged_lines(spark, data_dir))
 
 
-SALES_BY_CATEGORY_SQL = "SELECT category, round(sum(sales)) AS sales FROM staged_orders GROUP BY ALL"
+SALES_BY_CATEGORY_SQL = """
+SELECT category, round(sum(sales)) AS sales FROM staged_orders GROUP BY ALL"""
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stacked_sql(report: str, label: str, query: str) -> str:
     amounts = "COLUMNS('^(sales|profit)$')::DECIMAL(38,4), " if "margin" not in report else ""
     others = f"COLUMNS(lambda c: c NOT IN ('{label}', 'sales', 'profit'))"
-    return f"SELECT {amounts}{others} FROM (SELECT '{report}' AS report, {label} AS label, * FROM ({query}))"
+    labelled = f"SELECT '{report}' AS report, {label} AS label, * FROM ({query})"
+    return f"SELECT {amounts}{others} FROM ({labelled})"
 
 
 PUBLISHED_REPORTS_SQL = "SELECT {} FROM ({})".format(
@@ -178,7 +180,8 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 SALES_ROLLUP_SQL = f"""
 SELECT (3 - bit_count(grouping(region, category, subcategory)))::INT AS depth,
     region, category, subcategory, count(DISTINCT order_id) AS orders,
-    coalesce(sum(sales), 0) AS sales, coalesce(sum(profit), 0) AS profit, {_MARGIN_SQL} AS margin_pct
+    coalesce(sum(sales), 0) AS sales, coalesce(sum(profit), 0) AS profit,
+    {_MARGIN_SQL} AS margin_pct
 FROM staged_orders GROUP BY ROLLUP (region, category, subcategory)"""
 
 

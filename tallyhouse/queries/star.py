@@ -55,10 +55,12 @@ def _key_sql(dimension: Dimension, first_by: str = "") -> str:
 
 
 KEYED_LINES_SQL = f"""(
-    SELECT *, {", ".join(map(_key_sql, DIMENSIONS))} FROM {_ATTRIBUTED_SQL.format(lines="staged_orders")}
+    SELECT *, {", ".join(map(_key_sql, DIMENSIONS))}
+    FROM {_ATTRIBUTED_SQL.format(lines="staged_orders")}
 )"""
 _FACT_LINES_SQL = f"""(
-    SELECT *, 100 + rank() OVER (ORDER BY row_id) AS sales_id FROM {KEYED_LINES_SQL} WHERE {_FITS_SQL}
+    SELECT *, 100 + rank() OVER (ORDER BY row_id) AS sales_id
+    FROM {KEYED_LINES_SQL} WHERE {_FITS_SQL}
 )"""
 
 CUSTOMER_DIM_SQL = f"SELECT DISTINCT cust_id, {_attributes_sql(CUSTOMER)} FROM {KEYED_LINES_SQL}"
@@ -140,7 +142,8 @@ def etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NEW_FLAGS = (
-    f"bool_and(arrival_id IS NOT NULL) OVER (PARTITION BY {_attributes_sql(each)}) AS new_{each.name}"
+    f"bool_and(arrival_id IS NOT NULL) OVER (PARTITION BY {_attributes_sql(each)}) "
+    f"AS new_{each.name}"
     for each in DIMENSIONS
 )
 ADDED_FACT_ROWS_SQL = f"""{SHEET_ROWS_SQL}, flagged AS (
@@ -183,7 +186,10 @@ QUARTERLY_SALES_SQL = f"""
 SELECT year(day)::INT AS year, quarter(day)::INT AS quarter, category, segment, count(*) AS lines,
     count(DISTINCT order_id) AS orders, count(DISTINCT (customer_id, customer_name)) AS customers,
     sum(round(quantity))::BIGINT AS units, sum(sales) AS sales, sum(profit) AS profit
-FROM (SELECT *, if({_IN_CALENDAR_SQL.format("order_date")}, order_date, NULL) AS day FROM staged_orders)
+FROM (
+    SELECT *, if({_IN_CALENDAR_SQL.format("order_date")}, order_date, NULL) AS day
+    FROM staged_orders
+)
 WHERE {_FITS_SQL} GROUP BY ALL"""
 
 

@@ -20,7 +20,6 @@ from tallyhouse.operators.dimensions import (
 )
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keyed import absent_rows
-from tallyhouse.operators.stacking import stack
 from tallyhouse.operators.validation import good_rows
 from tallyhouse.queries.common import (
     MONTH_SQL,
@@ -230,7 +229,9 @@ def leap_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPEN_LINES_SQL = """
 SELECT day::DATE AS day, count(*) AS open_lines
-FROM (SELECT unnest(generate_series(order_date, ship_date, INTERVAL 1 DAY)) AS day FROM staged_orders)
+FROM (
+    SELECT unnest(generate_series(order_date, ship_date, INTERVAL 1 DAY)) AS day FROM staged_orders
+)
 GROUP BY ALL"""
 
 
@@ -255,7 +256,8 @@ def round_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-LINE_MARGINS_SQL = f"SELECT row_id, {percent_sql('profit', 'sales')} AS margin_pct FROM staged_orders"
+LINE_MARGINS_SQL = f"""
+SELECT row_id, {percent_sql("profit", "sales")} AS margin_pct FROM staged_orders"""
 
 
 def percent_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,4 +56,6 @@ def identity_groups(lines: DataFrame) -> DataFrame:
         F.expr("sum(names) AS group_names"),
         total("sales").alias("group_sales"),
     )
-    return lookup(placed.select("customer_id", "component"), groups, ["component"]).drop("component")
+    return lookup(
+        placed.select("customer_id", "component"), groups, ["component"]
+    ).drop("component")

@@ -86,5 +86,8 @@ def order_margin_quantiles(
         .agg(F.expr("min(margin_pct) AS exact"))
     )
     return quantiles.join(huge, ["segment", "near"], "left").selectExpr(
-        "segment", "percentile", "orders", "coalesce(exact, CAST(near AS DECIMAL(38,2))) AS margin_pct"
+        "segment",
+        "percentile",
+        "orders",
+        "coalesce(exact, CAST(near AS DECIMAL(38,2))) AS margin_pct",
     )

@@ -114,7 +114,9 @@ def check_keys(star: StarTables) -> None:
         .collect()
     )
     if broken:
-        found = "; ".join(f"{n} values of {key}, such as {value}" for key, n, value in sorted(broken))
+        found = "; ".join(
+            f"{n} values of {key}, such as {value}" for key, n, value in sorted(broken)
+        )
         raise BrokenStarError(f"fact keys without exactly one member: {found}")
 
 

@@ -52,7 +52,9 @@ def constraint_violations(
     counts = (
         stack(key_faults, "fault")
         .union(checked.selectExpr("explode(split(nullif(faults, ''), ','))", "1"))
-        .union(batch.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, rules))})), 0"))
+        .union(
+            batch.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, rules))})), 0")
+        )
     )
     return counts.groupBy(
         F.substring_index("fault", ":", 1).alias("column_name"),

@@ -44,7 +44,7 @@ def measured(timings: DataFrame) -> DataFrame:
 
 
 def status_json(timings: DataFrame) -> DataFrame:
-    """Each run's step durations as one JSON object in step order. A retried step's last time counts."""
+    """Each run's step durations as a JSON object in step order. Of retries, the last counts."""
     steps = last_per_key(measured(timings), ["run_id", "step"], ["timing_id"])
     entry = F.format_string('%s: "%s"', json_string("step"), elapsed_label("seconds"))
     in_order = "sort_array(collect_list(struct(step_no, timing_id, entry))).entry"
@@ -109,7 +109,8 @@ def step_time_profile(timings: DataFrame) -> DataFrame:
     )
 
     def place_of(percent: int) -> str:
-        return f"struct({percent} AS percent, min(place) + ({percent} * count(*) - 1) DIV 100 AS place)"
+        place = f"min(place) + ({percent} * count(*) - 1) DIV 100"
+        return f"struct({percent} AS percent, {place} AS place)"
 
     wanted = placed.groupBy("step").agg(F.expr(f"inline(array({place_of(50)}, {place_of(95)}))"))
     percentiles = (

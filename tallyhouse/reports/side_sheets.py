@@ -25,7 +25,7 @@ def returned_orders(returns: DataFrame) -> DataFrame:
 
 
 def return_rate_by_category(lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """How much of each subcategory comes back. Every line of a returned order counts as returned."""
+    """How much of each subcategory comes back. All lines of a returned order count."""
     came_back = returned_orders(returns).selectExpr("order_id", "true AS came_back")
     return (
         lookup(lines, came_back, ["order_id"])

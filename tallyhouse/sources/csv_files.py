@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.files import decoding_tasks
 from tallyhouse.sources.sheets import ROWS_PER_BLOCK, TEXT, UNREADABLE
 from tallyhouse.sources.tables import RefreshTable
 
@@ -49,15 +49,16 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     lines = files.selectExpr(
         *passed_on, f"array_remove(regexp_extract_all({text}, r'{_RECORD_IN_FILE}'), '') AS lines"
     )
-    # The header is line 0, so line n is record n. Spark's slice would copy all lines for each block.
+    # The header is line 0, so line n is record n. A slice would copy all lines for each block.
     last_no = "nullif(greatest(size(lines) - 1, 0), 0)"
     piece = f"transform(sequence(n, least(n + {ROWS_PER_BLOCK - 1}, {last_no})), i -> lines[i])"
     pieces = lines.selectExpr(
         *passed_on,
         "get(lines, 0) AS header_line",
         f"""inline_outer(transform(
-            sequence(1, {last_no}, {ROWS_PER_BLOCK}), n -> struct(n AS first_no, {piece} AS piece)))""",
-    ).repartition(shuffle_partitions(files.sparkSession), *passed_on, "first_no")
+            sequence(1, {last_no}, {ROWS_PER_BLOCK}),
+            n -> struct(n AS first_no, {piece} AS piece)))""",
+    ).repartition(decoding_tasks(files), *passed_on, "first_no")
     split = pieces.selectExpr(
         *passed_on,
         f"IF(header_line IS NULL, '{UNREADABLE}', NULL) AS problem",

@@ -12,7 +12,8 @@ _BYTES_PER_BATCH = 256 * 2**30
 # A decoded sheet has a spreadsheet's types: every day has a time and every amount is a double.
 _DECODED_TYPES = {"date": "timestamp_ntz", "decimal(20,4)": "double"}
 _DECODED_ORDER_SHEET = ", ".join(
-    f"{field.name} {_DECODED_TYPES.get(field.value_type, field.value_type)}" for field in ORDER_SHEET
+    f"{field.name} {_DECODED_TYPES.get(field.value_type, field.value_type)}"
+    for field in ORDER_SHEET
 )
 _DELIVERY = "file_id bigint, file_name string, received_at timestamp_ntz"
 
@@ -21,7 +22,9 @@ SCHEMAS = {
     "order_sheet": (
         f"arrival_id bigint, extract_id bigint, received_at timestamp_ntz, {_DECODED_ORDER_SHEET}"
     ),
-    "return_sheet": "arrival_id bigint, received_at timestamp_ntz, returned string, order_id string",
+    "return_sheet": (
+        "arrival_id bigint, received_at timestamp_ntz, returned string, order_id string"
+    ),
     "people_sheet": "sheet_row bigint, person string, region string",
     "workbooks": f"{_DELIVERY}, content binary",
     "csv_extracts": f"{_DELIVERY}, content string",

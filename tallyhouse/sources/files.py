@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jvm import estimated_bytes
 from tallyhouse.scratch import new_folder
+from tallyhouse.session import shuffle_partitions
 
 FILE_COLUMNS = ("file_id", "path", "stamp")
 
@@ -20,6 +22,7 @@ FILE_COLUMNS = ("file_id", "path", "stamp")
 ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 16 * 2**20
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -42,6 +45,13 @@ def stream_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return _deliveries(reader.load(folder, pathGlobFilter=pattern, maxFileAge=ANY_FILE_AGE))
 
 
+def decoding_tasks(files: DataFrame) -> int:
+    """How many tasks to decode the files in: one per core, and more where there is much to do."""
+    spark = files.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def unpack_archive(archive: DataFrame, suffix: str) -> str:
     """Write each row's ``content`` as ``<file_id><suffix>`` to a new shared folder, and return it.
 

@@ -34,9 +34,8 @@ class Release:
 
     def part(self, view: Table) -> LoadTable:
         """This release's rows of the table that readers know as ``view``."""
-        return LoadTable(
-            view.spark, view.database, f"{view.name}_releases", view.database_folder, self.release_id
-        )
+        name = f"{view.name}_releases"
+        return LoadTable(view.spark, view.database, name, view.database_folder, self.release_id)
 
     def publish(self, views: Iterable[Table], through_load: int) -> None:
         """Make this the release that all of the views show, and note how far it has got."""

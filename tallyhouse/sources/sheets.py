@@ -41,13 +41,9 @@ def sheet_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
     )
     cells, raw = [], {}
     for number, field in enumerate(layout):
-        text, kind = f"try_element_at(cells, places[{number}])", f"substr(kinds, places[{number}], 1)"
-        if field.sql_type == "date":
-            text = f"IF({kind} = '{DATE}', left({text}, 10), {text})"
-        cells += [f"{text} AS _text_{number}", f"{kind} AS _kind_{number}"]
-        own_kind = NUMBER if is_number(field.sql_type) else DATE if is_time(field.sql_type) else TEXT
-        usable = f"_kind_{number} IN ('{TEXT}', '{own_kind}')"
-        raw[field.name] = RawValue(f"_text_{number}", "string", usable)
+        text, usable = _cell(field, f"places[{number}]")
+        cells += [f"{text} AS _text_{number}", f"{usable} AS _suits_{number}"]
+        raw[field.name] = RawValue(f"_text_{number}", "string", f"_suits_{number}")
 
     keep = [*passed_on, "refused_headers", "row_no"]
     records = bound.selectExpr("*", "inline_outer(records)").selectExpr(
@@ -86,7 +82,7 @@ def header_bindings(blocks: DataFrame, targets: Mapping[str, Layout]) -> DataFra
 
 
 def column_types(blocks: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
-    """The type that all the cells under each header share, with the filled and blank cell counts."""
+    """The type that all the cells under each header share, and how many are filled or blank."""
     return _infer_types(_header_cells(blocks), [*sheet_key, "column_no", "header"])
 
 
@@ -102,10 +98,23 @@ def infer_layout(blocks: DataFrame) -> Layout:
     return Layout.of(types, optional=types)
 
 
+def _cell(field: Field, place: str) -> tuple[str, str]:
+    """SQL for a cell's text, and for whether its kind suits the column. Text may suit any."""
+    text, kind = f"try_element_at(cells, {place})", f"substr(kinds, {place}, 1)"
+    if is_number(field.sql_type):
+        return text, f"{kind} IN ('{TEXT}', '{NUMBER}')"
+    if field.sql_type == "date":
+        text = f"IF({kind} = '{DATE}', left({text}, 10), {text})"
+    if is_time(field.sql_type):
+        return text, f"{kind} IN ('{TEXT}', '{DATE}')"
+    return text, f"{kind} = '{TEXT}'"
+
+
 def _header_cells(blocks: DataFrame) -> DataFrame:
     """One row per header and record, and one with a null ``kind`` if there are no records."""
     cell = "struct(nullif(get(each.cells, i), '') AS text, substr(each.kinds, i + 1, 1) AS kind)"
-    column = f"struct(i + 1 AS column_no, header AS header, transform(records, each -> {cell}) AS cells)"
+    cells = f"transform(records, each -> {cell})"
+    column = f"struct(i + 1 AS column_no, header AS header, {cells} AS cells)"
     return (
         blocks.selectExpr("*", f"inline(transform(headers, (header, i) -> {column}))")
         .where("header IS NOT NULL")

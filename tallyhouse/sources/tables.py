@@ -193,7 +193,7 @@ class LoadTable(Table):
         return load_id
 
     def repoint(self, folders: Mapping[int, str]) -> None:
-        """Publish written folders in place of those that their loads have now, one load at a time."""
+        """Publish written folders in place of their loads' present ones, one load at a time."""
         for load_id, folder in folders.items():
             self._alter(f"{self._partition(load_id)} SET LOCATION {literal(folder)}")
 
@@ -220,7 +220,9 @@ class LoadTable(Table):
             folder = self.write(rows)
         self.attach(folder, FIRST_LOAD)
 
-    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> dict[int, str]:
+    def rewrite(
+        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> dict[int, str]:
         """Write changed copies of just the loads that hold ``touched`` rows, ready to ``repoint``.
 
         ``change`` must keep every row in its load. Each row is then stored once at every moment,

@@ -23,8 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.sheets import DATE, NO_SHEET, NUMBER, OTHER, ROWS_PER_BLOCK, TEXT, UNREADABLE
+from tallyhouse.sources.files import decoding_tasks
+from tallyhouse.sources.sheets import (
+    DATE,
+    NO_SHEET,
+    NUMBER,
+    OTHER,
+    ROWS_PER_BLOCK,
+    TEXT,
+    UNREADABLE,
+)
 
 # The decoder travels with its tasks, so the executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +40,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TEXTS = pa.list_(pa.string())
 _RECORD = pa.struct({"row_no": pa.int64(), "cells": _TEXTS, "kinds": pa.string()})
 _BLOCK = pa.schema(
-    {"sheet_name": pa.string(), "problem": pa.string(), "headers": _TEXTS, "records": pa.list_(_RECORD)}
+    {
+        "sheet_name": pa.string(),
+        "problem": pa.string(),
+        "headers": _TEXTS,
+        "records": pa.list_(_RECORD),
+    }
 )
 
 # The built-in number formats of ECMA-376 that show a date or a time.
@@ -80,7 +93,7 @@ def workbook_blocks(
 
     # A file scan packs the largest files together, and decoding costs far more than this shuffle.
     identity = files.drop("content").schema
-    spread = files.repartition(shuffle_partitions(files.sparkSession), *identity.names)
+    spread = files.repartition(decoding_tasks(files), *identity.names)
     return spread.mapInArrow(decode, StructType([*identity, *from_arrow_schema(_BLOCK)]))
 
 

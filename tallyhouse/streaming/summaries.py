@@ -28,7 +28,9 @@ def latest_runs_table(warehouse: Warehouse) -> UpsertTable:
     return warehouse.table(UpsertTable, warehouse.audit, "latest_runs", key=["job_id"])
 
 
-def track_segment_months(warehouse: Warehouse, lines: DataFrame, schedule: Schedule) -> StreamingQuery:
+def track_segment_months(
+    warehouse: Warehouse, lines: DataFrame, schedule: Schedule
+) -> StreamingQuery:
     """Keep lines, sales and profit per month and segment. No month is ever closed to late lines."""
     months = lines.groupBy(F.trunc("order_date", "month").alias("month"), "segment").agg(
         F.expr("count(*) AS lines"), *totals("sales", "profit")
@@ -46,7 +48,9 @@ def track_returned_orders(
     aggregate over their union keeps a single small state row per order instead.
     """
     sold = lines.selectExpr("order_id", "true AS is_line", "sales", "profit")
-    reported = returns.where(COUNTED_RETURN).selectExpr("order_id", "false AS is_line", "received_at")
+    reported = returns.where(COUNTED_RETURN).selectExpr(
+        "order_id", "false AS is_line", "received_at"
+    )
     orders = (
         sold.unionByName(reported, allowMissingColumns=True)
         .groupBy("order_id")

@@ -14,7 +14,18 @@ from tests.samples import HEADERS, RawCell, csv_text, line, orders_sheet, workbo
 
 # The last two sort differently by code point than by UTF-16 unit.
 TEXTS = [
-    *("Ann Lee", "ann lee", "Ann Lee ", " ", "Ren\u00e9", "Rene\u0301", "Ключ", "NULL", "NaN", "#1"),
+    *(
+        "Ann Lee",
+        "ann lee",
+        "Ann Lee ",
+        " ",
+        "Ren\u00e9",
+        "Rene\u0301",
+        "Ключ",
+        "NULL",
+        "NaN",
+        "#1",
+    ),
     *('a,"b"', '""', '"', "back\\slash\\", "it's", "two\nlines", "cr\rlf\r\n", "tail\r", "\tt"),
     *("\uff21", "\U0001f33f" * 7),
 ]
@@ -25,7 +36,13 @@ DAYS = [
     *(date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2030, 1, 1), date(2030, 1, 2)),
 ]
 DOUBLES = [None, math.nan, math.inf, -math.inf, 1e16, 1e16 - 2, 1.00005, -1.00005, 0.1 + 0.2, -0.0]
-ERRORS = ["", "disk full", 'a "b" \\u001F \\', "".join(map(chr, range(40))), "нет\u2028\x7f\U0001f33f"]
+ERRORS = [
+    "",
+    "disk full",
+    'a "b" \\u001F \\',
+    "".join(map(chr, range(40))),
+    "нет\u2028\x7f\U0001f33f",
+]
 STATUSES = [
     *(None, "", "{}", "[]", '"00:00:01"', '{"a": "00:00:01"', "{'a': '00:00:01'}", "null"),
     *('{"a": "00:00:01"} x', '{"a": "00:00:01"}]', '{"a": "00:00:01"}}', '{"a": "00:00:01"}, {}'),
@@ -45,7 +62,11 @@ def awkward_tables() -> dict[str, list[dict]]:
         "staged_orders": staged,
         "order_sheet": _sheet_rows(random, staged),
         "people_sheet": [
-            {"sheet_row": 40 - n, "person": person, "region": random.choice(_REGIONS + [None, "", "x" * 8])}
+            {
+                "sheet_row": 40 - n,
+                "person": person,
+                "region": random.choice(_REGIONS + [None, "", "x" * 8]),
+            }
             for n, person in enumerate(random.choices([*TEXTS[:9], None, "", "p" * 18], k=30))
         ],
         "return_sheet": [
@@ -53,7 +74,9 @@ def awkward_tables() -> dict[str, list[dict]]:
                 "arrival_id": number,
                 "received_at": RECEIVED - timedelta(random.randrange(900)),
                 "returned": random.choice(["Yes", "Yes", "yes", "No", "", None, "Yes "]),
-                "order_id": random.choice([*(f"O-{n}" for n in range(0, 140, 3)), None, "", "o" * 15]),
+                "order_id": random.choice(
+                    [*(f"O-{n}" for n in range(0, 140, 3)), None, "", "o" * 15]
+                ),
             }
             for number in range(150)
         ],
@@ -90,7 +113,9 @@ def _staged_lines(random: Random) -> list[dict]:
             subcategory=random.choice(["Benches", "Hoses"]),
             product_name=random.choice([*TEXTS, "\U0001f33f" * 127]),
             sales=amount(),
-            quantity=random.choice([*AMOUNTS * 4, "2147483647.4999", "2147483647.5", "-2147483648.4"]),
+            quantity=random.choice(
+                [*AMOUNTS * 4, "2147483647.4999", "2147483647.5", "-2147483648.4"]
+            ),
             discount=random.choice([*["0", "0.125", "-0.125", "0.2"] * 8, "99.9949", "99.995"]),
             profit=amount(),
             persone=random.choice([None, None, None, "Kept " * 500]),
@@ -112,7 +137,9 @@ def _sheet_rows(random: Random, staged: list[dict]) -> list[dict]:
         row["row_id"] = random.choice([row["row_id"], 7, random.randrange(560, 700)])
         for name in random.sample(sorted(line(0)), random.choice([0, 0, 0, 1, 1, 4])):
             if name.endswith("_date"):
-                row[name] = random.choice([None, datetime(2025, 2, 28, 23, 59, 59, 999999), RECEIVED])
+                row[name] = random.choice(
+                    [None, datetime(2025, 2, 28, 23, 59, 59, 999999), RECEIVED]
+                )
             elif isinstance(line(0)[name], str):
                 row[name] = random.choice([None, "", "x" * 17000, "Burlington", *TEXTS])
             else:
@@ -126,10 +153,34 @@ def _sheet_rows(random: Random, staged: list[dict]) -> list[dict]:
     ]
 
 
-_TYPED_AS_TEXT = ["05401", "5401.0", "4e+16", "1E3", ".5", "+1.00005", "1e-999999999", "0e99", "1e999"]
+_TYPED_AS_TEXT = [
+    "05401",
+    "5401.0",
+    "4e+16",
+    "1E3",
+    ".5",
+    "+1.00005",
+    "1e-999999999",
+    "0e99",
+    "1e999",
+]
 _NOT_NUMBERS = [" 1", "1 ", "1\n", "1,5", "NaN", "inf", "0x1", "1d", "1_0", "٣", "-"]
-_NOT_DAYS = ["2023-02-30", "2023-2-3", "2023-02-03 10:00:00", "0000-01-01", "03.02.2023", "2023-02-03\n"]
-_ODD_KEYS = ["7.0", "7.5", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "7e2"]
+_NOT_DAYS = [
+    "2023-02-30",
+    "2023-2-3",
+    "2023-02-03 10:00:00",
+    "0000-01-01",
+    "03.02.2023",
+    "2023-02-03\n",
+]
+_ODD_KEYS = [
+    "7.0",
+    "7.5",
+    "9223372036854775807",
+    "9223372036854775808",
+    "-9223372036854775808",
+    "7e2",
+]
 
 
 def _odd_values() -> list[dict]:
@@ -143,17 +194,22 @@ def _odd_values() -> list[dict]:
 
 def _common_sheets() -> list[list[list]]:
     """Orders sheets that can be written as a workbook and as CSV."""
+
+    def with_columns(row_id: int, **more) -> list[list]:
+        headers, row = orders_sheet(line(row_id))
+        return [[*headers, *more], [*row, *more.values()]]
+
     texts = [line(2000 + n, customer_name=text, product_name=text) for n, text in enumerate(TEXTS)]
     no_code = {"city": "Burlington", "postal_code": None}
     return [
         orders_sheet(*texts, line(0, sales=1), line(2100, sales=1), line(2100, sales=2)),
         orders_sheet(line(2100, sales=3), line(2101, **no_code), line(2102, postal_code=None)),
         orders_sheet(line("2103.0", sales=1.00005, postal_code="05401", order_date="2024-02-29")),
-        [[str(v).upper() if n == 0 else v for v in row[::-1]] for n, row in enumerate(orders_sheet(line(2104)))],
+        [[header.upper() for header in HEADERS[::-1]], orders_sheet(line(2104))[1][::-1]],
         [row[:11] + row[12:] for row in orders_sheet(line(2105, **no_code))],
-        [row + more for row, more in zip(orders_sheet(line(2106)), [["Persone", "Returned"], ["P" * 9000, "r\r"]])],
-        [row + more for row, more in zip(orders_sheet(line(2107)), [["Note"], ["n"]])],
-        [row + more for row, more in zip(orders_sheet(line(2108)), [["SALES"], [5]])],
+        with_columns(2106, Persone="P" * 9000, Returned="r\r"),
+        with_columns(2107, Note="n"),
+        with_columns(2108, SALES=5),
         [row[:-1] for row in orders_sheet(line(2109))],
         orders_sheet(line(2110), line(0, region="too wide")),
         orders_sheet(line(2111, city="Burlington", postal_code="unknown")),
@@ -169,20 +225,34 @@ def _workbooks() -> list[bytes]:
     returns = [["Order ID", "Returned"], ["O-1", "No"], ["O-1", "Yes"], ["O-2 ", "Yes"]]
     formula, styled_blank = RawCell("><f>1+1</f><v>2</v>"), RawCell('s="3">')
     cells = [
-        line(2200, sales=formula, postal_code=styled_blank, city=RawCell('t="str"><f>A1</f><v>Ore</v>')),
+        line(
+            2200,
+            sales=formula,
+            postal_code=styled_blank,
+            city=RawCell('t="str"><f>A1</f><v>Ore</v>'),
+        ),
         line(2201, order_date=datetime(2024, 2, 29, 23, 59, 59), postal_code=""),
     ]
-    wrong_kinds = [line(2202, order_id=5, order_date=45000, sales=date(2024, 1, 1), city=True)]
-    mixed = [["a", None, "b", 7, "c", "d"], [1, "x", 1.5, date(2024, 1, 1), 1e19], [2.0, None, None, 3, 1]]
+    with_blank_rows = [*orders_sheet(*cells), [styled_blank], []]
+    wrong_kinds = orders_sheet(
+        line(2202, order_id=5, order_date=45000, sales=date(2024, 1, 1), city=True)
+    )
+    mixed = [
+        ["a", None, "b", 7, "c", "d"],
+        [1, "x", 1.5, date(2024, 1, 1), 1e19],
+        [2.0, None, None, 3, 1],
+    ]
     whole = workbook({"Orders": orders_sheet(line(2300)), "People": people})
     return [
         *(
             workbook({"Orders": sheet}, shared=n % 2 == 0, from_1904=n % 3 == 0)
             for n, sheet in enumerate(_common_sheets())
         ),
-        workbook({"Returns": returns, "People": people, "Orders": [*orders_sheet(*cells), [styled_blank], []]}),
-        workbook({"Orders": orders_sheet(*wrong_kinds), "People": [*people, ["Bo", None]], "Other": mixed}),
-        workbook({"Orders": [[], *orders_sheet(line(2203))], "People": [people[0], ["Cy", "North"]]}),
+        workbook({"Returns": returns, "People": people, "Orders": with_blank_rows}),
+        workbook({"Orders": wrong_kinds, "People": [*people, ["Bo", None]], "Other": mixed}),
+        workbook(
+            {"Orders": [[], *orders_sheet(line(2203))], "People": [people[0], ["Cy", "North"]]}
+        ),
         workbook({"orders": orders_sheet(line(2204)), "Returns": [*returns, ["O-3", "Maybe"]]}),
         *(whole[: len(whole) // 2], b"", b"not a workbook"),
     ]
@@ -203,7 +273,12 @@ def _csv_extracts() -> list[str]:
 def _deliveries(contents: list) -> list[dict]:
     """The ids cross zero and ten, where their order as text is not their order as numbers."""
     return [
-        {"file_id": 3 * n - 4, "file_name": "same: name/x", "received_at": RECEIVED, "content": content}
+        {
+            "file_id": 3 * n - 4,
+            "file_name": "same: name/x",
+            "received_at": RECEIVED,
+            "content": content,
+        }
         for n, content in enumerate(contents)
     ]
 
@@ -234,7 +309,13 @@ def _run_tables(random: Random) -> dict[str, list[dict]]:
             for timing_id in range(700)
         ],
         "job_log": [
-            {"job_id": 6 + n % 9, "command": "old", "rows_count": n % 9, "errore": " ", "etl_status": status}
+            {
+                "job_id": 6 + n % 9,
+                "command": "old",
+                "rows_count": n % 9,
+                "errore": " ",
+                "etl_status": status,
+            }
             for n, status in enumerate([*STATUSES, None, *STATUSES])
         ],
     }

@@ -25,7 +25,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def in_order(rows) -> list[tuple]:
-    """Rows as sorted tuples. Nulls come first, and floats count last, as they may differ a little."""
+    """Rows as sorted tuples. Nulls come first. Floats count last, as they may differ a bit."""
 
     def key(row: tuple) -> tuple:
         exact = [(0,) if v is None else (1,) if isinstance(v, float) else (2, v) for v in row]
@@ -47,7 +47,9 @@ def assert_same_rows(actual, expected) -> None:
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            close = (pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)
+            close = (
+                pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted
+            )
             assert got == tuple(close)
     assert len(actual) == len(expected)
 
@@ -57,5 +59,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(each).lower() for each in expected.types]
-        assert frame.dtypes == [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
+        assert frame.dtypes == [
+            (n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)
+        ]
         assert_same_rows(frame.collect(), expected.fetchall())

@@ -44,7 +44,9 @@ class Sheet:
         if set(names) - set(layout.names) or len(set(names)) < len(names):
             return "bad_header"
         rows = self.rows.values()
-        good = all(row is not None and fits(self.raw(row, f.name), f) for row in rows for f in layout)
+        good = all(
+            row is not None and fits(self.raw(row, f.name), f) for row in rows for f in layout
+        )
         return "loaded" if good else "bad_row"
 
 
@@ -94,7 +96,12 @@ def csv_extracts(data_dir: str) -> dict[int, dict[str, Sheet] | None]:
 
 
 def load(
-    files: dict, sheet: str, layout: Layout, key: str, stored: Iterable[dict] = (), repair: bool = False
+    files: dict,
+    sheet: str,
+    layout: Layout,
+    key: str,
+    stored: Iterable[dict] = (),
+    repair: bool = False,
 ) -> tuple[list[tuple], list[tuple]]:
     """The table afterwards, with the file id after each row, and each file's account."""
     rows, account = {row[key]: (*row.values(), None) for row in stored}, []
@@ -106,7 +113,9 @@ def load(
             if repair and row["city"] == "Burlington" and row["postal_code"] is None:
                 row["postal_code"] = Decimal(5401)
             rows.setdefault(row[key], (*row.values(), file_id))
-        account.append((file_id, outcome, len(found.rows) if found else 0, len(rows) - before, len(rows)))
+        account.append(
+            (file_id, outcome, len(found.rows) if found else 0, len(rows) - before, len(rows))
+        )
     return list(rows.values()), account
 
 
@@ -135,11 +144,15 @@ def _read_workbook(content: bytes) -> dict[str, Sheet] | None:
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def elements(part: str | None, tag: str) -> list:
-        return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag) if part else []
+        return minidom.parse(archive.open(f"xl/{part}")).getElementsByTagName(tag) if part else []
 
     def text_of(node, tag: str) -> str:
-        pieces = (each for each in node.getElementsByTagName(tag) if each.parentNode.tagName != "rPh")
-        return "".join(leaf.data for each in pieces for leaf in each.childNodes).replace("_x000D_", "\r")
+        pieces = (
+            each for each in node.getElementsByTagName(tag) if each.parentNode.tagName != "rPh"
+        )
+        return "".join(
+            leaf.data for each in pieces for leaf in each.childNodes
+        ).replace("_x000D_", "\r")
 
     parts = {
         name: link.getAttribute("Target")

@@ -184,7 +184,9 @@ def workbook(
         '<numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/></numFmts><cellXfs>'
         '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>',
     )
-    listed = (f'<sheet name={quoteattr(name)} r:id="sheet{n}.xml"/>' for n, name in enumerate(sheets))
+    listed = (
+        f'<sheet name={quoteattr(name)} r:id="sheet{n}.xml"/>' for n, name in enumerate(sheets)
+    )
     links = (
         f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{name}"/>'
         for name, (kind, _) in parts.items()
@@ -193,10 +195,13 @@ def workbook(
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr(
             "xl/workbook.xml",
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><workbookPr date1904="{int(from_1904)}"/>'
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+            f'<workbookPr date1904="{int(from_1904)}"/>'
             f"<sheets>{''.join(listed)}</sheets></workbook>",
         )
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>")
+        archive.writestr(
+            "xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>"
+        )
         for name, (kind, body) in parts.items():
             archive.writestr(f"xl/{name}", f'<{kind} xmlns="{_MAIN}">{body}</{kind}>')
     return content.getvalue()

@@ -13,9 +13,12 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
 
     inbox = tmp_path / "inbox"
     land_workbook(inbox, "monday.xlsx", line(1), line(2, sales=300))
-    (inbox / "people.xlsx").write_bytes(workbook({"People": [["Person", "Region"], ["Bo", "North"]]}))
+    (inbox / "people.xlsx").write_bytes(
+        workbook({"People": [["Person", "Region"], ["Bo", "North"]]})
+    )
     (inbox / "late.csv").write_text(csv_text(orders_sheet(line(3, segment="Household"))))
-    batch_frame(spark, line(4)).withColumnRenamed("row_id", "Row ID").write.parquet(f"{tmp_path}/rows")
+    batch = batch_frame(spark, line(4)).withColumnRenamed("row_id", "Row ID")
+    batch.write.parquet(f"{tmp_path}/rows")
 
     run("daily", inbox)
     run("load-sheet", inbox, "--sheet", "People", "--table", "people")
@@ -23,7 +26,10 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     run("load-rows", tmp_path / "rows")
     run("update-star")
     run("account")
-    run("sql", "select segment, round(sum(profit) / sum(sales) * 100, 2) from staging.orders group by 1")
+    run(
+        "sql",
+        "select segment, round(sum(profit) / sum(sales) * 100, 2) from staging.orders group by 1",
+    )
 
     shown = capsys.readouterr().out.replace(" ", "")
     assert "people.xlsx|no_sheet|" in shown and "|Trade|6.00|" in shown

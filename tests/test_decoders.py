@@ -23,7 +23,9 @@ def files(spark, *contents: bytes) -> DataFrame:
 
 
 def test_how_cells_are_stored_does_not_matter(spark):
-    sent = line(1, order_date=datetime(2023, 1, 30, 18), product_name=" A <long> name\r\n", sales=1.00005)
+    sent = line(
+        1, order_date=datetime(2023, 1, 30, 18), product_name=" A <long> name\r\n", sales=1.00005
+    )
     variants = [
         workbook({"Other": [["x"]], "Orders": orders_sheet(sent)}, shared, from_1904)
         for shared in (True, False)
@@ -45,7 +47,9 @@ def test_long_files_are_read_whole(spark, records):
 
 def test_damage_at_the_end_of_a_sheet_withholds_all_of_it(spark):
     sheet = [["N"], *([n] for n in range(ROWS_PER_BLOCK + 5)), [RawCell("><v>1")]]
-    blocks = workbook_blocks(files(spark, workbook({"Good": [["N"], [1]], "Broken": sheet})), ["Broken"])
+    blocks = workbook_blocks(
+        files(spark, workbook({"Good": [["N"], [1]], "Broken": sheet})), ["Broken"]
+    )
     assert rows_of(blocks.selectExpr("problem", "size(records)")) == [("unreadable", 0)]
 
 
@@ -58,7 +62,9 @@ def test_no_corruption_of_a_workbook_fails_the_job(spark):
 
 def test_csv_is_split_as_the_csv_module_splits_it(spark):
     random, pieces = Random(6), ["a", "é", ",", ",", '"', '"', '""', "\n", "\r\n", " ", "\\"]
-    contents = ["x,y\n" + "".join(random.choices(pieces, k=random.randrange(16))) for _ in range(3000)]
+    contents = [
+        "x,y\n" + "".join(random.choices(pieces, k=random.randrange(16))) for _ in range(3000)
+    ]
     layout = Layout.of({"x": "string", "y": "string"})
     expected = [
         (file_id, number, row is None, *sheet.typed(row, layout).values())
@@ -66,7 +72,9 @@ def test_csv_is_split_as_the_csv_module_splits_it(spark):
         for number, row in sheet.rows.items()
     ]
     rows = sheet_rows(csv_blocks(files(spark, *(each.encode() for each in contents))), layout)
-    assert rows_of(rows.dropna(subset="row_no"), "file_id", "row_no", "malformed", "x", "y") == expected
+    assert rows_of(
+        rows.dropna(subset="row_no"), "file_id", "row_no", "malformed", "x", "y"
+    ) == expected
 
 
 def test_csv_byte_order_marks_huge_fields_and_other_encodings(spark):
@@ -82,7 +90,8 @@ def test_a_new_sheet_can_be_read_with_its_inferred_layout(spark):
     blocks = workbook_blocks(files(spark, *(workbook({"Stores": each}) for each in sheets)))
     layout = infer_layout(blocks)
     assert [field.sql_type for field in layout] == ["bigint", "double", "timestamp_ntz", "string"]
-    assert rows_of(sheet_rows(blocks, layout), *layout.names) == [(1, 2.0, seen, "a"), (2, 2.5, None, "b")]
+    typed = sheet_rows(blocks, layout)
+    assert rows_of(typed, *layout.names) == [(1, 2.0, seen, "a"), (2, 2.5, None, "b")]
 
 
 def test_every_file_of_a_folder_is_delivered_once(spark, tmp_path):

@@ -30,7 +30,11 @@ TUPLES = {
 
 @pytest.fixture(params=["exported", "awkward", "empty"])
 def data_dir(request, exports, awkward_dir, empty_dir) -> str:
-    return {"exported": f"{exports}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    return {
+        "exported": f"{exports}/sf0.01",
+        "awkward": awkward_dir,
+        "empty": empty_dir,
+    }[request.param]
 
 
 def test_dimension_sizes(spark, data_dir):
@@ -68,9 +72,10 @@ def test_margin_quantiles(spark, data_dir):
     found = estimates.approx_order_margin_quantiles(spark, data_dir).collect()
     assert len(found) == 7 * len(margins)
     for segment, percentile, orders, value in found:
-        assert orders == len(margins[segment]) and value in margins[segment]
-        assert sum(each < value for each in margins[segment]) <= (percentile / 100 + 0.005) * orders
-        assert sum(each <= value for each in margins[segment]) >= (percentile / 100 - 0.005) * orders
+        exact, share = margins[segment], percentile / 100
+        assert orders == len(exact) and value in exact
+        assert sum(each < value for each in exact) <= (share + 0.005) * orders
+        assert sum(each <= value for each in exact) >= (share - 0.005) * orders
 
 
 def test_value_segments_are_near_the_best_split_and_repeatable(spark, exports):
@@ -100,7 +105,9 @@ def test_value_segments_are_near_the_best_split_and_repeatable(spark, exports):
 
 
 def test_a_lone_far_point_gets_a_centre_of_its_own(spark):
-    points = spark.range(90_000).selectExpr("id", "IF(id = 7, 300D, -1 / 300D) AS x", "id % 2 * 2D - 1 AS y")
+    points = spark.range(90_000).selectExpr(
+        "id", "IF(id = 7, 300D, -1 / 300D) AS x", "id % 2 * 2D - 1 AS y"
+    )
     centres = fit_centres(points, ["x", "y"], 3)
     assert sorted(centres.round().tolist()) == [[0, -1], [0, 1], [300, 1]]
 
@@ -113,7 +120,9 @@ def test_customers_that_are_all_alike_share_one_segment(spark):
 def test_return_risk_beats_the_base_rate_and_the_line_count(spark, exports):
     data_dir = f"{exports}/sf0.01"
     lines = pd.DataFrame(plain.table(data_dir, "staged_orders")).groupby("order_id").order_date
-    returned = {row["order_id"] for row in plain.table(data_dir, "return_sheet") if row["returned"] == "Yes"}
+    returned = {
+        row["order_id"] for row in plain.table(data_dir, "return_sheet") if row["returned"] == "Yes"
+    }
     earlier = lines.min() < estimates.RISK_CUTOFF
     scored = estimates.return_risk_model(spark, data_dir).toPandas().set_index("order_id")
     label = scored.was_returned
@@ -131,12 +140,16 @@ def test_later_returns_do_not_affect_the_risk(spark, exports):
     lines = staged_lines(spark, f"{exports}/sf0.001")
     returns = read_dataset(spark, f"{exports}/sf0.001", "return_sheet")
     scored = score_later_orders(lines, returns, estimates.RISK_CUTOFF)
-    blind = score_later_orders(lines, returns.join(scored, "order_id", "left_anti"), estimates.RISK_CUTOFF)
+    blind = score_later_orders(
+        lines, returns.join(scored, "order_id", "left_anti"), estimates.RISK_CUTOFF
+    )
     assert_same_rows(rows_of(blind, "order_id", "risk"), rows_of(scored, "order_id", "risk"))
 
 
 def test_return_risk_is_a_probability_on_odd_values_and_without_history(spark, awkward_dir):
-    no_history = score_later_orders(lines_frame(spark, line(1)), frame(spark, "return_sheet", []), date(2020, 1, 1))
+    no_history = score_later_orders(
+        lines_frame(spark, line(1)), frame(spark, "return_sheet", []), date(2020, 1, 1)
+    )
     risks = rows_of(no_history.union(estimates.return_risk_model(spark, awkward_dir)), "risk")
     assert len(risks) > 1 and all(0 < risk < 1 for (risk,) in risks)
 
@@ -154,7 +167,12 @@ def test_the_forecast_follows_trend_and_season_and_ignores_stray_dates(spark):
         return (1000 + 10 * month_no) * (1.5 if month_no % 12 == 1 else 1)
 
     history = [
-        line(n, order_date=date(2021 + n // 12, n % 12 + 1, 9), product_name=name, sales=share * sales(n))
+        line(
+            n,
+            order_date=date(2021 + n // 12, n % 12 + 1, 9),
+            product_name=name,
+            sales=share * sales(n),
+        )
         for n in range(48)
         for name, share in (("Bench", 0.25), ("Hose", 0.75))
     ]

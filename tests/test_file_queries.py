@@ -18,11 +18,17 @@ def data_dir(request, exports, awkward_dir) -> str:
 
 
 def load_orders(data_dir, sheets, repair=False):
-    return plain.load(sheets, "Orders", ORDERS, "row_id", plain.table(data_dir, "staged_orders"), repair)
+    return plain.load(
+        sheets, "Orders", ORDERS, "row_id", plain.table(data_dir, "staged_orders"), repair
+    )
 
 
 def test_sheet_scan(spark, data_dir):
-    sheets = {n: book["Orders"] for n, book in plain.workbooks(data_dir).items() if "Orders" in (book or {})}
+    sheets = {
+        n: book["Orders"]
+        for n, book in plain.workbooks(data_dir).items()
+        if "Orders" in (book or {})
+    }
     expected = [
         (file_id, row_no, *sheet.typed(row, ORDER_SHEET).values())
         for file_id, sheet in sheets.items()
@@ -48,7 +54,8 @@ def test_header_bindings(spark, data_dir):
                 continue
             seen = set()
             for number, name in book[title].names.items():
-                status = "unknown" if name not in layout.names else "repeated" if name in seen else "bound"
+                if_known = "repeated" if name in seen else "bound"
+                status = if_known if name in layout.names else "unknown"
                 expected.append((file_id, title, name, number, book[title].headers[number], status))
                 seen.add(name)
             absent = [field.name for field in layout if field.required and field.name not in seen]
@@ -71,7 +78,9 @@ def test_inferred_types(spark, data_dir):
             for number, header in sheet.headers.items():
                 values = [row[number] for row in sheet.rows.values() if number in row]
                 blanks = len(sheet.rows) - len(values)
-                expected.append((file_id, title, number, header, len(values), blanks, type_of(values, blanks)))
+                expected.append(
+                    (file_id, title, number, header, len(values), blanks, type_of(values, blanks))
+                )
     assert_same_rows(files.infer_sheet_types(spark, data_dir).collect(), expected)
 
 
@@ -90,7 +99,10 @@ def test_order_loads(spark, data_dir, query, read, repair):
 
 @pytest.mark.parametrize(
     "query, sheet, layout, key",
-    [(files.load_people, "People", PEOPLE, "person"), (files.load_returns, "Returns", RETURNS, "order_id")],
+    [
+        (files.load_people, "People", PEOPLE, "person"),
+        (files.load_returns, "Returns", RETURNS, "order_id"),
+    ],
 )
 def test_side_table_loads(spark, data_dir, query, sheet, layout, key):
     rows, _ = plain.load(plain.workbooks(data_dir), sheet, layout, key)

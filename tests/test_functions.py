@@ -27,7 +27,8 @@ def test_percent_ratio_rounds_the_exact_quotient_once(spark):
         return Decimal(f"{random.randrange(-(limit := 10 ** random.randint(1, 26)), limit)}e-4")
 
     near_halves = [("12344.9996", "100000"), ("12345", "100000"), ("-12345", "100000"), ("1", "0")]
-    pairs = [(Decimal(a), Decimal(b)) for a, b in near_halves] + [(amount(), amount()) for _ in range(3000)]
+    pairs = [(Decimal(a), Decimal(b)) for a, b in near_halves]
+    pairs += [(amount(), amount()) for _ in range(3000)]
     pairs += [(Decimal(f"{12345 * 10**n - 1}e-4"), Decimal(f"1e{n + 1}")) for n in range(22)]
     rows = spark.createDataFrame(pairs, "part decimal(38,4), whole decimal(38,4)")
 
@@ -36,7 +37,9 @@ def test_percent_ratio_rounds_the_exact_quotient_once(spark):
             assert percent is None
             continue
         exact = Fraction(part) / Fraction(whole) * 10000
-        assert Fraction(percent) * 100 == math.floor(abs(exact) + Fraction(1, 2)) * (1 if exact > 0 else -1)
+        assert Fraction(percent) * 100 == math.floor(
+            abs(exact) + Fraction(1, 2)
+        ) * (1 if exact > 0 else -1)
 
 
 def test_halves_round_away_from_zero(spark):
@@ -49,7 +52,8 @@ def test_doubles_convert_at_their_shortest_decimal_form(spark):
     halves = [float(f"{random.randrange(10 ** random.randint(1, 20))}5e-5") for _ in range(20000)]
     values = [(each,) for each in halves + [2.0**n for n in range(-20, 54)]]
     converted = RawValue("value", "double").to("decimal(20,4)")
-    for value, number in spark.createDataFrame(values, "value double").selectExpr("*", converted).collect():
+    rows = spark.createDataFrame(values, "value double")
+    for value, number in rows.selectExpr("*", converted).collect():
         expected = Decimal(repr(value)).quantize(Decimal("0.0001"), ROUND_HALF_UP, Context(prec=40))
         assert number == (expected if expected < 10**16 else None)
 
@@ -74,7 +78,12 @@ def test_elapsed_label_drops_fractions_and_wraps(spark):
     rows = spark.sql("SELECT explode(array(0.9D, 3661, 86401, 1e300)) AS seconds")
     labels = [label for (label,) in rows.select(dates.elapsed_label("seconds")).collect()]
     clock = int(1e300) % 86400
-    assert labels == ["00:00:00", "01:01:01", "00:00:01", f"{clock // 3600:02}:{clock // 60 % 60:02}:{clock % 60:02}"]
+    assert labels == [
+        "00:00:00",
+        "01:01:01",
+        "00:00:01",
+        f"{clock // 3600:02}:{clock // 60 % 60:02}:{clock % 60:02}",
+    ]
 
 
 def test_json_strings_are_spelled_as_python_spells_them(spark):
@@ -86,7 +95,9 @@ def test_json_strings_are_spelled_as_python_spells_them(spark):
 
 def test_a_very_long_status_is_read_whole(spark):
     status = json.dumps({f"step {n}": f"00:00:{n % 60:02}" for n in range(60_000)})
-    steps = logged_step_times(frame(spark, "job_log", [{"job_id": 1, "etl_status": status}]).repartition(2))
+    steps = logged_step_times(
+        frame(spark, "job_log", [{"job_id": 1, "etl_status": status}]).repartition(2)
+    )
     assert rows_of(steps.groupBy("slowest").count()) == [(False, 59_000), (True, 1000)]
 
 

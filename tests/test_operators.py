@@ -65,7 +65,9 @@ def test_a_small_batch_filters_a_huge_table_without_shuffling_it(spark):
 
 
 def test_one_row_per_key_keeps_whole_rows(spark):
-    rows = spark.createDataFrame([(None, 1, 1), ("b", 1, 2), ("c", 2, 3)], "value string, key int, at int")
+    rows = spark.createDataFrame(
+        [(None, 1, 1), ("b", 1, 2), ("c", 2, 3)], "value string, key int, at int"
+    )
     assert rows_of(first_per_key(rows, ["key"], ["at"])) == [(None, 1, 1), ("c", 2, 3)]
     assert rows_of(last_per_key(rows, ["key"], ["at"])) == [("b", 1, 2), ("c", 2, 3)]
 

@@ -55,7 +55,9 @@ def test_no_single_task_forced_broadcast_or_python(spark, exports, as_if_large,
 
 
 def test_top_products_are_cut_before_their_shuffle(spark, awkward_dir):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(sales.top_products_by_month(spark, awkward_dir)))
+    assert re.search(
+        r"row_number\(\), 10, Partial", plan_of(sales.top_products_by_month(spark, awkward_dir))
+    )
 
 
 def test_the_returns_filter_reaches_the_scan(spark, awkward_dir):

@@ -47,11 +47,15 @@ def test_loading_twice_equals_loading_once(spark, warehouse, orders):
 
 
 def test_a_batch_read_from_files_can_be_loaded_again(spark, orders, awkward_dir):
-    first, second = (load_rows(orders, order_batch(spark, awkward_dir), "arrival_id") for _ in range(2))
+    first, second = (
+        load_rows(orders, order_batch(spark, awkward_dir), "arrival_id") for _ in range(2)
+    )
     assert orders.read(first).count() > 0 == orders.read(second).count()
 
 
-@pytest.mark.parametrize("column, comment", [("row_id", "no longer the key"), ("order_id", KEY_TAG)])
+@pytest.mark.parametrize(
+    "column, comment", [("row_id", "no longer the key"), ("order_id", KEY_TAG)]
+)
 def test_exactly_one_column_must_be_tagged(spark, orders, column, comment):
     orders.set_comment(column, comment)
     with pytest.raises(LayoutError, match="exactly one column"):
@@ -62,12 +66,18 @@ def test_the_loader_follows_the_stored_tag(spark, warehouse):
     table = staging_table(warehouse, "first_lines")
     table.create(ORDERS)
     table.set_comment("order_id", "key")
-    load_rows(table, batch_frame(spark, line(5), line(4), line(3, order_id="O-2")), "arrival_id", "key")
+    load_rows(
+        table, batch_frame(spark, line(5), line(4), line(3, order_id="O-2")), "arrival_id", "key"
+    )
     assert rows_of(table.read(), "order_id", "row_id") == [("O-1", 5), ("O-2", 3)]
 
 
 def test_a_merge_publishes_nothing_unless_all_is_written(spark, orders):
-    load_rows(orders, batch_frame(spark, line(1), line(2)).selectExpr("*", "'Bo' AS persone"), "arrival_id")
+    load_rows(
+        orders,
+        batch_frame(spark, line(1), line(2)).selectExpr("*", "'Bo' AS persone"),
+        "arrival_id",
+    )
     corrections = batch_frame(spark, line(1, sales=5), line(1, postal_code=None), line(3))
     columns = ("row_id", "postal_code", "sales", "persone")
 
@@ -78,7 +88,11 @@ def test_a_merge_publishes_nothing_unless_all_is_written(spark, orders):
     merge_rows(orders, corrections, "arrival_id")
     merged_files = set(orders.read().inputFiles())
     merge_rows(orders, corrections, "arrival_id")
-    assert rows_of(orders.read(), *columns) == [(1, None, 100, "Bo"), (2, 97301, 100, "Bo"), (3, 97301, 100, None)]
+    assert rows_of(orders.read(), *columns) == [
+        (1, None, 100, "Bo"),
+        (2, 97301, 100, "Bo"),
+        (3, 97301, 100, None),
+    ]
     assert merged_files <= set(orders.read().inputFiles())
 
 
@@ -109,11 +123,14 @@ def test_the_orders_job_resumes_after_a_stop(warehouse, orders, inbox, stopped_t
         assert rows_of(job_log(warehouse).read()) == [failure]
 
     run_orders_job(warehouse, str(inbox))
-    assert rows_of(orders.read(), "row_id", "postal_code", "sales") == [(1, 97301, 100), (2, 5401, 100), (3, 97301, 7)]
+    stored = rows_of(orders.read(), "row_id", "postal_code", "sales")
+    assert stored == [(1, 97301, 100), (2, 5401, 100), (3, 97301, 7)]
     assert orders.added_rows().count() == 3
     assert rows_of(logged_job(job_log(warehouse), 1001), "rows_count", "errore") == [(3, " ")]
     account = store_delivery_account(warehouse)
-    assert rows_of(account, "file_id", "outcome", "reason", "rows_read", "rows_added", "staging_rows") == [
+    assert rows_of(
+        account, "file_id", "outcome", "reason", "rows_read", "rows_added", "staging_rows"
+    ) == [
         (1, "loaded", None, 2, 2, 2),
         (2, "bad_row", "row 3: region:too_long,sales:wrong_type", 3, 0, 2),
         (10, "loaded", None, 2, 1, 3),
@@ -129,7 +146,13 @@ def test_the_next_run_extracts_only_new_and_replaced_files(warehouse, orders, in
     assert rows_of(extract_table(warehouse).read(), "source_file_id", "row_id") == [(2, 3), (2, 4)]
 
     load_sheet(orders, str(inbox), "Old")
-    assert rows_of(orders.read(), "row_id", "sales") == [(1, 100), (2, 100), (3, 7), (4, 100), (9, 100)]
+    assert rows_of(orders.read(), "row_id", "sales") == [
+        (1, 100),
+        (2, 100),
+        (3, 7),
+        (4, 100),
+        (9, 100),
+    ]
 
 
 def test_a_scan_reports_the_workbooks_that_it_skips(warehouse, inbox):

@@ -38,7 +38,9 @@ def test_a_stopped_rebuild_leaves_readers_the_last_star(spark, warehouse, orders
     with pytest.raises(Stopped), stop_at(LoadTable, "attach", "sales_fact_releases"):
         run_star_job(warehouse)
     assert seen_in_sql(warehouse) == [(5, 101, 101, "B")]
-    assert rows_of(job_log(warehouse).read(), "job_id", "rows_count", "errore") == [(1002, 0, "made-up stop")]
+    assert rows_of(
+        job_log(warehouse).read(), "job_id", "rows_count", "errore"
+    ) == [(1002, 0, "made-up stop")]
 
     run_star_job(warehouse)
     assert seen_in_sql(warehouse) == [(1, 101, 101, "A"), (5, 102, 102, "B")]
@@ -48,10 +50,14 @@ def test_a_stopped_rebuild_leaves_readers_the_last_star(spark, warehouse, orders
 def test_an_update_keeps_keys_and_survives_a_stop(spark, warehouse, orders):
     orders.append(lines_frame(spark, line(5, customer_id="B", postal_code=None)))
     run_star_job(warehouse)
-    orders.append(lines_frame(spark, line(1, customer_id="A"), line(2, customer_id="B", sales=100000)))
+    orders.append(
+        lines_frame(spark, line(1, customer_id="A"), line(2, customer_id="B", sales=100000))
+    )
     with pytest.raises(Stopped), stop_at(LoadTable, "attach", "sales_fact_releases"):
         update_star(warehouse)
-    orders.append(lines_frame(spark, line(3, customer_id="B", postal_code=None, quantity=2.5, discount=0.125)))
+    orders.append(
+        lines_frame(spark, line(3, customer_id="B", postal_code=None, quantity=2.5, discount=0.125))
+    )
 
     added = update_star(warehouse)
     assert rows_of(added, "row_id", "new_customer", "new_geo", "quantity", "discount") == [
@@ -82,7 +88,9 @@ def test_retried_tasks_give_the_same_star(spark, warehouse, awkward_dir, as_if_l
 
     lines = staged_lines(spark, awkward_dir)
     star = Star.begin(warehouse)
-    star.add_lines(Snapshot(lines.mapInArrow(fail_each_first_attempt, lines.schema), 0), Run(STAR_JOB))
+    star.add_lines(
+        Snapshot(lines.mapInArrow(fail_each_first_attempt, lines.schema), 0), Run(STAR_JOB)
+    )
     assert_matches_sql(described_fact(star.read()), DESCRIBED_FACT_SQL, awkward_dir)
 
 
@@ -115,4 +123,5 @@ def test_the_monthly_report_takes_each_load_once(spark, warehouse, orders):
         ]
 
     merge_rows(orders, batch_frame(spark, line(2), line(4)), "arrival_id")
-    assert rows_of(refresh_monthly_sales(warehouse, from_scratch=True)) == [("2023-01", "Bench", 300, "new")]
+    recomputed = refresh_monthly_sales(warehouse, from_scratch=True)
+    assert rows_of(recomputed) == [("2023-01", "Bench", 300, "new")]

@@ -75,7 +75,9 @@ def test_latest_runs(spark, warehouse, awkward_dir, tmp_path, schedule):
         return summaries.track_latest_runs(warehouse, reports, schedule)
 
     feed(tmp_path, {"job_runs": thirds(plain.table(awkward_dir, "job_runs"))}, start)
-    assert_matches_sql(summaries.latest_runs_table(warehouse).read(), runs.LATEST_RUNS_SQL, awkward_dir)
+    assert_matches_sql(
+        summaries.latest_runs_table(warehouse).read(), runs.LATEST_RUNS_SQL, awkward_dir
+    )
 
 
 def test_row_stream(spark, awkward_dir, tmp_path, schedule):
@@ -98,7 +100,9 @@ def test_star_feed_never_changes_a_key(spark, warehouse, awkward_dir, tmp_path,
 
     def start():
         seen.update(described_fact(Star.current(warehouse).read()).collect())
-        return loads.feed_star(warehouse, stream_dataset(spark, str(tmp_path), "staged_orders"), schedule)
+        return loads.feed_star(
+            warehouse, stream_dataset(spark, str(tmp_path), "staged_orders"), schedule
+        )
 
     feed(tmp_path, {"staged_orders": thirds(plain.table(awkward_dir, "staged_orders"))}, start)
     tables = Star.current(warehouse).read()
@@ -107,8 +111,12 @@ def test_star_feed_never_changes_a_key(spark, warehouse, awkward_dir, tmp_path,
     assert_matches_sql(fact.drop(*keys), expected, awkward_dir)
     assert seen and seen < set(fact.collect())
     for key, table in zip(keys, [tables.fact, *tables.members.values()]):
-        assert rows_of(table, key) == [(101 + n,) for n in range(table.drop(key).distinct().count())]
-    assert tables.fact.count() + tables.rejects.count() == len(plain.table(awkward_dir, "staged_orders"))
+        assert rows_of(table, key) == [
+            (101 + n,) for n in range(table.drop(key).distinct().count())
+        ]
+    assert tables.fact.count() + tables.rejects.count() == len(
+        plain.table(awkward_dir, "staged_orders")
+    )
 
 
 def test_watched_workbooks_load_as_they_land(warehouse, orders, tmp_path):
@@ -118,7 +126,9 @@ def test_watched_workbooks_load_as_they_land(warehouse, orders, tmp_path):
     land_workbook(tmp_path, "4.xlsx", line(2), line(3))
     os.utime(tmp_path / "4.xlsx", (1_000_000, 1_000_000))
 
-    stream = loads.watch_workbooks(warehouse, str(inbox), Schedule(f"{tmp_path}/progress", "0 seconds"))
+    stream = loads.watch_workbooks(
+        warehouse, str(inbox), Schedule(f"{tmp_path}/progress", "0 seconds")
+    )
     try:
         stream.processAllAvailable()
         assert orders.read().count() == 2

@@ -19,7 +19,9 @@ PAIRS = Layout.of({"id": "bigint", "value": "varchar(9)"}, optional=["value"])
 
 
 def pairs(spark, value: str, *ids: int) -> DataFrame:
-    return spark.sql(f"SELECT explode(array({', '.join(f'{n}L' for n in ids)})) AS id, '{value}' AS value")
+    return spark.sql(
+        f"SELECT explode(array({', '.join(f'{n}L' for n in ids)})) AS id, '{value}' AS value"
+    )
 
 
 def failing(spark) -> DataFrame:
@@ -81,7 +83,8 @@ def test_a_flat_folder_is_adopted_without_a_copy(spark, loads, tmp_path):
 
 
 def test_a_partitioned_folder_is_adopted_whole(spark, loads, tmp_path):
-    pairs(spark, "a", 1).union(pairs(spark, "b", 2)).write.partitionBy("id").parquet(f"{tmp_path}/old")
+    history = pairs(spark, "a", 1).union(pairs(spark, "b", 2))
+    history.write.partitionBy("id").parquet(f"{tmp_path}/old")
     loads.adopt(f"{tmp_path}/old")
     assert rows_of(loads.read()) == [(1, "a"), (2, "b")]
 
@@ -96,14 +99,20 @@ def test_upserts_replace_by_key_and_are_folded_together(spark, warehouse):
     with pytest.raises(Exception, match="made-up failure"):
         table.upsert(failing(spark))
 
-    assert rows_of(table.read()) == [(1, "first"), (1, "first"), (2, "fourth"), (5, "third"), (6, "fourth")]
+    assert rows_of(table.read()) == [
+        (1, "first"),
+        (1, "first"),
+        (2, "fourth"),
+        (5, "third"),
+        (6, "fourth"),
+    ]
     assert len(table.changes.load_ids()) <= 2
     assert all(each.exists() for each in first_files)
 
 
 def test_any_text_survives_a_csv_table(spark, warehouse):
     # Made-up text of the characters that CSV readers treat specially.
-    random, alphabet = Random(4), [*'",\\\r\n \t#\'\0﻿\x85 a', "\U0001f33f"]
+    random, alphabet = Random(4), [*'",\\\r\n \t#\'\0\ufeff\x85\u2028a', "\U0001f33f"]
     texts = ["".join(random.choices(alphabet, k=random.randint(1, 5))) for _ in range(6000)]
     data = [(n, text, texts[-n]) for n, text in enumerate(texts)] + [(-1, None, "x" * 200_000)]
     table = warehouse.table(CsvTable, warehouse.staging, "texts")
@@ -116,7 +125,9 @@ def test_scratch_files_are_shared_and_freed_with_their_scope(spark):
     with scratch_scope(spark):
         (passing,) = run_together(spark, lambda: files_of(materialize(spark.range(3))))
         assert all(each.exists() for each in passing)
-    assert all(each.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for each in lasting | passing)
+    assert all(
+        each.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for each in lasting | passing
+    )
     assert all(each.exists() for each in lasting) and not any(each.exists() for each in passing)
 
 
