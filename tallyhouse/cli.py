@@ -30,6 +30,7 @@ _ROWS_SHOWN = 1000
 _ARGUMENTS = {
     "folder": {"help": "the folder that holds the input"},
     "exports": {"help": "the folder of exported tables, each as <name>.parquet"},
+    "name": {"choices": [*publishing.LINE_REPORTS, *publishing.STAR_REPORTS]},
     "statement": {"help": "one Spark SQL statement"},
     "--table": {"default": "orders", "help": "the staging table (default: orders)"},
     "--sheet": {"default": "Orders", "help": "the sheet to read (default: Orders)"},
@@ -185,6 +186,12 @@ def _publish_reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
     publishing.publish_reports(warehouse, args.table)
 
 
+@_command("name", "--table")
+def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store one further report or model result in the mart, under its name."""
+    publishing.store_report(warehouse, args.name, args.table)
+
+
 @_command("--table", "--from-scratch")
 def _refresh_monthly(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the latest loads into the stored monthly product report."""

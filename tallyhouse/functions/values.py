@@ -56,9 +56,9 @@ class RawValue:
         return self.usable if is_number(self.sql_type) else "false"
 
     def fits(self, target: str) -> str | None:
-        """SQL for whether a value that is there converts, or None if only converting can tell."""
+        """SQL that is true where ``to`` gives a value, or None if only converting can tell."""
         if self.sql_type == target or is_time(self.sql_type) and is_time(target):
-            return self.usable
+            return f"({self.usable} AND NOT {self.missing})"
         digits = re.fullmatch(r"decimal\((\d+),(\d+)\)", target)
         if self.sql_type == "double" and digits:
             precision, scale = map(int, digits.groups())
@@ -72,8 +72,8 @@ class RawValue:
         Text is never trimmed. A time of day is dropped on the way to a date. Numbers are rounded
         halves away from zero, and an integer column takes only those that are whole to four places.
         """
-        if self.sql_type == target:
-            value = self.sql
+        if self.sql_type == target or self.sql_type in _FLOATS and target in _FLOATS:
+            value = f"IF({self.missing}, NULL, {self.sql})"
         elif target in _INTEGERS:
             exact = self._number("decimal(38,4)")
             value = f"IF({exact} = floor({exact}), try_cast({exact} AS {target}), NULL)"
@@ -83,7 +83,7 @@ class RawValue:
             value = self._time(target)
         else:
             value = "NULL"
-        return f"CAST(IF({self.usable} AND NOT {self.missing}, {value}, NULL) AS {target})"
+        return f"CAST(IF({self.usable}, {value}, NULL) AS {target})"
 
     def _number(self, target: str) -> str:
         cast = f"try_cast({self.sql} AS {target})"

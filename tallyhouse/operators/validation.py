@@ -1,70 +1,81 @@
-"""Conforming delivered rows to a declared layout, and naming what is wrong with them."""
+"""Conforming delivered rows to a declared layout, and naming what is wrong with them.
+
+A row's ``faults`` read like ``order_id:missing,city:too_long``, in the layout's column order. The
+other two faults are ``out_of_range`` and ``wrong_type``.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import identifier, literal
 from tallyhouse.functions.values import RawValue, is_number
 from tallyhouse.layout import Field, Layout, LayoutError
 
-GOOD = "faults = ''"
-BAD = "faults != ''"
-
 _ABSENT = RawValue("CAST(NULL AS STRING)", "string")
 
 
 def conform(rows: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
-    """Bind columns to the layout by name, convert them and list each row's faults.
+    """Bind columns to the layout by name and convert them. The ``keep`` columns come first.
 
-    Absent columns are null. A column that is repeated, or is in neither the layout nor ``keep``,
-    fails the whole batch, since its data would be lost without a trace. See ``convert`` for the
-    result.
+    A value that is absent, missing or cannot take its type is null; text is kept at any length. A
+    column that is repeated, or is in neither the layout nor ``keep``, fails the whole batch, since
+    its data would be lost without a trace.
     """
-    known = {*layout.names, *keep}
-    refused = [name for name, n in Counter(rows.columns).items() if n > 1 or name not in known]
-    if refused:
-        raise LayoutError(f"unknown or repeated columns: {', '.join(refused)}")
-    raw = {name: RawValue(identifier(name), sql_type) for name, sql_type in rows.dtypes}
-    return convert(rows, layout, raw, keep)
+    if unknown := [name for name in rows.columns if name not in (*layout.names, *keep)]:
+        raise LayoutError(f"unknown columns: {', '.join(unknown)}")
+    return rows.selectExpr(*map(identifier, keep), *_values(layout, _bind(rows, layout)))
+
+
+def is_good(rows: DataFrame, layout: Layout) -> Column:
+    """True if a row has no fault; false or null if it has."""
+
+    def passes(field: Field, raw: RawValue) -> str:
+        if field.width and raw.sql_type == "string":
+            fits = f"{raw.sql} != '' AND length({raw.sql}) <= {field.width}"
+        else:
+            fits = raw.fits(field.value_type) or f"{raw.to(field.value_type)} IS NOT NULL"
+        return fits if field.required else f"({raw.missing} OR {fits})"
+
+    checks = map(passes, layout, _bind(rows, layout).values())
+    return F.expr(" AND ".join(checks))
 
 
 def good_rows(rows: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
-    """The conformed rows that have no fault."""
-    return _where_faults(conform(rows, layout, keep), GOOD).drop("faults")
+    """The rows that have no fault, conformed."""
+    return conform(rows.where(is_good(rows, layout)), layout, keep)
 
 
 def bad_rows(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The rows with any fault in the layout's columns, as they came, and their ``faults``."""
-    checked = [identifier(name) for name in rows.columns if name in layout.names]
-    with_raw = conform(rows.selectExpr(*checked, "struct(*) AS _raw"), layout, ["_raw"])
-    return _where_faults(with_raw, BAD).select("_raw.*", "faults")
+    """The other rows as they came, with their ``faults``, gathered into well-filled partitions."""
+    raw = _bind(rows, layout)
+    faults = [_fault(each, raw[each.name], raw[each.name].to(each.value_type)) for each in layout]
+    # The explode acts as a filter. From a real one on all columns at once, a later join would infer
+    # a constraint for every subset of the renamed columns, and never finish planning.
+    once_if_bad = F.when(is_good(rows, layout), None).otherwise(F.array(F.lit(1)))
+    bad = rows.withColumn("_bad", F.explode(once_if_bad)).drop("_bad")
+    return bad.hint("rebalance").selectExpr("*", _listed(faults))
 
 
-def convert(
+def convert_and_check(
     rows: DataFrame, layout: Layout, raw: Mapping[str, RawValue], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Return the ``keep`` columns, the layout's columns made from ``raw``, and ``faults``.
+    """Every row's converted ``raw`` values and its ``faults``, which are empty for a good row.
 
-    ``faults`` reads like ``order_id:missing,city:too_long`` and is empty for a good row. A value
-    that cannot take its column's type is null; text that is too long is kept whole.
+    This is for text that has to be parsed to be checked: each value is parsed once for both.
     """
-    kept = [identifier(name) for name in keep]
-    values, facts, faults = [], [], []
+    kept, sources, faults = [identifier(name) for name in keep], [], []
     for number, field in enumerate(layout):
-        source, name = raw.get(field.name, _ABSENT), identifier(field.name)
-        values.append(f"{source.to(field.value_type)} AS {name}")
-        facts += [f"{source.sql} AS _raw_{number}", f"{source.usable} AS _usable_{number}"]
-        faults.append(
-            _fault(field, RawValue(f"_raw_{number}", source.sql_type, f"_usable_{number}"))
-        )
-    return rows.selectExpr(*kept, *values, *facts).selectExpr(
-        *kept, *map(identifier, layout.names), f"concat_ws(',', {', '.join(faults)}) AS faults"
-    )
+        source = raw[field.name]
+        named = RawValue(f"_raw_{number}", source.sql_type, f"_usable_{number}")
+        sources += [f"{source.sql} AS {named.sql}", f"{source.usable} AS {named.usable}"]
+        faults.append(_fault(field, named, identifier(field.name)))
+    converted = rows.selectExpr(*kept, *_values(layout, raw), *sources)
+    return converted.selectExpr(*kept, *map(identifier, layout.names), _listed(faults))
 
 
 def value_rules(field: Field) -> list[str]:
@@ -77,20 +88,28 @@ def value_rules(field: Field) -> list[str]:
     return [rule for rule in applies if applies[rule]]
 
 
-def _where_faults(checked: DataFrame, condition: str) -> DataFrame:
-    """Filter on ``faults`` behind a one-row explode, which the optimiser cannot push a filter past.
+def _bind(rows: DataFrame, layout: Layout) -> dict[str, RawValue]:
+    if repeated := [name for name, times in Counter(rows.columns).items() if times > 1]:
+        raise LayoutError(f"repeated columns: {', '.join(repeated)}")
+    present = {name: RawValue(identifier(name), sql_type) for name, sql_type in rows.dtypes}
+    return {name: present.get(name, _ABSENT) for name in layout.names}
+
+
+def _values(layout: Layout, raw: Mapping[str, RawValue]) -> list[str]:
+    return [f"{raw[each.name].to(each.value_type)} AS {identifier(each.name)}" for each in layout]
+
+
+def _listed(faults: Sequence[str]) -> str:
+    return f"concat_ws(',', {', '.join(faults)}) AS faults"
 
-    Pushed down, the filter would repeat every conversion. Any later join would then infer one
-    constraint per subset of the converted columns, and never finish planning.
-    """
-    return checked.withColumn("faults", F.explode(F.array("faults"))).where(condition)
 
+def _fault(field: Field, raw: RawValue, converted: str) -> str:
+    """SQL for the value's fault, or null if it has none."""
 
-def _fault(field: Field, raw: RawValue) -> str:
     def label(rule: str) -> str:
         return literal(f"{field.name}:{rule}")
 
-    fits = raw.fits(field.value_type) or f"{identifier(field.name)} IS NOT NULL"
+    fits = raw.fits(field.value_type) or f"{converted} IS NOT NULL"
     misfit = label("wrong_type")
     if is_number(field.sql_type):
         misfit = f"IF({raw.numeric}, {label('out_of_range')}, {misfit})"

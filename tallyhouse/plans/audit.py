@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.runs import NO_ERROR, latest_runs, log_rows
 from tallyhouse.schemas import JOB_LOG
 from tallyhouse.sources.tables import UpsertTable
@@ -62,8 +63,15 @@ def logged_job(log: UpsertTable, job_id: int) -> DataFrame:
 
 
 def apply_run_reports(log: UpsertTable, runs: DataFrame, timings: DataFrame) -> None:
-    """Bring the log up to each job's latest run among those that jobs have reported."""
-    log.upsert(log_rows(latest_runs(runs), timings).select(*JOB_LOG.names))
+    """Bring the log up to each job's latest run among those that jobs have reported.
+
+    This is an update or an insert, never a delete: a job that an adopted log holds twice has both
+    of its rows overwritten.
+    """
+    logged = log.read().select("job_id")
+    unlogged = runs.select("job_id").distinct().join(logged.distinct(), "job_id", "left_anti")
+    latest = log_rows(latest_runs(runs), timings).select(*JOB_LOG.names)
+    log.upsert(lookup(logged.union(unlogged), latest, ["job_id"], "inner", keys_from=logged))
 
 
 @contextmanager

@@ -11,7 +11,6 @@ from tallyhouse.functions.sql_text import identifier, literal
 from tallyhouse.layout import KEY_TAG, Layout
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.validation import BAD
 from tallyhouse.plans.staging import PendingLoad, StagingTable, staging_table
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.csv_files import csv_blocks
@@ -21,7 +20,7 @@ from tallyhouse.sources.tables import RefreshTable
 from tallyhouse.sources.xlsx import workbook_blocks
 from tallyhouse.warehouse import Warehouse
 
-WORKBOOKS, CSV_FILES = "*.xlsx", "*.csv"
+WORKBOOKS, CSV_FILES = "*.{xlsx,XLSX}", "*.{csv,CSV}"
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,7 @@ class DecodedFiles:
 
         The outcome is ``unreadable``, ``no_sheet``, ``bad_header``, ``bad_row`` or ``loaded``.
         """
-        fault = f"CASE WHEN malformed THEN 'malformed' WHEN {BAD} THEN faults END"
+        fault = "IF(malformed, 'malformed', nullif(faults, ''))"
         per_file = self.decoded.groupBy(*FILE_COLUMNS, "problem", "refused_headers").agg(
             F.expr("count(row_no) AS rows_read"),
             F.expr(f"min_by({fault}, IF({fault} IS NULL, NULL, row_no)) AS first_fault"),
@@ -68,7 +67,7 @@ class DecodedFiles:
     def accepted_rows(self) -> DataFrame:
         """The rows of the files that have no fault at all, with their origin."""
         rows = self.decoded.where("row_no IS NOT NULL")
-        faulty = rows.where(f"size(refused_headers) > 0 OR malformed OR {BAD}")
+        faulty = rows.where("size(refused_headers) > 0 OR malformed OR faults != ''")
         return lookup(rows, faulty.select("path").distinct(), ["path"], "left_anti").selectExpr(
             "file_id AS source_file_id",
             "path AS source_path",

@@ -8,15 +8,39 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import MONEY
 from tallyhouse.layout import Layout
+from tallyhouse.models import discounts, forecast, segments
 from tallyhouse.operators.joins import stored_near
 from tallyhouse.plans.staging import staging_table
+from tallyhouse.plans.star import Star
+from tallyhouse.reports import customers, estimates, mart, quality, trends
 from tallyhouse.reports.sales import STANDARD_REPORTS, monthly_sales_by_product
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import run_together
 from tallyhouse.sources.releases import Release
-from tallyhouse.sources.tables import NO_LOAD, Table, UpsertTable
+from tallyhouse.sources.tables import NO_LOAD, RefreshTable, Table, UpsertTable
 from tallyhouse.warehouse import Warehouse
 
+LINE_REPORTS = {
+    "sales_rollup": trends.sales_rollup,
+    "top_products_by_month": trends.top_products_by_month,
+    "monthly_growth_by_segment": trends.monthly_growth_by_segment,
+    "customer_sales_concentration": customers.sales_concentration,
+    "customer_identity_groups": customers.identity_groups,
+    "dimension_conflicts": quality.dimension_conflicts,
+    "dimension_sizes": estimates.dimension_sizes,
+    "frequent_keys": estimates.frequent_keys,
+    "order_margin_quantiles": estimates.order_margin_quantiles,
+    "customer_value_segments": segments.value_segments,
+    "discount_margin_fit": discounts.discount_margin_fit,
+    "sales_forecast": forecast.forecast_sales,
+    "forecast_backtest": forecast.backtest,
+}
+STAR_REPORTS = {
+    "quarterly_sales": mart.quarterly_sales,
+    "shipping_by_state": mart.shipping_by_state,
+    "daily_sales": mart.daily_sales,
+}
+
 _MONTHLY_KEY = ["month", "product_name"]
 _MONTHLY = Layout.of(
     {"month": "string", "product_name": "string", "sales": MONEY, "status": "string"}
@@ -44,6 +68,18 @@ def publish_reports(warehouse: Warehouse, table_name: str = "orders") -> dict[st
     return dict(zip(STANDARD_REPORTS, stored))
 
 
+def store_report(warehouse: Warehouse, name: str, table_name: str = "orders") -> DataFrame:
+    """Compute one of the further reports, store it as a mart table of its name, and return it."""
+    if name in STAR_REPORTS:
+        report, source = STAR_REPORTS[name], Star.current(warehouse).read()
+    else:
+        report, source = LINE_REPORTS[name], staging_table(warehouse, table_name).snapshot().rows
+    table = warehouse.table(RefreshTable, warehouse.mart, name)
+    with scratch_scope(warehouse.spark):
+        table.replace(report(source))
+    return table.read()
+
+
 def refresh_monthly_sales(
     warehouse: Warehouse, table_name: str = "orders", from_scratch: bool = False
 ) -> DataFrame:

@@ -60,7 +60,8 @@ UNION ALL
 SELECT job_id, command, rows_count, errore,
     if(error_text IS NULL, coalesce(etl_status, '{{}}'), {_ERROR_STATUS_SQL})
 FROM ({LATEST_RUNS_SQL}) JOIN (SELECT run_id, error_text FROM {_RUNS_SQL}) USING (run_id)
-LEFT JOIN ({RUN_STATUS_SQL}) USING (run_id)"""
+LEFT JOIN ({RUN_STATUS_SQL}) USING (run_id)
+LEFT JOIN (SELECT job_id FROM job_log) USING (job_id)"""
 
 
 def run_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

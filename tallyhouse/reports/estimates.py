@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import DIMENSIONS, with_attributes
 from tallyhouse.reports.sales import margins
+from tallyhouse.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%, so 5% is six standard errors away.
 _SKETCH_BITS = 14
@@ -74,20 +75,17 @@ def order_margin_quantiles(
         F.expr("count(margin_pct) AS orders"),
         F.expr(f"percentile_approx(double(margin_pct), array({shares}), 1000) AS near"),
     )
-    quantiles = segments.where("orders > 0").select(
-        "segment",
-        "orders",
-        F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "near")),
-    )
-    # The sketch works on doubles, so the rare margins that a double blurs are looked up again.
-    huge = (
-        orders.where(f"abs(margin_pct) >= {_EXACT_AS_DOUBLE}")
-        .groupBy("segment", F.expr("double(margin_pct) AS near"))
-        .agg(F.expr("min(margin_pct) AS exact"))
-    )
-    return quantiles.join(huge, ["segment", "near"], "left").selectExpr(
-        "segment",
-        "percentile",
-        "orders",
-        "coalesce(exact, CAST(near AS DECIMAL(38,2))) AS margin_pct",
-    )
+    pairs = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "near")
+    quantiles = materialize(segments.select("segment", "orders", F.inline(pairs)))
+    margin = F.col("near").cast("decimal(38,2)")
+
+    # The sketch works on doubles, so a margin that is too large for one has to be looked up again.
+    if not quantiles.where(f"abs(near) >= {_EXACT_AS_DOUBLE}").isEmpty():
+        huge = (
+            orders.where(f"abs(margin_pct) >= {_EXACT_AS_DOUBLE}")
+            .groupBy("segment", F.expr("double(margin_pct) AS near"))
+            .agg(F.expr("min(margin_pct) AS exact"))
+        )
+        quantiles = quantiles.join(huge, ["segment", "near"], "left")
+        margin = F.coalesce("exact", margin)
+    return quantiles.select("segment", "percentile", "orders", margin.alias("margin_pct"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,21 @@ from tallyhouse.layout import Layout
 from tallyhouse.operators.joins import lookup, stored_near
 from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.operators.stacking import stack
-from tallyhouse.operators.validation import GOOD, conform, good_rows, value_rules
+from tallyhouse.operators.validation import bad_rows, conform, good_rows, is_good, value_rules
 from tallyhouse.schemas import ORDER_SHEET
 from tallyhouse.scratch import materialize
 
-# For each column, the columns that should have one value for each of its values.
-_DETERMINED_BY = {
-    "customer_id": ("customer_name",),
-    "customer_name": ("customer_id",),
-    "product_id": ("product_name", "category", "subcategory"),
-    "product_name": ("product_id",),
-    "order_id": ("customer_id",),
+_CUSTOMER = ("customer_id", "customer_name")
+_PRODUCT = ("product_id", "product_name", "category", "subcategory")
+
+# For each column: the grain that lines are first summed to, and how its variants are counted there.
+# Columns with the same grain share one scan and one shuffle.
+_VARIANTS = {
+    "customer_id": (_CUSTOMER, "count(*)"),
+    "customer_name": (_CUSTOMER, "count(*)"),
+    "product_id": (_PRODUCT, "count(*)"),
+    "product_name": (_PRODUCT, "count(DISTINCT product_id)"),
+    "order_id": (("order_id", "customer_id"), "count(*)"),
 }
 
 _ARRIVAL = ("arrival_id", "extract_id", "received_at")
@@ -41,17 +45,17 @@ def constraint_violations(
 
     Besides the rules on values there are ``repeated_key`` and, given ``stored``, ``stored_key``.
     """
-    checked = conform(batch, layout)
-    keys = checked.dropna(subset=[key]).groupBy(key).agg(F.expr("count(*) AS n"))
+    sent = conform(batch, layout).select(key).dropna()
+    keys = sent.groupBy(key).agg(F.expr("count(*) AS n"))
     key_faults = {f"{key}:repeated_key": keys.selectExpr("n - 1 AS n")}
     if stored is not None:
-        taken = stored_near(stored.select(key), checked, [key])
+        taken = stored_near(stored.select(key), sent, [key])
         key_faults[f"{key}:stored_key"] = keys.join(taken, key, "left_semi").select("n")
 
     rules = [*(f"{each.name}:{rule}" for each in layout for rule in value_rules(each)), *key_faults]
     counts = (
         stack(key_faults, "fault")
-        .union(checked.selectExpr("explode(split(nullif(faults, ''), ','))", "1"))
+        .union(bad_rows(batch, layout).selectExpr("explode(split(faults, ','))", "1"))
         .union(
             batch.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, rules))})), 0")
         )
@@ -68,10 +72,11 @@ def load_outcomes(sheet: DataFrame, stored: DataFrame) -> DataFrame:
     Rows are first reduced to one per extract and key. The row to add is then chosen per key by an
     aggregate, and the repeats are what is left, so no window has to sort a much-repeated key.
     """
-    checked = conform(sheet, ORDER_SHEET, _ARRIVAL).selectExpr(
+    flagged = sheet.withColumn("good", is_good(sheet, ORDER_SHEET))
+    checked = conform(flagged, ORDER_SHEET, [*_ARRIVAL, "good"]).selectExpr(
         "extract_id",
         "received_at",
-        f"IF({GOOD}, row_id, NULL) AS row_id",
+        "IF(good, row_id, NULL) AS row_id",
         """struct(arrival_id, extract_id, sales,
             order_date < trunc(date(received_at), 'month') AS late) AS arrival""",
     )
@@ -130,14 +135,13 @@ def snapshot_changes(sheet: DataFrame, stored: DataFrame) -> DataFrame:
 def dimension_conflicts(lines: DataFrame) -> DataFrame:
     """Ids with several descriptions and names with several ids, with their lines and sales."""
 
-    def conflicts(column: str) -> DataFrame:
-        variants = lines.groupBy(column, *_DETERMINED_BY[column]).agg(
-            F.expr("count(*) AS lines"), F.expr("sum(sales) AS sales")
-        )
+    def conflicts(column: str, grain: Sequence[str], variants: str) -> DataFrame:
         return (
-            variants.groupBy(F.col(column).alias("value"))
-            .agg(F.expr("count(*) AS variants"), F.expr("sum(lines) AS lines"), *totals("sales"))
+            lines.groupBy(*grain)
+            .agg(F.expr("count(*) AS lines"), F.expr("sum(sales) AS sales"))
+            .groupBy(F.col(column).alias("value"))
+            .agg(F.expr(f"{variants} AS variants"), F.expr("sum(lines) AS lines"), *totals("sales"))
             .where("variants > 1")
         )
 
-    return stack({column: conflicts(column) for column in _DETERMINED_BY}, "column_name")
+    return stack({name: conflicts(name, *how) for name, how in _VARIANTS.items()}, "column_name")

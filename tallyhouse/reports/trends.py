@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number
@@ -10,20 +12,46 @@ from tallyhouse.functions.money import percent_ratio, total, totals
 from tallyhouse.reports.sales import monthly_sales
 
 
-def sales_rollup(lines: DataFrame) -> DataFrame:
-    """Orders, sales, profit and margin from the grand total (depth 0) down to subcategories (3)."""
-    levels = ("region", "category", "subcategory")
-    rolled = lines.rollup(*levels).agg(
-        F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
-        F.expr("count(DISTINCT order_id) AS orders"),
-        *totals("sales", "profit"),
+def sales_rollup(
+    lines: DataFrame, levels: Sequence[str] = ("region", "category", "subcategory")
+) -> DataFrame:
+    """Orders, sales, profit and margin from the grand total (depth 0) down through the levels.
+
+    A rollup of the lines with a distinct count would shuffle each of them once per depth. Instead,
+    an order is counted where it first appears at each depth, and those counts simply add up.
+    """
+    counts = [f"orders_{depth}" for depth in range(len(levels) + 1)]
+    within_order = f"(PARTITION BY order_id ORDER BY {', '.join(levels)})"
+
+    def first_at(depth: int) -> Column:
+        group = f"struct({', '.join(['order_id', *levels[:depth]])})"
+        return F.expr(f"int({group} IS DISTINCT FROM lag({group}) OVER {within_order})")
+
+    summed_counts = [F.sum(name).alias(name) for name in counts]
+    # After the distinct, even the largest order has at most one row per row of the report.
+    orders = (
+        lines.select("order_id", *levels)
+        .distinct()
+        .withColumns({name: first_at(depth) for depth, name in enumerate(counts)})
+        .groupBy(*levels)
+        .agg(*summed_counts)
+    )
+    amounts = lines.groupBy(*levels).agg(*totals("sales", "profit"))
+    depth = F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth")
+    rolled = (
+        orders.unionByName(amounts, allowMissingColumns=True)
+        .rollup(*levels)
+        .agg(depth, *summed_counts, *totals("sales", "profit"))
     )
     # A rollup of no lines has no rows, but the report always has its grand total.
-    no_lines = lines.sparkSession.sql("SELECT 0 AS depth, 0L AS orders")
+    grand_total = lines.sparkSession.sql("SELECT 0 AS depth")
     return (
-        rolled.unionByName(no_lines, allowMissingColumns=True)
+        rolled.unionByName(grand_total, allowMissingColumns=True)
         .groupBy("depth", *levels)
-        .agg(F.expr("sum(orders) AS orders"), *totals("sales", "profit"))
+        .agg(
+            F.expr(f"coalesce(sum(array({', '.join(counts)})[depth]), 0) AS orders"),
+            *totals("sales", "profit"),
+        )
         .withColumn("margin_pct", percent_ratio("profit", "sales"))
     )
 

@@ -35,7 +35,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended by the time that this returns or raises the first one's error.
     """
-    in_this_job_group = inheritable_thread_target(spark)
+    # Each call copies the job group and the other local properties. Spark writes to that copy while
+    # it runs a query, so no two actions may share one.
+    targets = [inheritable_thread_target(spark)(each) for each in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, in_this_job_group(each)) for each in actions]
+        futures = [pool.submit(copy_context().run, each) for each in targets]
     return [future.result() for future in futures]

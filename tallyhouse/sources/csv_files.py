@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.layout import Layout
 from tallyhouse.sources.files import decoding_tasks
 from tallyhouse.sources.sheets import ROWS_PER_BLOCK, TEXT, UNREADABLE
 from tallyhouse.sources.tables import RefreshTable
@@ -17,23 +18,35 @@ _CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"(.*)'
 
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "positiveInf": "Infinity",
+    "negativeInf": "-Infinity",
+    "mode": "FAILFAST",
+}
+
 
 class CsvTable(RefreshTable):
     """A table of CSV files with headers. Any text reads back unchanged, but empty text as null."""
 
     file_format = "csv"
-    options = {
-        "header": "true",
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "lineSep": "\n",
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "positiveInf": "Infinity",
-        "negativeInf": "-Infinity",
-        "mode": "FAILFAST",
-    }
+    # With a detected line end, the reader would also rewrite the line ends inside quoted text.
+    options = {**_DIALECT, "multiLine": "true", "lineSep": "\n"}
+
+
+def read_csv(
+    spark: SparkSession, path: str, layout: Layout | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Read well-formed files that share one header. Without a ``layout``, types are inferred.
+
+    If no field holds ``line_breaks``, say so: Spark can then split a file of any size over tasks.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks)
+    return reader.csv(path, layout.schema) if layout else reader.csv(path, inferSchema=True)
 
 
 def csv_blocks(files: DataFrame) -> DataFrame:

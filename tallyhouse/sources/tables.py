@@ -104,6 +104,12 @@ class Table:
         rows.write.format(self.file_format).options(**self.options).save(folder)
         return folder
 
+    def _require_columns(self, layout: Layout) -> None:
+        """Spark does not look into a folder that is published, so its columns are checked here."""
+        stored = dict(self.spark.table(self.sql_name).dtypes)
+        if stored != {field.name: field.value_type for field in layout} | self.partition_types:
+            raise LayoutError(f"{self.sql_name} does not have the columns {layout.schema}")
+
     def _new_folder(self) -> str:
         return f"{self.database_folder}/{self.name}/{uuid.uuid4().hex}"
 
@@ -118,12 +124,12 @@ class RefreshTable(Table):
         """Publish ``rows`` as the table's contents. A missing table is created with ``layout``."""
         layout = layout or Layout.from_schema(rows.schema)
         rows = rows.selectExpr(*map(identifier, layout.names))
-        if not self.exists():
-            self.create(layout, self.write(rows))
-        elif self.layout().schema == layout.schema:
-            self._alter(f"SET LOCATION {literal(self.write(rows))}")
+        if self.exists():
+            self._require_columns(layout)
+            in_stored_order = rows.selectExpr(*map(identifier, self.read().columns))
+            self._alter(f"SET LOCATION {literal(self.write(in_stored_order))}")
         else:
-            raise LayoutError(f"{self.sql_name} does not have the columns {layout.schema}")
+            self.create(layout, self.write(rows))
 
 
 class Snapshot(NamedTuple):
@@ -158,7 +164,7 @@ class LoadTable(Table):
 
     def next_load_id(self) -> int:
         """The time in microseconds, so that the id of an abandoned load is not used again."""
-        return max(time.time_ns() // 1000, self.last_load() + 1)
+        return max(self.last_load() + 1, time.time_ns() // 1000)
 
     def read_loads(self, first: int = FIRST_LOAD, last: int = 2**63 - 1) -> DataFrame:
         """The rows of the loads from ``first`` to ``last``, with their ``load_id``."""
@@ -187,6 +193,7 @@ class LoadTable(Table):
 
     def append(self, rows: DataFrame, load_id: int | None = None) -> int:
         """Write rows and publish them as one load, whose id is returned."""
+        self._require_columns(Layout.from_schema(rows.schema))
         folder = self.write(rows)
         load_id = self.next_load_id() if load_id is None else load_id
         self.attach(folder, load_id)
@@ -257,19 +264,10 @@ class UpsertTable(Table):
         return LoadTable(self.spark, self.database, f"{self.name}_changes", self.database_folder)
 
     def create(self, layout: Layout, folder: str | None = None) -> None:
-        if self.exists():
-            return
-        self.changes.create(layout, folder)
-        key = [identifier(name) for name in self.key]
-        same_key = " AND ".join(f"stored.{name} <=> newest.{name}" for name in key)
-        self.spark.sql(
-            f"""CREATE VIEW IF NOT EXISTS {self.sql_name} AS
-            SELECT stored.* FROM {self.changes.sql_name} stored
-            LEFT SEMI JOIN (
-                SELECT {", ".join(key)}, max(load_id) AS load_id
-                FROM {self.changes.sql_name} GROUP BY ALL
-            ) newest ON {same_key} AND stored.load_id = newest.load_id"""
-        )
+        if not self.exists():
+            self.changes.create(layout, folder)
+            view = self._current_rows(FIRST_LOAD)
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sql_name} AS {view}")
 
     def read_loads(self) -> DataFrame:
         """The current rows, each with the ``load_id`` that last wrote it."""
@@ -294,6 +292,17 @@ class UpsertTable(Table):
         else:
             self.changes.append(rows, load_id)
         self.changes.detach([each for each in stored_loads if each < load_id])
+        self.spark.sql(f"ALTER VIEW {self.sql_name} AS {self._current_rows(load_id)}")
+
+    def _current_rows(self, oldest_load: int) -> str:
+        """The oldest load holds most rows and overrides none, so it is on one side of the join."""
+        key = [identifier(name) for name in self.key]
+        same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in key)
+        return f"""SELECT stored.* FROM {self.changes.sql_name} stored
+            LEFT ANTI JOIN (
+                SELECT {", ".join(key)}, max(load_id) AS load_id FROM {self.changes.sql_name}
+                WHERE load_id > {oldest_load} GROUP BY ALL
+            ) later ON {same_key} AND stored.load_id < later.load_id"""
 
 
 def _folders(rows: DataFrame) -> set[str]:

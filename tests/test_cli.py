@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.cli import main
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.samples import batch_frame, csv_text, land_workbook, line, orders_sheet, workbook
 
 
@@ -38,6 +38,37 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     assert rows_of(spark.table("etl.logs"), "job_id", "rows_count") == [(1001, 3), (1002, 4)]
 
 
+def test_the_commands_on_exported_tables(spark, exports, tmp_path):
+    def run(*arguments: object) -> None:
+        layers = [f"--{layer}=second_{layer}" for layer in ("staging", "core", "mart", "audit")]
+        main(["--root", str(tmp_path), *layers, *map(str, arguments)])
+
+    data_dir = f"{exports}/sf0.001"
+    run("init")
+    run("adopt", f"{data_dir}/staged_orders.parquet")
+    for stream in ("rows", "star", "segments", "returns", "runs"):
+        run(f"stream-{stream}", data_dir, "--checkpoint", tmp_path / stream)
+    run("merge-rows", f"{data_dir}/order_sheet.parquet", "--ignore", "extract_id", "received_at")
+    run("repair-postal-codes")
+    run("fill-from-sheets", data_dir)
+    run("log-runs", data_dir)
+    run("refresh-monthly")
+    run("report", "sales_rollup")
+    run("report", "quarterly_sales")
+
+    def sales_of(table: str):
+        return spark.sql(f"SELECT sum(sales) FROM {table}").first()[0]
+
+    staged = sales_of("second_staging.orders")
+    assert staged == sales_of("second_mart.monthly_product_sales")
+    assert staged == sales_of("second_mart.sales_rollup WHERE depth = 0")
+    assert sales_of("second_mart.quarterly_sales") == sales_of("second_mart.sales_fact") > 0
+    assert sales_of("second_mart.segment_months") > sales_of("second_mart.returned_orders") > 0
+    assert not sales_of("second_staging.orders WHERE city = 'Burlington' AND postal_code IS NULL")
+    logs = (spark.table(f"second_audit.{name}") for name in ("logs", "latest_runs"))
+    assert_same_rows(*(rows_of(each, "job_id", "rows_count", "errore") for each in logs))
+
+
 def test_a_command_is_required():
     with pytest.raises(SystemExit):
         main(["--root", "anywhere"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.layout import Layout
 from tallyhouse.schemas import ORDER_SHEET
-from tallyhouse.sources.csv_files import csv_blocks
+from tallyhouse.sources.csv_files import csv_blocks, read_csv
 from tallyhouse.sources.files import read_files
 from tallyhouse.sources.sheets import ROWS_PER_BLOCK, infer_layout, sheet_rows
 from tallyhouse.sources.xlsx import workbook_blocks
@@ -84,6 +84,13 @@ def test_csv_byte_order_marks_huge_fields_and_other_encodings(spark):
     assert rows_of(rows, "problem", "x") == [(None, huge), ("unreadable", None)]
 
 
+@pytest.mark.parametrize("layout", [None, Layout.of({"n": "int", "day": "date", "note": "string"})])
+def test_uniform_csv_is_read_with_declared_or_inferred_types(spark, tmp_path, layout):
+    row = (1, date(2024, 2, 29), ' a,"b"\nc ')
+    (tmp_path / "a.csv").write_bytes(csv_text([["n", "day", "note"], row], "\r\n").encode())
+    assert rows_of(read_csv(spark, str(tmp_path), layout), "n", "day", "note") == [row]
+
+
 def test_a_new_sheet_can_be_read_with_its_inferred_layout(spark):
     headers, seen = ["Store No", "Size", "Seen At", "Note"], datetime(2024, 5, 1, 12)
     sheets = [[headers, [1, 2, seen, "a"]], [headers, [2, 2.5, None, "b"]]]

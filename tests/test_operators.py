@@ -13,7 +13,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup, stored_near
 from tallyhouse.operators.keyed import absent_rows, first_per_key, last_per_key
 from tallyhouse.operators.numbering import KeyRanges, number_rows
-from tallyhouse.operators.validation import conform
+from tallyhouse.operators.validation import bad_rows, conform, good_rows
 from tallyhouse.schemas import ORDERS, PEOPLE
 from tests.comparison import largest_task_share, rows_of
 from tests.samples import batch_frame, line
@@ -88,9 +88,9 @@ def test_all_faults_of_a_row_are_listed_in_column_order(spark):
         line(1, customer_name="   ", postal_code=float("nan")),
         line(None, order_id="", city="c" * 18, sales=float("inf"), profit=float("nan")),
     )
-    assert rows_of(conform(batch, ORDERS, ["arrival_id"]), "faults") == [
-        ("",),
-        ("row_id:missing,order_id:missing,city:too_long,sales:out_of_range,profit:missing",),
+    assert rows_of(good_rows(batch, ORDERS, ["arrival_id"]), "arrival_id") == [(1,)]
+    assert rows_of(bad_rows(batch, ORDERS), "arrival_id", "faults") == [
+        (2, "row_id:missing,order_id:missing,city:too_long,sales:out_of_range,profit:missing"),
     ]
 
 
@@ -98,7 +98,8 @@ def test_a_value_of_another_kind_is_a_fault(spark):
     layout = Layout.of({"text": "string", "day": "date", "number": "int", "small": "int"})
     rows = spark.sql("SELECT 5 AS text, 45000 AS day, DATE '2024-01-01' AS number, 3e9 AS small")
     faults = "text:wrong_type,day:wrong_type,number:wrong_type,small:out_of_range"
-    assert rows_of(conform(rows, layout)) == [(None, None, None, None, faults)]
+    assert rows_of(conform(rows, layout)) == [(None, None, None, None)]
+    assert rows_of(bad_rows(rows, layout), "faults") == [(faults,)]
 
 
 @pytest.mark.parametrize("extra", ["note", "region"])

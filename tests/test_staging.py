@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.layout import KEY_TAG, LayoutError
+from tallyhouse.operators.cleaning import normalize_headers
 from tallyhouse.plans.audit import job_log, logged_job
 from tallyhouse.plans.backfills import backfill
 from tallyhouse.plans.daily import run_daily
@@ -14,11 +15,10 @@ from tallyhouse.plans.orders_job import extract_table, run_orders_job
 from tallyhouse.plans.row_loads import load_rows, merge_rows
 from tallyhouse.plans.staging import create_staging_tables, staging_table
 from tallyhouse.queries import loads
-from tallyhouse.queries.common import order_batch
 from tallyhouse.schemas import ORDER_SHEET, ORDERS
 from tallyhouse.sources.tables import LoadTable, RefreshTable
 from tests.comparison import rows_of
-from tests.samples import batch_frame, land_workbook, line, orders_sheet, workbook
+from tests.samples import batch_frame, csv_text, land_workbook, line, orders_sheet, workbook
 from tests.stops import Stopped, stop_at
 
 
@@ -46,11 +46,17 @@ def test_loading_twice_equals_loading_once(spark, warehouse, orders):
         assert (rejected.faults, json.loads(rejected.raw_row)["row_id"]) == ("city:missing", 1)
 
 
-def test_a_batch_read_from_files_can_be_loaded_again(spark, orders, awkward_dir):
-    first, second = (
-        load_rows(orders, order_batch(spark, awkward_dir), "arrival_id") for _ in range(2)
+@pytest.mark.parametrize("as_text", [False, True])
+def test_a_batch_with_sheet_headers_can_be_loaded_again(spark, orders, tmp_path, as_text):
+    sheet = orders_sheet(line(1, postal_code="05401"), line(2, region="too wide"))
+    (tmp_path / "batch.csv").write_text(
+        csv_text([["At", *sheet[0]], [1, *sheet[1]], [2, *sheet[2]]])
     )
-    assert orders.read(first).count() > 0 == orders.read(second).count()
+    batch = normalize_headers(spark.read.csv(str(tmp_path), header=True, inferSchema=not as_text))
+    for _ in range(2):
+        load_rows(orders, batch, "at")
+        assert rows_of(orders.read(), "row_id", "postal_code") == [(1, 5401)]
+        assert rows_of(orders.rejects.read(), "source_row", "faults") == [(2, "region:too_long")]
 
 
 @pytest.mark.parametrize(

@@ -56,6 +56,8 @@ def test_a_failed_append_adds_nothing(spark, loads):
     load_id = loads.append(pairs(spark, "old", 1))
     with pytest.raises(Exception, match="made-up failure"):
         loads.append(failing(spark))
+    with pytest.raises(LayoutError):
+        loads.append(spark.sql("SELECT 'one' AS id, 'new' AS value"))
     assert rows_of(loads.read_loads()) == [(1, "old", load_id)]
     assert loads.layout() == PAIRS
 
