@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.sql_text import identifier
+from tallyhouse.jvm import fits_broadcast
 from tallyhouse.operators.joins import stored_near
 
 
@@ -26,11 +28,24 @@ def absent_rows(
 ) -> DataFrame:
     """The rows of ``batch`` whose key ``stored`` lacks; with an ``order``, the first of each key.
 
-    Repeats are removed before the anti-join, and both steps share one shuffle on the key.
+    Repeats are removed first, so that the anti-join meets no hot key. The stored keys are not
+    shuffled if either side can be broadcast, and otherwise integer keys are packed first.
     """
-    taken = stored_near(stored.select(identifier(key)), batch, [key])
+    keys = stored.select(identifier(key))
     candidates = first_per_key(batch, [key], order) if order else batch
-    return candidates.join(taken, key, "left_anti")
+    both_large = not (fits_broadcast(keys) or fits_broadcast(batch.select(identifier(key))))
+    if both_large and isinstance(keys.schema[0].dataType, IntegralType):
+        return _without_packed_keys(candidates, keys, identifier(key))
+    return candidates.join(stored_near(keys, batch, [key]), key, "left_anti")
+
+
+def _without_packed_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An exact anti-join to bit sets of 64 keys. Running numbers shuffle up to 64 times less."""
+    word, bit = f"shiftright({key}, 6)", f"int({key} & 63)"
+    packed = keys.groupBy(F.expr(f"{word} AS _word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")
+    )
+    return rows.join(packed, F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1"), "left_anti")
 
 
 def _one_per_key(

@@ -14,7 +14,7 @@ from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.staging import PendingLoad, StagingTable, staging_table
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.csv_files import csv_blocks
-from tallyhouse.sources.files import FILE_COLUMNS, read_files
+from tallyhouse.sources.files import FILE_COLUMNS, files_not_in, read_files
 from tallyhouse.sources.sheets import sheet_rows
 from tallyhouse.sources.tables import RefreshTable
 from tallyhouse.sources.xlsx import workbook_blocks
@@ -104,8 +104,7 @@ def unread_files(table: StagingTable, files: DataFrame, sheet: str = "") -> Data
     """Leave out the files that a committed load has already read in their present state."""
     if not table.deliveries.exists():
         return files
-    known = table.committed(table.deliveries).where(F.col("sheet") == sheet)
-    return files.join(known, ["path", "stamp"], "left_anti")
+    return files_not_in(files, table.committed(table.deliveries).where(F.col("sheet") == sheet))
 
 
 def commit_files(table: StagingTable, load: PendingLoad, files: DecodedFiles) -> int:

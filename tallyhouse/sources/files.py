@@ -1,7 +1,7 @@
-"""Delivered files as rows: ``file_id``, ``path``, ``stamp`` and ``content``.
+"""Delivered files as rows: ``file_id``, ``path``, ``size``, ``modified_at`` and ``content``.
 
 ``file_id`` is the number that a file's name starts with, if any. Files load in the order of that
-number and then of their path. ``stamp`` changes when a file is replaced under the same name.
+number and then of their path.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tallyhouse.jvm import estimated_bytes
 from tallyhouse.scratch import new_folder
 from tallyhouse.session import shuffle_partitions
 
-FILE_COLUMNS = ("file_id", "path", "stamp")
+FILE_COLUMNS = ("file_id", "path", "size", "modified_at")
 
 # By default a stream ignores a file whose time is over a week behind the newest one's.
 ANY_FILE_AGE = "36500d"
@@ -45,6 +45,18 @@ def stream_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return _deliveries(reader.load(folder, pathGlobFilter=pattern, maxFileAge=ANY_FILE_AGE))
 
 
+def files_not_in(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The files that are new, or have been replaced since they were ``known``.
+
+    A first look at the listing alone finds the oldest of them. Spark pushes that time into the scan
+    and does not open any older file.
+    """
+    new_files = files.join(known, ["path", "size", "modified_at"], "left_anti")
+    (oldest,) = new_files.where("size > 0").selectExpr("min(unix_micros(modified_at))").first()
+    recent = "false" if oldest is None else f"modified_at >= timestamp_micros({oldest})"
+    return new_files.where(f"size < 1 OR {recent}")
+
+
 def decoding_tasks(files: DataFrame) -> int:
     """How many tasks to decode the files in: one per core, and more where there is much to do."""
     spark = files.sparkSession
@@ -76,8 +88,8 @@ def unpack_archive(archive: DataFrame, suffix: str) -> str:
 
 
 def _deliveries(scan: DataFrame) -> DataFrame:
-    stamp = "concat(length, ' bytes at ', unix_millis(modificationTime))"
-    return scan.selectExpr(*_identity("_metadata.file_path"), f"{stamp} AS stamp", "content")
+    state = ("length AS size", "modificationTime AS modified_at")
+    return scan.selectExpr(*_identity("_metadata.file_path"), *state, "content")
 
 
 def _empty_deliveries(scan: DataFrame) -> DataFrame:
@@ -85,7 +97,7 @@ def _empty_deliveries(scan: DataFrame) -> DataFrame:
     listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
     listed = scan.sparkSession.createDataFrame(listing).selectExpr(*_identity("uri"))
     return listed.join(_deliveries(scan).select("path"), "path", "left_anti").selectExpr(
-        "file_id", "path", "'0 bytes' AS stamp", "X'' AS content"
+        "file_id", "path", "0L AS size", "timestamp_micros(0) AS modified_at", "X'' AS content"
     )
 
 

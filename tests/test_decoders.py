@@ -1,5 +1,6 @@
 """Workbook and CSV decoding, on files that are made up, and some damaged, for the tests."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from random import Random
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.layout import Layout
 from tallyhouse.schemas import ORDER_SHEET
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_files import csv_blocks, read_csv
-from tallyhouse.sources.files import read_files
+from tallyhouse.sources.files import files_not_in, read_files
 from tallyhouse.sources.sheets import ROWS_PER_BLOCK, infer_layout, sheet_rows
 from tallyhouse.sources.xlsx import workbook_blocks
 from tests import plain_loader as plain
 from tests.comparison import rows_of
+from tests.conftest import setting
 from tests.samples import RawCell, csv_text, line, orders_sheet, workbook
 
 
@@ -110,3 +113,14 @@ def test_every_file_of_a_folder_is_delivered_once(spark, tmp_path):
         (9, f"file:{tmp_path}/9_филиал.xlsx", b""),
         (10, f"file:{tmp_path}/010 a+b%.xlsx", b"x"),
     ]
+
+
+def test_old_files_that_are_known_are_not_opened_again(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b"longer than the limit below")
+    os.utime(tmp_path / "1.csv", (1_000_000, 1_000_000))
+    known = materialize(read_files(spark, str(tmp_path), "*.csv"))
+    (tmp_path / "2.csv").write_bytes(b"new")
+    (tmp_path / "3.csv").write_bytes(b"")
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", "10"):
+        new_files = files_not_in(read_files(spark, str(tmp_path), "*.csv"), known)
+        assert rows_of(new_files, "file_id", "content") == [(2, b"new"), (3, b"")]

@@ -64,6 +64,14 @@ def test_a_small_batch_filters_a_huge_table_without_shuffling_it(spark):
     assert rows_of(absent_rows(batch, stored, "id")) == [(5_000_000,), (5_000_001,)]
 
 
+def test_packed_keys_are_matched_exactly(spark, as_if_large):
+    random, ends = Random(8), [-(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1]
+    sent = [*range(-200, 200), *ends]
+    stored = {*random.sample(sent[:-4], 200), *ends[::2]}
+    batch, table = (spark.createDataFrame(zip(keys), "id bigint") for keys in (sent, stored))
+    assert rows_of(absent_rows(batch, table, "id")) == sorted(zip(set(sent) - stored))
+
+
 def test_one_row_per_key_keeps_whole_rows(spark):
     rows = spark.createDataFrame(
         [(None, 1, 1), ("b", 1, 2), ("c", 2, 3)], "value string, key int, at int"
