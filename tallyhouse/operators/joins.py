@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sketches import merge_lane
 from tallyhouse.functions.sql_text import identifier
 from tallyhouse.jvm import fits_broadcast
 from tallyhouse.session import shuffle_partitions
@@ -31,17 +34,16 @@ def lookup(
     with its own copy of the table row. In a chain of lookups, pass the chain's input as
     ``keys_from``, so that this pass does not run the earlier joins.
     """
-    hot = [] if fits_broadcast(table) else _hot_keys(rows if keys_from is None else keys_from, on)
-    if not hot:
+    salts = {} if fits_broadcast(table) else _salts(rows if keys_from is None else keys_from, on)
+    if not salts:
         return null_safe_join(rows, table, on, how)
 
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{each}L' for each in hot)})"
+    hot = ", ".join(f"{key_hash}L" for key_hash in salts)
+    per_key = ", ".join(f"{key_hash}L, {count}" for key_hash, count in salts.items())
+    count = f"IF({_key_hash(on)} IN ({hot}), map({per_key})[{_key_hash(on)}], 1)"
     # An input partition holds the same rows when its task is retried, so this salt is repeatable.
-    salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, spark_partition_id() % {salts}, 0)"))
-    copied = table.withColumn(
-        "_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
-    )
+    salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {count}"))
+    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {count} - 1))"))
     return null_safe_join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -68,10 +70,13 @@ def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(identifier, on))})"
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill over a quarter of an average shuffle partition."""
-    count, frequent = rows.selectExpr(
-        "count(*)", f"approx_top_k({_key_hash(on)}, {_MOST_SALTED_KEYS})"
-    ).first()
-    limit = count / (4 * shuffle_partitions(rows.sparkSession))
-    return [key_hash for key_hash, times in frequent if times > limit]
+def _salts(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """For each hot key's hash, how many salts cut it into quarters of an average partition."""
+    frequent = F.expr(f"approx_top_k({_key_hash(on)}, {_MOST_SALTED_KEYS})")
+    lanes = rows.groupBy(merge_lane()).agg(F.count("*"), frequent).collect()
+    sizes = Counter()
+    for _, _, keys in lanes:
+        sizes.update(dict(keys))
+    piece = sum(count for _, count, _ in lanes) / (4 * shuffle_partitions(rows.sparkSession))
+    hot = sizes.most_common(_MOST_SALTED_KEYS)
+    return {key_hash: math.ceil(size / piece) for key_hash, size in hot if size > piece}

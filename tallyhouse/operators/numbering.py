@@ -24,6 +24,8 @@ FIRST_KEY = 101
 
 # Keeps a small batch from being cut into as many files as a full table.
 _ROWS_WORTH_A_RANGE = 10_000
+_KEYS_SAMPLED_PER_RANGE = 1000
+_MOST_KEYS_SAMPLED = 10_000_000
 
 # The lower 33 bits of this id count a partition's rows from 0, without a window's buffering.
 _PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
@@ -84,13 +86,15 @@ class KeyRanges:
     @classmethod
     def measure(cls, rows: DataFrame, key: str, where: str = "true") -> KeyRanges:
         """Ranges for the rows that meet ``where``, which should be most of them."""
-        most = shuffle_partitions(rows.sparkSession)
-        shares = _array([(each + 1) / most for each in range(most)], "double")
-        count, quantiles = rows.selectExpr(
-            "count(*)", f"percentile_approx({identifier(key)}, {shares}, {20 * most})"
-        ).first()
-        wanted = min(most, math.ceil(count / _ROWS_WORTH_A_RANGE))
-        bounds = sorted({quantiles[each * most // wanted - 1] for each in range(1, wanted)})
+        count, bounds = rows.count(), []
+        wanted = min(shuffle_partitions(rows.sparkSession), math.ceil(count / _ROWS_WORTH_A_RANGE))
+        if wanted > 1:
+            # As in Spark's own sort, a sample places the bounds. Any bounds give the same numbers.
+            sampled = min(wanted * _KEYS_SAMPLED_PER_RANGE, _MOST_KEYS_SAMPLED)
+            keys = rows.select(key).sample(sampled / count, seed=0)
+            shares = _array([each / wanted for each in range(1, wanted)], "double")
+            (quantiles,) = keys.agg(F.percentile_approx(key, F.expr(shares), 100 * wanted)).first()
+            bounds = sorted(set(quantiles))
         sizes = dict(rows.where(where).groupBy(_range_of(key, bounds)).count().collect())
         return cls(key, bounds, [sizes.get(each, 0) for each in range(len(bounds) + 1)])
 

@@ -102,7 +102,7 @@ class Star:
             )
             with run.step(f"create_{FACT_TABLE}"):
                 first_key = _next_key(fact, "sales_id")
-                if ranges.row_count:
+                if ranges.row_count or not fact.load_ids():
                     rows = fact_rows(staged.rows, self._members())
                     _append(fact, ranges.number(rows, "sales_id", first_key), staged)
         self.release.publish(map(self._view, _LAYOUTS), staged.last_load)

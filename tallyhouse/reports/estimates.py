@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sketches import merge_lane
 from tallyhouse.operators.dimensions import DIMENSIONS, with_attributes
 from tallyhouse.reports.sales import margins
 from tallyhouse.scratch import materialize
@@ -27,7 +28,7 @@ def dimension_sizes(lines: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS).alias(name)
         for name, columns in tuples.items()
     )
-    years = with_attributes(lines).groupBy(F.year("order_date").alias("year"))
+    years = with_attributes(lines).groupBy(F.year("order_date").alias("year"), merge_lane())
     periods = years.agg(F.expr("count(*) AS lines"), *sketches).withColumn(
         "period", F.expr("explode(array(format_string('%04d', year), 'all'))")
     )
@@ -56,9 +57,16 @@ def frequent_keys(
     items is never off by more than 3.5 / m of the lines, which is kept under half the slack.
     """
     tracked, most_listed = int(7 / slack) + 1, int(1 / (share - slack)) + 1
-    sketches = (f"approx_top_k(string({c}), {most_listed}, {tracked}) AS {c}" for c in columns)
+    sketches = (f"approx_top_k_accumulate(string({name}), {tracked}) AS {name}" for name in columns)
+    merged = (
+        f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {most_listed}) AS {name}"
+        for name in columns
+    )
     return (
-        lines.selectExpr("count(*) AS total_lines", *sketches)
+        lines.groupBy(merge_lane())
+        .agg(F.expr("count(*) AS lines"), *map(F.expr, sketches))
+        .groupBy(F.lit("all lanes"))
+        .agg(F.expr("sum(lines) AS total_lines"), *map(F.expr, merged))
         .unpivot(["total_lines"], list(columns), "column_name", "frequent")
         .selectExpr("column_name", "inline(frequent) AS (value, lines)", "total_lines")
         .where(f"lines >= {share - slack / 2}D * total_lines")

@@ -123,13 +123,12 @@ class RefreshTable(Table):
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Publish ``rows`` as the table's contents. A missing table is created with ``layout``."""
         layout = layout or Layout.from_schema(rows.schema)
-        rows = rows.selectExpr(*map(identifier, layout.names))
-        if self.exists():
-            self._require_columns(layout)
-            in_stored_order = rows.selectExpr(*map(identifier, self.read().columns))
-            self._alter(f"SET LOCATION {literal(self.write(in_stored_order))}")
-        else:
-            self.create(layout, self.write(rows))
+        if not self.exists():
+            self.create(layout, self.write(rows.selectExpr(*map(identifier, layout.names))))
+            return
+        self._require_columns(layout)
+        in_stored_order = rows.selectExpr(*map(identifier, self.read().columns))
+        self._alter(f"SET LOCATION {literal(self.write(in_stored_order))}")
 
 
 class Snapshot(NamedTuple):
@@ -236,11 +235,15 @@ class LoadTable(Table):
         even if the job is stopped between two loads.
         """
         load_ids = [load_id for (load_id,) in touched.select("load_id").distinct().collect()]
+        if not load_ids:
+            return {}
+        rows = self.read_loads().where(F.col("load_id").isin(load_ids))
+        changed = change(rows).selectExpr(*map(identifier, rows.columns))
+        if len(load_ids) == 1:
+            # A partitioned write would sort all the rows by their one load id.
+            return {load_ids[0]: self.write(changed.drop("load_id"))}
         folder = self._new_folder()
-        if load_ids:
-            rows = self.read_loads().where(F.col("load_id").isin(load_ids))
-            changed = change(rows).selectExpr(*map(identifier, rows.columns))
-            changed.write.partitionBy("load_id").parquet(folder)
+        changed.write.partitionBy("load_id").parquet(folder)
         return {load_id: f"{folder}/load_id={load_id}" for load_id in load_ids}
 
     def _partition(self, load_id: int) -> str:

@@ -23,7 +23,6 @@ def plan_of(rows: DataFrame) -> str:
         (sales.margin_by_order, {"order_id", "sales", "profit"}),
         (sales.monthly_sales_by_product, {"order_date", "product_name", "sales"}),
         (sales.customer_sales_profit, {"customer_name", "sales", "profit"}),
-        (estimates.approx_frequent_keys, {"customer_id", "product_id"}),
     ],
 )
 def test_a_report_is_one_pruned_scan_and_one_shuffle(spark, awkward_dir, query, columns):
@@ -54,6 +53,13 @@ def test_no_single_task_forced_broadcast_or_python(spark, exports, as_if_large,
     assert not re.search(r"windowspecdefinition\((job_id|step|row_id|customer_name)#", plan)
 
 
+def test_sketches_come_from_one_pruned_scan_and_merge_in_two_levels(spark, awkward_dir):
+    plan = plan_of(estimates.approx_frequent_keys(spark, awkward_dir))
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["customer_id:string,product_id:string"]
+    assert len(re.findall(r"\) Exchange", plan)) == 2
+    assert "partial_approx_top_k_accumulate" in plan and "partial_approx_top_k_combine" in plan
+
+
 def test_top_products_are_cut_before_their_shuffle(spark, awkward_dir):
     assert re.search(
         r"row_number\(\), 10, Partial", plan_of(sales.top_products_by_month(spark, awkward_dir))

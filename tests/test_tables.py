@@ -65,15 +65,17 @@ def test_a_failed_append_adds_nothing(spark, loads):
 def test_a_rewrite_leaves_other_loads_and_snapshots_alone(spark, loads):
     untouched = loads.append(pairs(spark, "old", 1))
     loads.append(pairs(spark, "old", 2, 3))
+    loads.append(pairs(spark, "old", 5))
     before, untouched_files = loads.snapshot(), files_of(loads.read(untouched))
 
-    touched = loads.read_loads().where("id = 2")
+    touched = loads.read_loads().where("id IN (2, 5)")
     loads.repoint(loads.rewrite(touched, lambda rows: rows.replace("old", "new")))
     loads.append(pairs(spark, "later", 4))
 
-    assert rows_of(loads.snapshot().rows) == [(1, "old"), (2, "new"), (3, "new"), (4, "later")]
+    after = [(1, "old"), (2, "new"), (3, "new"), (4, "later"), (5, "new")]
+    assert rows_of(loads.read()) == rows_of(loads.snapshot().rows) == after
     assert files_of(loads.read(untouched)) == untouched_files
-    assert rows_of(before.rows) == [(1, "old"), (2, "old"), (3, "old")]
+    assert rows_of(before.rows) == [(1, "old"), (2, "old"), (3, "old"), (5, "old")]
 
 
 def test_a_flat_folder_is_adopted_without_a_copy(spark, loads, tmp_path):
