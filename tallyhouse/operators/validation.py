@@ -2,6 +2,10 @@
 
 A row's ``faults`` read like ``order_id:missing,city:too_long``, in the layout's column order. The
 other two faults are ``out_of_range`` and ``wrong_type``.
+
+Conditions on all columns at once sit behind an explode of at most one row, which the optimiser does
+not push a filter past. From a pushed-down one, any later join would infer a constraint for every
+subset of the renamed or converted columns, and never finish planning.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ def conform(rows: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFr
     """
     if unknown := [name for name in rows.columns if name not in (*layout.names, *keep)]:
         raise LayoutError(f"unknown columns: {', '.join(unknown)}")
-    return rows.selectExpr(*map(identifier, keep), *_values(layout, _bind(rows, layout)))
+    return convert(rows, layout, _bind(rows, layout), keep)
 
 
 def is_good(rows: DataFrame, layout: Layout) -> Column:
@@ -54,17 +58,22 @@ def bad_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     """The other rows as they came, with their ``faults``, gathered into well-filled partitions."""
     raw = _bind(rows, layout)
     faults = [_fault(each, raw[each.name], raw[each.name].to(each.value_type)) for each in layout]
-    # The explode acts as a filter. From a real one on all columns at once, a later join would infer
-    # a constraint for every subset of the renamed columns, and never finish planning.
     once_if_bad = F.when(is_good(rows, layout), None).otherwise(F.array(F.lit(1)))
     bad = rows.withColumn("_bad", F.explode(once_if_bad)).drop("_bad")
-    return bad.hint("rebalance").selectExpr("*", _listed(faults))
+    return bad.hint("rebalance").selectExpr("*", f"{_listed(faults)} AS faults")
+
+
+def convert(
+    rows: DataFrame, layout: Layout, raw: Mapping[str, RawValue], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``keep`` columns, and each of the layout's columns made from its ``raw`` value."""
+    return rows.selectExpr(*map(identifier, keep), *_values(layout, raw))
 
 
 def convert_and_check(
     rows: DataFrame, layout: Layout, raw: Mapping[str, RawValue], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Every row's converted ``raw`` values and its ``faults``, which are empty for a good row.
+    """``convert``, with every row's ``faults``, which are empty for a good row.
 
     This is for text that has to be parsed to be checked: each value is parsed once for both.
     """
@@ -75,7 +84,8 @@ def convert_and_check(
         sources += [f"{source.sql} AS {named.sql}", f"{source.usable} AS {named.usable}"]
         faults.append(_fault(field, named, identifier(field.name)))
     converted = rows.selectExpr(*kept, *_values(layout, raw), *sources)
-    return converted.selectExpr(*kept, *map(identifier, layout.names), _listed(faults))
+    listed = f"explode(array({_listed(faults)})) AS faults"
+    return converted.selectExpr(*kept, *map(identifier, layout.names), listed)
 
 
 def value_rules(field: Field) -> list[str]:
@@ -100,7 +110,7 @@ def _values(layout: Layout, raw: Mapping[str, RawValue]) -> list[str]:
 
 
 def _listed(faults: Sequence[str]) -> str:
-    return f"concat_ws(',', {', '.join(faults)}) AS faults"
+    return f"concat_ws(',', {', '.join(faults)})"
 
 
 def _fault(field: Field, raw: RawValue, converted: str) -> str:

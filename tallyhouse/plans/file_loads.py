@@ -34,11 +34,11 @@ class DecodedFiles:
     @classmethod
     def from_workbooks(cls, files: DataFrame, sheet: str, layout: Layout) -> DecodedFiles:
         blocks = workbook_blocks(files, [sheet]).drop("sheet_name")
-        return cls(sheet, layout, materialize(sheet_rows(blocks, layout)))
+        return cls(sheet, layout, materialize(sheet_rows(blocks, layout, check=True)))
 
     @classmethod
     def from_csv(cls, files: DataFrame, layout: Layout) -> DecodedFiles:
-        return cls("", layout, materialize(sheet_rows(csv_blocks(files), layout)))
+        return cls("", layout, materialize(sheet_rows(csv_blocks(files), layout, check=True)))
 
     def verdicts(self) -> DataFrame:
         """One row per file, with ``outcome``, the ``reason`` for a failure and ``rows_read``.

@@ -17,7 +17,7 @@ from tallyhouse.functions.sql_text import literal
 from tallyhouse.functions.text import header_name
 from tallyhouse.functions.values import RawValue, is_number, is_time
 from tallyhouse.layout import Field, Layout
-from tallyhouse.operators.validation import convert_and_check
+from tallyhouse.operators.validation import convert, convert_and_check
 
 ROWS_PER_BLOCK = 2000
 
@@ -25,8 +25,8 @@ TEXT, NUMBER, DATE, OTHER = "t", "n", "d", "x"
 UNREADABLE, NO_SHEET = "unreadable", "no_sheet"
 
 
-def sheet_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record, with the layout's columns and its ``faults`` (see ``validation``).
+def sheet_rows(blocks: DataFrame, layout: Layout, check: bool = False) -> DataFrame:
+    """One row per record, with the layout's columns and, to ``check`` them, its ``faults``.
 
     Of equal headers the leftmost is read, and ``refused_headers`` lists the unknown and repeated
     ones. A block without records gives one row with a null ``row_no``, so that no file goes unseen.
@@ -49,7 +49,7 @@ def sheet_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
     records = bound.selectExpr("*", "inline_outer(records)").selectExpr(
         *keep, "row_no IS NOT NULL AND cells IS NULL AS malformed", *cells
     )
-    return convert_and_check(records, layout, raw, [*keep, "malformed"])
+    return (convert_and_check if check else convert)(records, layout, raw, [*keep, "malformed"])
 
 
 def header_bindings(blocks: DataFrame, targets: Mapping[str, Layout]) -> DataFrame:

@@ -94,6 +94,13 @@ def test_uniform_csv_is_read_with_declared_or_inferred_types(spark, tmp_path, la
     assert rows_of(read_csv(spark, str(tmp_path), layout), "n", "day", "note") == [row]
 
 
+def test_checked_rows_can_be_filtered_on_their_faults_and_joined(spark):
+    content = csv_text(orders_sheet(line(1), line(2, sales="lots"), line(3))).encode()
+    rows = sheet_rows(csv_blocks(files(spark, content)), ORDER_SHEET, check=True)
+    joined = rows.where("faults = ''").join(spark.range(3).toDF("row_id"), "row_id")
+    assert rows_of(joined, *ORDER_SHEET.names) == [tuple(line(1).values())]
+
+
 def test_a_new_sheet_can_be_read_with_its_inferred_layout(spark):
     headers, seen = ["Store No", "Size", "Seen At", "Note"], datetime(2024, 5, 1, 12)
     sheets = [[headers, [1, 2, seen, "a"]], [headers, [2, 2.5, None, "b"]]]
