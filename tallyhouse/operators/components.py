@@ -7,34 +7,31 @@ of steps (Bögeholz, Brand and Todor, "In-database connected component analysis"
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
-# A remainder of this many edges takes one task a fraction of the time of one more step.
-REMAINDER_EDGES = 100_000
+# Two steps under one hash collapse any star, which is the usual shape of a group of duplicates.
+_STEPS_PER_HASH = 2
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of the undirected edges (a, b) to a ``component``, which is one of its nodes.
 
     Which node stands for a component is left open. Nodes linked only to themselves are left out.
     """
     edges = materialize(_simple(edges))
     steps = []
-    while edges.count() > remainder_edges:
-        merges = materialize(_merges(edges, seed=len(steps)))
+    while not steps or not edges.isEmpty():
+        merges = materialize(_merges(edges, seed=len(steps) // _STEPS_PER_HASH))
         steps.append(merges)
         renamed = lookup(edges, merges.toDF("a", "new_a"), ["a"])
         renamed = lookup(renamed, merges.toDF("b", "new_b"), ["b"], keys_from=edges)
         edges = materialize(_simple(renamed.selectExpr("new_a AS a", "new_b AS b")))
 
-    components = materialize(_remainder_components(edges))
+    components = steps.pop().toDF("node", "component")
     for merges in reversed(steps):
         traced = lookup(merges, components.toDF("merged_into", "component"), ["merged_into"])
         components = materialize(
@@ -54,29 +51,3 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.expr("min(lower_end).id AS merged_into"))
     )
-
-
-def _remainder_components(edges: DataFrame) -> DataFrame:
-    """Union-find over the edges that contraction has left, whose number has been checked."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        node_type = None
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parents[high] = low
-        if parents:
-            columns = {"node": list(parents), "component": [root(node) for node in parents]}
-            yield pa.record_batch({name: pa.array(v, node_type) for name, v in columns.items()})
-
-    sql_type = dict(edges.dtypes)["a"]
-    return edges.coalesce(1).mapInArrow(union_find, f"node {sql_type}, component {sql_type}")

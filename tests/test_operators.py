@@ -80,12 +80,11 @@ def test_one_row_per_key_keeps_whole_rows(spark):
     assert rows_of(last_per_key(rows, ["key"], ["at"])) == [("b", 1, 2), ("c", 2, 3)]
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 60, 10_000])
-def test_components_of_a_chain_a_hub_and_a_cycle(spark, remainder_edges):
+def test_components_of_a_chain_a_hub_and_a_cycle(spark):
     chain = [(n, n + 1) for n in range(150)]
     hub = [(1000, 1001 + n) for n in range(80)]
     edges = [*chain, *hub, (2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000)]
-    found = connected_components(spark.createDataFrame(edges, "a int, b int"), remainder_edges)
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
     groups = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("node"))
     assert rows_of(groups.drop("component")) == [(0, 150, 151), (1000, 1080, 81), (2000, 2002, 3)]
 
