@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from py4j.java_gateway import JavaObject
@@ -27,6 +28,25 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> str:
+    """Write one small file, which must not exist, and return its URI."""
+    file_system, path = hadoop_path(spark, location)
+    overwrite = False
+    stream = file_system.create(path, overwrite)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return path.toUri().toString()
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder, which need not exist, that match a pattern such as ``*/_SUCCESS``."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, path = hadoop_path(spark, f"{literal_folder}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's size estimate for ``rows``. It starts from file sizes and runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -54,13 +54,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is freed with the current scope, or else with the application."""
+    return f"{_scope_folder.get() or new_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, write them to shared storage and return a scan of the files.
 
     Unlike a cache this cuts the lineage, survives lost executors, lets each later reader prune
     columns and tells the optimiser the true size.
     """
     spark = rows.sparkSession
-    folder = f"{_scope_folder.get() or new_folder(spark)}/{uuid.uuid4().hex}"
+    folder = folder or scratch_path(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

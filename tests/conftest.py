@@ -2,12 +2,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.staging import StagingTable, create_staging_tables
+from tallyhouse.session import setting
 from tallyhouse.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.samples import write_tables
@@ -41,6 +41,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def exports() -> str:
     """The folder that holds the exported tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -65,16 +67,6 @@ def orders(warehouse) -> StagingTable:
     return create_staging_tables(warehouse, ["orders"])[0]
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small input take the paths of large input: no broadcasts, and many partitions."""

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from tallyhouse.layout import Layout
 from tallyhouse.schemas import ORDER_SHEET
 from tallyhouse.scratch import materialize
+from tallyhouse.session import setting
 from tallyhouse.sources.csv_files import csv_blocks, read_csv
 from tallyhouse.sources.files import files_not_in, read_files
 from tallyhouse.sources.sheets import ROWS_PER_BLOCK, infer_layout, sheet_rows
 from tallyhouse.sources.xlsx import workbook_blocks
 from tests import plain_loader as plain
 from tests.comparison import rows_of
-from tests.conftest import setting
 from tests.samples import RawCell, csv_text, line, orders_sheet, workbook
 
 

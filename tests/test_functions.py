@@ -15,8 +15,8 @@ from tallyhouse.functions.sql_text import identifier, literal
 from tallyhouse.functions.values import RawValue
 from tallyhouse.operators.dimensions import calendar, calendar_of
 from tallyhouse.reports.runs import logged_step_times
+from tallyhouse.session import setting
 from tests.comparison import rows_of
-from tests.conftest import setting
 from tests.samples import frame
 
 
