@@ -68,9 +68,9 @@ class _Codec:
         self._decoder = TextDecoder(model["vocab"] | self._added, bool(settings["decoder"]))
         self.encode = PieceEncoder(partial(map, self._encode_piece)).encode
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def _encode_piece(self, piece: bytes) -> bytes:
         ids = []
-        for part in self._split_at_added(piece):
+        for part in self._split_at_added(piece.decode()):
             if part in self._added:
                 ids.append(self._added[part])
             else:

@@ -1,11 +1,12 @@
 """Tokenising texts piece by piece, so that a piece that was met before costs only a lookup.
 
-A piece is a word with the white space before it. BPE tokenizers never merge or normalise across the
-end of one, so a text's ids are those of its pieces end to end.
+A piece ends where a word does: before white space, or before a stop or comma that follows a letter.
+BPE tokenizers never merge or normalise across there, so a text's ids are its pieces' end to end.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -23,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 
 _MOST_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 40
-_PROBE_PIECES = ("It's", "  Three", "\n\n12,5", " café.", "\tend", " \n")
+_PROBE_PIECES = ("It's", "  Three", "\n\n12,5", " café.", "\tend", ".", "\nx", ",y", " \n")
 
 
 def _space_endings() -> np.ndarray:
@@ -36,7 +37,10 @@ def _space_endings() -> np.ndarray:
 
 
 _ENDS_IN_SPACE = _space_endings()
-_IS_ASCII_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
+_IS_ASCII_SPACE, _IS_ASCII_LETTER = (
+    np.isin(np.arange(256), list(members.encode()))
+    for members in (string.whitespace, string.ascii_letters)
+)
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -55,19 +59,19 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         for text in ("".join(_PROBE_PIECES), *_PROBE_PIECES)
     )
     added = tokenizer.get_added_tokens_decoder().values()
-    spanning = any(token.rstrip or token.content.split() != [token.content] for token in added)
+    spanning = any(token.rstrip or re.search(r"[\s.,]", token.content) for token in added)
     if spanning or whole != [each for part in parts for each in part]:
         raise ValueError(f"the tokens of {path} depend on text beyond the end of a word")
     return spark.sparkContext.broadcast(definition)
 
 
 class PieceEncoder:
-    """Encodes texts with ``encode_pieces``, which gives each piece's packed ids.
+    """Encodes texts with ``encode_pieces``, which gives each UTF-8 piece's packed ids.
 
     Short pieces are remembered, up to a fixed number; the memory then starts afresh.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]]) -> None:
+    def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]]) -> None:
         self._encode_pieces = encode_pieces
         self._known: dict[bytes, bytes] = {}
 
@@ -87,7 +91,7 @@ class PieceEncoder:
             self._known.clear()
         packed = list(map(self._known.get, pieces))
         new = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(new, self._encode_pieces([pieces[each].decode() for each in new])):
+        for number, ids in zip(new, self._encode_pieces([pieces[each] for each in new])):
             packed[number] = ids
             if len(pieces[number]) <= _LONGEST_REMEMBERED:
                 self._known[pieces[number]] = ids
@@ -99,5 +103,7 @@ def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     spaces = spaces[_IS_ASCII_SPACE[data[spaces]]]
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[spaces] = ~_ENDS_IN_SPACE[data[spaces - 2], data[spaces - 1]]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_bound[stops] = _IS_ASCII_LETTER[data[stops - 1]]
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.decoders import ByteLevel
 
 from tallyhouse.llm.arrays import binary_column, bounds_of
 from tallyhouse.llm.corpus import constant_array, texts_of
@@ -36,7 +37,7 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.column.statistics.enabled#blocks.list.element": "false",
 }
-_PIECES_PER_CALL = 2000
+_PIECES_PER_CALL = 200
 
 
 def write_token_files(
@@ -44,12 +45,15 @@ def write_token_files(
 ) -> None:
     """Tokenise the documents, end each with ``end_id``, and write them to a new shared folder.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. A null or empty text is the end
-    id alone. Rows without an id are left out, and rows with the same id count once.
+    ``tokenizer_path`` is a byte-level JSON file of the ``tokenizers`` library. A null or empty text
+    is the end id alone. Rows without an id are left out, and rows with the same id count once.
     """
     if not 0 < block_ids <= MOST_BLOCK_IDS:
         raise ValueError(f"block_ids must be between 1 and {MOST_BLOCK_IDS}")
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = load_tokenizer(definition.value)
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.decoder, ByteLevel):
+        raise ValueError(f"the tokens of {tokenizer_path} do not stand for a text's own bytes")
     pack = partial(_pack, definition, end_id, block_ids)
     segments = map_partitions(texts_of(docs).orderBy("doc_id"), pack, _SEGMENT)
     numbered = segments.withColumn("part", F.spark_partition_id())
@@ -75,18 +79,35 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _encoder(definition: str) -> PieceEncoder:
     """A Python worker serves many tasks, and keeps its encoder with what that has remembered."""
     tokenizer = load_tokenizer(definition)
-
-    def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            yield from (packed[start:end] for start, end in pairwise(bounds.tolist()))
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[number] = len(added.content.encode())
+
+    def encode_pieces(pieces: list[bytes]) -> list[bytes]:
+        encodings = (
+            tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in _strung_together(pieces)
+        )
+        ids = np.fromiter(chain.from_iterable(encodings), ID_TYPE)
+        bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(list(map(len, pieces))))
+        return binary_column(ids, bounds).to_numpy(zero_copy_only=False).tolist()
 
     return PieceEncoder(encode_pieces)
 
 
+def _strung_together(pieces: list[bytes]) -> Iterator[str]:
+    """Join pieces wherever the joint ends a word. That halves the tokenizer's time for them."""
+    breaks = [
+        number
+        for number, (before, piece) in enumerate(pairwise(pieces), 1)
+        if not (number % _PIECES_PER_CALL and piece[:1].isspace() and before[-1:].isalnum())
+    ]
+    for start, end in pairwise([0, *breaks, len(pieces)]):
+        yield b"".join(pieces[start:end]).decode()
+
+
 def _pack(
     definition: Broadcast, end_id: int, block_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
