@@ -23,7 +23,7 @@ from tallyhouse.scratch import materialize
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, which includes null and wordless texts."""
     scores = score_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
-    return drop_documents(docs, materialize(scores.where(scores["score"] < GOOD_SCORE)))
+    return drop_documents(docs, scores.where(scores["score"] < GOOD_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

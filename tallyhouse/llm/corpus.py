@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import last_per_key
+from tallyhouse.scratch import materialize
+
+# So many make a hash table of about 100 MB.
+MOST_BROADCAST_IDS = 2_000_000
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
@@ -30,10 +34,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the ``unwanted``."""
     kept = unique_documents(docs)
-    unwanted = unwanted.select(F.col("doc_id").alias("unwanted_id"))
+    unwanted = id_filter(unwanted.select(F.col("doc_id").alias("unwanted_id")))
     return kept.join(unwanted, kept["doc_id"] == unwanted["unwanted_id"], "left_anti")
 
 
+def id_filter(ids: DataFrame) -> DataFrame:
+    """A column of ids, ready to be joined to texts. If they are few enough, no text is shuffled."""
+    ids = materialize(ids)
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that no result depends on a Unicode version."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
