@@ -15,10 +15,12 @@ def discount_margin_fit(lines: DataFrame) -> DataFrame:
     Only lines with positive sales have a margin. With a single discount there is no line.
     """
     priced = lines.where("sales > 0").selectExpr("*", "double(profit) / double(sales) AS margin")
+    # Judged on the decimals: a variance of equal doubles need not come out as exactly zero.
+    varies = "min(discount) < max(discount)"
     fits = priced.groupBy("category", "subcategory").agg(
         F.expr("count(*) AS lines"),
-        F.expr("regr_intercept(margin, discount) AS intercept"),
-        F.expr("regr_slope(margin, discount) AS slope"),
+        F.expr(f"IF({varies}, regr_intercept(margin, discount), NULL) AS intercept"),
+        F.expr(f"IF({varies}, regr_slope(margin, discount), NULL) AS slope"),
     )
     return fits.withColumn(
         "break_even_discount", F.expr(f"IF(slope < {_FALLING_SLOPE}, -intercept / slope, NULL)")

@@ -1,14 +1,15 @@
-"""Monthly sales forecasts per segment and per product, made top-down.
+"""Monthly sales forecasts per segment and per product.
 
-Most products sell too seldom to show a season of their own. So trend and season are fitted to the
-company's monthly totals, and each series gets its recency-weighted share of that forecast. The
-segments and the products therefore each add up to the company's figure.
+Most products sell too seldom to show a season of their own, so the season is the company's. Each
+series gets its own level and trend by weighted least squares over all its months, old ones counting
+less. A trend that the series' noise could explain is drawn towards the company's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -20,50 +21,70 @@ from tallyhouse.scratch import materialize
 
 LEVELS = ("segment", "product_name")
 
-_HISTORY_MONTHS = 60
-_HALF_LIFE_MONTHS = 12
-# A month with under this share of a typical month's lines holds stray dates, or has barely begun.
-_TRADING_SHARE = 0.25
-# Shrinks each month's seasonal factor towards 1, as this many years without a season would.
-_SEASON_PRIOR_YEARS = 0.25
+_HALF_LIFE_MONTHS = 18
+# With under this share of a typical month's lines, a month may hold nothing but mistyped dates.
+_STRAY_SHARE = 0.02
+# Shrinks each month's seasonal factor towards 1, as this much of a year without a season would.
+_SEASON_PRIOR_YEARS = 0.1
+# How much a series' monthly growth is expected to differ from the company's, before any evidence.
+_GROWTH_SPREAD = 0.01
+_FITTING_ROUNDS = 8
 # The 90th percentile of the normal distribution, for an 80% interval.
 _Z_80 = 1.2816
 
 
 @dataclass(frozen=True)
 class _Company:
-    """The company's sales in consecutive months, of which ``first`` is the first month number."""
-
-    first: int
-    sales: np.ndarray
-
-    @property
-    def last(self) -> int:
-        return self.first + len(self.sales) - 1
-
-    def expected(self, months_ahead: int) -> np.ndarray:
-        """A straight trend times a season, over the history and the months after it."""
-        known = len(self.sales)
-        time = np.arange(known + months_ahead)
-        if known < 24:
-            return np.full(len(time), max(self.sales[-12:].mean(), 0.0) if known else 0.0)
-        # Year-on-year differences are free of the season.
-        slope = (self.sales[12:] - self.sales[:-12]).mean() / 12
-        whole_years = slice(known % 12, known)
-        level = (self.sales - slope * time[:known])[whole_years].mean()
-        trend = np.maximum(level + slope * time, 0)
-        prior = _SEASON_PRIOR_YEARS * trend[:known].mean() or 1.0
-        sold, due = (np.bincount(time[:known] % 12, each) for each in (self.sales, trend[:known]))
-        return trend * np.maximum((sold + prior) / (due + prior), 0)[time % 12]
-
-
-def forecast_sales(lines: DataFrame, months_ahead: int = 6) -> DataFrame:
-    """Each segment's and product name's expected sales in the months after the last trading month.
-
-    ``low_sales`` and ``high_sales`` bound a rough 80% interval, from the series' own past errors.
+    """The ``months`` before ``start`` that have lines, with ``weights`` that add up to 1.
+
+    ``season`` has a factor per calendar month, and ``growth`` is the monthly trend as a share of
+    the mean level. Months without any line are a pause in trading and say nothing about demand.
+    """
+
+    start: int
+    months: np.ndarray
+    weights: np.ndarray
+    season: np.ndarray
+    growth: float
+
+    @classmethod
+    def fit(cls, totals: Mapping[int, Row], start: int) -> _Company:
+        months = np.array(sorted(month for month in totals if month < start), np.int32)
+        season, growth = np.ones(12), 0.0
+        if not len(months):
+            return cls(start, months, np.zeros(0), season, growth)
+        sales = np.array([totals[month].sales for month in months])
+        recency = 0.5 ** ((months[-1] - months) / _HALF_LIFE_MONTHS)
+        # Under two years cannot tell a season from a trend.
+        for _ in range(_FITTING_ROUNDS if len(months) >= 24 else 0):
+            factors = season[months % 12]
+            time = months - np.average(months, weights=recency * factors**2)
+            design = np.column_stack([factors, factors * time]) * np.sqrt(recency)[:, None]
+            level, slope = np.linalg.lstsq(design, sales * np.sqrt(recency), rcond=None)[0]
+            if level <= 0:
+                break
+            trend, prior = np.maximum(level + slope * time, 0), _SEASON_PRIOR_YEARS * level
+            sold, due = (np.bincount(months % 12, recency * each, 12) for each in (sales, trend))
+            season, growth = (np.maximum(sold, 0) + prior) / (due + prior), float(slope / level)
+        return cls(start, months, recency / recency.sum(), season, growth)
+
+    def regressors(self, months: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What a level and a slope of 1 give in these months. The two are uncorrelated."""
+        pull = self.weights * self.season[self.months % 12] ** 2
+        centre = np.average(self.months, weights=pull) if len(pull) else self.start
+        return self.season[months % 12], self.season[months % 12] * (months - centre)
+
+
+def forecast_sales(lines: DataFrame, months_ahead: int = 6, start: date | None = None) -> DataFrame:
+    """Each segment's and product name's expected sales in the months from that of ``start`` on.
+
+    By default that is the month after the most recent trading. ``low_sales`` and ``high_sales``
+    bound a rough 80% interval, from the series' own past errors.
     """
     series = _monthly_series(lines)
-    return _label_months(_forecast(series, _company(series), months_ahead))
+    totals = _company_totals(series)
+    first = start.year * 12 + start.month - 1 if start else _last_trading_month(totals) + 1
+    return _label_months(_forecast(series, _Company.fit(totals, first), months_ahead))
 
 
 def backtest(lines: DataFrame, months_ahead: int = 6) -> DataFrame:
@@ -73,15 +94,16 @@ def backtest(lines: DataFrame, months_ahead: int = 6) -> DataFrame:
     is the same for repeating the year before, and ``covered_pct`` how often the interval held.
     """
     series = _monthly_series(lines)
-    company = _company(series)
-    earlier = _Company(company.first, company.sales[:-months_ahead])
+    totals = _company_totals(series)
+    last = _last_trading_month(totals)
+    earlier = _Company.fit(totals, last - months_ahead + 1)
     key = ["level", "label", "month_no"]
     year_before = series.selectExpr("level", "label", "month_no + 12 AS month_no", "sales AS naive")
-    held_out = f"month_no BETWEEN {earlier.last + 1} AND {company.last}"
+    held_out = f"month_no BETWEEN {earlier.start} AND {last}"
     compared = (
         _forecast(series, earlier, months_ahead)
-        .join(series.where(held_out), key, "full")
-        .join(year_before.where(held_out), key, "full")
+        .join(series.where(held_out), key, "left")
+        .join(year_before.where(held_out), key, "left")
         .fillna(0)
     )
 
@@ -110,57 +132,71 @@ def _monthly_series(lines: DataFrame) -> DataFrame:
     )
 
 
-def _company(series: DataFrame) -> _Company:
-    """The recent trading history. This collects one row per calendar month."""
+def _company_totals(series: DataFrame) -> dict[int, Row]:
+    """The company's ``lines`` and ``sales``. This collects one row per calendar month."""
     months = series.where(F.col("level") == LEVELS[0]).groupBy("month_no")
-    totals = months.agg(F.expr("sum(lines) AS lines"), F.expr("sum(sales) AS sales")).collect()
+    totals = months.agg(F.expr("sum(lines) AS lines"), F.expr("sum(sales) AS sales"))
+    return {row.month_no: row for row in totals.collect()}
+
+
+def _last_trading_month(totals: Mapping[int, Row]) -> int:
+    """The latest month that is over half as busy as usual, or carries on from the month before."""
     if not totals:
-        return _Company(0, np.zeros(0))
-    trading = _trading_months(totals)
-    first = min(month for month in trading if month > max(trading) - _HISTORY_MONTHS)
-    sales = {row.month_no: row.sales for row in totals}
-    return _Company(first, np.array([sales.get(n, 0.0) for n in range(first, max(trading) + 1)]))
-
-
-def _trading_months(totals: Sequence[Row]) -> list[int]:
-    """The longest run of busy months that no gap of over a year interrupts."""
-    typical = np.percentile([row.lines for row in totals], 75, method="lower")
-    busy = np.array(sorted(row.month_no for row in totals if row.lines >= _TRADING_SHARE * typical))
-    runs = np.split(busy, np.flatnonzero(np.diff(busy) > 12) + 1)
-    return max(reversed(runs), key=len).tolist()
-
-
-def _shares(series: DataFrame, company: _Company) -> DataFrame:
-    """Each series' ``share`` of the company's sales, and the ``variance`` of its monthly errors."""
-    expected, age = company.expected(0), np.arange(len(company.sales), dtype=np.int32)[::-1]
-    weights = 0.5 ** (age / _HALF_LIFE_MONTHS)
-    weights /= weights.sum() or 1
-    history = pa.table({"month_no": company.last - age, "weight": weights, "expected": expected})
-    # The history is at most sixty rows long.
-    months = F.broadcast(series.sparkSession.createDataFrame(history))
-
-    # With the square of (sales - share * expected) multiplied out, a month in which a series sold
-    # nothing counts as a zero without needing a row.
-    share = f"coalesce(try_divide(sum(weight * sales), {float(weights @ company.sales)!r}D), 0)"
-    variance = f"""sum(weight * sales * sales) - 2 * {share} * sum(weight * sales * expected)
-        + pow({share}, 2) * {float(weights @ expected**2)!r}D"""
+        return 0
+    sizes = np.sort([row.lines for row in totals.values()])
+    typical = sizes[np.searchsorted(sizes.cumsum(), sizes.sum() / 2)]
+    active = {month for month, row in totals.items() if row.lines >= _STRAY_SHARE * typical}
+    return max(month for month in active if month - 1 in active or totals[month].lines > typical / 2)
+
+
+def _fit_series(series: DataFrame, company: _Company) -> DataFrame:
+    """Each series' ``base`` level, ``slope`` and error ``variance``, from three sums over it.
+
+    A month in which a series sold nothing adds nothing to the sums, and so needs no row.
+    """
+    weights, (flat, rising) = company.weights, company.regressors(company.months)
+    design = pa.table({"month_no": company.months, "weight": weights, "flat": flat, "rising": rising})
+    # There is one row per calendar month.
+    months = F.broadcast(series.sparkSession.createDataFrame(design))
+    flat_norm, rising_norm = (f"{float(weights @ each**2) or 1.0!r}D" for each in (flat, rising))
+    slope_noise = f"variance * {float(weights**2 @ rising**2)!r}D / pow({rising_norm}, 2)"
+    slope_spread, usual_slope = f"pow({_GROWTH_SPREAD} * base, 2)", f"base * {company.growth!r}D"
+    unexplained = f"squares - base * base * {flat_norm} - own_slope * own_slope * {rising_norm}"
+    # A line fits a handful of months by chance.
+    belief = f"try_divide({slope_spread}, {slope_spread} + {slope_noise})" if len(weights) > 3 else 0
     return (
-        series.join(months, "month_no")
+        series.join(months, "month_no", "left")
         .groupBy("level", "label")
-        .agg(F.expr(f"{share} AS share"), F.expr(f"greatest({variance}, 0) AS variance"))
+        .agg(
+            F.expr(f"sum(weight * flat * sales) / {flat_norm} AS base"),
+            F.expr(f"sum(weight * rising * sales) / {rising_norm} AS own_slope"),
+            F.expr("sum(weight * sales * sales) AS squares"),
+        )
+        .fillna(0)
+        .withColumn("variance", F.expr(f"greatest({unexplained}, 0)"))
+        .withColumn(
+            "slope", F.expr(f"{usual_slope} + coalesce({belief}, 0) * (own_slope - {usual_slope})")
+        )
     )
 
 
 def _forecast(series: DataFrame, company: _Company, months_ahead: int) -> DataFrame:
-    coming = F.lit(company.expected(months_ahead)[-months_ahead:].tolist())
+    flat, rising = company.regressors(company.start + np.arange(months_ahead))
+    # Past errors understate coming ones, by more the more was fitted: Akaike's prediction error.
+    fitted = min((13 if company.season.std() else 2) * float(company.weights @ company.weights), 0.5)
     return (
-        _shares(series, company)
-        .select("*", F.posexplode(coming).alias("step", "expected"))
-        .selectExpr("*", "share * expected AS sales", f"{_Z_80} * sqrt(variance) AS reach")
+        _fit_series(series, company)
+        .select("*", F.posexplode(F.lit(flat.tolist())).alias("step", "flat"))
+        .withColumn("rising", F.lit(rising.tolist())[F.col("step")])
+        .selectExpr(
+            "*",
+            "greatest(base * flat + slope * rising, least(base * flat, 0)) AS sales",
+            f"{_Z_80} * sqrt(variance * flat * {(1 + fitted) / (1 - fitted)}) AS reach",
+        )
         .selectExpr(
             "level",
             "label",
-            f"{company.last} + step + 1 AS month_no",
+            f"{company.start} + step AS month_no",
             "step + 1 AS months_ahead",
             "round(sales, 4) AS forecast_sales",
             "round(greatest(sales - reach, least(sales, 0)), 4) AS low_sales",

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql_text import literal
 from tallyhouse.reports.side_sheets import returned_orders
 from tallyhouse.scratch import materialize
 
@@ -26,10 +25,11 @@ _MEASURES = (
     "least(greatest(max(datediff(ship_date, order_date)), -1), 14)",
 )
 _DESCRIPTIONS = ("ship_mode", "segment", "region", "category")
-_MOST_INDICATORS = 32
+# Every descriptive value is hashed to one of these, so the model's size is fixed and none is lost.
+_INDICATORS = 2**14
 # The ridge penalty is worth this many orders, so it fades as the history grows.
 _PRIOR_ORDERS = 10
-_SUREST_LOG_ODDS = 15
+_LEAST_DOUBT = 1e-6
 
 
 def score_later_orders(lines: DataFrame, returns: DataFrame, cutoff: date) -> DataFrame:
@@ -37,40 +37,32 @@ def score_later_orders(lines: DataFrame, returns: DataFrame, cutoff: date) -> Da
 
     ``was_returned`` is there to check the scores against; it never reaches the model.
     """
-    indicators = _common_values(lines.where(F.col("order_date") < cutoff))
-    features = ", ".join(f"double({each})" for each in (*_MEASURES, *indicators))
+    measures = ", ".join(f"double({each})" for each in _MEASURES)
+    values = ", ".join(f"collect_set(hash('{name}', {name}) & {2**20 - 1})" for name in _DESCRIPTIONS)
     described = lines.groupBy("order_id").agg(
-        (F.min("order_date") < cutoff).alias("earlier"), F.expr(f"array({features}) AS features")
+        (F.min("order_date") < cutoff).alias("earlier"),
+        F.expr(f"array({measures}) AS measures"),
+        F.expr(f"concat({values}) AS descriptions"),
     )
     labels = returned_orders(returns).selectExpr("order_id", "true AS was_returned")
     orders = materialize(described.join(labels, "order_id", "left").fillna(False, "was_returned"))
-    risk = _fit(orders.where("earlier"))
-    return orders.where("NOT earlier").select("order_id", "was_returned", risk.alias("risk"))
+    scored = _with_risk(orders.where("NOT earlier"), history=orders.where("earlier"))
+    return scored.select("order_id", "was_returned", "risk")
 
 
-def _common_values(lines: DataFrame) -> Sequence[str]:
-    """For the commonest descriptive values, SQL for the share of an order's lines that have one.
-
-    Rarer and unseen values get no feature of their own, and so share the baseline.
-    """
-    values = lines.unpivot([], list(_DESCRIPTIONS), "name", "value").groupBy("name", "value")
-    common = values.count().orderBy(F.desc("count"), "name", "value").take(_MOST_INDICATORS)
-    return [f"avg(int({row.name} = {literal(row.value)}))" for row in common]
+def _with_risk(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the probability that a model of the history gives, which is never exactly 0 or 1."""
+    known, returned = history.selectExpr("count(*)", "count_if(was_returned)").first()
+    if returned in (0, known):
+        return orders.withColumn("risk", F.lit((returned + 1) / (known + 2)))
+    training = _with_features(history).selectExpr("features", "double(was_returned) AS label")
+    model = LogisticRegression(regParam=_PRIOR_ORDERS / known, tol=1e-4).fit(training)
+    risk = vector_to_array(F.col("probability"))[1]
+    doubted = F.least(F.greatest(risk, F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
+    return model.transform(_with_features(orders)).withColumn("risk", doubted)
 
 
-def _fit(history: DataFrame) -> Column:
-    """The fitted probability, as an expression over ``features`` that is never exactly 0 or 1."""
-    orders, returned = history.selectExpr("count(*)", "count_if(was_returned)").first()
-    if returned in (0, orders):
-        return F.lit((returned + 1) / (orders + 2))
-    training = history.select(
-        array_to_vector(F.col("features")).alias("features"), F.expr(
-            "double(was_returned) AS label"
-        )
-    )
-    model = LogisticRegression(regParam=_PRIOR_ORDERS / orders, tol=1e-4).fit(training)
-    terms = (f"features[{i}] * {weight!r}D" for i, weight in enumerate(model.coefficients.tolist()))
-    log_odds = f"{model.intercept!r}D + {' + '.join(terms)}"
-    return F.expr(
-        f"1 / (1 + exp(-least(greatest({log_odds}, -{_SUREST_LOG_ODDS}), {_SUREST_LOG_ODDS})))"
-    )
+def _with_features(orders: DataFrame) -> DataFrame:
+    hashing = HashingTF(numFeatures=_INDICATORS, inputCol="descriptions", outputCol="indicators")
+    parts = hashing.transform(orders.withColumn("measures", array_to_vector(F.col("measures"))))
+    return VectorAssembler(inputCols=["measures", "indicators"], outputCol="features").transform(parts)

@@ -8,6 +8,7 @@ suits a handful of features, not hundreds.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from operator import itemgetter
 
@@ -23,6 +24,8 @@ _MOST_ITERATIONS = 100
 # The last digits of a float sum depend on the order of its terms, so means are cut to these places.
 _PLACES = 8
 
+logger = logging.getLogger(__name__)
+
 
 def fit_centres(
     points: DataFrame, features: Sequence[str], k: int, tolerance: float = 0.002
@@ -30,7 +33,7 @@ def fit_centres(
     """Up to ``k`` centres for points whose features each have mean 0 and variance 1, or are 0.
 
     Iteration ends when moving the centres to their clusters' means would change the cluster of at
-    most the ``tolerance`` share of the points.
+    most the ``tolerance`` share of the points, or else with a warning after a hundred rounds.
     """
     grid = points.groupBy(*(F.expr(_CELL.format(name)) for name in features))
     filled = sorted(grid.agg(F.count("*"), *map(F.avg, features)).collect())
@@ -50,6 +53,7 @@ def fit_centres(
         earlier, centres = centres, centres.copy()
         for number, _, *mean in clusters:
             centres[number] = np.round(mean, _PLACES)
+    logger.warning("k-means had not settled after %d iterations", _MOST_ITERATIONS)
     return centres
 
 

@@ -6,8 +6,10 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.models.forecast import forecast_sales
+from tallyhouse.models.discounts import discount_margin_fit
+from tallyhouse.models.forecast import backtest, forecast_sales
 from tallyhouse.models.return_risk import score_later_orders
 from tallyhouse.models.segments import value_segments
 from tallyhouse.operators.clustering import fit_centres
@@ -185,6 +187,63 @@ def test_the_forecast_follows_trend_and_season_and_ignores_stray_dates(spark):
     ]
 
 
+def test_the_forecast_starts_after_the_latest_trading(spark, exports):
+    lines = staged_lines(spark, f"{exports}/sf0.01")
+    resumed = F.expr("IF(year(order_date) = 2024, add_months(order_date, 13), order_date)")
+    paused = lines.withColumn("order_date", resumed)
+    fallen = lines.where("year(order_date) < 2024 OR row_id % 10 = 0")
+
+    def months(rows) -> list[tuple]:
+        return rows_of(rows.select("month").distinct())
+
+    assert months(forecast_sales(paused, 1)) == [("2026-02",)]
+    assert months(backtest(paused, 1)) == [("2026-01",)]
+    assert months(forecast_sales(fallen, 1)) == [("2025-01",)]
+    assert months(forecast_sales(lines, 1, start=date(2023, 7, 15))) == [("2023-07",)]
+
+
+def test_every_series_gets_a_forecast_with_its_own_trend(spark):
+    history = [
+        line(n, order_date=date(2021 + n // 12, n % 12 + 1, 9), product_name=name, sales=sales)
+        for n in range(48)
+        for name, sales in (("Falling", 1000 - 20 * n), ("Rising", 20 + 20 * n))
+    ]
+    long_gone = line(-1, order_date=date(2010, 1, 1), product_name="Gone")
+    found = forecast_sales(lines_frame(spark, *history, long_gone), months_ahead=3)
+    expected = {"Falling": (40, 20, 0), "Gone": (0, 0, 0), "Rising": (980, 1000, 1020)}
+    assert rows_of(found.where("level != 'segment'"), "label", "months_ahead", "forecast_sales") == [
+        (label, ahead, pytest.approx(sales, abs=10))
+        for label, coming in expected.items()
+        for ahead, sales in enumerate(coming, 1)
+    ]
+
+
+def test_return_risk_learns_from_a_rare_value(spark):
+    modes = [f"Mode {n % 50}" for n in range(2000)] + ["Rare"] * 25
+    earlier = [line(n, order_id=f"O-{n}", ship_mode=mode) for n, mode in enumerate(modes)]
+    later = [
+        line(0, order_id=mode, ship_mode=mode, order_date=date(2024, 5, 1))
+        for mode in ("Mode 1", "Rare", "Unseen")
+    ]
+    returned = [*range(0, 2000, 23), *range(2000, 2025)]
+    returns = frame(spark, "return_sheet", ({"order_id": f"O-{n}", "returned": "Yes"} for n in returned))
+    scored = score_later_orders(lines_frame(spark, *earlier, *later), returns, estimates.RISK_CUTOFF)
+    risk = dict(rows_of(scored, "order_id", "risk"))
+    assert risk["Rare"] > 0.5 > 0.2 > max(risk["Mode 1"], risk["Unseen"])
+
+
+def test_one_discount_gives_no_line_however_the_rows_are_split(spark):
+    lines = spark.range(60_011, numPartitions=7).selectExpr(
+        "'Any' AS category",
+        "string(pmod(hash(id), 20)) AS subcategory",
+        "CAST(IF(pmod(hash(id), 2) = 0, 0.1, 0.2) AS DECIMAL(20,4)) AS discount",
+        "100 AS sales",
+        "id % 37 AS profit",
+    )
+    fits = discount_margin_fit(lines)
+    assert rows_of(fits, "intercept", "slope", "break_even_discount") == [(None,) * 3] * 20
+
+
 @pytest.mark.parametrize(
     "query",
     [
