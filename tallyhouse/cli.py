@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.cleaning import normalize_headers
 from tallyhouse.plans import backfills, publishing
 from tallyhouse.plans.audit import apply_run_reports, job_log, logged_job
-from tallyhouse.plans.daily import run_daily
+from tallyhouse.plans.compaction import TARGET_FILE_BYTES, compact
+from tallyhouse.plans.csv_import import import_csv
+from tallyhouse.plans.daily import propagate_corrections, run_daily
 from tallyhouse.plans.file_loads import load_sheet, store_delivery_account
 from tallyhouse.plans.orders_job import run_csv_load, run_orders_job
+from tallyhouse.plans.retention import retire_old_releases
 from tallyhouse.plans.row_loads import load_rows, merge_rows
 from tallyhouse.plans.staging import create_staging_tables, staging_table
 from tallyhouse.plans.star import Star, run_star_job, update_star
 from tallyhouse.reports.mart import reconciliation
 from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import read_dataset, stream_dataset
+from tallyhouse.sources.tables import RefreshTable
 from tallyhouse.streaming import loads, summaries
 from tallyhouse.streaming.batches import Schedule
 from tallyhouse.warehouse import Warehouse
@@ -31,6 +35,7 @@ _ARGUMENTS = {
     "folder": {"help": "the folder that holds the input"},
     "exports": {"help": "the folder of exported tables, each as <name>.parquet"},
     "name": {"choices": [*publishing.LINE_REPORTS, *publishing.STAR_REPORTS]},
+    "target": {"help": "the name of the table to create or replace in the staging layer"},
     "statement": {"help": "one Spark SQL statement"},
     "--table": {"default": "orders", "help": "the staging table (default: orders)"},
     "--sheet": {"default": "Orders", "help": "the sheet to read (default: Orders)"},
@@ -38,7 +43,9 @@ _ARGUMENTS = {
     "--ignore": {"nargs": "+", "default": [], "help": "columns of the input to leave out"},
     "--checkpoint": {"required": True, "help": "a shared folder for the stream's progress"},
     "--interval": {"help": "such as '1 minute'; without it, stop after the backlog"},
-    "--from-scratch": {"action": "store_true", "help": "recompute, as is needed after corrections"},
+    "--from-scratch": {"action": "store_true", "help": "recompute instead of merging"},
+    "--keep": {"type": int, "default": 2, "help": "complete releases to keep (default: 2)"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "(default: 128 MiB)"},
     "--job-id": {"type": int, "help": "show this job only"},
 }
 
@@ -89,7 +96,7 @@ def _star_job(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 @_command("--table")
 def _update_star(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Add the newly loaded lines to the star, keeping all of its keys."""
+    """Carry new and corrected lines into the star, keeping all of its keys."""
     update_star(warehouse, args.table)
 
 
@@ -117,6 +124,31 @@ def _merge_rows(warehouse: Warehouse, args: argparse.Namespace) -> None:
     merge_rows(staging_table(warehouse, args.table), _batch(warehouse, args), args.position)
 
 
+@_command("folder", "--table", "--position", "--ignore")
+def _propagate(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge a Parquet batch of corrections, then update the star and the monthly report."""
+    propagate_corrections(warehouse, _batch(warehouse, args), args.position, args.table)
+
+
+@_command("folder", "target")
+def _import_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load CSV files of unknown columns into a new table, learning the types from the values."""
+    import_csv(args.folder, warehouse.table(RefreshTable, warehouse.staging, args.target))
+
+
+@_command("--table", "--file-bytes")
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge a staging table's small files, and fold its corrections in."""
+    compact(staging_table(warehouse, args.table), args.file_bytes)
+
+
+@_command("--keep")
+def _retire(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take old and failed releases out of the catalog, and list the folders that are now unused."""
+    unused = retire_old_releases(warehouse, args.keep).left
+    print(f"{len(unused)} folders can be deleted; see {warehouse.audit}.unused_folders")
+
+
 @_command("--table")
 def _repair_postal_codes(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Backfill the known missing postal code on staged lines."""

@@ -16,18 +16,6 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return file_system, file_system.makeQualified(path)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file as it is, also between file systems. The target must not exist."""
-    delete_source = overwrite = False
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *hadoop_path(spark, source),
-        *hadoop_path(spark, target),
-        delete_source,
-        overwrite,
-        spark._jsc.hadoopConfiguration(),
-    )
-
-
 def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     """Write one small file, which must not exist, and return its URI."""
     file_system, path = hadoop_path(spark, location)
@@ -40,13 +28,49 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     return path.toUri().toString()
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Hadoop would read as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder, which need not exist, that match a pattern such as ``*/_SUCCESS``."""
-    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    file_system, path = hadoop_path(spark, f"{literal_folder}/{pattern}")
+    file_system, path = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def partition_folders(spark: SparkSession, table: str) -> list[tuple[dict[str, str], str]]:
+    """The values and the folder of each partition of a catalog table, without listing any file."""
+    state = spark._jsparkSession.sessionState()
+    name, jvm = state.sqlParser().parseTableIdentifier(table), spark._jvm
+    as_path = jvm.org.apache.hadoop.fs.Path
+    partitions, found = state.catalog().listPartitions(name, jvm.scala.Option.empty()).iterator(), []
+    while partitions.hasNext():
+        partition = partitions.next()
+        values = dict(pair.split(" -> ") for pair in partition.spec().mkString("\n").split("\n"))
+        found.append((values, as_path(partition.location()).toString()))
+    return found
+
+
+def folders_in_use(spark: SparkSession, table: str) -> list[str]:
+    """The folders that the catalog names for a table and its partitions. A view has none."""
+    state = spark._jsparkSession.sessionState()
+    entry = state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(table))
+    if entry.storage().locationUri().isEmpty():
+        return []
+    partitions = [] if entry.partitionColumnNames().isEmpty() else partition_folders(spark, table)
+    own = spark._jvm.org.apache.hadoop.fs.Path(entry.location()).toString()
+    return [own, *(folder for _, folder in partitions)]
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The names stay on the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    dataset = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("uri")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's size estimate for ``rows``. It starts from file sizes and runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
@@ -73,6 +73,10 @@ class Layout:
     def without(self, *names: str) -> Layout:
         return Layout(tuple(field for field in self if field.name not in names))
 
+    def tagged(self, name: str, tag: str = KEY_TAG) -> Layout:
+        """The same columns, with ``tag`` as the comment of the one called ``name``."""
+        return Layout(tuple(replace(f, comment=tag) if f.name == name else f for f in self))
+
     def key(self, tag: str = KEY_TAG) -> str:
         """The name of the one column whose comment is ``tag``."""
         tagged = [field.name for field in self if field.comment == tag]

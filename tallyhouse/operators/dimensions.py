@@ -35,18 +35,22 @@ class Dimension:
         """The distinct tuples among staged lines. Text compares exactly, and null equals null."""
         return with_attributes(lines).select(*self.attributes.names).distinct()
 
-    def new_members(self, lines: DataFrame, stored: DataFrame) -> DataFrame:
-        """The members of ``lines`` that the ``stored`` dimension lacks."""
-        members, names = self.members(lines), self.attributes.names
+    def counted_members(self, lines: DataFrame) -> DataFrame:
+        """``members``, each with the ``count`` of its lines."""
+        return with_attributes(lines).groupBy(*self.attributes.names).count()
+
+    def new_members(self, members: DataFrame, stored: DataFrame) -> DataFrame:
+        """The ``members`` that the ``stored`` dimension lacks."""
+        names = self.attributes.names
         return null_safe_join(members, stored_near(stored, members, names), names, "left_anti")
 
     def with_keys(self, members: DataFrame, first_key: int = FIRST_KEY) -> DataFrame:
         """Number members in the order of their attributes, so that equal input gives equal keys."""
         order = [F.asc_nulls_last(name) for name in self.attributes.names]
-        return number_rows(members, order, self.key, first_key).select(*self.layout.names)
+        return number_rows(members, order, self.key, first_key)
 
     def build(self, lines: DataFrame) -> DataFrame:
-        return self.with_keys(self.members(lines))
+        return self.with_keys(self.members(lines)).select(*self.layout.names)
 
 
 CUSTOMER = Dimension(
@@ -126,7 +130,25 @@ _NARROWED = {
     "quantity": "try_cast(round(quantity) AS INT)",
     "discount": "try_cast(discount AS DECIMAL(4,2))",
 }
-FITS_FACT = " AND ".join(f"{narrowed} IS NOT NULL" for narrowed in _NARROWED.values())
+# Staged measures fit if they lie strictly between these. Plain comparisons reach the Parquet scan.
+_LIMITS = {
+    "sales": ("-100000", "100000"),
+    "profit": ("-100000", "100000"),
+    "quantity": ("-2147483648.5", "2147483647.5"),
+    "discount": ("-99.995", "99.995"),
+}
+_FITS = {
+    name: f"{name} > CAST({low} AS DECIMAL(20,4)) AND {name} < CAST({high} AS DECIMAL(20,4))"
+    for name, (low, high) in _LIMITS.items()
+}
+FITS_FACT = " AND ".join(_FITS.values())
+
+# The rest of a line that is set aside can be looked up in staging by its row_id.
+FACT_REJECTS = Layout.of(
+    {"row_id": "bigint", "order_date": "date"}
+    | dict.fromkeys(_LIMITS, "decimal(20,4)")
+    | {"faults": "string"}
+)
 
 
 @dataclass(frozen=True)
@@ -154,26 +176,35 @@ def with_fact_measures(lines: DataFrame) -> DataFrame:
 
 def misfit_lines(lines: DataFrame) -> DataFrame:
     """The lines that the fact cannot hold, with the measures to blame in ``faults``."""
-    faults = (f"IF({sql} IS NULL, '{name}:out_of_range', NULL)" for name, sql in _NARROWED.items())
+    faults = (f"IF({sql}, NULL, '{name}:out_of_range')" for name, sql in _FITS.items())
     return lines.where(f"NOT ({FITS_FACT})").selectExpr(
-        "*", f"concat_ws(',', {', '.join(faults)}) AS faults"
+        *FACT_REJECTS.without("faults").names, f"concat_ws(',', {', '.join(faults)}) AS faults"
     )
 
 
-def with_dimension_keys(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Replace the attributes of each given dimension by the key of the line's member."""
+def with_dimension_keys(
+    lines: DataFrame,
+    members: Mapping[Dimension, DataFrame],
+    counts: Mapping[Dimension, DataFrame] | None = None,
+) -> DataFrame:
+    """Replace the attributes of each given dimension by the key of the line's member.
+
+    ``counts`` are the lines' ``counted_members``, which save a search for hot members.
+    """
     keyed = attributed = with_attributes(lines)
-    for dimension in sorted(members, key=_JOIN_ORDER.index):
-        names = dimension.attributes.names
-        keyed = lookup(keyed, members[dimension], names, keys_from=attributed).drop(*names)
+    for each in sorted(members, key=_JOIN_ORDER.index):
+        names, counted = each.attributes.names, counts[each] if counts else None
+        keyed = lookup(keyed, members[each], names, "left", attributed, counted).drop(*names)
     return keyed
 
 
-def fact_rows(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The fact's columns, all but ``sales_id``, for the lines that meet ``FITS_FACT``."""
+def fact_rows(
+    lines: DataFrame, members: Mapping[Dimension, DataFrame], counts: Mapping[Dimension, DataFrame]
+) -> DataFrame:
+    """The fact's columns for lines that meet ``FITS_FACT`` and have their ``sales_id``."""
     days = {f"{name}_id": dates.date_key(name) for name in ("order_date", "ship_date")}
-    fitting = with_fact_measures(lines.where(FITS_FACT)).withColumns(days)
-    return with_dimension_keys(fitting, members).select(*FACT.without("sales_id").names)
+    narrowed = with_fact_measures(lines).withColumns(days)
+    return with_dimension_keys(narrowed, members, counts).select(*FACT.names)
 
 
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:

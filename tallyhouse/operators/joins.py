@@ -24,6 +24,7 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with about one row per key.
 
@@ -32,9 +33,15 @@ def lookup(
     A table within the session's broadcast threshold is left for Spark to broadcast. Beyond it,
     one pass over the key columns finds the hot keys; their rows are spread over many tasks, each
     with its own copy of the table row. In a chain of lookups, pass the chain's input as
-    ``keys_from``, so that this pass does not run the earlier joins.
+    ``keys_from``, so that this pass does not run the earlier joins. With ``key_counts``, the rows'
+    ``count`` per key, no pass over them is needed.
     """
-    salts = {} if fits_broadcast(table) else _salts(rows if keys_from is None else keys_from, on)
+    if fits_broadcast(table):
+        salts = {}
+    elif key_counts is not None:
+        salts = _counted_salts(key_counts, on)
+    else:
+        salts = _salts(rows if keys_from is None else keys_from, on)
     if not salts:
         return null_safe_join(rows, table, on, how)
 
@@ -80,3 +87,11 @@ def _salts(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     piece = sum(count for _, count, _ in lanes) / (4 * shuffle_partitions(rows.sparkSession))
     hot = sizes.most_common(_MOST_SALTED_KEYS)
     return {key_hash: math.ceil(size / piece) for key_hash, size in hot if size > piece}
+
+
+def _counted_salts(key_counts: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """``_salts`` from exact counts. At most four keys per partition can be that hot."""
+    (total,) = key_counts.agg(F.sum("count")).first()
+    piece = (total or 0) / (4 * shuffle_partitions(key_counts.sparkSession))
+    hot = key_counts.where(F.col("count") > piece).selectExpr(_key_hash(on), "count")
+    return {key_hash: math.ceil(size / piece) for key_hash, size in hot.collect()}

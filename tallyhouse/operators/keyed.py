@@ -28,12 +28,16 @@ def absent_rows(
 ) -> DataFrame:
     """The rows of ``batch`` whose key ``stored`` lacks; with an ``order``, the first of each key.
 
-    Repeats are removed first, so that the anti-join meets no hot key. The stored keys are not
-    shuffled if either side can be broadcast, and otherwise integer keys are packed first.
+    Stored keys that can be broadcast thin the batch out before anything else. Otherwise repeats are
+    removed first, so that the anti-join meets no hot key; the stored keys are then not shuffled if
+    the batch's can be broadcast, and else integer keys are packed.
     """
     keys = stored.select(identifier(key))
+    if fits_broadcast(keys):
+        unknown = batch.join(F.broadcast(keys), key, "left_anti")
+        return first_per_key(unknown, [key], order) if order else unknown
     candidates = first_per_key(batch, [key], order) if order else batch
-    both_large = not (fits_broadcast(keys) or fits_broadcast(batch.select(identifier(key))))
+    both_large = not fits_broadcast(batch.select(identifier(key)))
     if both_large and isinstance(keys.schema[0].dataType, IntegralType):
         return _without_packed_keys(candidates, keys, identifier(key))
     return candidates.join(stored_near(keys, batch, [key]), key, "left_anti")

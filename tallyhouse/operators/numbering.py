@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import decimal
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import identifier
 from tallyhouse.scratch import materialize
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import setting, shuffle_partitions
 
 FIRST_KEY = 101
 
@@ -75,7 +76,7 @@ def number_rows(
 class KeyRanges:
     """Evenly filled ranges of a unique integer key, with the exact number of rows in each.
 
-    This is the numbering for the largest tables. Measuring reads little but the key column, and
+    This numbers the largest tables in key order. Measuring reads little but the key column, and
     because the bounds are then fixed, the rows are shuffled once and never written in between.
     """
 
@@ -84,8 +85,7 @@ class KeyRanges:
     sizes: Sequence[int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, where: str = "true") -> KeyRanges:
-        """Ranges for the rows that meet ``where``, which should be most of them."""
+    def measure(cls, rows: DataFrame, key: str) -> KeyRanges:
         count, bounds = rows.count(), []
         wanted = min(shuffle_partitions(rows.sparkSession), math.ceil(count / _ROWS_WORTH_A_RANGE))
         if wanted > 1:
@@ -95,7 +95,7 @@ class KeyRanges:
             shares = _array([each / wanted for each in range(1, wanted)], "double")
             (quantiles,) = keys.agg(F.percentile_approx(key, F.expr(shares), 100 * wanted)).first()
             bounds = sorted(set(quantiles))
-        sizes = dict(rows.where(where).groupBy(_range_of(key, bounds)).count().collect())
+        sizes = dict(rows.groupBy(_range_of(key, bounds)).count().collect())
         return cls(key, bounds, [sizes.get(each, 0) for each in range(len(bounds) + 1)])
 
     @property
@@ -114,6 +114,44 @@ class KeyRanges:
         )
 
 
+@dataclass(frozen=True)
+class SplitCounts:
+    """How many rows of each split of a file scan meet ``where``.
+
+    This numbers rows where they are read, in no particular order and without a shuffle. A retried
+    task reads its split again and gives the same numbers. Use it within ``steady_splits``.
+    """
+
+    where: str
+    sizes: Sequence[int]
+
+    @classmethod
+    def measure(cls, scan: DataFrame, where: str) -> SplitCounts:
+        sizes = dict(scan.where(where).groupBy(F.spark_partition_id()).count().collect())
+        return cls(where, [sizes.get(split, 0) for split in range(max(sizes, default=0) + 1)])
+
+    def number(self, scan: DataFrame, name: str, first: int = FIRST_KEY) -> DataFrame:
+        """Number the rows that were counted. If the splits have changed, this fails instead."""
+        starts = [first + start for start in _totals_before(self.sizes)]
+        number = f"""IF(_place < get({_array(self.sizes)}, _split), {_array(starts)}[_split] + _place,
+            raise_error('the rows are no longer split as they were counted'))"""
+        return (
+            scan.where(self.where)
+            .selectExpr("*", "spark_partition_id() AS _split", f"{_PLACE_IN_PARTITION} AS _place")
+            .withColumn(name, F.expr(number))
+            .drop("_split", "_place")
+        )
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Split files the same way throughout the block, even if executors come and go."""
+    name = "spark.sql.files.minPartitionNum"
+    fewest = spark.conf.get(name, None) or spark.sparkContext.defaultParallelism
+    with setting(spark, name, str(fewest)):
+        yield
+
+
 def _range_of(key: str, bounds: Sequence[int]) -> Column:
     """How many bounds lie below the key, found by binary search."""
     steps = [2**power for power in reversed(range(len(bounds).bit_length()))]

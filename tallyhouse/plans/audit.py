@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.runs import NO_ERROR, latest_runs, log_rows
 from tallyhouse.schemas import JOB_LOG
 from tallyhouse.sources.tables import UpsertTable
@@ -68,10 +67,10 @@ def apply_run_reports(log: UpsertTable, runs: DataFrame, timings: DataFrame) ->
     This is an update or an insert, never a delete: a job that an adopted log holds twice has both
     of its rows overwritten.
     """
-    logged = log.read().select("job_id")
-    unlogged = runs.select("job_id").distinct().join(logged.distinct(), "job_id", "left_anti")
-    latest = log_rows(latest_runs(runs), timings).select(*JOB_LOG.names)
-    log.upsert(lookup(logged.union(unlogged), latest, ["job_id"], "inner", keys_from=logged))
+    copies = log.read().groupBy("job_id").count()
+    latest = log_rows(latest_runs(runs), timings).join(copies, "job_id", "left")
+    repeated = latest.selectExpr("*", "explode(sequence(1, coalesce(count, 1)))")
+    log.upsert(repeated.select(*JOB_LOG.names))
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Filling gaps in lines that are already staged. Only loads with such gaps are rewritten."""
+"""Filling gaps in lines that are already staged. Only the lines with such gaps are written."""
 
 from __future__ import annotations
 
@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import BURLINGTON_POSTAL_CODE, Repair
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keyed import first_per_key
+from tallyhouse.plans.staging import StagingTable
 from tallyhouse.reports.side_sheets import managers, returned_orders
-from tallyhouse.scratch import materialize
-from tallyhouse.sources.tables import LoadTable
 
 
-def backfill(table: LoadTable, repair: Repair = BURLINGTON_POSTAL_CODE) -> DataFrame:
+def backfill(table: StagingTable, repair: Repair = BURLINGTON_POSTAL_CODE) -> DataFrame:
     """Apply a repair to the stored rows, and return the keys of the rows that it changed."""
-    stored, key = table.read_loads(), table.layout().key()
-    repaired = materialize(stored.where(repair.needed(stored)).select(key, "load_id"))
-    table.repoint(table.rewrite(repaired, repair.apply))
-    return repaired.select(key)
+    part, key = table.part(), table.layout().key()
+    stored, last_load = part.stamped_rows(part.loads()), part.last_load()
+    table.correct(repair.apply(stored.where(repair.needed(stored))), key)
+    return table.snapshot(after=last_load).rows.select(key)
 
 
-def fill_manager_and_returned(table: LoadTable, people: DataFrame, returns: DataFrame) -> None:
+def fill_manager_and_returned(table: StagingTable, people: DataFrame, returns: DataFrame) -> None:
     """Fill null ``persone`` and ``returned`` values from the People and Returns sheets.
 
     A region with several managers takes the one who is listed first. Stored values stay.
@@ -30,18 +29,16 @@ def fill_manager_and_returned(table: LoadTable, people: DataFrame, returns: Data
     by_region = first_managers.selectExpr("region", "person AS _manager")
     by_order = returned_orders(returns).selectExpr("order_id", "'Yes' AS _returned")
 
-    def with_sheet_values(lines: DataFrame) -> DataFrame:
-        return lookup(lookup(lines, by_region, ["region"]), by_order, ["order_id"], keys_from=lines)
-
-    def fill(lines: DataFrame) -> DataFrame:
-        return with_sheet_values(lines).withColumns(
-            {
-                "persone": F.coalesce("persone", "_manager"),
-                "returned": F.coalesce("returned", "_returned"),
-            }
-        )
-
-    gaps = with_sheet_values(table.read_loads()).where(
+    part = table.part()
+    lines = part.stamped_rows(part.loads()).where("persone IS NULL OR returned IS NULL")
+    matched = lookup(lookup(lines, by_region, ["region"]), by_order, ["order_id"], keys_from=lines)
+    gaps = matched.where(
         "persone IS NULL AND _manager IS NOT NULL OR returned IS NULL AND _returned IS NOT NULL"
     )
-    table.repoint(table.rewrite(gaps, fill))
+    filled = gaps.withColumns(
+        {
+            "persone": F.coalesce("persone", "_manager"),
+            "returned": F.coalesce("returned", "_returned"),
+        }
+    )
+    table.correct(filled.drop("_manager", "_returned"), table.layout().key())

@@ -1,10 +1,14 @@
-"""The whole day's work in one call."""
+"""Work that goes through several layers, in one call."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.plans.orders_job import run_orders_job
-from tallyhouse.plans.staging import create_staging_tables
-from tallyhouse.plans.star import run_star_job
+from tallyhouse.plans.publishing import refresh_monthly_sales
+from tallyhouse.plans.row_loads import merge_rows
+from tallyhouse.plans.staging import create_staging_tables, staging_table
+from tallyhouse.plans.star import run_star_job, update_star
 from tallyhouse.warehouse import Warehouse
 
 
@@ -16,3 +20,16 @@ def run_daily(warehouse: Warehouse, folder: str, sheet: str = "Orders") -> None:
     create_staging_tables(warehouse)
     run_orders_job(warehouse, folder, sheet)
     run_star_job(warehouse)
+
+
+def propagate_corrections(
+    warehouse: Warehouse, batch: DataFrame, position: str, table_name: str = "orders"
+) -> None:
+    """Merge corrected lines into staging, and carry them into the star and the monthly report.
+
+    Published keys stay. Each of the three changes in one step, and after a stop the call is simply
+    made again.
+    """
+    merge_rows(staging_table(warehouse, table_name), batch, position)
+    update_star(warehouse, table_name)
+    refresh_monthly_sales(warehouse, table_name)

@@ -14,7 +14,7 @@ from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.staging import PendingLoad, StagingTable, staging_table
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.csv_files import csv_blocks
-from tallyhouse.sources.files import FILE_COLUMNS, files_not_in, read_files
+from tallyhouse.sources.files import FILE_COLUMNS, files_not_in, read_files, splits_for_decoding
 from tallyhouse.sources.sheets import sheet_rows
 from tallyhouse.sources.tables import RefreshTable
 from tallyhouse.sources.xlsx import workbook_blocks
@@ -34,11 +34,13 @@ class DecodedFiles:
     @classmethod
     def from_workbooks(cls, files: DataFrame, sheet: str, layout: Layout) -> DecodedFiles:
         blocks = workbook_blocks(files, [sheet]).drop("sheet_name")
-        return cls(sheet, layout, materialize(sheet_rows(blocks, layout, check=True)))
+        with splits_for_decoding(files.sparkSession):
+            return cls(sheet, layout, materialize(sheet_rows(blocks, layout, check=True)))
 
     @classmethod
-    def from_csv(cls, files: DataFrame, layout: Layout) -> DecodedFiles:
-        return cls("", layout, materialize(sheet_rows(csv_blocks(files), layout, check=True)))
+    def from_csv(cls, files: DataFrame, folder: str, layout: Layout) -> DecodedFiles:
+        blocks = csv_blocks(files.sparkSession, folder, CSV_FILES, files)
+        return cls("", layout, materialize(sheet_rows(blocks, layout, check=True)))
 
     def verdicts(self) -> DataFrame:
         """One row per file, with ``outcome``, the ``reason`` for a failure and ``rows_read``.
@@ -81,9 +83,15 @@ def scan_sheet(folder: str, sheet: str, layout: Layout, skipped: RefreshTable) -
 
     The workbooks that are unreadable or lack the sheet are listed in ``skipped``.
     """
-    blocks = materialize(workbook_blocks(read_files(skipped.spark, folder, WORKBOOKS), [sheet]))
-    skipped.replace(blocks.where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem"))
-    return sheet_rows(blocks, layout).where("row_no IS NOT NULL")
+    files = read_files(skipped.spark, folder, WORKBOOKS)
+    with splits_for_decoding(skipped.spark):
+        blocks = materialize(workbook_blocks(files, [sheet]))
+    return _scan(blocks, layout, skipped)
+
+
+def scan_csv(folder: str, layout: Layout, skipped: RefreshTable) -> DataFrame:
+    """``scan_sheet`` for a folder's CSV files. Records that do not match their header are flagged."""
+    return _scan(materialize(csv_blocks(skipped.spark, folder, CSV_FILES)), layout, skipped)
 
 
 def load_sheet(table: StagingTable, folder: str, sheet: str, key_tag: str = KEY_TAG) -> int:
@@ -97,7 +105,8 @@ def load_sheet(table: StagingTable, folder: str, sheet: str, key_tag: str = KEY_
     with scratch_scope(table.spark):
         files = unread_files(table, read_files(table.spark, folder, WORKBOOKS), sheet)
         decoded = DecodedFiles.from_workbooks(files, sheet, layout)
-        return commit_files(table, table.prepare(decoded.accepted_rows(), layout, key), decoded)
+        load = table.prepare(decoded.accepted_rows(), layout, key, keys_from=decoded.decoded)
+        return commit_files(table, load, decoded)
 
 
 def unread_files(table: StagingTable, files: DataFrame, sheet: str = "") -> DataFrame:
@@ -124,11 +133,16 @@ def store_delivery_account(warehouse: Warehouse, table_name: str = "orders") ->
     table = staging_table(warehouse, table_name)
     account = warehouse.table(RefreshTable, warehouse.audit, f"{table_name}_account")
     deliveries = table.committed(table.deliveries)
-    from_files = F.col("load_id").isin(table.deliveries.load_ids())
-    other_rows = table.read_loads().where(~from_files).count()
+    (from_files,) = deliveries.selectExpr("coalesce(sum(rows_added), 0)").first()
+    other_rows = table.part().row_count() - from_files
     in_order = number_rows(
         deliveries, ["load_id", "file_id", "path"], "file_no", running={"so_far": "rows_added"}
     )
     staging_rows = f"{other_rows} + so_far AS staging_rows"
     account.replace(in_order.selectExpr(*deliveries.columns, staging_rows))
     return account.read()
+
+
+def _scan(blocks: DataFrame, layout: Layout, skipped: RefreshTable) -> DataFrame:
+    skipped.replace(blocks.where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem"))
+    return sheet_rows(blocks, layout).where("row_no IS NOT NULL")

@@ -51,10 +51,10 @@ def load_workbooks(
             decoded = DecodedFiles.from_workbooks(unread_files(table, files, sheet), sheet, layout)
             land_extract(extract, decoded.accepted_rows(), ORIGIN + layout)
         with run.step("read_csv"):
-            load = table.prepare(extract.read(), layout, key)
+            load = table.prepare(extract.read(), layout, key, keys_from=decoded.decoded)
         with run.step("insert_data"):
             commit_files(table, load, decoded)
-    run.rows_count = table.read().count()
+    run.rows_count = table.part().row_count()
 
 
 def run_csv_load(warehouse: Warehouse, folder: str, table_name: str = "orders") -> None:
@@ -66,10 +66,11 @@ def run_csv_load(warehouse: Warehouse, folder: str, table_name: str = "orders")
             key = layout.key()
         with run.step("read_csv"):
             files = unread_files(table, read_files(warehouse.spark, folder, CSV_FILES))
-            decoded = DecodedFiles.from_csv(files, layout)
+            decoded = DecodedFiles.from_csv(files, folder, layout)
         with run.step("insert_data"):
-            commit_files(table, table.prepare(decoded.accepted_rows(), layout, key), decoded)
-        run.rows_count = table.read().count()
+            load = table.prepare(decoded.accepted_rows(), layout, key, keys_from=decoded.decoded)
+            commit_files(table, load, decoded)
+        run.rows_count = table.part().row_count()
 
 
 def extract_table(warehouse: Warehouse, table_name: str = "orders") -> CsvTable:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MONEY
+from tallyhouse.functions.money import MONEY, totals
 from tallyhouse.layout import Layout
 from tallyhouse.models import discounts, forecast, segments
 from tallyhouse.operators.joins import stored_near
@@ -14,7 +15,7 @@ from tallyhouse.plans.staging import staging_table
 from tallyhouse.plans.star import Star
 from tallyhouse.reports import customers, estimates, mart, quality, trends
 from tallyhouse.reports.sales import STANDARD_REPORTS, monthly_sales_by_product
-from tallyhouse.scratch import scratch_scope
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_together
 from tallyhouse.sources.releases import Release
 from tallyhouse.sources.tables import NO_LOAD, RefreshTable, Table, UpsertTable
@@ -25,6 +26,7 @@ LINE_REPORTS = {
     "top_products_by_month": trends.top_products_by_month,
     "monthly_growth_by_segment": trends.monthly_growth_by_segment,
     "customer_sales_concentration": customers.sales_concentration,
+    "customer_history": customers.customer_history,
     "customer_identity_groups": customers.identity_groups,
     "dimension_conflicts": quality.dimension_conflicts,
     "dimension_sizes": estimates.dimension_sizes,
@@ -41,6 +43,18 @@ STAR_REPORTS = {
     "daily_sales": mart.daily_sales,
 }
 
+# Sums that several standard reports can start from, in place of the lines.
+_GRAINS = {
+    ("customer_name",): ("sales_by_customer", "customer_sales_profit", "customer_ranking"),
+    ("trunc(order_date, 'month') AS order_date", "segment", "category", "region"): (
+        "profit_by_segment",
+        "margin_by_segment",
+        "monthly_sales_by_segment",
+        "sales_by_category",
+        "sales_by_region",
+    ),
+}
+
 _MONTHLY_KEY = ["month", "product_name"]
 _MONTHLY = Layout.of(
     {"month": "string", "product_name": "string", "sales": MONEY, "status": "string"}
@@ -53,21 +67,37 @@ def publish_reports(warehouse: Warehouse, table_name: str = "orders") -> dict[st
     All are computed from one snapshot of staging, and replace the last ones in a single step.
     """
     staged = staging_table(warehouse, table_name).snapshot()
-    release = Release.begin(warehouse.table(Table, warehouse.mart, "reports_release"))
-    views = [warehouse.table(Table, warehouse.mart, name) for name in STANDARD_REPORTS]
+    release, views = Release.begin(reports_pointer(warehouse)), report_views(warehouse)
 
-    def store(view: Table) -> DataFrame:
-        report, table = STANDARD_REPORTS[view.name](staged.rows), release.part(view)
+    def store(view: Table, lines: DataFrame) -> DataFrame:
+        report, table = STANDARD_REPORTS[view.name](lines), release.part(view)
         table.create(Layout.from_schema(report.schema))
         table.append(report)
         return table.read()
 
+    def summed(*grain: str) -> DataFrame:
+        return materialize(staged.rows.groupBy(*map(F.expr, grain)).agg(*totals("sales", "profit")))
+
     with scratch_scope(warehouse.spark):
-        stored = run_together(warehouse.spark, *(partial(store, view) for view in views))
-    release.publish(views, staged.last_load)
+        shared = run_together(warehouse.spark, *(partial(summed, *grain) for grain in _GRAINS))
+        sources = {name: rows for names, rows in zip(_GRAINS.values(), shared) for name in names}
+        actions = (partial(store, view, sources.get(view.name, staged.rows)) for view in views)
+        stored = run_together(warehouse.spark, *actions)
+    release.publish(staged.last_load)
+    for view in views:
+        if not view.exists():
+            release.define(view, release.part(view))
     return dict(zip(STANDARD_REPORTS, stored))
 
 
+def reports_pointer(warehouse: Warehouse) -> Table:
+    return warehouse.table(Table, warehouse.mart, "reports_release")
+
+
+def report_views(warehouse: Warehouse) -> list[Table]:
+    return [warehouse.table(Table, warehouse.mart, name) for name in STANDARD_REPORTS]
+
+
 def store_report(warehouse: Warehouse, name: str, table_name: str = "orders") -> DataFrame:
     """Compute one of the further reports, store it as a mart table of its name, and return it."""
     if name in STAR_REPORTS:
@@ -89,18 +119,20 @@ def refresh_monthly_sales(
     id of the last staging load that they include, so no line is ever added twice. ``status`` tells
     what the latest merge did to a group: ``new``, ``updated`` or ``kept``.
 
-    Use ``from_scratch`` after stored lines were corrected.
+    If staged lines were corrected since, or ``from_scratch`` asks for it, the report is made anew.
     """
     staging = staging_table(warehouse, table_name)
     report = warehouse.table(UpsertTable, warehouse.mart, "monthly_product_sales", key=_MONTHLY_KEY)
     report.create(_MONTHLY)
-    merged, last_load = report.changes.last_load(), staging.last_load()
+    merged = report.changes.last_load()
+    later, last_load, _ = staging.snapshot(after=merged)
 
-    if from_scratch or merged == NO_LOAD:
-        everything = monthly_sales_by_product(staging.read_loads(last=last_load))
+    if from_scratch or merged == NO_LOAD or staging.corrected_since(merged):
+        lines, last_load, _ = staging.snapshot()
+        everything = monthly_sales_by_product(lines)
         report.replace(everything.selectExpr("*", "'new' AS status"), last_load)
     elif merged < last_load:
-        added = monthly_sales_by_product(staging.read_loads(merged + 1, last_load))
+        added = monthly_sales_by_product(later)
         stored = stored_near(report.read(), added, _MONTHLY_KEY)
         earlier = stored.selectExpr(*_MONTHLY_KEY, "sales AS earlier")
         report.upsert(

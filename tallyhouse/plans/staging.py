@@ -1,19 +1,22 @@
-"""The staging layer: its three tables, and the one way in which rows are added to them."""
+"""The staging layer: its three tables, and the ways in which their rows are added and corrected."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.layout import KEY_TAG, Layout
+from tallyhouse.jvm import hadoop_path
+from tallyhouse.layout import KEY_TAG, Layout, LayoutError
 from tallyhouse.operators.keyed import absent_rows
 from tallyhouse.reports.quality import row_counts
 from tallyhouse.schemas import STAGING_KEYS, STAGING_LAYOUTS
-from tallyhouse.sources.tables import LoadTable
+from tallyhouse.sources.keyed_tables import LOADED_IN, STORED_IN, KeyedTable, Load, Snapshot
+from tallyhouse.sources.releases import Release
+from tallyhouse.sources.tables import NO_LOAD, LoadTable, Table
 from tallyhouse.warehouse import Warehouse
 
 _ORIGIN_TYPES = {"source_file_id": "bigint", "source_path": "string", "source_row": "bigint"}
@@ -21,25 +24,33 @@ _ORIGIN_TYPES = {"source_file_id": "bigint", "source_path": "string", "source_ro
 # Where a row came from. Of several rows with one key, the lowest origin is loaded.
 ORIGIN = Layout.of(_ORIGIN_TYPES, optional=_ORIGIN_TYPES)
 
+_REPLACES = "_replaces"
+
 
 @dataclass(frozen=True)
 class PendingLoad:
     """New rows that are written but not yet part of the table."""
 
     layout: Layout
-    folder: str
+    load: Load
     rows: DataFrame
 
 
-class StagingTable(LoadTable):
+class StagingTable(Table):
     """A table that takes each key once, with three tables beside it that say what happened.
 
-    It must have one writer at a time.
+    It is a view of the published release of a ``KeyedTable``. Loads extend that release, while a
+    correction or a compaction makes a new one; ``through_load`` is the latest correction. The table
+    must have one writer at a time.
     """
 
+    @property
+    def pointer(self) -> Table:
+        return Table(self.spark, self.database, f"{self.name}_release", self.database_folder)
+
     @property
     def journal(self) -> LoadTable:
-        """Every added row with its origin. It reads the table's own files, so it takes no space."""
+        """Every added row with its origin. It reads the files that the loads wrote."""
         return self._beside("journal")
 
     @property
@@ -52,6 +63,39 @@ class StagingTable(LoadTable):
         """The rows that were set aside one by one, with their faults."""
         return self._beside("rejects")
 
+    def release(self) -> Release:
+        return Release.current(self.pointer)
+
+    def part(self, release: Release | None = None) -> KeyedTable:
+        """The table's rows in a release, by default the published one."""
+        release = release or self.release()
+        return release.part(self, KeyedTable, adopted=release.adopted)
+
+    def create(self, layout: Layout, folder: str | None = None) -> None:
+        if not self.exists():
+            release = self.release()
+            self.part(release).create(layout, folder)
+            release.publish(release.through_load)
+            release.define(self, self.part(release))
+
+    def layout(self) -> Layout:
+        return self.part().layout()
+
+    def set_comment(self, column: str, comment: str) -> None:
+        release = self.release()
+        self.part(release).set_comment(column, comment)
+        release.define(self, self.part(release))
+
+    def read(self) -> DataFrame:
+        return self.part().read()
+
+    def snapshot(self, after: int = NO_LOAD) -> Snapshot:
+        """All rows, or those added or corrected ``after`` a load, pinned against later changes."""
+        return self.part().snapshot(after)
+
+    def corrected_since(self, load_id: int) -> bool:
+        return self.release().through_load > load_id
+
     def added_rows(self) -> DataFrame:
         """The rows that committed loads have added, as they were then, with their origin."""
         self.journal.create(self.layout() + ORIGIN)
@@ -59,35 +103,98 @@ class StagingTable(LoadTable):
 
     def committed(self, records: LoadTable) -> DataFrame:
         """The journal's or the deliveries' rows, less those of loads that have not committed."""
-        return records.read_loads().where(~F.col("load_id").isin(self._unfinished(records)))
+        return records.read_loads().where(~F.col("load_id").isin(self._unfinished(self.part())))
 
-    def prepare(self, rows: DataFrame, layout: Layout, key: str) -> PendingLoad:
-        """Write the first row of each new key. ``rows`` meet the layout and carry their origin."""
-        origin = [name for name in ORIGIN.names if name in rows.columns]
-        new_rows = absent_rows(rows, self.read(), key, origin)
-        folder = self.write(new_rows)
-        return PendingLoad(layout, folder, self.spark.read.schema(new_rows.schema).parquet(folder))
+    def adopt(self, location: str) -> None:
+        """Start an empty table with Parquet data that already meets its layout.
 
-    def commit(self, load: PendingLoad, deliveries: DataFrame | None = None) -> int:
-        """Publish a load and return its id.
+        The data, a file or a folder of any shape, is read where it lies and must not change.
+        """
+        current, layout = self.release(), self.layout()
+        if self.part(current).loads():
+            raise LayoutError(f"{self.sql_name} already has rows")
+        adopted = hadoop_path(self.spark, location)[1].toString()
+        release = replace(current.successor(), adopted=adopted)
+        key = next((field.name for field in layout if field.comment), layout.names[0])
+        self.part(release).add_adopted(layout, key)
+        release.define(self, self.part(release))
+        release.publish(NO_LOAD)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that meet the layout and whose keys are known to be new, without any record."""
+        part, layout = self.part(), self.layout()
+        if rows.dtypes != [(field.name, field.value_type) for field in layout]:
+            raise LayoutError(f"{self.sql_name} has the columns {layout.schema}")
+        self.withdraw_unfinished(part)
+        part.add(part.write_load(rows, layout.key(), part.next_load_id()))
+
+    def prepare(
+        self, rows: DataFrame, layout: Layout, key: str, keys_from: DataFrame | None = None
+    ) -> PendingLoad:
+        """Write the first row of each new key. ``rows`` meet the layout and carry their origin.
+
+        ``keys_from`` may give their keys, and more, in a form that is cheaper to read.
+        """
+        part, origin = self.part(), [name for name in ORIGIN.names if name in rows.columns]
+        stored = part.near(rows if keys_from is None else keys_from, key)
+        new_rows = absent_rows(rows, stored, key, origin)
+        load = part.write_load(new_rows, key, part.next_load_id())
+        return PendingLoad(layout, load, self.spark.read.schema(new_rows.schema).parquet(load.folder))
+
+    def commit(self, pending: PendingLoad, deliveries: DataFrame | None = None) -> int:
+        """Publish a load and return its id. One without rows leaves only its deliveries.
 
-        The table itself comes last, and that is the commit. Records that a stopped load has left
-        behind never count, and are withdrawn here.
+        The table itself comes last, and that is the commit.
         """
-        for records in (self.journal, self.deliveries):
-            if records.exists():
-                records.detach(self._unfinished(records))
-        load_id = self.next_load_id()
+        part = self.part()
+        self._record(part, pending)
         if deliveries is not None:
             self.deliveries.create(Layout.from_schema(deliveries.schema))
-            self.deliveries.append(deliveries, load_id)
-        self.journal.create(load.layout + ORIGIN)
-        self.journal.attach(load.folder, load_id)
-        self.attach(load.folder, load_id)
-        return load_id
-
-    def _unfinished(self, records: LoadTable) -> list[int]:
-        return sorted(set(records.load_ids()) - set(self.load_ids()))
+            self.deliveries.append(deliveries, pending.load.load_id, not pending.load.summary.load_rows)
+        part.add(pending.load)
+        return pending.load.load_id
+
+    def correct(self, changed: DataFrame, key: str, added: PendingLoad | None = None) -> None:
+        """Publish new values for stamped rows, and a load with them, in a single step."""
+        current = self.release()
+        part = self.part(current)
+        load_id = max(part.next_load_id(), added.load.load_id + 1 if added else 0)
+        versions = changed.drop(LOADED_IN).withColumnRenamed(STORED_IN, _REPLACES)
+        corrections = part.write_load(versions, key, load_id)
+        if not corrections.summary.load_rows:
+            if added:
+                self.commit(added)
+            return
+
+        release = current.successor(part)
+        corrected = self.part(release)
+        written = self.spark.read.schema(versions.schema).parquet(corrections.folder)
+        corrected.mark_replaced(written.withColumnRenamed(_REPLACES, STORED_IN), key)
+        corrected.add(corrections)
+        self._record(part, added)
+        if added:
+            corrected.add(added.load)
+        release.define(self, corrected)
+        release.publish(load_id)
+
+    def withdraw_unfinished(self, part: KeyedTable) -> None:
+        """Remove the records of stopped loads, before a later load makes them look committed."""
+        if unfinished := self._unfinished(part):
+            for records in filter(Table.exists, (self.deliveries, self.journal)):
+                records.detach(unfinished)
+
+    def _record(self, part: KeyedTable, pending: PendingLoad | None) -> None:
+        self.withdraw_unfinished(part)
+        if pending:
+            self.journal.create(pending.layout + ORIGIN)
+            if pending.load.summary.load_rows:
+                self.journal.attach(pending.load.folder, pending.load.load_id)
+
+    def _unfinished(self, part: KeyedTable) -> list[int]:
+        if not self.journal.exists():
+            return []
+        last_load = part.last_load()
+        return [load_id for load_id in self.journal.load_ids() if load_id > last_load]
 
     def _beside(self, suffix: str) -> LoadTable:
         return LoadTable(self.spark, self.database, f"{self.name}_{suffix}", self.database_folder)
@@ -103,12 +210,14 @@ def create_staging_tables(
     """Create the staging tables that are missing and tag every key column. Stored rows stay."""
     tables = [staging_table(warehouse, name) for name in names]
     for table in tables:
-        table.create(STAGING_LAYOUTS[table.name])
-        table.set_comment(STAGING_KEYS[table.name], key_tag)
+        if table.exists():
+            table.set_comment(STAGING_KEYS[table.name], key_tag)
+        else:
+            table.create(STAGING_LAYOUTS[table.name].tagged(STAGING_KEYS[table.name], key_tag))
     return tables
 
 
-def describe_tables(tables: Sequence[LoadTable]) -> DataFrame:
+def describe_tables(tables: Sequence[Table]) -> DataFrame:
     """One row per stored column, with its limits and its table's row count."""
     columns = pa.Table.from_pylist(
         [

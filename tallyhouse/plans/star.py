@@ -1,4 +1,4 @@
-"""The stored star schema: rebuilding it (job 1002) and extending it with new lines."""
+"""The stored star schema: rebuilding it (job 1002) and keeping it current in between."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.layout import Layout
 from tallyhouse.operators.dimensions import (
     CALENDAR,
     DIMENSIONS,
     FACT,
+    FACT_REJECTS,
     FITS_FACT,
     Dimension,
     StarTables,
@@ -20,15 +20,16 @@ from tallyhouse.operators.dimensions import (
     fact_rows,
     misfit_lines,
 )
+from tallyhouse.operators.joins import stored_near
 from tallyhouse.operators.keyed import absent_rows
-from tallyhouse.operators.numbering import FIRST_KEY, KeyRanges
+from tallyhouse.operators.numbering import FIRST_KEY, SplitCounts, steady_splits
 from tallyhouse.plans.audit import Job, Run, logged_run
 from tallyhouse.plans.staging import staging_table
-from tallyhouse.schemas import ORDERS
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_together
+from tallyhouse.sources.keyed_tables import STORED_IN, KeyedTable, Snapshot
 from tallyhouse.sources.releases import Release
-from tallyhouse.sources.tables import LoadTable, RefreshTable, Snapshot, Table
+from tallyhouse.sources.tables import LoadTable, RefreshTable, Table
 from tallyhouse.warehouse import Warehouse
 
 # The id, the name and the step names that this job has in the audit log.
@@ -48,7 +49,7 @@ STAR_JOB = Job(
 CALENDAR_TABLE, FACT_TABLE, REJECTS_TABLE = "calendar_dim", "sales_fact", "sales_fact_rejects"
 
 _CORE_LAYOUTS = {CALENDAR_TABLE: CALENDAR, **{each.table_name: each.layout for each in DIMENSIONS}}
-_MART_LAYOUTS = {FACT_TABLE: FACT, REJECTS_TABLE: ORDERS + Layout.of({"faults": "string"})}
+_MART_LAYOUTS = {FACT_TABLE: FACT, REJECTS_TABLE: FACT_REJECTS}
 _LAYOUTS = _CORE_LAYOUTS | _MART_LAYOUTS
 
 
@@ -62,17 +63,21 @@ class Star:
     @classmethod
     def begin(cls, warehouse: Warehouse) -> Star:
         """An empty build that readers do not see until it is published."""
-        return cls(warehouse, Release.begin(_pointer(warehouse)))
+        return cls(warehouse, Release.begin(star_pointer(warehouse)))
 
     @classmethod
     def current(cls, warehouse: Warehouse) -> Star:
         """The build that readers see, or an empty one if none was ever published."""
-        release = Release.published(_pointer(warehouse))
-        return cls(warehouse, release) if release else cls.begin(warehouse)
+        return cls(warehouse, Release.current(star_pointer(warehouse)))
+
+    def successor(self) -> Star:
+        """A build that starts with all rows of this one, and that readers do not see yet."""
+        return Star(self.warehouse, self.release.successor(*map(self.table, _LAYOUTS)))
 
     def table(self, name: str) -> LoadTable:
         """This build's part of one of the star's tables, which is created if it is missing."""
-        table = self.release.part(self._view(name))
+        kind = KeyedTable if name in _MART_LAYOUTS else LoadTable
+        table = self.release.part(_view(self.warehouse, name), kind)
         table.create(_LAYOUTS[name])
         return table
 
@@ -82,58 +87,71 @@ class Star:
         )
         return StarTables(fact, self._members(), days, rejects)
 
-    def add_lines(self, staged: Snapshot, run: Run) -> None:
+    def add_lines(self, staged: Snapshot, run: Run, correcting: bool = False) -> None:
         """Add the staged lines that the build lacks, and publish it. Stored keys never change.
 
         Members are stored before the fact rows that use them, and each table takes only what it
-        lacks, so a stopped call can be repeated.
+        lacks, so a stopped call can be repeated. When ``correcting``, which is for a ``successor``,
+        the lines also replace their stored versions.
         """
         spark, fact = self.warehouse.spark, self.table(FACT_TABLE)
-        with scratch_scope(spark):
-            if fact.load_ids():
-                fresh = absent_rows(staged.rows, fact.read(), "row_id")
-                staged = staged._replace(rows=materialize(fresh))
-            ranges, *_ = run_together(
+        keys_used = sum(load.summary.load_rows for load in fact.loads())
+        with scratch_scope(spark), steady_splits(spark):
+            lines = fresh = staged.rows if staged.is_scan else materialize(staged.rows)
+            if keys_used:
+                fresh = materialize(absent_rows(lines, fact.near(lines, "row_id"), "row_id"))
+            known = self._withdraw(lines) if correcting else None
+            staged = staged._replace(rows=lines if correcting else fresh)
+            splits, _, _, *counts = run_together(
                 spark,
-                partial(KeyRanges.measure, staged.rows, "row_id", FITS_FACT),
+                partial(SplitCounts.measure, fresh, FITS_FACT),
                 partial(self._add_rejects, staged),
                 partial(self._add_calendar, run),
                 *(partial(self._add_members, each, staged, run) for each in DIMENSIONS),
             )
             with run.step(f"create_{FACT_TABLE}"):
-                first_key = _next_key(fact, "sales_id")
-                if ranges.row_count or not fact.load_ids():
-                    rows = fact_rows(staged.rows, self._members())
-                    _append(fact, ranges.number(rows, "sales_id", first_key), staged)
-        self.release.publish(map(self._view, _LAYOUTS), staged.last_load)
-        run.rows_count = first_key - FIRST_KEY + ranges.row_count
+                numbered = splits.number(fresh, "sales_id", FIRST_KEY + keys_used)
+                if correcting:
+                    numbered = numbered.unionByName(known.where(FITS_FACT))
+                rows = fact_rows(numbered, self._members(), dict(zip(DIMENSIONS, counts)))
+                fact.add(fact.write_load(rows, "row_id", _load_id(fact, staged)))
+        self._publish(staged.last_load, correcting)
+        run.rows_count = fact.row_count()
 
     def added_after(self, staging_load: int) -> DataFrame:
         """The fact rows that later staging loads brought, each with ``new_customer``, ``new_geo``
         and so on to tell which of its members came with those loads too.
         """
 
-        def added(name: str) -> DataFrame:
-            return self.table(name).read_loads(staging_load + 1).drop("load_id")
-
         def is_new(dimension: Dimension) -> Column:
-            first_new_key = added(dimension.table_name).agg(F.min(dimension.key)).scalar()
+            added = self.table(dimension.table_name).read_loads(staging_load + 1)
+            first_new_key = added.agg(F.min(dimension.key)).scalar()
             return F.coalesce(F.col(dimension.key) >= first_new_key, F.lit(False))
 
-        return added(FACT_TABLE).withColumns(
-            {f"new_{each.name}": is_new(each) for each in DIMENSIONS}
-        )
+        rows = self.table(FACT_TABLE).snapshot(after=staging_load).rows
+        return rows.withColumns({f"new_{each.name}": is_new(each) for each in DIMENSIONS})
 
-    def _add_members(self, dimension: Dimension, staged: Snapshot, run: Run) -> None:
+    def _withdraw(self, lines: DataFrame) -> DataFrame:
+        """Take the lines' stored versions out; return those that had one, with its ``sales_id``."""
+        fact, rejects = self.table(FACT_TABLE), self.table(REJECTS_TABLE)
+        rejects.mark_replaced(rejects.near(lines, "row_id").join(lines, "row_id", "semi"), "row_id")
+        stored = fact.near(lines, "row_id").select("row_id", "sales_id", STORED_IN)
+        known = materialize(lines.join(stored_near(stored, lines, ["row_id"]), "row_id"))
+        fact.mark_replaced(known, "row_id")
+        return known.drop(STORED_IN)
+
+    def _add_members(self, dimension: Dimension, staged: Snapshot, run: Run) -> DataFrame:
+        """Store the lines' new members, and return how many lines each of their members has."""
         with run.step(f"create_{dimension.table_name}"):
-            table = self.table(dimension.table_name)
-            if not table.load_ids():
-                _append(table, dimension.build(staged.rows), staged)
-                return
-            members = dimension.new_members(staged.rows, table.read())
-            keyed = dimension.with_keys(members, _next_key(table, dimension.key))
-            if not keyed.isEmpty():
-                _append(table, keyed, staged)
+            table, counted = self.table(dimension.table_name), dimension.counted_members(staged.rows)
+            if extending := bool(table.load_ids()):
+                counted = materialize(counted)
+                members = dimension.new_members(counted, table.read())
+                keyed = dimension.with_keys(members, _next_key(table, dimension.key))
+            else:
+                counted = keyed = dimension.with_keys(counted)
+            table.append(keyed.select(*dimension.layout.names), _load_id(table, staged), extending)
+        return counted
 
     def _add_calendar(self, run: Run) -> None:
         with run.step(f"create_{CALENDAR_TABLE}"):
@@ -145,14 +163,21 @@ class Star:
         table, misfits = self.table(REJECTS_TABLE), misfit_lines(staged.rows).hint("rebalance")
         if table.load_ids():
             misfits = absent_rows(misfits, table.read(), "row_id")
-        _append(table, misfits, staged)
+        table.add(table.write_load(misfits, "row_id", _load_id(table, staged)))
 
     def _members(self) -> dict[Dimension, DataFrame]:
         return {each: self.table(each.table_name).read() for each in DIMENSIONS}
 
-    def _view(self, name: str) -> Table:
-        layer = self.warehouse.core if name in _CORE_LAYOUTS else self.warehouse.mart
-        return self.warehouse.table(Table, layer, name)
+    def _publish(self, through_load: int, correcting: bool) -> None:
+        views = star_views(self.warehouse)
+        missing = [view for view in views if not view.exists()]
+        # The views must know of replaced rows before any release that has some is published.
+        for view in views:
+            if correcting and view.name in _MART_LAYOUTS and view not in missing:
+                self.release.define(view, self.table(view.name))
+        self.release.publish(through_load)
+        for view in missing:
+            self.release.define(view, self.table(view.name))
 
 
 def run_star_job(warehouse: Warehouse, table_name: str = "orders") -> Star:
@@ -164,14 +189,18 @@ def run_star_job(warehouse: Warehouse, table_name: str = "orders") -> Star:
 
 
 def update_star(warehouse: Warehouse, table_name: str = "orders") -> DataFrame:
-    """Extend the published star with the staging loads that came after it, and log the run.
+    """Bring the published star up to staging without changing any of its keys, and log the run.
 
-    Returns the added fact rows. Corrections to lines that the star already has need a rebuild.
+    Returns the fact rows that were written. If staged lines were corrected, fact rows may change
+    or go, and readers then see the star wholly before or wholly after.
     """
     with logged_run(warehouse, STAR_JOB) as run:
-        star = Star.current(warehouse)
+        star, staging = Star.current(warehouse), staging_table(warehouse, table_name)
         covered = star.release.through_load
-        star.add_lines(staging_table(warehouse, table_name).snapshot(after=covered), run)
+        staged = staging.snapshot(after=covered)
+        if correcting := staging.corrected_since(covered):
+            star = star.successor()
+        star.add_lines(staged, run, correcting)
     return star.added_after(covered)
 
 
@@ -181,13 +210,21 @@ def refresh_dimension(table: RefreshTable, dimension: Dimension, lines: DataFram
         table.replace(dimension.build(lines), dimension.layout)
 
 
-def _pointer(warehouse: Warehouse) -> Table:
+def star_pointer(warehouse: Warehouse) -> Table:
     return warehouse.table(Table, warehouse.mart, "star_release")
 
 
-def _append(table: LoadTable, rows: DataFrame, staged: Snapshot) -> None:
-    """Store rows under the id of the staging load that they came with, or else the next free id."""
-    table.append(rows, max(staged.last_load, table.last_load() + 1))
+def star_views(warehouse: Warehouse) -> list[Table]:
+    return [_view(warehouse, name) for name in _LAYOUTS]
+
+
+def _view(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(Table, warehouse.core if name in _CORE_LAYOUTS else warehouse.mart, name)
+
+
+def _load_id(table: LoadTable, staged: Snapshot) -> int:
+    """Rows go under the id of the staging load that they came with, or else the next free id."""
+    return max(staged.last_load, table.last_load() + 1)
 
 
 def _next_key(table: LoadTable, key: str) -> int:

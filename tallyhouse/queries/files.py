@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.audit import job_log
+from tallyhouse.plans.csv_import import import_csv, table_cells
 from tallyhouse.plans.daily import run_daily
-from tallyhouse.plans.file_loads import CSV_FILES, load_sheet, scan_sheet
+from tallyhouse.plans.file_loads import load_sheet, scan_csv, scan_sheet
 from tallyhouse.plans.orders_job import extract_table, land_extract, run_csv_load, run_orders_job
 from tallyhouse.plans.staging import StagingTable, create_staging_tables, staging_table
 from tallyhouse.queries.common import csv_folder, order_batch, staged_warehouse, workbook_folder
 from tallyhouse.schemas import ORDER_SHEET, ORDERS, PEOPLE, RETURNS
-from tallyhouse.sources.csv_files import csv_blocks
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.datasets import read_dataset
-from tallyhouse.sources.files import read_files
-from tallyhouse.sources.sheets import column_types, header_bindings, sheet_rows
+from tallyhouse.sources.sheets import column_types, header_bindings
 from tallyhouse.sources.tables import RefreshTable
 from tallyhouse.sources.xlsx import workbook_blocks
 from tallyhouse.warehouse import Warehouse
@@ -30,21 +30,30 @@ def xlsx_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every CSV extract, typed by its file's own header or flagged as malformed."""
-    files = read_files(spark, csv_folder(spark, data_dir), CSV_FILES)
-    records = sheet_rows(csv_blocks(files), ORDER_SHEET).where("row_no IS NOT NULL")
+    warehouse = Warehouse.temporary(spark)
+    skipped = warehouse.table(RefreshTable, warehouse.audit, "skipped_extracts")
+    records = scan_csv(csv_folder(spark, data_dir), ORDER_SHEET, skipped)
     return records.selectExpr("file_id", "row_no AS record_no", "malformed", *ORDER_SHEET.names)
 
 
+def import_unknown_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every filled cell of the table that the CSV extracts give when nothing is known of them."""
+    warehouse = Warehouse.temporary(spark)
+    table = warehouse.table(RefreshTable, warehouse.staging, "imported")
+    import_csv(csv_folder(spark, data_dir), table)
+    return table_cells(table.read())
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which headers of each sheet bind to staging, which do not, and which columns are absent."""
     targets = {"Orders": ORDERS, "People": PEOPLE, "Returns": RETURNS}
-    workbooks = read_dataset(spark, data_dir, "workbooks").select("file_id", "content")
+    workbooks = _archived_workbooks(spark, data_dir)
     return header_bindings(workbook_blocks(workbooks, list(targets), headers_only=True), targets)
 
 
 def infer_sheet_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each sheet, judged by all of its cells."""
-    workbooks = read_dataset(spark, data_dir, "workbooks").select("file_id", "content")
+    workbooks = _archived_workbooks(spark, data_dir)
     return column_types(workbook_blocks(workbooks), ["file_id", "sheet_name"])
 
 
@@ -111,6 +120,12 @@ def extract_orders_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.read()
 
 
+def _archived_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Parquet row group holds far more workbooks than a task should decode."""
+    workbooks = read_dataset(spark, data_dir, "workbooks").select("file_id", "content")
+    return workbooks.repartition(shuffle_partitions(spark), "file_id")
+
+
 def _with_orders_sheets(spark: SparkSession, data_dir: str) -> StagingTable:
     orders = staging_table(staged_warehouse(spark, data_dir))
     load_sheet(orders, workbook_folder(spark, data_dir), "Orders")

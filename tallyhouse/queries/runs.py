@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.audit import apply_run_reports, job_log
 from tallyhouse.reports import runs
-from tallyhouse.sources.datasets import dataset_path, read_dataset
+from tallyhouse.sources.datasets import read_dataset
+from tallyhouse.sources.tables import FIRST_LOAD
 from tallyhouse.warehouse import Warehouse
 
 MEASURED_SQL = "(SELECT * FROM step_timings WHERE seconds >= 0 AND isfinite(seconds))"
@@ -67,7 +68,7 @@ LEFT JOIN (SELECT job_id FROM job_log) USING (job_id)"""
 def run_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit log after it was brought up to each job's latest reported run."""
     log = job_log(Warehouse.temporary(spark))
-    log.changes.adopt(dataset_path(data_dir, "job_log"))
+    log.changes.append(read_dataset(spark, data_dir, "job_log"), FIRST_LOAD)
     reports = (read_dataset(spark, data_dir, name) for name in ("job_runs", "step_timings"))
     apply_run_reports(log, *reports)
     return log.read()

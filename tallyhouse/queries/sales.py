@@ -272,3 +272,27 @@ def sales_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit per regional manager, and the regions that have none."""
     people = read_dataset(spark, data_dir, "people_sheet")
     return side_sheets.sales_by_manager(staged_lines(spark, data_dir), people)
+
+
+CUSTOMER_VERSIONS_SQL = """
+WITH days AS (
+    SELECT customer_id, order_date, arg_max(customer_name, row_id) AS customer_name,
+        arg_max(segment, row_id) AS segment
+    FROM staged_orders GROUP BY ALL
+), starts AS (
+    SELECT * FROM days QUALIFY [customer_name, segment] IS DISTINCT FROM
+        lag([customer_name, segment]) OVER (PARTITION BY customer_id ORDER BY order_date)
+), versions AS (
+    SELECT customer_id, (row_number() OVER in_time)::INT AS version_no, customer_name, segment,
+        order_date AS valid_from, lead(order_date) OVER in_time AS valid_to
+    FROM starts WINDOW in_time AS (PARTITION BY customer_id ORDER BY order_date)
+)
+SELECT versions.*, count(*) AS lines, sum(sales) AS sales
+FROM versions JOIN staged_orders line ON line.customer_id = versions.customer_id
+    AND order_date >= valid_from AND order_date < coalesce(valid_to, DATE 'infinity')
+GROUP BY ALL"""
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of each customer's dated names and segments, with their sales."""
+    return publishing.store_report(staged_warehouse(spark, data_dir), "customer_history")

@@ -15,9 +15,11 @@ from tallyhouse.operators.dimensions import (
     calendar_covering,
 )
 from tallyhouse.operators.numbering import KeyRanges
+from tallyhouse.plans import daily
+from tallyhouse.plans.publishing import refresh_monthly_sales
 from tallyhouse.plans.row_loads import load_rows
 from tallyhouse.plans.staging import staging_table
-from tallyhouse.plans.star import refresh_dimension, run_star_job, update_star
+from tallyhouse.plans.star import Star, refresh_dimension, run_star_job, update_star
 from tallyhouse.queries.common import (
     MONTH_SQL,
     SHEET_ROWS_SQL,
@@ -38,7 +40,8 @@ _FITS_SQL = """(abs(sales) < 100000 AND abs(profit) < 100000 AND abs(discount) <
     AND round(quantity) BETWEEN -2147483648 AND 2147483647)"""
 _IN_CALENDAR_SQL = "{} BETWEEN DATE '2000-01-01' AND DATE '2030-01-01'"
 _BOTH_IN_CALENDAR_SQL = " AND ".join(map(_IN_CALENDAR_SQL.format, ("order_date", "ship_date")))
-_FACT_COLUMNS_SQL = """sales_id, cust_id,
+# Which line gets which sales_id depends on how the files are split, so the SQL leaves it out.
+_FACT_COLUMNS_SQL = """cust_id,
     strftime(order_date, '%Y%m%d')::INT AS order_date_id,
     strftime(ship_date, '%Y%m%d')::INT AS ship_date_id, prod_id, ship_id, geo_id, order_id,
     sales::DECIMAL(9,4) AS sales, profit::DECIMAL(21,16) AS profit,
@@ -58,10 +61,7 @@ KEYED_LINES_SQL = f"""(
     SELECT *, {", ".join(map(_key_sql, DIMENSIONS))}
     FROM {_ATTRIBUTED_SQL.format(lines="staged_orders")}
 )"""
-_FACT_LINES_SQL = f"""(
-    SELECT *, 100 + rank() OVER (ORDER BY row_id) AS sales_id
-    FROM {KEYED_LINES_SQL} WHERE {_FITS_SQL}
-)"""
+_FACT_LINES_SQL = f"(FROM {KEYED_LINES_SQL} WHERE {_FITS_SQL})"
 
 CUSTOMER_DIM_SQL = f"SELECT DISTINCT cust_id, {_attributes_sql(CUSTOMER)} FROM {KEYED_LINES_SQL}"
 
@@ -141,7 +141,7 @@ def etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.described_fact(_rebuilt(spark, data_dir)).drop("row_id")
 
 
-_NEW_FLAGS = (
+_NEW_FLAGS = tuple(
     f"bool_and(arrival_id IS NOT NULL) OVER (PARTITION BY {_attributes_sql(each)}) "
     f"AS new_{each.name}"
     for each in DIMENSIONS
@@ -151,12 +151,9 @@ ADDED_FACT_ROWS_SQL = f"""{SHEET_ROWS_SQL}, flagged AS (
     FROM {_ATTRIBUTED_SQL.format(lines="(FROM staged_orders UNION ALL BY NAME FROM first_new)")}
 ), keyed AS (
     SELECT *, {", ".join(_key_sql(each, f"new_{each.name}, ") for each in DIMENSIONS)} FROM flagged
-), numbered AS (
-    SELECT *, 100 + rank() OVER (ORDER BY arrival_id IS NOT NULL, row_id) AS sales_id
-    FROM keyed WHERE {_FITS_SQL}
 )
 SELECT row_id, {_FACT_COLUMNS_SQL}, new_customer, new_shipping, new_geo, new_product
-FROM numbered WHERE arrival_id IS NOT NULL"""
+FROM keyed WHERE arrival_id IS NOT NULL AND {_FITS_SQL}"""
 
 
 def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +164,33 @@ def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_star(warehouse)
 
 
+_CORRECTED_LINES_SQL = """(
+    SELECT *, row_id IN (SELECT row_id FROM latest) AS replaced FROM staged_orders
+    UNION ALL BY NAME SELECT *, false AS replaced FROM latest
+)"""
+CORRECTED_FACT_SQL = f"""{SHEET_ROWS_SQL}, flagged AS (
+    SELECT *, {", ".join(_NEW_FLAGS)} FROM {_ATTRIBUTED_SQL.format(lines=_CORRECTED_LINES_SQL)}
+), keyed AS (
+    SELECT *, {", ".join(_key_sql(each, f"new_{each.name}, ") for each in DIMENSIONS)} FROM flagged
+)
+SELECT row_id, {_FACT_COLUMNS_SQL}, customer_id, customer_name, ship_mode, country, city, state,
+    postal_code, product_id, product_name, category, subcategory, segment
+FROM keyed WHERE NOT replaced AND {_FITS_SQL}"""
+
+
+def propagate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The described fact after the delivered corrections reached it, with each line's old key."""
+    warehouse = staged_warehouse(spark, data_dir)
+    before = run_star_job(warehouse).read().fact.selectExpr("row_id", "sales_id AS old_sales_id")
+    refresh_monthly_sales(warehouse)
+    daily.propagate_corrections(warehouse, order_batch(spark, data_dir), "arrival_id")
+    after = mart.described_fact(Star.current(warehouse).read()).withColumnsRenamed(
+        {"shipping_mode": "ship_mode", "sub_category": "subcategory"}
+    )
+    columns = ["row_id", "sales_id", "old_sales_id", *after.drop("row_id", "sales_id").columns]
+    return after.join(before, "row_id", "left").select(*columns)
+
+
 STAR_RECONCILIATION_SQL = f"""
 SELECT {MONTH_SQL} AS month, count(*) AS staged_lines, count(*) FILTER (fits) AS fact_lines,
     count(*) FILTER (NOT fits) AS rejected_lines,

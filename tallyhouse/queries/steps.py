@@ -33,11 +33,10 @@ from tallyhouse.queries.runs import CLOCK_SQL, MEASURED_SQL
 from tallyhouse.queries.star import KEYED_LINES_SQL
 from tallyhouse.reports import runs
 from tallyhouse.reports.quality import row_counts
-from tallyhouse.reports.sales import monthly_sales_by_product
 from tallyhouse.schemas import ORDERS
 from tallyhouse.sources.csv_files import CsvTable
 from tallyhouse.sources.datasets import SCHEMAS, read_dataset
-from tallyhouse.sources.tables import LoadTable, RefreshTable
+from tallyhouse.sources.tables import Table
 from tallyhouse.warehouse import Warehouse
 
 LINE_AMOUNTS_SQL = "SELECT row_id, order_id, ship_mode AS shipping_mode, sales FROM staged_orders"
@@ -46,7 +45,7 @@ LINE_AMOUNTS_SQL = "SELECT row_id, order_id, ship_mode AS shipping_mode, sales F
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few columns of the orders table, read through the catalog."""
     warehouse = staged_warehouse(spark, data_dir)
-    orders = warehouse.table(LoadTable, warehouse.staging, "orders").read()
+    orders = warehouse.table(Table, warehouse.staging, "orders").read()
     return orders.selectExpr("row_id", "order_id", "ship_mode AS shipping_mode", "sales")
 
 
@@ -63,14 +62,6 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read()
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mart table whose contents were replaced by the monthly product report."""
-    warehouse = Warehouse.temporary(spark)
-    table = warehouse.table(RefreshTable, warehouse.mart, "product_months")
-    table.replace(monthly_sales_by_product(staged_lines(spark, data_dir)))
-    return table.read()
-
-
 ISO_DATES_SQL = """
 SELECT arrival_id, strftime(received_at, '%Y-%m-%d') AS received_at,
     strftime(order_date, '%Y-%m-%d') AS order_date, strftime(ship_date, '%Y-%m-%d') AS ship_date

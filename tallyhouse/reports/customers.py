@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, percent_ratio, total, totals
@@ -59,3 +59,27 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     return lookup(
         placed.select("customer_id", "component"), groups, ["component"]
     ).drop("component")
+
+
+def customer_history(lines: DataFrame) -> DataFrame:
+    """Dated versions of each customer id's name and segment, with the sales made under each.
+
+    A day's last line gives the day's state, and a change of state starts a version, which is valid
+    until the next one starts. Lines are summed by day first, so even the busiest customer brings
+    no more than one row per day to the windows.
+    """
+    days = lines.groupBy("customer_id", "order_date").agg(
+        F.expr("max_by(struct(customer_name, segment), row_id) AS state"),
+        F.expr("count(*) AS lines"),
+        *totals("sales"),
+    )
+    customer = Window.partitionBy("customer_id")
+    in_time = customer.orderBy("order_date")
+    versions = (
+        days.withColumn("changed", ~F.col("state").eqNullSafe(F.lag("state").over(in_time)))
+        .withColumn("version_no", F.count_if("changed").over(in_time).cast("int"))
+        .groupBy("customer_id", "version_no", "state.customer_name", "state.segment")
+        .agg(F.expr("min(order_date) AS valid_from"), F.expr("sum(lines) AS lines"), *totals("sales"))
+    )
+    valid_to = F.lead("valid_from").over(customer.orderBy("version_no")).alias("valid_to")
+    return versions.select(*versions.columns[:-2], valid_to, "lines", "sales")

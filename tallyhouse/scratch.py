@@ -1,7 +1,7 @@
 """Working folders on shared storage, for results that must outlive any one executor.
 
-Each folder is made here, under a random name inside ``spark.checkpoint.dir``. These folders are
-the only thing that the library ever removes.
+Each folder is made here, under a random name inside ``spark.checkpoint.dir``, and nothing
+else there is ever removed.
 """
 
 from __future__ import annotations

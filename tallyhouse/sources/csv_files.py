@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.layout import Layout
-from tallyhouse.sources.files import decoding_tasks
+from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.files import FILE_COLUMNS, read_files, read_lines
 from tallyhouse.sources.sheets import ROWS_PER_BLOCK, TEXT, UNREADABLE
 from tallyhouse.sources.tables import RefreshTable
 
-# A quote is special only at the start of a field, and an unclosed one runs to the end of the file.
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+# A quote is special only at the start of a field. Possessive quantifiers keep matching linear and
+# off the stack, however long a field is.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD_IN_FILE = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD_IN_FILE = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
-_CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
-_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+_CLOSED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"(.*)'
 
+# Whether a piece of a file begins inside quotes is not known until the pieces before it are read.
+_STARTS = {"if_outside": "false", "if_inside": "true"}
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -38,64 +42,132 @@ class CsvTable(RefreshTable):
     options = {**_DIALECT, "multiLine": "true", "lineSep": "\n"}
 
 
-def read_csv(
-    spark: SparkSession, path: str, layout: Layout | None = None, line_breaks: bool = True
+def csv_blocks(
+    spark: SparkSession, folder: str, pattern: str, files: DataFrame | None = None
 ) -> DataFrame:
-    """Read well-formed files that share one header. Without a ``layout``, types are inferred.
+    """A folder's UTF-8 files, or just the given ``files`` of it, as blocks (see ``sheets``).
+
+    Spark's CSV reader binds all files by one header, does not number records, hides unclosed quotes
+    and cannot split a file whose fields hold line breaks. So its text reader cuts the files into
+    pieces, and each piece's record ends are found for both ways in which it may begin. One row per
+    piece then settles how it does begin, and how many records came before.
 
-    If no field holds ``line_breaks``, say so: Spark can then split a file of any size over tasks.
+    A file that is not UTF-8 or has no whole header is ``unreadable``.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks)
-    return reader.csv(path, layout.schema) if layout else reader.csv(path, inferSchema=True)
+    lines = read_lines(spark, folder, pattern)
+    if files is None:
+        files = read_files(spark, folder, pattern)
+    else:
+        (oldest,) = files.where("size > 0").selectExpr("min(unix_micros(modified_at))").first()
+        lines = lines.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    lines = materialize(_marked_lines(lines))
+    pieces = materialize(_settled_pieces(lines))
+    numbered = _numbered_lines(lines, pieces)
+
+    headers = _records(numbered.where("row_no = 0")).selectExpr("path", "cells AS headers")
+    data = numbered.where("row_no > 0").withColumn("block", F.expr(f"row_no div {ROWS_PER_BLOCK}"))
+    blocks = (
+        _records(data.repartition(shuffle_partitions(spark), "path", "block"), "block")
+        .groupBy("path", "block")
+        .agg(F.collect_list(F.struct("row_no", "cells")).alias("records"))
+    )
+    # Each file also gets a block without records, so that none goes unseen.
+    described = materialize(files.select(*FILE_COLUMNS).join(headers, "path", "left"))
+    return (
+        lookup(blocks, described, ["path"], "inner", keys_from=pieces)
+        .unionByName(described, allowMissingColumns=True)
+        .selectExpr(
+            *FILE_COLUMNS,
+            f"IF(headers IS NULL, '{UNREADABLE}', NULL) AS problem",
+            "headers",
+            f"""transform(records, each -> struct(
+                each.row_no AS row_no,
+                IF(size(each.cells) = size(headers), each.cells, NULL) AS cells,
+                repeat('{TEXT}', size(headers)) AS kinds)) AS records""",
+        )
+    )
 
 
-def csv_blocks(files: DataFrame) -> DataFrame:
-    """Split each row's UTF-8 ``content`` into blocks (see ``sheets``). Other columns are passed on.
+def _open_quotes(steps: DataFrame, window: str) -> DataFrame:
+    """Turn whether each step alone leaves a quote open into whether the steps so far do.
 
-    Spark's CSV reader binds all files by one header, does not number records and hides unclosed
-    quotes, so the files are split by regular expressions instead. Only the search for record ends
-    runs in a file's own task: the blocks are spread out before their fields are read.
+    A step keeps the state, flips it, or sets it whatever it was. So the state is the last one set,
+    or else the first, flipped as often as it has been since.
     """
-    passed_on = [name for name in files.columns if name != "content"]
-    without_mark = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
-    text = f"coalesce(try_validate_utf8(string({without_mark})), '')"
-    lines = files.selectExpr(
-        *passed_on, f"array_remove(regexp_extract_all({text}, r'{_RECORD_IN_FILE}'), '') AS lines"
+    was_set = f"last(IF(if_outside = if_inside, if_outside != flipped, NULL), true) OVER {window}"
+    flipped = F.expr(f"count_if(if_outside AND NOT if_inside) OVER {window} % 2 = 1")
+    return steps.withColumn("flipped", flipped).withColumns(
+        {name: F.expr(f"coalesce({was_set}, {start}) != flipped") for name, start in _STARTS.items()}
+    )
+
+
+def _marked_lines(lines: DataFrame) -> DataFrame:
+    """For both starts of its piece: is a quote open after each line, and how many records ended?"""
+    in_order = "PARTITION BY path, piece ORDER BY place"
+    so_far = f"({in_order} ROWS UNBOUNDED PRECEDING)"
+    steps = lines.selectExpr(
+        "path",
+        "piece",
+        "monotonically_increasing_id() AS place",
+        "line",
+        f"""contains(line, '"') AND line NOT RLIKE r'{_CLOSED_RECORD}' AS if_outside""",
+        f"""NOT contains(line, '"') OR '"' || line NOT RLIKE r'{_CLOSED_RECORD}' AS if_inside""",
     )
-    # The header is line 0, so line n is record n. A slice would copy all lines for each block.
-    last_no = "nullif(greatest(size(lines) - 1, 0), 0)"
-    piece = f"transform(sequence(n, least(n + {ROWS_PER_BLOCK - 1}, {last_no})), i -> lines[i])"
-    pieces = lines.selectExpr(
-        *passed_on,
-        "get(lines, 0) AS header_line",
-        f"""inline_outer(transform(
-            sequence(1, {last_no}, {ROWS_PER_BLOCK}),
-            n -> struct(n AS first_no, {piece} AS piece)))""",
-    ).repartition(decoding_tasks(files), *passed_on, "first_no")
-    split = pieces.selectExpr(
-        *passed_on,
-        f"IF(header_line IS NULL, '{UNREADABLE}', NULL) AS problem",
-        f"coalesce({_fields('header_line')}, array(header_line)) AS headers",
-        f"transform(piece, line -> {_fields('line')}) AS piece",
-        "first_no",
+    return _open_quotes(steps, so_far).selectExpr(
+        "* EXCEPT (flipped)",
+        *(
+            f"count_if(NOT {start} AND line NOT IN ('', '\\r')) OVER {so_far} AS ended_{start}"
+            for start in _STARTS
+        ),
+        f"every(is_valid_utf8(line)) OVER {so_far} AS is_text",
+        f"lead(place) OVER ({in_order}) IS NULL AS ends_piece",
     )
-    return split.selectExpr(
-        *passed_on,
-        "problem",
-        "headers",
-        f"""transform(piece, (cells, i) -> struct(
-            bigint(first_no + i) AS row_no,
-            IF(size(cells) = size(headers), cells, NULL) AS cells,
-            repeat('{TEXT}', size(headers)) AS kinds)) AS records""",
+
+
+def _settled_pieces(lines: DataFrame) -> DataFrame:
+    """How each piece of a readable file begins, and the number of its file's unclosed record."""
+    in_order, whole = "PARTITION BY path ORDER BY piece", "(PARTITION BY path)"
+    pieces = _open_quotes(lines.where("ends_piece"), f"({in_order} ROWS UNBOUNDED PRECEDING)")
+    return (
+        pieces.withColumn("inside", F.expr(f"lag(if_outside, 1, false) OVER ({in_order})"))
+        .withColumn("ended", F.expr("IF(inside, ended_if_inside, ended_if_outside)"))
+        .selectExpr(
+            "path",
+            "piece",
+            "inside",
+            f"sum(ended) OVER ({in_order}) - ended AS records_before",
+            f"sum(ended) OVER {whole} AS unclosed_no",
+            f"every(is_text) OVER {whole} AS readable",
+        )
+        .where("readable")
+    )
+
+
+def _numbered_lines(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The lines with the ``row_no`` of their record, the header being 0, and without record ends.
+
+    An unclosed quote runs to the end of the file, so that record's text is not gathered.
+    """
+    ended = "records_before + IF(inside, ended_if_inside, ended_if_outside)"
+    text = "IF(NOT open AND endswith(line, '\\r'), left(line, length(line) - 1), line)"
+    return (
+        lines.join(pieces, ["path", "piece"])
+        .withColumn("open", F.expr("IF(inside, if_inside, if_outside)"))
+        .where("open OR line NOT IN ('', '\\r')")
+        .withColumn("row_no", F.expr(f"{ended} - int(NOT open)"))
+        .where("row_no < unclosed_no OR ends_piece")
+        .selectExpr("path", "row_no", "piece", "place", f"IF(row_no < unclosed_no, {text}, NULL) line")
     )
 
 
-def _fields(line: str) -> str:
-    """SQL for the fields of one record, or null if a quote is left open."""
+def _records(lines: DataFrame, *by: str) -> DataFrame:
+    """Each record's ``cells``, which are null if its quote is never closed."""
     inside, after = (f"regexp_extract(field, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
     unquoted = f"""IF(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_CLOSED_RECORD}' THEN
-            transform(regexp_extract_all({line} || ',', r'({_CLOSED_FIELD}),'), field -> {unquoted})
-        END"""
+    cells = f"""CASE
+        WHEN contains(text, '"')
+            THEN transform(regexp_extract_all(text || ',', r'({_FIELD}),'), field -> {unquoted})
+        WHEN text != '' THEN split(text, ',') END"""
+    text = "array_join(sort_array(collect_list(struct(piece, place, line))).line, '\\n')"
+    records = lines.groupBy("path", *by, "row_no").agg(F.expr(f"{text} AS text"))
+    return records.selectExpr("path", *by, "row_no", f"{cells} AS cells")

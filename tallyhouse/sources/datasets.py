@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.schemas import JOB_LOG, ORDER_SHEET, ORDERS
 from tallyhouse.sources.files import ANY_FILE_AGE
 
-_BYTES_PER_BATCH = 256 * 2**30
+_BYTES_PER_BATCH = 32 * 2**30
 
 # A decoded sheet has a spreadsheet's types: every day has a time and every amount is a double.
 _DECODED_TYPES = {"date": "timestamp_ntz", "decimal(20,4)": "double"}
@@ -50,7 +50,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: the files it has now, then each one that is added.
 
     A backlog is cut into batches of bounded size, except that of ``order_sheet``. Its rows must be
-    seen in arrival order, which the files of a backlog need not follow.
+    seen in arrival order, which its files need not follow, so its loader cuts it by arrival.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if name != "order_sheet":

@@ -6,15 +6,16 @@ number and then of their path.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jvm import estimated_bytes
+from tallyhouse.jvm import listed_files, literal_path
 from tallyhouse.scratch import new_folder
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import setting
 
 FILE_COLUMNS = ("file_id", "path", "size", "modified_at")
 
@@ -22,7 +23,6 @@ FILE_COLUMNS = ("file_id", "path", "size", "modified_at")
 ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTES_PER_TASK = 16 * 2**20
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -31,6 +31,25 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return _deliveries(scan).unionByName(_empty_deliveries(scan))
 
 
+def read_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files with these paths, which must not be empty ones."""
+    return _deliveries(spark.read.format("binaryFile").load(list(map(literal_path, paths))))
+
+
+def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Each ``line`` of a folder's files, however large, with its ``path`` and ``modified_at``.
+
+    Spark reads a file in pieces, each in order. ``piece`` is the byte at which one starts.
+    """
+    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
+    return scan.selectExpr(
+        f"{_path('_metadata.file_path')} AS path",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS piece",
+        "value AS line",
+    )
+
+
 def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Only the files of no bytes, which ``stream_files`` cannot deliver."""
     return _empty_deliveries(spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern))
@@ -39,7 +58,7 @@ def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def stream_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The files of a folder as they land.
 
-    All waiting files form one batch, so that a backlog loads in name order and not by file time.
+    All waiting files are offered together, so that they can be taken by name and not by file time.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     return _deliveries(reader.load(folder, pathGlobFilter=pattern, maxFileAge=ANY_FILE_AGE))
@@ -57,11 +76,14 @@ def files_not_in(files: DataFrame, known: DataFrame) -> DataFrame:
     return new_files.where(f"size < 1 OR {recent}")
 
 
-def decoding_tasks(files: DataFrame) -> int:
-    """How many tasks to decode the files in: one per core, and more where there is much to do."""
-    spark = files.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
-    return min(wanted, shuffle_partitions(spark))
+@contextmanager
+def splits_for_decoding(spark: SparkSession) -> Iterator[None]:
+    """Deal files to tasks by their bytes alone, and few to each, as decoding them is slow."""
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "16m"),
+        setting(spark, "spark.sql.files.openCostInBytes", "1k"),
+    ):
+        yield
 
 
 def unpack_archive(archive: DataFrame, suffix: str) -> str:
@@ -94,15 +116,16 @@ def _deliveries(scan: DataFrame) -> DataFrame:
 
 def _empty_deliveries(scan: DataFrame) -> DataFrame:
     """Spark lists empty files but never scans them, yet they have to be reported as failed."""
-    listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    listed = scan.sparkSession.createDataFrame(listing).selectExpr(*_identity("uri"))
+    listed = listed_files(scan).selectExpr(*_identity("uri"))
     return listed.join(_deliveries(scan).select("path"), "path", "left_anti").selectExpr(
         "file_id", "path", "0L AS size", "timestamp_micros(0) AS modified_at", "X'' AS content"
     )
 
 
 def _identity(uri: str) -> list[str]:
-    return [
-        f"try_cast(regexp_extract({uri}, '/(-?[0-9]+)[^/]*$') AS BIGINT) AS file_id",
-        f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B')) AS path",
-    ]
+    file_id = f"try_cast(regexp_extract({uri}, '/(-?[0-9]+)[^/]*$') AS BIGINT)"
+    return [f"{file_id} AS file_id", f"{_path(uri)} AS path"]
+
+
+def _path(uri: str) -> str:
+    return f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B'))"

@@ -1,54 +1,71 @@
-"""Publishing several tables in one step, so that readers never mix two builds.
+"""Publishing several changes in one step, so that readers never see some without the others.
 
-Each table ``<name>`` is a view of one partition of ``<name>_releases``. All the views take that
-partition's id from the same one-row pointer view, so replacing the pointer switches them together.
+Each table ``<name>`` is a view of one release's partitions of ``<name>_releases``. All views of a
+group take the release's id from the same one-row pointer view, so replacing the pointer switches
+them together. Releases share folders freely, so a new one costs only what is new in it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import TypeVar
 
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.sources.tables import NO_LOAD, LoadTable, Table
 
+Part = TypeVar("Part", bound=LoadTable)
+
 
 @dataclass(frozen=True)
 class Release:
-    """One build of a group of tables, made from the staging loads up to ``through_load``."""
+    """One state of a group of tables, made from the staging loads up to ``through_load``.
+
+    ``complete`` lists the group's releases that were published and not yet retired, newest first.
+    ``adopted`` is the path of any Parquet data that the release reads where it lies.
+    """
 
     pointer: Table
     release_id: str
-    through_load: int
+    through_load: int = NO_LOAD
+    complete: Sequence[str] = ()
+    adopted: str = ""
+
+    @classmethod
+    def current(cls, pointer: Table) -> Release:
+        """The release that readers see now, or an empty one if none was ever published."""
+        if not pointer.exists():
+            return cls(pointer, _new_id())
+        return cls(pointer, *pointer.spark.table(pointer.sql_name).first())
 
     @classmethod
     def begin(cls, pointer: Table) -> Release:
         """A new, empty release that no reader sees."""
-        return cls(pointer, f"r{uuid.uuid4().hex}", NO_LOAD)
+        return cls(pointer, _new_id(), complete=cls.current(pointer).complete)
 
-    @classmethod
-    def published(cls, pointer: Table) -> Release | None:
-        """The release that readers see now, if there is one."""
-        return cls(pointer, *pointer.read().first()) if pointer.exists() else None
+    def successor(self, *parts: LoadTable) -> Release:
+        """A new release that no reader sees, which starts with what the given parts hold now."""
+        release = replace(self, release_id=_new_id())
+        for part in parts:
+            part.share_with(release.release_id)
+        return release
 
-    def part(self, view: Table) -> LoadTable:
+    def part(self, view: Table, kind: type[Part] = LoadTable, **details) -> Part:
         """This release's rows of the table that readers know as ``view``."""
         name = f"{view.name}_releases"
-        return LoadTable(view.spark, view.database, name, view.database_folder, self.release_id)
-
-    def publish(self, views: Iterable[Table], through_load: int) -> None:
-        """Make this the release that all of the views show, and note how far it has got."""
-        spark = self.pointer.spark
-        self.pointer.create_database()
-        spark.sql(
-            f"{'ALTER' if self.pointer.exists() else 'CREATE'} VIEW {self.pointer.sql_name} AS "
-            f"SELECT {literal(self.release_id)} AS release_id, {through_load}L AS through_load"
-        )
-        for view in views:
-            if not view.exists():
-                spark.sql(
-                    f"""CREATE VIEW IF NOT EXISTS {view.sql_name} AS
-                    SELECT * EXCEPT (release_id, load_id) FROM {self.part(view).sql_name}
-                    WHERE release_id = (SELECT release_id FROM {self.pointer.sql_name})"""
-                )
+        return kind(view.spark, view.database, name, view.database_folder, self.release_id, **details)
+
+    def publish(self, through_load: int) -> None:
+        """Make this the release that the group's views show, and note how far it has got."""
+        complete = ", ".join(map(literal, dict.fromkeys([self.release_id, *self.complete])))
+        row = f"{literal(self.release_id)}, {through_load}L, array({complete}), {literal(self.adopted)}"
+        self.pointer.define_view(f"VALUES ({row}) AS r(release_id, through_load, complete, adopted)")
+
+    def define(self, view: Table, part: LoadTable) -> None:
+        """Let ``view`` show the part's table in whichever release is published."""
+        view.define_view(part.select_sql(self.pointer.sql_name))
+
+
+def _new_id() -> str:
+    return f"r{uuid.uuid4().hex}"

@@ -86,18 +86,6 @@ def column_types(blocks: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
     return _infer_types(_header_cells(blocks), [*sheet_key, "column_no", "header"])
 
 
-def infer_layout(blocks: DataFrame) -> Layout:
-    """A layout for sheets that have no table yet. Columns of no one type are declared as text."""
-    cells = _header_cells(blocks).withColumn("name", header_name(F.col("header")))
-    columns = _infer_types(cells, ["name"], "min(column_no) AS column_no").collect()
-    as_text = {"empty": "string", "mixed": "string", "timestamp": "timestamp_ntz"}
-    types = {
-        column.name: as_text.get(column.inferred_type, column.inferred_type)
-        for column in sorted(columns, key=lambda column: (column.column_no, column.name))
-    }
-    return Layout.of(types, optional=types)
-
-
 def _cell(field: Field, place: str) -> tuple[str, str]:
     """SQL for a cell's text, and for whether its kind suits the column. Text may suit any."""
     text, kind = f"try_element_at(cells, {place})", f"substr(kinds, {place}, 1)"
@@ -122,7 +110,7 @@ def _header_cells(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _infer_types(cells: DataFrame, key: Sequence[str], *extra: str) -> DataFrame:
+def _infer_types(cells: DataFrame, key: Sequence[str]) -> DataFrame:
     whole = """try_cast(text AS BIGINT) IS NOT NULL OR (
         try_cast(text AS DOUBLE) % 1 = 0
         AND try_cast(text AS DOUBLE) >= -pow(2, 63) AND try_cast(text AS DOUBLE) < pow(2, 63))"""
@@ -139,7 +127,7 @@ def _infer_types(cells: DataFrame, key: Sequence[str], *extra: str) -> DataFrame
         WHEN {all_filled(f"kind = '{TEXT}'")} THEN 'string'
         ELSE 'mixed' END AS inferred_type"""
     counts = ("count(text) AS filled_cells", "count(kind) - count(text) AS blank_cells")
-    return cells.groupBy(*key).agg(*map(F.expr, (*counts, inferred, *extra)))
+    return cells.groupBy(*key).agg(*map(F.expr, (*counts, inferred)))
 
 
 def _with_names(blocks: DataFrame) -> DataFrame:

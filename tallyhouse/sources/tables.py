@@ -2,31 +2,31 @@
 
 Every write goes to a new folder, and one catalog statement then points the table, or one of its
 partitions, at that folder. A failed write therefore changes nothing, readers never see part of a
-write, and nothing depends on an atomic rename. No stored file is ever changed or removed.
+write, and nothing depends on an atomic rename. No stored file is ever changed.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
-from urllib.parse import unquote
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import identifier, literal
-from tallyhouse.jvm import copy_file, hadoop_path
+from tallyhouse.jvm import hadoop_path, partition_folders
 from tallyhouse.layout import Field, Layout, LayoutError
 
 # Spark does not keep NOT NULL on file tables, so the required columns are a table property.
 _REQUIRED_PROPERTY = "tallyhouse.required"
-_SMALL_FILE_BYTES = 128 * 2**20
 
 NO_LOAD, FIRST_LOAD = -1, 0
 
+# The table folders that this process has made. They are the only ones that it may delete.
+_own_folders: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -90,6 +90,11 @@ class Table:
             )
         )
 
+    def define_view(self, query: str) -> None:
+        """Make this a view of ``query``. One that exists is changed in a single step."""
+        self.create_database()
+        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.sql_name} AS {query}")
+
     def set_comment(self, column: str, comment: str) -> None:
         self._alter(f"ALTER COLUMN {identifier(column)} COMMENT {literal(comment)}")
 
@@ -111,7 +116,9 @@ class Table:
             raise LayoutError(f"{self.sql_name} does not have the columns {layout.schema}")
 
     def _new_folder(self) -> str:
-        return f"{self.database_folder}/{self.name}/{uuid.uuid4().hex}"
+        folder = f"{self.database_folder}/{self.name}/{uuid.uuid4().hex}"
+        _own_folders.add(folder)
+        return folder
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")
@@ -130,12 +137,17 @@ class RefreshTable(Table):
         in_stored_order = rows.selectExpr(*map(identifier, self.read().columns))
         self._alter(f"SET LOCATION {literal(self.write(in_stored_order))}")
 
-
-class Snapshot(NamedTuple):
-    """A table's rows at one moment, and the newest load among them."""
-
-    rows: DataFrame
-    last_load: int
+    def recreate(self, rows: DataFrame) -> None:
+        """``replace``, also with other columns. The table is then missing for one statement."""
+        if not self.exists() or self.read().dtypes == rows.dtypes:
+            self.replace(rows)
+            return
+        # Dropping any other kind of table would delete its files.
+        if self.spark.catalog.getTable(self.sql_name).tableType != "EXTERNAL":
+            raise LayoutError(f"{self.sql_name} has other columns, and is not the warehouse's own")
+        folder = self.write(rows)
+        self.spark.sql(f"DROP TABLE {self.sql_name}")
+        self.create(Layout.from_schema(rows.schema), folder)
 
 
 @dataclass(frozen=True)
@@ -152,11 +164,18 @@ class LoadTable(Table):
         release = {"release_id": "string"} if self.release_id else {}
         return {**release, "load_id": "bigint"}
 
+    def partitions(self) -> dict[tuple[str, ...], str]:
+        """Each load's folder, by its partition values."""
+        return {
+            tuple(values[name] for name in self.partition_types): folder
+            for values, folder in partition_folders(self.spark, self.sql_name)
+            if values.get("release_id") == self.release_id
+        }
+
     def load_ids(self) -> list[int]:
         """The published loads, oldest first."""
-        only = f"PARTITION (release_id = {literal(self.release_id)})" if self.release_id else ""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.sql_name} {only}").collect()
-        return sorted(int(spec.rpartition("=")[2]) for (spec,) in partitions)
+        place = list(self.partition_types).index("load_id")
+        return sorted(int(values[place]) for values in self.partitions())
 
     def last_load(self) -> int:
         return max(self.load_ids(), default=NO_LOAD)
@@ -177,78 +196,55 @@ class LoadTable(Table):
         rows = self.read_loads() if load_id is None else self.read_loads(load_id, load_id)
         return rows.drop("load_id")
 
-    def snapshot(self, after: int = NO_LOAD) -> Snapshot:
-        """Pin all rows, or those loaded ``after`` a load, against later loads and rewrites."""
-        last = self.last_load()
-        rows = self.read_loads(after + 1, last).drop("load_id")
-        folders = sorted(_folders(rows))
-        # The recursive lookup keeps Spark from reading partition values out of the folder names.
-        reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", "true")
-        return Snapshot(reader.parquet(*folders) if folders else rows.limit(0), last)
-
-    def attach(self, folder: str, load_id: int) -> None:
+    def attach(self, folder: str, load_id: int, *further_values: object) -> None:
         """Publish a written folder as a load. This fails if the table already has that load."""
-        self._alter(f"ADD {self._partition(load_id)} LOCATION {literal(folder)}")
+        release = [self.release_id] if self.release_id else []
+        self._add_partitions({(*release, load_id, *further_values): folder})
 
-    def append(self, rows: DataFrame, load_id: int | None = None) -> int:
+    def append(self, rows: DataFrame, load_id: int | None = None, skip_empty: bool = False) -> int:
         """Write rows and publish them as one load, whose id is returned."""
         self._require_columns(Layout.from_schema(rows.schema))
         folder = self.write(rows)
         load_id = self.next_load_id() if load_id is None else load_id
-        self.attach(folder, load_id)
+        if not (skip_empty and self.spark.read.schema(rows.schema).parquet(folder).isEmpty()):
+            self.attach(folder, load_id)
         return load_id
 
-    def repoint(self, folders: Mapping[int, str]) -> None:
-        """Publish written folders in place of their loads' present ones, one load at a time."""
-        for load_id, folder in folders.items():
-            self._alter(f"{self._partition(load_id)} SET LOCATION {literal(folder)}")
+    def repoint(self, load_id: int, folder: str) -> None:
+        """Publish a written folder in place of a load's present one."""
+        self._alter(f"{_partition({'load_id': load_id})} SET LOCATION {literal(folder)}")
 
     def detach(self, load_ids: Collection[int]) -> None:
         """Take loads out of the catalog. Their files stay where they are."""
-        if load_ids:
-            self._alter(f"DROP IF EXISTS {', '.join(map(self._partition, load_ids))}")
-
-    def adopt(self, location: str) -> None:
-        """Take existing Parquet data, which must already meet the layout, as the first load.
-
-        A flat folder is attached where it lies, whatever its size. A partition cannot be anything
-        else, so a small lone file is copied into a folder, and all other data is rewritten.
-        """
-        rows = self.spark.read.schema(self.layout().schema).parquet(location)
-        file_system, path = hadoop_path(self.spark, location)
-        status = file_system.getFileStatus(path)
-        if status.isFile() and status.getLen() <= _SMALL_FILE_BYTES:
-            folder = self._new_folder()
-            copy_file(self.spark, location, f"{folder}/adopted.parquet")
-        elif all(hadoop_path(self.spark, each)[1] == path for each in _folders(rows)):
-            folder = path.toString()
-        else:
-            folder = self.write(rows)
-        self.attach(folder, FIRST_LOAD)
-
-    def rewrite(
-        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
-    ) -> dict[int, str]:
-        """Write changed copies of just the loads that hold ``touched`` rows, ready to ``repoint``.
-
-        ``change`` must keep every row in its load. Each row is then stored once at every moment,
-        even if the job is stopped between two loads.
-        """
-        load_ids = [load_id for (load_id,) in touched.select("load_id").distinct().collect()]
-        if not load_ids:
-            return {}
-        rows = self.read_loads().where(F.col("load_id").isin(load_ids))
-        changed = change(rows).selectExpr(*map(identifier, rows.columns))
-        if len(load_ids) == 1:
-            # A partitioned write would sort all the rows by their one load id.
-            return {load_ids[0]: self.write(changed.drop("load_id"))}
-        folder = self._new_folder()
-        changed.write.partitionBy("load_id").parquet(folder)
-        return {load_id: f"{folder}/load_id={load_id}" for load_id in load_ids}
+        self._drop_partitions([{"load_id": load_id} for load_id in load_ids])
+
+    def share_with(self, release_id: str) -> None:
+        """Give another release all loads of this one. No file is copied."""
+        loads = self.partitions().items()
+        self._add_partitions({(release_id, *values[1:]): folder for values, folder in loads})
+
+    def keep_releases(self, release_ids: Collection[str]) -> set[str]:
+        """Take all other releases out of the catalog, and return the ids of all that there were."""
+        stored = [values for values, _ in partition_folders(self.spark, self.sql_name)]
+        self._drop_partitions([each for each in stored if each["release_id"] not in release_ids])
+        return {values["release_id"] for values in stored}
 
-    def _partition(self, load_id: int) -> str:
-        release = f"release_id = {literal(self.release_id)}, " if self.release_id else ""
-        return f"PARTITION ({release}load_id = {load_id})"
+    def select_sql(self, pointer: str) -> str:
+        """A query for the rows of the release that the view ``pointer`` names."""
+        return f"""SELECT * EXCEPT ({", ".join(self.partition_types)}) FROM {self.sql_name}
+            WHERE release_id = (SELECT release_id FROM {pointer})"""
+
+    def _add_partitions(self, folders: Mapping[tuple, str]) -> None:
+        added = [
+            f"{_partition(dict(zip(self.partition_types, values)))} LOCATION {literal(folder)}"
+            for values, folder in folders.items()
+        ]
+        if added:
+            self._alter(f"ADD {' '.join(added)}")
+
+    def _drop_partitions(self, partitions: Sequence[Mapping[str, object]]) -> None:
+        if partitions:
+            self._alter(f"DROP IF EXISTS {', '.join(map(_partition, partitions))}")
 
 
 @dataclass(frozen=True)
@@ -291,7 +287,7 @@ class UpsertTable(Table):
         """Publish ``rows`` under ``load_id`` in place of that load and all earlier ones."""
         stored_loads = self.changes.load_ids()
         if load_id in stored_loads:
-            self.changes.repoint({load_id: self.changes.write(rows)})
+            self.changes.repoint(load_id, self.changes.write(rows))
         else:
             self.changes.append(rows, load_id)
         self.changes.detach([each for each in stored_loads if each < load_id])
@@ -308,5 +304,15 @@ class UpsertTable(Table):
             ) later ON {same_key} AND stored.load_id < later.load_id"""
 
 
-def _folders(rows: DataFrame) -> set[str]:
-    return {unquote(file.rpartition("/")[0]) for file in rows.inputFiles()}
+def free_own_folders(spark: SparkSession, unused: Collection[str]) -> list[str]:
+    """Delete the table folders that this process made and that are ``unused``; return them."""
+    freed = sorted(folder for folder in _own_folders.copy() if folder in unused)
+    for folder in freed:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+        _own_folders.discard(folder)
+    return freed
+
+
+def _partition(values: Mapping[str, object]) -> str:
+    return f"PARTITION ({', '.join(f'{name} = {literal(str(v))}' for name, v in values.items())})"

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import decoding_tasks
 from tallyhouse.sources.sheets import (
     DATE,
     NO_SHEET,
@@ -51,7 +50,7 @@ _BLOCK = pa.schema(
 # The built-in number formats of ECMA-376 that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _LAST_COLUMN = 16384
 
 # What the zip and XML readers raise on a file that is cut off, encrypted or not a workbook.
@@ -91,10 +90,8 @@ def workbook_blocks(
                         names=passed_on.schema.names + _BLOCK.names,
                     )
 
-    # A file scan packs the largest files together, and decoding costs far more than this shuffle.
     identity = files.drop("content").schema
-    spread = files.repartition(decoding_tasks(files), *identity.names)
-    return spread.mapInArrow(decode, StructType([*identity, *from_arrow_schema(_BLOCK)]))
+    return files.mapInArrow(decode, StructType([*identity, *from_arrow_schema(_BLOCK)]))
 
 
 def _block(sheet: str | None, problem=None, headers=(), records=()) -> pa.RecordBatch:
@@ -168,7 +165,7 @@ class _Workbook:
             return TEXT, "".join(map(self._text, cell.findall(f"{self.namespace}is")))
         value = cell.findtext(f"{self.namespace}v")
         if not value or stored_as == "str":
-            return TEXT, value
+            return TEXT, _unescaped(value or "")
         if stored_as == "s":
             return TEXT, self.shared_texts[int(value)]
         if stored_as != "n":
@@ -188,13 +185,20 @@ class _Workbook:
     def _text(self, item: ElementTree.Element) -> str:
         """Plain or rich text, without phonetic guides."""
         runs = (item, *item.findall(f"{self.namespace}r"))
-        text = "".join(run.findtext(f"{self.namespace}t", "") for run in runs)
-        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+        return "".join(_unescaped(run.findtext(f"{self.namespace}t", "")) for run in runs)
 
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self.archive.read(part))
 
 
+def _unescaped(text: str) -> str:
+    """Decode each ``_xHHHH_``, which is one UTF-16 unit. Half a pair becomes U+FFFD."""
+    if "_x" not in text:
+        return text
+    units = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _date_styles(styles: ElementTree.Element) -> set[str]:
     shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):

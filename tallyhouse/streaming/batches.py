@@ -6,14 +6,18 @@ restart. Every handler in this package gives the same tables when it sees a batc
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.scratch import scratch_scope
+from tallyhouse.functions.sql_text import identifier
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.sources.files import read_paths
 
 # For state that grows with the data: kept on the executors' disks, with only changes uploaded.
 STATE_ON_DISK = {
@@ -63,11 +67,28 @@ def start(
             spark.conf.unset(name)
 
 
-@contextmanager
-def read_once(batch: DataFrame) -> Iterator[None]:
-    """Cache a batch for the block. Otherwise each use would read all of its source's columns."""
-    batch.persist().count()
-    try:
-        yield
-    finally:
-        batch.unpersist()
+def row_slices(batch: DataFrame, position: str, most_rows: int) -> Iterator[DataFrame]:
+    """A batch as consecutive ranges of ``position``, of about ``most_rows`` rows at most.
+
+    Spark's own limits cut a backlog by file time, which need not be the order of its rows.
+    """
+    rows = materialize(batch)
+    count = math.ceil(rows.count() / most_rows)
+    place, bounds = F.col(identifier(position)), []
+    if count > 1:
+        shares = [number / count for number in range(1, count)]
+        (bounds,) = rows.agg(F.percentile_approx(place, shares, 100 * count)).first()
+    for bound in sorted(set(bounds)):
+        yield rows.where(place <= bound)
+        rows = rows.where(place.isNull() | (place > bound))
+    yield rows
+
+
+def file_slices(batch: DataFrame, most_files: int) -> Iterator[DataFrame]:
+    """A batch of files in loading order, ``most_files`` at a time. Only their paths are collected."""
+    # Spark repeats the files of a batch whose names look like patterns, such as "a [1].xlsx".
+    names = batch.select("file_id", "path").distinct()
+    listing = number_rows(names, ["file_id", "path"], "place", first=0)
+    for first in range(0, max(listing.count(), 1), most_files):
+        paths = listing.where(F.col("place").between(first, first + most_files - 1)).collect()
+        yield read_paths(batch.sparkSession, [row.path for row in paths])

@@ -1,7 +1,8 @@
 """Continuous loads into staging and the star.
 
 The stored tables themselves remember which keys were seen. So there is no watermark and no state
-to outgrow, and a repeat is skipped however many years late it comes.
+to outgrow, and a repeat is skipped however many years late it comes. A backlog is loaded in
+bounded steps, each of which reads only the stored loads whose keys it may meet.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from tallyhouse.plans.row_loads import load_rows
 from tallyhouse.plans.staging import StagingTable
 from tallyhouse.plans.star import STAR_JOB, Star
 from tallyhouse.sources.files import empty_files, stream_files
-from tallyhouse.sources.tables import Snapshot
-from tallyhouse.streaming.batches import Schedule, read_once, start
+from tallyhouse.sources.keyed_tables import Snapshot
+from tallyhouse.streaming.batches import Schedule, file_slices, row_slices, start
 from tallyhouse.warehouse import Warehouse
 
 
@@ -27,32 +28,44 @@ def watch_workbooks(
     schedule: Schedule,
     sheet: str = "Orders",
     table_name: str = "orders",
+    files_per_load: int = 20_000,
 ) -> StreamingQuery:
     """Run job 1001 on the workbooks of a folder as they land. Move files in only when complete."""
 
-    def load(files: DataFrame) -> None:
-        with logged_run(warehouse, ORDERS_JOB) as run:
-            landed = files.unionByName(empty_files(warehouse.spark, folder, WORKBOOKS))
-            load_workbooks(run, warehouse, landed, sheet, table_name)
+    def load(batch: DataFrame) -> None:
+        for files in file_slices(batch, files_per_load):
+            with logged_run(warehouse, ORDERS_JOB) as run:
+                landed = files.unionByName(empty_files(warehouse.spark, folder, WORKBOOKS))
+                load_workbooks(run, warehouse, landed, sheet, table_name)
 
     # By default Spark would start one task for each file of a batch just to look up its size.
     listing_tasks = str(warehouse.spark.sparkContext.defaultParallelism)
     defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    return start(stream_files(warehouse.spark, folder, WORKBOOKS), load, schedule, defaults)
+    listing = stream_files(warehouse.spark, folder, WORKBOOKS).drop("content")
+    return start(listing, load, schedule, defaults)
 
 
 def load_row_stream(
-    table: StagingTable, rows: DataFrame, position: str, schedule: Schedule
+    table: StagingTable,
+    rows: DataFrame,
+    position: str,
+    schedule: Schedule,
+    rows_per_load: int = 500_000_000,
 ) -> StreamingQuery:
     """Append a stream of decoded rows, which come in ``position`` order, each key once."""
-    return start(rows, lambda batch: load_rows(table, batch, position), schedule)
+
+    def load(batch: DataFrame) -> None:
+        for some_rows in row_slices(batch, position, rows_per_load):
+            load_rows(table, some_rows, position)
+
+    return start(rows, load, schedule)
 
 
 def feed_star(warehouse: Warehouse, lines: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Add a stream of staged lines to the star, with each member as it first appears."""
 
     def add(batch: DataFrame) -> None:
-        with logged_run(warehouse, STAR_JOB) as run, read_once(batch):
+        with logged_run(warehouse, STAR_JOB) as run:
             star = Star.current(warehouse)
             star.add_lines(Snapshot(batch, star.release.through_load), run)
 

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.datasets import SCHEMAS, dataset_path
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(dataset_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
@@ -38,6 +38,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def files_of(rows: DataFrame) -> set[Path]:
+    return {Path(unquote(urlparse(each).path)) for each in rows.inputFiles()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def largest_task_share(frame: DataFrame) -> float:
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -63,3 +73,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
             (n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)
         ]
         assert_same_rows(frame.collect(), expected.fetchall())
+
+
+def assert_gapless(frame: DataFrame, key: str, first: int = 101) -> None:
+    keys = rows_of(frame, key)
+    assert keys == [(first + number,) for number in range(len(keys))]

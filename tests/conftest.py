@@ -21,7 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session that retries a failed task once, as a cluster would."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*,2]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_JIT)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -1,9 +1,11 @@
 """Stopping a job at a chosen step."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.streaming import batches
 
@@ -38,3 +40,18 @@ def stop_after_batch() -> Iterator[None]:
 
     with patch.object(batches, "scratch_scope", scope_then_stop):
         yield
+
+
+@contextmanager
+def after_each_catalog_change(look: Callable[[], object]) -> Iterator[list]:
+    """Collect what ``look`` finds after each statement, which is what a stop there would leave."""
+    run_sql, found = SparkSession.sql, []
+
+    def run_and_look(spark, statement: str):
+        result = run_sql(spark, statement)
+        if statement.startswith(("ALTER", "CREATE", "DROP")):
+            found.append(look())
+        return result
+
+    with patch.object(SparkSession, "sql", run_and_look):
+        yield found

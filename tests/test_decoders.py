@@ -9,22 +9,58 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.layout import Layout
+from tallyhouse.plans.csv_import import import_csv
+from tallyhouse.plans.file_loads import scan_csv
 from tallyhouse.schemas import ORDER_SHEET
 from tallyhouse.scratch import materialize
 from tallyhouse.session import setting
-from tallyhouse.sources.csv_files import csv_blocks, read_csv
+from tallyhouse.sources.csv_files import csv_blocks
 from tallyhouse.sources.files import files_not_in, read_files
-from tallyhouse.sources.sheets import ROWS_PER_BLOCK, infer_layout, sheet_rows
+from tallyhouse.sources.sheets import ROWS_PER_BLOCK, sheet_rows
+from tallyhouse.sources.tables import RefreshTable
 from tallyhouse.sources.xlsx import workbook_blocks
 from tests import plain_loader as plain
 from tests.comparison import rows_of
 from tests.samples import RawCell, csv_text, line, orders_sheet, workbook
 
+CSV_PIECES = ["a", "é", ",", ",", '"', '"', '""', "\n", "\r\n", " ", "\\"]
+TWO_TEXTS = Layout.of({"x": "string", "y": "string"})
+RECORD = ("file_id", "row_no", "malformed", "x", "y")
+
 
 def files(spark, *contents: bytes) -> DataFrame:
     return spark.createDataFrame(list(enumerate(contents)), "file_id bigint, content binary")
 
 
+@pytest.fixture
+def csv_of(spark, tmp_path):
+    """Lands contents as numbered CSV files, and gives their blocks."""
+
+    def blocks(*contents: bytes) -> DataFrame:
+        for file_id, content in enumerate(contents):
+            (tmp_path / f"{file_id}.csv").write_bytes(content)
+        return csv_blocks(spark, str(tmp_path), "*.csv")
+
+    return blocks
+
+
+def records_by_csv_module(contents: list[str], layout: Layout) -> list[tuple]:
+    return [
+        (file_id, number, row is None, *sheet.typed(row, layout).values())
+        for file_id, sheet in enumerate(map(plain.read_csv, contents))
+        for number, row in sheet.rows.items()
+    ]
+
+
+def test_escapes_are_decoded_however_the_cell_is_stored(spark):
+    text = "a_x000D__x2028__xD83C__xDF3F__x005F_x0041__xD83C_"
+    cells = [f't="str"><f>A1</f><v>{text}</v>', f't="inlineStr"><is><t>{text}</t></is>']
+    sheet = [["X"], *([RawCell(each)] for each in cells)]
+    blocks = workbook_blocks(files(spark, workbook({"S": sheet})))
+    decoded = rows_of(sheet_rows(blocks, Layout.of({"x": "string"})), "x")
+    assert decoded == [("a\r\u2028\U0001f33f_x0041_\ufffd",)] * 2
+
+
 def test_how_cells_are_stored_does_not_matter(spark):
     sent = line(
         1, order_date=datetime(2023, 1, 30, 18), product_name=" A <long> name\r\n", sales=1.00005
@@ -40,9 +76,9 @@ def test_how_cells_are_stored_does_not_matter(spark):
 
 
 @pytest.mark.parametrize("records", [ROWS_PER_BLOCK, 2 * ROWS_PER_BLOCK + 1])
-def test_long_files_are_read_whole(spark, records):
+def test_long_files_are_read_whole(spark, csv_of, records):
     layout, sheet = Layout.of({"n": "int"}), [["N"], *([n] for n in range(1, records + 1))]
-    from_csv = sheet_rows(csv_blocks(files(spark, csv_text(sheet).encode())), layout)
+    from_csv = sheet_rows(csv_of(csv_text(sheet).encode()), layout).dropna(subset="row_no")
     from_xlsx = sheet_rows(workbook_blocks(files(spark, workbook({"S": sheet}))), layout)
     assert rows_of(from_csv, "row_no", "n") == [(n, n) for (n,) in sheet[1:]]
     assert rows_of(from_xlsx, "row_no", "n") == [(n + 1, n) for (n,) in sheet[1:]]
@@ -63,54 +99,73 @@ def test_no_corruption_of_a_workbook_fails_the_job(spark):
     assert workbook_blocks(files(spark, *corrupted), ["Orders"]).count() == len(corrupted)
 
 
-def test_csv_is_split_as_the_csv_module_splits_it(spark):
-    random, pieces = Random(6), ["a", "é", ",", ",", '"', '"', '""', "\n", "\r\n", " ", "\\"]
+def test_csv_is_split_as_the_csv_module_splits_it(csv_of):
+    random = Random(6)
     contents = [
-        "x,y\n" + "".join(random.choices(pieces, k=random.randrange(16))) for _ in range(3000)
-    ]
-    layout = Layout.of({"x": "string", "y": "string"})
-    expected = [
-        (file_id, number, row is None, *sheet.typed(row, layout).values())
-        for file_id, sheet in enumerate(map(plain.read_csv, contents))
-        for number, row in sheet.rows.items()
+        "x,y\n" + "".join(random.choices(CSV_PIECES, k=random.randrange(16))) for _ in range(3000)
     ]
-    rows = sheet_rows(csv_blocks(files(spark, *(each.encode() for each in contents))), layout)
-    assert rows_of(
-        rows.dropna(subset="row_no"), "file_id", "row_no", "malformed", "x", "y"
-    ) == expected
+    rows = sheet_rows(csv_of(*map(str.encode, contents)), TWO_TEXTS).dropna(subset="row_no")
+    assert rows_of(rows, *RECORD) == records_by_csv_module(contents, TWO_TEXTS)
 
 
-def test_csv_byte_order_marks_huge_fields_and_other_encodings(spark):
+def test_csv_files_are_read_in_pieces_and_unreadable_ones_reported(spark, warehouse, tmp_path):
+    random = Random(7)
+    contents = [
+        "\r\n\nx,y\n" + "".join(random.choices(CSV_PIECES, k=6000)),
+        csv_text([["x", "y", "long\n" * 100], [1, "over\r\n\n" * 200, 2], [3, 4, 5]], "\r\n"),
+        'x,y\n1,2\n3,"never closed\n' + "4,5\n" * 300,
+    ]
+    for file_id, content in enumerate([*map(str.encode, contents), b"x\n" * 500 + b"\xff", b""]):
+        (tmp_path / f"{file_id}.csv").write_bytes(content)
+    skipped = warehouse.table(RefreshTable, warehouse.audit, "skipped")
+    with (
+        setting(spark, "spark.sql.sources.binaryFile.maxLength", "100"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "211"),
+    ):
+        rows = rows_of(scan_csv(str(tmp_path), TWO_TEXTS, skipped), *RECORD)
+    assert rows == records_by_csv_module(contents, TWO_TEXTS)
+    assert rows_of(skipped.read(), "file_id", "problem") == [(3, "unreadable"), (4, "unreadable")]
+
+
+def test_csv_byte_order_marks_huge_fields_and_other_encodings(csv_of):
     huge = 'a"\n,' * 200_000
     contents = [csv_text([["x"], [huge]]).encode("utf-8-sig"), "x\nКлюч".encode("cp1251")]
-    rows = sheet_rows(csv_blocks(files(spark, *contents)), Layout.of({"x": "string"}))
-    assert rows_of(rows, "problem", "x") == [(None, huge), ("unreadable", None)]
-
-
-@pytest.mark.parametrize("layout", [None, Layout.of({"n": "int", "day": "date", "note": "string"})])
-def test_uniform_csv_is_read_with_declared_or_inferred_types(spark, tmp_path, layout):
-    row = (1, date(2024, 2, 29), ' a,"b"\nc ')
-    (tmp_path / "a.csv").write_bytes(csv_text([["n", "day", "note"], row], "\r\n").encode())
-    assert rows_of(read_csv(spark, str(tmp_path), layout), "n", "day", "note") == [row]
+    rows = sheet_rows(csv_of(*contents), Layout.of({"x": "string"})).select("problem", "x")
+    assert rows_of(rows.dropna("all")) == [(None, huge), ("unreadable", None)]
+
+
+def test_unknown_csv_gets_the_narrowest_types_that_fit_all_files(spark, warehouse, tmp_path):
+    table = warehouse.table(RefreshTable, warehouse.staging, "imported")
+    table.replace(spark.range(1))
+    (tmp_path / "1.csv").write_text("No,Gap,Day,Path,,NO,a.b\n+1,1,2024-02-29,1e999,x,y,\nshort\n")
+    (tmp_path / "2.csv").write_text('day,no,path,Big\n,-02,"2\n",9223372036854775808\n')
+    (tmp_path / "3.csv").write_text("")
+    import_csv(str(tmp_path), table)
+
+    stored = table.read().drop("_path")
+    assert dict(stored.dtypes[2:]) == {
+        "day": "date",
+        "no": "bigint",
+        "gap": "double",
+        "path": "string",
+        "big": "double",
+        "a.b": "double",
+    }
+    assert rows_of(stored) == [
+        (1, 1, date(2024, 2, 29), 1, 1.0, "1e999", None, None),
+        (2, 1, None, -2, None, "2\n", 2.0**63, None),
+    ]
+    rejects = spark.table(f"{warehouse.staging}.imported_rejects").drop("path")
+    assert rows_of(rejects) == [(1, 2, "malformed"), (3, None, "unreadable")]
 
 
-def test_checked_rows_can_be_filtered_on_their_faults_and_joined(spark):
+def test_checked_rows_can_be_filtered_on_their_faults_and_joined(spark, csv_of):
     content = csv_text(orders_sheet(line(1), line(2, sales="lots"), line(3))).encode()
-    rows = sheet_rows(csv_blocks(files(spark, content)), ORDER_SHEET, check=True)
+    rows = sheet_rows(csv_of(content), ORDER_SHEET, check=True)
     joined = rows.where("faults = ''").join(spark.range(3).toDF("row_id"), "row_id")
     assert rows_of(joined, *ORDER_SHEET.names) == [tuple(line(1).values())]
 
 
-def test_a_new_sheet_can_be_read_with_its_inferred_layout(spark):
-    headers, seen = ["Store No", "Size", "Seen At", "Note"], datetime(2024, 5, 1, 12)
-    sheets = [[headers, [1, 2, seen, "a"]], [headers, [2, 2.5, None, "b"]]]
-    blocks = workbook_blocks(files(spark, *(workbook({"Stores": each}) for each in sheets)))
-    layout = infer_layout(blocks)
-    assert [field.sql_type for field in layout] == ["bigint", "double", "timestamp_ntz", "string"]
-    typed = sheet_rows(blocks, layout)
-    assert rows_of(typed, *layout.names) == [(1, 2.0, seen, "a"), (2, 2.5, None, "b")]
-
-
 def test_every_file_of_a_folder_is_delivered_once(spark, tmp_path):
     contents = {"010 a+b%.xlsx": b"x", "9_филиал.xlsx": b"", "plain.xlsx": b"y", "notes.txt": b"z"}
     for name, content in contents.items():

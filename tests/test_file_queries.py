@@ -1,8 +1,11 @@
 """The workbook and CSV queries agree with a loader written in plain Python."""
 
 import json
+import math
 import re
-from datetime import datetime
+from collections import defaultdict
+from contextlib import suppress
+from datetime import date, datetime
 
 import pytest
 
@@ -46,6 +49,37 @@ def test_csv_scan(spark, data_dir):
     assert_same_rows(files.csv_scan(spark, data_dir).collect(), expected)
 
 
+def parsed_column(texts: list[str], has_gaps: bool) -> tuple[str, list]:
+    forms = [
+        ("bigint", r"[+-]?\d+", int, lambda value: not has_gaps and -(2**63) <= value < 2**63),
+        ("double", r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", float, math.isfinite),
+        ("date", r"\d{4}-\d\d-\d\d", date.fromisoformat, bool),
+    ]
+    for sql_type, pattern, parse, fits in forms:
+        with suppress(ValueError):
+            if all(re.fullmatch(pattern, text, re.ASCII) and fits(parse(text)) for text in texts):
+                return sql_type, list(map(parse, texts))
+    return "string", texts
+
+
+def test_unknown_csv_import(spark, data_dir):
+    columns, records = defaultdict(dict), 0
+    for file_id, book in plain.csv_extracts(data_dir).items():
+        sheet = book["Orders"] if book else plain.Sheet({}, {})
+        leftmost = {name: number for number, name in reversed(sheet.names.items()) if name}
+        for record_no, row in sheet.rows.items():
+            records += row is not None
+            for name, number in leftmost.items():
+                if number in (row or ()):
+                    columns[name][file_id, record_no] = row[number]
+    expected, types = [], ("bigint", "double", "date", "string")
+    for name, cells in columns.items():
+        kind, values = parsed_column(list(cells.values()), len(cells) < records)
+        for place, value in zip(cells, values):
+            expected.append((*place, name, kind, *(value if t == kind else None for t in types)))
+    assert_same_rows(files.import_unknown_csv(spark, data_dir).collect(), expected)
+
+
 def test_header_bindings(spark, data_dir):
     expected = []
     for file_id, book in plain.workbooks(data_dir).items():
@@ -138,6 +172,9 @@ def test_daily_run_logs_both_jobs(spark, exports):
     assert all(re.fullmatch(r"\d\d:\d\d:\d\d", time) for each in steps for time in each.values())
 
 
-@pytest.mark.parametrize("query", [files.etl_orders, files.csv_scan, streams.stream_workbook_load])
+@pytest.mark.parametrize(
+    "query",
+    [files.etl_orders, files.csv_scan, files.import_unknown_csv, streams.stream_workbook_load],
+)
 def test_no_files_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0

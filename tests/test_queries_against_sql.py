@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.queries import estimates, files, loads, runs, sales, star, steps, streams
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_gapless, assert_matches_sql, duckdb_over
 
 EQUIVALENTS = {
     sales.profit_by_segment: sales.PROFIT_BY_SEGMENT_SQL,
@@ -24,6 +24,7 @@ EQUIVALENTS = {
     sales.customer_sales_concentration: sales.CUSTOMER_SALES_CONCENTRATION_SQL,
     sales.customer_identity_groups: sales.CUSTOMER_IDENTITY_GROUPS_SQL,
     sales.return_rate_by_category: sales.RETURN_RATE_BY_CATEGORY_SQL,
+    sales.customer_history: sales.CUSTOMER_VERSIONS_SQL,
     sales.sales_by_manager: sales.SALES_BY_MANAGER_SQL,
     files.extract_orders_to_csv: files.ORDERS_EXTRACT_SQL,
     loads.insert_if_absent: loads.STAGING_AFTER_INSERT_SQL,
@@ -42,9 +43,6 @@ EQUIVALENTS = {
     star.product_dim: star.PRODUCT_DIM_SQL,
     star.calendar_dim: star.CALENDAR_DIM_SQL,
     star.surrogate_keys: star.SURROGATE_KEYS_SQL,
-    star.sales_fact: star.SALES_FACT_SQL,
-    star.etl_star_schema: star.REBUILT_STAR_SQL,
-    star.star_incremental_update: star.ADDED_FACT_ROWS_SQL,
     star.star_reconciliation: star.STAR_RECONCILIATION_SQL,
     star.star_quarterly_sales: star.QUARTERLY_SALES_SQL,
     star.star_shipping_by_state: star.SHIPPING_BY_STATE_SQL,
@@ -57,14 +55,12 @@ EQUIVALENTS = {
     runs.rows_added_per_run: runs.ROWS_ADDED_PER_RUN_SQL,
     runs.job_failure_streaks: runs.FAILURE_STREAKS_SQL,
     streams.stream_insert_if_absent: streams.ADDED_LINES_SQL,
-    streams.stream_sales_fact: star.DESCRIBED_FACT_SQL,
     streams.stream_monthly_sales_by_segment: streams.SEGMENT_MONTHS_SQL,
     streams.stream_returned_orders: streams.RETURNED_ORDERS_SQL,
     streams.stream_run_log: runs.LATEST_RUNS_SQL,
     estimates.discount_margin_fit: estimates.DISCOUNT_MARGIN_FIT_SQL,
     steps.table_scan: steps.LINE_AMOUNTS_SQL,
     steps.csv_sink: steps.CSV_ROUND_TRIP_SQL,
-    steps.full_refresh: sales.MONTHLY_SALES_BY_PRODUCT_SQL,
     steps.dates_to_iso: steps.ISO_DATES_SQL,
     steps.conform_to_schema: steps.CONFORMED_ROWS_SQL,
     steps.anti_join_new_keys: steps.NEW_KEYS_SQL,
@@ -116,3 +112,42 @@ def test_on_awkward_tables_taken_as_large(spark, awkward_dir, as_if_large, query
 @pytest.mark.parametrize("query", TRICKY_WHEN_EMPTY)
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), EQUIVALENTS[query], empty_dir)
+
+
+@pytest.fixture(params=["exported", "awkward and taken as large"])
+def data_dir(request, exports, awkward_dir) -> str:
+    if request.param == "exported":
+        return f"{exports}/sf0.001"
+    request.getfixturevalue("as_if_large")
+    return awkward_dir
+
+
+def first_unused_key(data_dir: str) -> int:
+    return 101 + len(duckdb_over(data_dir).execute(star.SALES_FACT_SQL).fetchall())
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        pytest.param(star.sales_fact, star.SALES_FACT_SQL, id="fact"),
+        pytest.param(star.etl_star_schema, star.REBUILT_STAR_SQL, id="rebuild"),
+        pytest.param(streams.stream_sales_fact, star.DESCRIBED_FACT_SQL, id="stream"),
+    ],
+)
+def test_a_new_fact_is_numbered_from_101(spark, data_dir, query, sql):
+    fact = query(spark, data_dir)
+    assert_matches_sql(fact.drop("sales_id"), sql, data_dir)
+    assert_gapless(fact, "sales_id")
+
+
+def test_added_fact_rows_carry_on_from_the_stored_keys(spark, data_dir):
+    added = star.star_incremental_update(spark, data_dir)
+    assert_matches_sql(added.drop("sales_id"), star.ADDED_FACT_ROWS_SQL, data_dir)
+    assert_gapless(added, "sales_id", first_unused_key(data_dir))
+
+
+def test_corrected_fact_rows_keep_their_keys(spark, data_dir):
+    fact = star.propagate_corrections(spark, data_dir)
+    assert_matches_sql(fact.drop("sales_id", "old_sales_id"), star.CORRECTED_FACT_SQL, data_dir)
+    assert fact.where("sales_id != old_sales_id").isEmpty()
+    assert_gapless(fact.where("old_sales_id IS NULL"), "sales_id", first_unused_key(data_dir))

@@ -1,19 +1,13 @@
 """The plans that the queries get are the ones that hold up on large tables."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
 
 from tallyhouse.queries import estimates, files, loads, runs, sales, star, steps
-
-
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+from tallyhouse.sources.tables import Table
+from tests.comparison import plan_of
 
 
 @pytest.mark.parametrize(
@@ -68,3 +62,17 @@ def test_top_products_are_cut_before_their_shuffle(spark, awkward_dir):
 
 def test_the_returns_filter_reaches_the_scan(spark, awkward_dir):
     assert "EqualTo(returned,Yes)" in plan_of(sales.return_rate_by_category(spark, awkward_dir))
+
+
+def test_the_star_reads_no_whole_line_and_numbers_the_fact_without_a_shuffle(spark, exports):
+    written, write = {}, Table.write
+
+    def note_and_write(table, rows):
+        written[table.name] = rows
+        return write(table, rows)
+
+    with patch.object(Table, "write", note_and_write):
+        star.sales_fact(spark, f"{exports}/sf0.001")
+    fact, rejects = (plan_of(written[f"sales_fact{part}_releases"]) for part in ("", "_rejects"))
+    assert not re.search(r"\) (Exchange|Sort)|persone", fact)
+    assert "customer_name" not in rejects and "GreaterThanOrEqual(sales," in rejects

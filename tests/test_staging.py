@@ -87,7 +87,7 @@ def test_a_merge_publishes_nothing_unless_all_is_written(spark, orders):
     corrections = batch_frame(spark, line(1, sales=5), line(1, postal_code=None), line(3))
     columns = ("row_id", "postal_code", "sales", "persone")
 
-    with pytest.raises(Stopped), stop_at(LoadTable, "write", "orders"):
+    with pytest.raises(Stopped), stop_at(LoadTable, "write", "orders_releases"):
         merge_rows(orders, corrections, "arrival_id")
     assert rows_of(orders.read(), *columns) == [(1, 97301, 100, "Bo"), (2, 97301, 100, "Bo")]
 
@@ -119,7 +119,7 @@ def inbox(tmp_path) -> Path:
     return tmp_path
 
 
-@pytest.mark.parametrize("stopped_table", ["orders_deliveries", "orders", "logs_changes"])
+@pytest.mark.parametrize("stopped_table", ["orders_deliveries", "orders_releases", "logs_changes"])
 def test_the_orders_job_resumes_after_a_stop(warehouse, orders, inbox, stopped_table):
     with pytest.raises(Stopped), stop_at(LoadTable, "attach", stopped_table):
         run_orders_job(warehouse, str(inbox))

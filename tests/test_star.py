@@ -15,19 +15,21 @@ from tallyhouse.plans.star import STAR_JOB, Star, run_star_job, update_star
 from tallyhouse.queries.common import staged_lines
 from tallyhouse.queries.star import DESCRIBED_FACT_SQL
 from tallyhouse.reports.mart import BrokenStarError, check_keys, described_fact
-from tallyhouse.sources.tables import LoadTable, Snapshot
-from tests.comparison import assert_matches_sql, rows_of
+from tallyhouse.sources.keyed_tables import Snapshot
+from tallyhouse.sources.tables import LoadTable
+from tests.comparison import assert_gapless, assert_matches_sql, rows_of
 from tests.samples import batch_frame, line, lines_frame
 from tests.stops import Stopped, stop_at
 
 
 def seen_in_sql(warehouse) -> list[tuple]:
-    return rows_of(
-        warehouse.spark.sql(
-            f"""SELECT row_id, sales_id, cust_id, customer_id FROM {warehouse.mart}.sales_fact
-            FULL JOIN {warehouse.core}.customer_dim USING (cust_id)"""
-        )
+    """Each line's customer key and id. The fact's own keys must have no gaps."""
+    star = warehouse.spark.sql(
+        f"""SELECT * FROM {warehouse.mart}.sales_fact
+        FULL JOIN {warehouse.core}.customer_dim USING (cust_id)"""
     )
+    assert_gapless(star, "sales_id")
+    return rows_of(star, "row_id", "cust_id", "customer_id")
 
 
 def test_a_stopped_rebuild_leaves_readers_the_last_star(spark, warehouse, orders):
@@ -37,13 +39,13 @@ def test_a_stopped_rebuild_leaves_readers_the_last_star(spark, warehouse, orders
 
     with pytest.raises(Stopped), stop_at(LoadTable, "attach", "sales_fact_releases"):
         run_star_job(warehouse)
-    assert seen_in_sql(warehouse) == [(5, 101, 101, "B")]
+    assert seen_in_sql(warehouse) == [(5, 101, "B")]
     assert rows_of(
         job_log(warehouse).read(), "job_id", "rows_count", "errore"
     ) == [(1002, 0, "made-up stop")]
 
     run_star_job(warehouse)
-    assert seen_in_sql(warehouse) == [(1, 101, 101, "A"), (5, 102, 102, "B")]
+    assert seen_in_sql(warehouse) == [(1, 101, "A"), (5, 102, "B")]
     assert rows_of(job_log(warehouse).read(), "job_id", "rows_count", "errore") == [(1002, 2, " ")]
 
 
@@ -65,7 +67,8 @@ def test_an_update_keeps_keys_and_survives_a_stop(spark, warehouse, orders):
         (3, False, False, 3, Decimal("0.13")),
     ]
     assert update_star(warehouse).count() == 0
-    assert seen_in_sql(warehouse) == [(1, 102, 102, "A"), (3, 103, 101, "B"), (5, 101, 101, "B")]
+    assert seen_in_sql(warehouse) == [(1, 102, "A"), (3, 101, "B"), (5, 101, "B")]
+    assert_gapless(added, "sales_id", 102)
     rejects = Star.current(warehouse).read().rejects
     assert rows_of(rejects, "row_id", "faults") == [(2, "sales:out_of_range")]
 
@@ -89,9 +92,11 @@ def test_retried_tasks_give_the_same_star(spark, warehouse, awkward_dir, as_if_l
     lines = staged_lines(spark, awkward_dir)
     star = Star.begin(warehouse)
     star.add_lines(
-        Snapshot(lines.mapInArrow(fail_each_first_attempt, lines.schema), 0), Run(STAR_JOB)
+        Snapshot(lines.mapInArrow(fail_each_first_attempt, lines.schema), 0, True), Run(STAR_JOB)
     )
-    assert_matches_sql(described_fact(star.read()), DESCRIBED_FACT_SQL, awkward_dir)
+    fact = described_fact(star.read())
+    assert_matches_sql(fact.drop("sales_id"), DESCRIBED_FACT_SQL, awkward_dir)
+    assert_gapless(fact, "sales_id")
 
 
 def test_the_ten_reports_change_together(spark, warehouse, orders):

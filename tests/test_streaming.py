@@ -107,7 +107,7 @@ def test_star_feed_never_changes_a_key(spark, warehouse, awkward_dir, tmp_path,
     feed(tmp_path, {"staged_orders": thirds(plain.table(awkward_dir, "staged_orders"))}, start)
     tables = Star.current(warehouse).read()
     fact, keys = described_fact(tables), ["sales_id", *(each.key for each in DIMENSIONS)]
-    expected = f"SELECT * EXCLUDE ({', '.join(keys)}) FROM ({star.DESCRIBED_FACT_SQL})"
+    expected = f"SELECT * EXCLUDE ({', '.join(keys[1:])}) FROM ({star.DESCRIBED_FACT_SQL})"
     assert_matches_sql(fact.drop(*keys), expected, awkward_dir)
     assert seen and seen < set(fact.collect())
     for key, table in zip(keys, [tables.fact, *tables.members.values()]):
@@ -145,3 +145,21 @@ def test_watched_workbooks_load_as_they_land(warehouse, orders, tmp_path):
     outcomes = rows_of(orders.deliveries.read(), "file_id", "outcome")
     assert outcomes == [(1, "loaded"), (2, "bad_row"), (3, "unreadable"), (4, "loaded")]
     assert rows_of(job_log(warehouse).read(), "job_id", "rows_count") == [(1001, 3)]
+
+
+def test_a_backlog_of_rows_is_loaded_in_steps_and_in_arrival_order(spark, awkward_dir, schedule):
+    orders = staging_table(staged_warehouse(spark, awkward_dir))
+    rows = stream_dataset(spark, awkward_dir, "order_sheet").drop("extract_id", "received_at")
+    third = len(plain.table(awkward_dir, "order_sheet")) // 3 + 1
+    loads.load_row_stream(orders, rows, "arrival_id", schedule, third).awaitTermination()
+    assert len(orders.journal.load_ids()) == 3
+    assert_matches_sql(orders.read(), load_queries.STAGING_AFTER_INSERT_SQL, awkward_dir)
+
+
+def test_a_backlog_of_workbooks_is_loaded_in_steps_and_by_name(warehouse, orders, tmp_path, schedule):
+    inbox = tmp_path / "inbox"
+    for number in (10, 9, 2):
+        land_workbook(inbox, f"{number} [new].xlsx", line(0), line(number))
+    loads.watch_workbooks(warehouse, str(inbox), schedule, files_per_load=2).awaitTermination()
+    added = rows_of(orders.added_rows(), "row_id", "source_file_id")
+    assert added == [(0, 2), (2, 2), (9, 9), (10, 10)] and len(orders.journal.load_ids()) == 2

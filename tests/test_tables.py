@@ -1,9 +1,7 @@
 """Stored tables change in whole steps, and a failed write changes nothing."""
 
-from pathlib import Path
 from random import Random
 from types import SimpleNamespace
-from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,7 +11,7 @@ from tallyhouse.scratch import materialize, new_folder, scratch_scope
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import CsvTable
 from tallyhouse.sources.tables import LoadTable, RefreshTable, UpsertTable
-from tests.comparison import in_order, rows_of
+from tests.comparison import files_of, in_order, rows_of
 
 PAIRS = Layout.of({"id": "bigint", "value": "varchar(9)"}, optional=["value"])
 
@@ -30,10 +28,6 @@ def failing(spark) -> DataFrame:
     return spark.range(100, numPartitions=4).selectExpr("id", value)
 
 
-def files_of(rows: DataFrame) -> set[Path]:
-    return {Path(unquote(urlparse(each).path)) for each in rows.inputFiles()}
-
-
 @pytest.fixture
 def loads(warehouse) -> LoadTable:
     table = warehouse.table(LoadTable, warehouse.staging, "pairs")
@@ -62,37 +56,6 @@ def test_a_failed_append_adds_nothing(spark, loads):
     assert loads.layout() == PAIRS
 
 
-def test_a_rewrite_leaves_other_loads_and_snapshots_alone(spark, loads):
-    untouched = loads.append(pairs(spark, "old", 1))
-    loads.append(pairs(spark, "old", 2, 3))
-    loads.append(pairs(spark, "old", 5))
-    before, untouched_files = loads.snapshot(), files_of(loads.read(untouched))
-
-    touched = loads.read_loads().where("id IN (2, 5)")
-    loads.repoint(loads.rewrite(touched, lambda rows: rows.replace("old", "new")))
-    loads.append(pairs(spark, "later", 4))
-
-    after = [(1, "old"), (2, "new"), (3, "new"), (4, "later"), (5, "new")]
-    assert rows_of(loads.read()) == rows_of(loads.snapshot().rows) == after
-    assert files_of(loads.read(untouched)) == untouched_files
-    assert rows_of(before.rows) == [(1, "old"), (2, "old"), (3, "old"), (5, "old")]
-
-
-def test_a_flat_folder_is_adopted_without_a_copy(spark, loads, tmp_path):
-    folder = tmp_path / "it's history"
-    pairs(spark, "old", 1, 2).write.parquet(str(folder))
-    loads.adopt(str(folder))
-    assert {each.parent for each in files_of(loads.read())} == {folder}
-    assert rows_of(loads.snapshot().rows) == [(1, "old"), (2, "old")]
-
-
-def test_a_partitioned_folder_is_adopted_whole(spark, loads, tmp_path):
-    history = pairs(spark, "a", 1).union(pairs(spark, "b", 2))
-    history.write.partitionBy("id").parquet(f"{tmp_path}/old")
-    loads.adopt(f"{tmp_path}/old")
-    assert rows_of(loads.read()) == [(1, "a"), (2, "b")]
-
-
 def test_upserts_replace_by_key_and_are_folded_together(spark, warehouse):
     table = warehouse.table(UpsertTable, warehouse.mart, "pairs", key=["id"], most_loads=2)
     table.create(PAIRS)
