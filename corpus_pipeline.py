@@ -7,6 +7,8 @@ without a ``doc_id`` go, of rows with the same id one stays, and no documents gi
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.bpe import encode_documents
@@ -18,6 +20,7 @@ from tallyhouse.llm.near_duplicates import find_near_duplicates
 from tallyhouse.llm.quality import fit_quality_model, score_quality
 from tallyhouse.llm.queries import GOOD_SCORE, N_TOKENS, read_table, tokenizer_file, training_labels
 from tallyhouse.scratch import materialize
+from tallyhouse.session import SETTINGS
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table through all stages, each reading the last one's Parquet files."""
+    """Take the ``documents`` table through all stages, each reading the last one's files."""
     return _run_stages(read_table(spark, sf_dir), sf_dir)
 
 
@@ -69,3 +72,16 @@ def _run_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(docs.sparkSession, docs, sf_dir))
     return last(docs.sparkSession, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config(map=SETTINGS).getOrCreate()
+    run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

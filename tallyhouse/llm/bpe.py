@@ -1,6 +1,6 @@
 """Encoding documents into BPE token ids and back, with the transducers of ``transducers.py``.
 
-A tokenizer is a JSON file of the ``tokenizers`` library. That library normalises the text and splits
+A tokenizer is a JSON file of the ``tokenizers`` library. That library normalises text and splits
 it into words, so that every Unicode rule is its own; the merging and the decoding are done here.
 Ids are a binary column of little-endian unsigned 32-bit integers. No text is shuffled.
 """
@@ -26,6 +26,7 @@ from tallyhouse.llm.pieces import ID_TYPE, PieceEncoder, broadcast_tokenizer, lo
 from tallyhouse.llm.transducers import MergeTransducer, TextDecoder
 
 _IDS_DECODED_AT_ONCE = 2**14
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
@@ -60,9 +61,7 @@ class _Codec:
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._split_at_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
-        text_rules = load_tokenizer(
-            json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
-        )
+        text_rules = load_tokenizer(json.dumps(settings | {"model": _NO_MODEL, "added_tokens": []}))
         self._normalize = text_rules.normalizer.normalize_str if settings["normalizer"] else str
         self._split_words = text_rules.pre_tokenizer.pre_tokenize_str
         self._decoder = TextDecoder(model["vocab"] | self._added, bool(settings["decoder"]))

@@ -90,7 +90,8 @@ def find_contamination(
         )
     )
     lists = (F.sort_array(F.coalesce(name, F.array())).alias(name) for name in hits.columns[1:])
-    return scanned.where("is_first").join(hits, "doc_id", "left").select("doc_id", "n_words", *lists)
+    every_document = scanned.where("is_first").select("doc_id", "n_words")
+    return every_document.join(hits, "doc_id", "left").select("doc_id", "n_words", *lists)
 
 
 def _words() -> Column:
@@ -140,7 +141,7 @@ def _document_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
 def _rarest_shingles(windows: DataFrame, found: DataFrame, containment: float) -> DataFrame:
     """Each distinct window's prefix, less the shingles that no document has."""
     needed = F.ceil(F.size("shingles") * F.lit(Decimal(str(containment))))
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     return (
         windows.select("window", "length", "shingles", needed.alias("needed"))
         .distinct()

@@ -90,7 +90,7 @@ def _sample_splitters(contents: DataFrame) -> list[str]:
 def _equal_runs(
     contents: DataFrame, splitters: list[str], choose: Callable[[str], Column]
 ) -> DataFrame:
-    """Each row's run of equal neighbours. A run that a splitter may have cut keeps its text once."""
+    """Each row's run of equal neighbours. A run that may have been cut keeps its text once."""
     by_content = Window.partitionBy("range").orderBy("content", "doc_id")
     starts_run = ~F.col("content").eqNullSafe(F.lag("content").over(by_content))
     lowest, highest = (range_number(_range_key(F.lit(end)), splitters) for end in ("", "~"))

@@ -23,7 +23,7 @@ from tallyhouse.session import setting
 
 Columns = Mapping[str, Any]
 
-# The working arrays are some thirty times the text, and at this size mostly stay in the CPU's cache.
+# The working arrays are some thirty times the text, and at this size mostly stay in the CPU cache.
 SLICE_BYTES = 2**20
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -123,7 +123,9 @@ class LineIndex:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def drop_seen_lines(docs: DataFrame, index: LineIndex, batch: int, min_chars: int = 10) -> DataFrame:
+def drop_seen_lines(
+    docs: DataFrame, index: LineIndex, batch: int, min_chars: int = 10
+) -> DataFrame:
     """Add a batch to the index, and drop its lines that another document had first.
 
     Earlier batches come first, and within a batch the smaller ``doc_id``. Lines compare without

@@ -8,9 +8,9 @@ vectors are broadcast, and every document is compared with every one of them, bl
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,9 @@ from tallyhouse.llm.execution import Columns, map_slices
 from tallyhouse.llm.words import LOWER_CASED, Words
 
 # Kinds of ASCII bytes. All other ASCII is one more kind, and so is everything beyond ASCII.
-_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:'")
+_BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".,;:'")
 _KIND_OF_BYTE = bytes(
-    next((kind for kind, members in enumerate(_BYTE_KINDS) if chr(code) in members), 6 + code // 128)
+    next((n for n, members in enumerate(_BYTE_KINDS) if chr(code) in members), 6 + code // 128)
     for code in range(256)
 )
 _SHAPE_TERMS = 8**3

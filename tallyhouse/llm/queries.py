@@ -179,8 +179,12 @@ items AS (
     FROM benchmark WHERE size > 0
 ), wanted AS (SELECT item, unnest({_WINDOWS_SQL}) AS passage FROM items),
 present AS (
-    SELECT doc_id, size, unnest(range(len(w) - size + 1)) AS start, unnest({_WINDOWS_SQL}) passage
-    FROM words, (SELECT DISTINCT size FROM items)
+    SELECT doc_id, size, start, string_agg(word, ' ') OVER ahead AS passage
+    FROM (SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS start FROM words),
+        (SELECT DISTINCT size FROM items)
+    WINDOW ahead AS (
+        PARTITION BY doc_id, size ORDER BY start ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING)
+    QUALIFY count(*) OVER ahead = size
 ), hits AS (
     SELECT doc_id, item, unnest(range(start, start + size)) AS place
     FROM present JOIN wanted USING (passage)

@@ -38,6 +38,7 @@ _ORDER_0_MASS = 2**16
 _MOST_BOOST = 2**22
 
 _ORDER_2_SLOTS = 2**17
+_PAIR_MULTIPLIER = 40_503
 _STEPS_PER_REFRESH = 32
 _TRUST_BITS = 4
 _MOST_TRUST = 2**_TRUST_BITS - 1
@@ -96,7 +97,8 @@ class _Model:
         guesses = self._guesses + (trust < 0) * (symbols - self._guesses)
         # Where lanes share a context, ``put`` leaves the last lane's value.
         self._cells.put(self._slots, guesses << _TRUST_BITS | np.maximum(trust, 0))
-        self._slots[1] = (self._slots[0] * 40_503 + indexes & _ORDER_2_SLOTS - 1) + len(self._counts)
+        pair_hashes = (self._slots[0] * _PAIR_MULTIPLIER + indexes) & (_ORDER_2_SLOTS - 1)
+        self._slots[1] = len(self._counts) + pair_hashes
         self._slots[0] = indexes
 
         self._pending.append((indexes, (self._state << 1 | hits[1]) << 1 | hits[0]))

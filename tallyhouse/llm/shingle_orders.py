@@ -29,6 +29,7 @@ BITMAP_WORDS = 8
 # A prefix is one shingle longer for so many in the set, and must then share one more.
 SHINGLES_PER_EXTRA = 256
 
+_BITMAP_BITS = 64 * BITMAP_WORDS
 _SHARD_COUNTERS = 2**16
 _TIE_BITS = np.uint64(58)
 _PROFILE = (
@@ -72,7 +73,8 @@ def _commonness(texts: DataFrame, shingling: Shingling) -> np.ndarray:
 
 
 def _counter_of(hashes: np.ndarray, shingling: Shingling) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(shingling.counters) >> np.uint64(32)).view(np.int64)
+    half = np.uint64(32)
+    return ((hashes >> half) * np.uint64(shingling.counters) >> half).view(np.int64)
 
 
 def _count(shingling: Shingling, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -115,7 +117,7 @@ def _profile(shingling: Shingling, commonness: Broadcast, batch: pa.RecordBatch)
         classes = commonness.value[_counter_of(shingles, shingling)].astype(np.uint64)
         ranks = classes << _TIE_BITS | shingles * multipliers >> (np.uint64(64) - _TIE_BITS)
         first, *others = np.sort(ranks)[:, :length]
-        flips = np.bincount(shingles.view(np.int64) & 64 * BITMAP_WORDS - 1, None, 64 * BITMAP_WORDS)
+        flips = np.bincount(shingles.view(np.int64) & (_BITMAP_BITS - 1), minlength=_BITMAP_BITS)
         columns["size"].append(size)
         columns["set_digest"].append(xxhash.xxh3_128_digest(shingles) if size else None)
         columns["originality"].append(-int((first >> _TIE_BITS).sum()) / length)

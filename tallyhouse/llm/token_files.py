@@ -123,7 +123,7 @@ def _pack(
             "n_tokens": [held],
             "doc_ids": [list(waiting)],
             "lengths": [list(map(len, waiting.values()))],
-            "blocks": [[encode_block(ids[at : at + block_ids]) for at in range(0, held, block_ids)]],
+            "blocks": [list(map(encode_block, np.split(ids, range(block_ids, held, block_ids))))],
         }
 
     waiting, held, written = {}, 0, 0

@@ -30,7 +30,7 @@ LOWER_ALPHANUMERIC = _blanking(code for code in range(128) if not chr(code).isal
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and ``bounds`` divides the words among texts."""
 
     data: np.ndarray
     starts: np.ndarray
