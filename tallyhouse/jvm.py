@@ -34,7 +34,7 @@ def literal_path(path: str) -> str:
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below a folder, which need not exist, that match a pattern such as ``*/_SUCCESS``."""
+    """The paths below a folder, which need not exist, that match a pattern such as ``*/a?``."""
     file_system, path = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
@@ -44,7 +44,8 @@ def partition_folders(spark: SparkSession, table: str) -> list[tuple[dict[str, s
     state = spark._jsparkSession.sessionState()
     name, jvm = state.sqlParser().parseTableIdentifier(table), spark._jvm
     as_path = jvm.org.apache.hadoop.fs.Path
-    partitions, found = state.catalog().listPartitions(name, jvm.scala.Option.empty()).iterator(), []
+    partitions = state.catalog().listPartitions(name, jvm.scala.Option.empty()).iterator()
+    found = []
     while partitions.hasNext():
         partition = partitions.next()
         values = dict(pair.split(" -> ") for pair in partition.spec().mkString("\n").split("\n"))

@@ -146,7 +146,7 @@ def _last_trading_month(totals: Mapping[int, Row]) -> int:
     sizes = np.sort([row.lines for row in totals.values()])
     typical = sizes[np.searchsorted(sizes.cumsum(), sizes.sum() / 2)]
     active = {month for month, row in totals.items() if row.lines >= _STRAY_SHARE * typical}
-    return max(month for month in active if month - 1 in active or totals[month].lines > typical / 2)
+    return max(each for each in active if each - 1 in active or totals[each].lines > typical / 2)
 
 
 def _fit_series(series: DataFrame, company: _Company) -> DataFrame:
@@ -155,15 +155,17 @@ def _fit_series(series: DataFrame, company: _Company) -> DataFrame:
     A month in which a series sold nothing adds nothing to the sums, and so needs no row.
     """
     weights, (flat, rising) = company.weights, company.regressors(company.months)
-    design = pa.table({"month_no": company.months, "weight": weights, "flat": flat, "rising": rising})
+    design = pa.table(
+        {"month_no": company.months, "weight": weights, "flat": flat, "rising": rising}
+    )
     # There is one row per calendar month.
     months = F.broadcast(series.sparkSession.createDataFrame(design))
     flat_norm, rising_norm = (f"{float(weights @ each**2) or 1.0!r}D" for each in (flat, rising))
     slope_noise = f"variance * {float(weights**2 @ rising**2)!r}D / pow({rising_norm}, 2)"
-    slope_spread, usual_slope = f"pow({_GROWTH_SPREAD} * base, 2)", f"base * {company.growth!r}D"
+    spread, usual_slope = f"pow({_GROWTH_SPREAD} * base, 2)", f"base * {company.growth!r}D"
     unexplained = f"squares - base * base * {flat_norm} - own_slope * own_slope * {rising_norm}"
     # A line fits a handful of months by chance.
-    belief = f"try_divide({slope_spread}, {slope_spread} + {slope_noise})" if len(weights) > 3 else 0
+    belief = "0" if len(weights) < 4 else f"try_divide({spread}, {spread} + {slope_noise})"
     return (
         series.join(months, "month_no", "left")
         .groupBy("level", "label")
@@ -183,7 +185,8 @@ def _fit_series(series: DataFrame, company: _Company) -> DataFrame:
 def _forecast(series: DataFrame, company: _Company, months_ahead: int) -> DataFrame:
     flat, rising = company.regressors(company.start + np.arange(months_ahead))
     # Past errors understate coming ones, by more the more was fitted: Akaike's prediction error.
-    fitted = min((13 if company.season.std() else 2) * float(company.weights @ company.weights), 0.5)
+    parameters = 13 if company.season.std() else 2
+    fitted = min(parameters * float(company.weights @ company.weights), 0.5)
     return (
         _fit_series(series, company)
         .select("*", F.posexplode(F.lit(flat.tolist())).alias("step", "flat"))

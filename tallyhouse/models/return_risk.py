@@ -38,7 +38,8 @@ def score_later_orders(lines: DataFrame, returns: DataFrame, cutoff: date) -> Da
     ``was_returned`` is there to check the scores against; it never reaches the model.
     """
     measures = ", ".join(f"double({each})" for each in _MEASURES)
-    values = ", ".join(f"collect_set(hash('{name}', {name}) & {2**20 - 1})" for name in _DESCRIPTIONS)
+    hashes = (f"hash('{name}', {name}) & {2**20 - 1}" for name in _DESCRIPTIONS)
+    values = ", ".join(f"collect_set({each})" for each in hashes)
     described = lines.groupBy("order_id").agg(
         (F.min("order_date") < cutoff).alias("earlier"),
         F.expr(f"array({measures}) AS measures"),
@@ -65,4 +66,5 @@ def _with_risk(orders: DataFrame, history: DataFrame) -> DataFrame:
 def _with_features(orders: DataFrame) -> DataFrame:
     hashing = HashingTF(numFeatures=_INDICATORS, inputCol="descriptions", outputCol="indicators")
     parts = hashing.transform(orders.withColumn("measures", array_to_vector(F.col("measures"))))
-    return VectorAssembler(inputCols=["measures", "indicators"], outputCol="features").transform(parts)
+    assembler = VectorAssembler(inputCols=["measures", "indicators"], outputCol="features")
+    return assembler.transform(parts)

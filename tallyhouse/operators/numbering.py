@@ -133,7 +133,8 @@ class SplitCounts:
     def number(self, scan: DataFrame, name: str, first: int = FIRST_KEY) -> DataFrame:
         """Number the rows that were counted. If the splits have changed, this fails instead."""
         starts = [first + start for start in _totals_before(self.sizes)]
-        number = f"""IF(_place < get({_array(self.sizes)}, _split), {_array(starts)}[_split] + _place,
+        was_counted = f"_place < get({_array(self.sizes)}, _split)"
+        number = f"""IF({was_counted}, {_array(starts)}[_split] + _place,
             raise_error('the rows are no longer split as they were counted'))"""
         return (
             scan.where(self.where)

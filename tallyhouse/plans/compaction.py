@@ -51,7 +51,8 @@ def compact(
     if not worn and wanted_files >= sum(files for _, files in chosen.values()):
         return
 
-    successor = replace(release.successor(), adopted="" if FIRST_LOAD in chosen else release.adopted)
+    still_adopted = "" if FIRST_LOAD in chosen else release.adopted
+    successor = replace(release.successor(), adopted=still_adopted)
     compacted = table.part(successor)
     rows = current.stamped_rows([load for load in loads if load.load_id in chosen])
     in_ranges = rows.repartitionByRange(wanted_files, identifier(key))

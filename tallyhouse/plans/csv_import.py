@@ -68,7 +68,8 @@ def table_cells(rows: DataFrame) -> DataFrame:
             f"CAST({identifier(name) if each == sql_type else 'NULL'} AS {each}) AS {each}_value"
             for each in _FITS
         )
-        return f"struct({literal(name)} AS column_name, '{sql_type}' AS data_type, {', '.join(values)})"
+        described = f"{literal(name)} AS column_name, '{sql_type}' AS data_type"
+        return f"struct({described}, {', '.join(values)})"
 
     cells = ", ".join(cell(*column) for column in columns or [("", "")])
     return rows.selectExpr(

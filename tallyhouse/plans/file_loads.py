@@ -90,7 +90,7 @@ def scan_sheet(folder: str, sheet: str, layout: Layout, skipped: RefreshTable) -
 
 
 def scan_csv(folder: str, layout: Layout, skipped: RefreshTable) -> DataFrame:
-    """``scan_sheet`` for a folder's CSV files. Records that do not match their header are flagged."""
+    """``scan_sheet`` for a folder's CSV files. Malformed records are flagged."""
     return _scan(materialize(csv_blocks(skipped.spark, folder, CSV_FILES)), layout, skipped)
 
 

@@ -1,6 +1,6 @@
 """Retiring what replaced and failed builds leave behind, so that the warehouse stops growing.
 
-This is a writer like any other: run it between jobs, as an unfinished build looks like a failed one.
+This is a writer like any other. Run it between jobs: an unfinished build looks like a failed one.
 """
 
 from __future__ import annotations

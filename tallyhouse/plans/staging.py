@@ -139,7 +139,8 @@ class StagingTable(Table):
         stored = part.near(rows if keys_from is None else keys_from, key)
         new_rows = absent_rows(rows, stored, key, origin)
         load = part.write_load(new_rows, key, part.next_load_id())
-        return PendingLoad(layout, load, self.spark.read.schema(new_rows.schema).parquet(load.folder))
+        written = self.spark.read.schema(new_rows.schema).parquet(load.folder)
+        return PendingLoad(layout, load, written)
 
     def commit(self, pending: PendingLoad, deliveries: DataFrame | None = None) -> int:
         """Publish a load and return its id. One without rows leaves only its deliveries.
@@ -150,7 +151,8 @@ class StagingTable(Table):
         self._record(part, pending)
         if deliveries is not None:
             self.deliveries.create(Layout.from_schema(deliveries.schema))
-            self.deliveries.append(deliveries, pending.load.load_id, not pending.load.summary.load_rows)
+            added_nothing = not pending.load.summary.load_rows
+            self.deliveries.append(deliveries, pending.load.load_id, skip_empty=added_nothing)
         part.add(pending.load)
         return pending.load.load_id
 

@@ -143,7 +143,8 @@ class Star:
     def _add_members(self, dimension: Dimension, staged: Snapshot, run: Run) -> DataFrame:
         """Store the lines' new members, and return how many lines each of their members has."""
         with run.step(f"create_{dimension.table_name}"):
-            table, counted = self.table(dimension.table_name), dimension.counted_members(staged.rows)
+            table = self.table(dimension.table_name)
+            counted = dimension.counted_members(staged.rows)
             if extending := bool(table.load_ids()):
                 counted = materialize(counted)
                 members = dimension.new_members(counted, table.read())

@@ -79,7 +79,9 @@ def customer_history(lines: DataFrame) -> DataFrame:
         days.withColumn("changed", ~F.col("state").eqNullSafe(F.lag("state").over(in_time)))
         .withColumn("version_no", F.count_if("changed").over(in_time).cast("int"))
         .groupBy("customer_id", "version_no", "state.customer_name", "state.segment")
-        .agg(F.expr("min(order_date) AS valid_from"), F.expr("sum(lines) AS lines"), *totals("sales"))
+        .agg(
+            F.expr("min(order_date) AS valid_from"), F.expr("sum(lines) AS lines"), *totals("sales")
+        )
     )
     valid_to = F.lead("valid_from").over(customer.orderBy("version_no")).alias("valid_to")
     return versions.select(*versions.columns[:-2], valid_to, "lines", "sales")

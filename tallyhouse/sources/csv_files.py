@@ -59,7 +59,8 @@ def csv_blocks(
         files = read_files(spark, folder, pattern)
     else:
         (oldest,) = files.where("size > 0").selectExpr("min(unix_micros(modified_at))").first()
-        lines = lines.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+        since = F.timestamp_micros(F.lit(oldest).cast("bigint"))
+        lines = lines.where(F.col("modified_at") >= since)
     lines = materialize(_marked_lines(lines))
     pieces = materialize(_settled_pieces(lines))
     numbered = _numbered_lines(lines, pieces)
@@ -97,7 +98,7 @@ def _open_quotes(steps: DataFrame, window: str) -> DataFrame:
     was_set = f"last(IF(if_outside = if_inside, if_outside != flipped, NULL), true) OVER {window}"
     flipped = F.expr(f"count_if(if_outside AND NOT if_inside) OVER {window} % 2 = 1")
     return steps.withColumn("flipped", flipped).withColumns(
-        {name: F.expr(f"coalesce({was_set}, {start}) != flipped") for name, start in _STARTS.items()}
+        {name: F.expr(f"coalesce({was_set}, {_STARTS[name]}) != flipped") for name in _STARTS}
     )
 
 
@@ -156,7 +157,8 @@ def _numbered_lines(lines: DataFrame, pieces: DataFrame) -> DataFrame:
         .where("open OR line NOT IN ('', '\\r')")
         .withColumn("row_no", F.expr(f"{ended} - int(NOT open)"))
         .where("row_no < unclosed_no OR ends_piece")
-        .selectExpr("path", "row_no", "piece", "place", f"IF(row_no < unclosed_no, {text}, NULL) line")
+        .withColumn("line", F.expr(f"IF(row_no < unclosed_no, {text}, NULL)"))
+        .select("path", "row_no", "piece", "place", "line")
     )
 
 

@@ -176,9 +176,13 @@ class KeyedTable(LoadTable):
         rows = f"SELECT {columns}, {STORED_IN} FROM ({super().select_sql(pointer)})"
         if self.adopted:
             present = self.spark.read.parquet(self.adopted).columns
-            values = (f"CAST({identifier(n) if n in present else 'NULL'} AS {types[n]})" for n in names)
+            values = (
+                f"CAST({identifier(name) if name in present else 'NULL'} AS {types[name]})"
+                for name in names
+            )
             rows += f""" UNION ALL SELECT {", ".join(values)}, {FIRST_LOAD}L
-                FROM parquet.{identifier(self.adopted)} WHERE (SELECT adopted FROM {pointer}) != ''"""
+                FROM parquet.{identifier(self.adopted)}
+                WHERE (SELECT adopted FROM {pointer}) != ''"""
         if not self.replaced.exists():
             return f"SELECT {columns} FROM ({rows})"
         same_row = ", ".join(map(identifier, self.replaced.read().columns))

@@ -54,13 +54,18 @@ class Release:
     def part(self, view: Table, kind: type[Part] = LoadTable, **details) -> Part:
         """This release's rows of the table that readers know as ``view``."""
         name = f"{view.name}_releases"
-        return kind(view.spark, view.database, name, view.database_folder, self.release_id, **details)
+        place = (view.spark, view.database, name, view.database_folder)
+        return kind(*place, self.release_id, **details)
 
     def publish(self, through_load: int) -> None:
         """Make this the release that the group's views show, and note how far it has got."""
         complete = ", ".join(map(literal, dict.fromkeys([self.release_id, *self.complete])))
-        row = f"{literal(self.release_id)}, {through_load}L, array({complete}), {literal(self.adopted)}"
-        self.pointer.define_view(f"VALUES ({row}) AS r(release_id, through_load, complete, adopted)")
+        self.pointer.define_view(
+            f"""VALUES (
+                {literal(self.release_id)}, {through_load}L,
+                array({complete}), {literal(self.adopted)}
+            ) AS published(release_id, through_load, complete, adopted)"""
+        )
 
     def define(self, view: Table, part: LoadTable) -> None:
         """Let ``view`` show the part's table in whichever release is published."""

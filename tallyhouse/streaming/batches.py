@@ -85,7 +85,7 @@ def row_slices(batch: DataFrame, position: str, most_rows: int) -> Iterator[Data
 
 
 def file_slices(batch: DataFrame, most_files: int) -> Iterator[DataFrame]:
-    """A batch of files in loading order, ``most_files`` at a time. Only their paths are collected."""
+    """A batch of files in loading order, ``most_files`` at a time. Only paths are collected."""
     # Spark repeats the files of a batch whose names look like patterns, such as "a [1].xlsx".
     names = batch.select("file_id", "path").distinct()
     listing = number_rows(names, ["file_id", "path"], "place", first=0)

@@ -74,7 +74,7 @@ def test_a_batch_of_new_keys_opens_no_stored_file(spark, orders, history):
     assert orders.part().row_count() == 8
 
 
-def test_compaction_merges_small_files_and_keeps_every_row_throughout(spark, warehouse, orders, history):
+def test_compaction_merges_small_files_and_never_hides_a_row(spark, warehouse, orders, history):
     orders.append(lines_frame(spark, line(6)))
     merge_rows(orders, batch_frame(spark, line(1, sales=5)), "arrival_id")
     refresh_monthly_sales(warehouse)
@@ -108,7 +108,8 @@ def test_compaction_leaves_large_files_and_their_corrections(spark, orders):
 def test_corrections_reach_the_star_and_the_report_in_one_step(spark, warehouse, orders):
     def star() -> list[tuple]:
         return rows_of(
-            spark.sql(f"""SELECT row_id, sales_id, customer_id, sales FROM {warehouse.mart}.sales_fact
+            spark.sql(f"""SELECT row_id, sales_id, customer_id, sales
+                FROM {warehouse.mart}.sales_fact
                 LEFT JOIN {warehouse.core}.customer_dim USING (cust_id)""")
         )
 
@@ -130,7 +131,7 @@ def test_corrections_reach_the_star_and_the_report_in_one_step(spark, warehouse,
     assert rows_of(report, "month", "sales") == [("2023-03", 10**6 + 200)]
 
 
-def test_retention_keeps_the_newest_releases_and_deletes_only_its_own_folders(spark, warehouse, orders):
+def test_retention_keeps_the_newest_and_deletes_only_its_own_folders(spark, warehouse, orders):
     def fact_size() -> int:
         return spark.table(f"{warehouse.mart}.sales_fact").count()
 

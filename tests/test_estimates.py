@@ -211,7 +211,8 @@ def test_every_series_gets_a_forecast_with_its_own_trend(spark):
     long_gone = line(-1, order_date=date(2010, 1, 1), product_name="Gone")
     found = forecast_sales(lines_frame(spark, *history, long_gone), months_ahead=3)
     expected = {"Falling": (40, 20, 0), "Gone": (0, 0, 0), "Rising": (980, 1000, 1020)}
-    assert rows_of(found.where("level != 'segment'"), "label", "months_ahead", "forecast_sales") == [
+    products = found.where("level = 'product_name'")
+    assert rows_of(products, "label", "months_ahead", "forecast_sales") == [
         (label, ahead, pytest.approx(sales, abs=10))
         for label, coming in expected.items()
         for ahead, sales in enumerate(coming, 1)
@@ -226,8 +227,9 @@ def test_return_risk_learns_from_a_rare_value(spark):
         for mode in ("Mode 1", "Rare", "Unseen")
     ]
     returned = [*range(0, 2000, 23), *range(2000, 2025)]
-    returns = frame(spark, "return_sheet", ({"order_id": f"O-{n}", "returned": "Yes"} for n in returned))
-    scored = score_later_orders(lines_frame(spark, *earlier, *later), returns, estimates.RISK_CUTOFF)
+    reports = ({"order_id": f"O-{n}", "returned": "Yes"} for n in returned)
+    lines, returns = lines_frame(spark, *earlier, *later), frame(spark, "return_sheet", reports)
+    scored = score_later_orders(lines, returns, estimates.RISK_CUTOFF)
     risk = dict(rows_of(scored, "order_id", "risk"))
     assert risk["Rare"] > 0.5 > 0.2 > max(risk["Mode 1"], risk["Unseen"])
 

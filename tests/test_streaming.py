@@ -156,7 +156,7 @@ def test_a_backlog_of_rows_is_loaded_in_steps_and_in_arrival_order(spark, awkwar
     assert_matches_sql(orders.read(), load_queries.STAGING_AFTER_INSERT_SQL, awkward_dir)
 
 
-def test_a_backlog_of_workbooks_is_loaded_in_steps_and_by_name(warehouse, orders, tmp_path, schedule):
+def test_a_backlog_of_workbooks_is_loaded_in_steps_by_name(warehouse, orders, tmp_path, schedule):
     inbox = tmp_path / "inbox"
     for number in (10, 9, 2):
         land_workbook(inbox, f"{number} [new].xlsx", line(0), line(number))
