@@ -91,7 +91,7 @@ def scan_sheet(folder: str, sheet: str, layout: Layout, skipped: RefreshTable) -
 
 def scan_csv(folder: str, layout: Layout, skipped: RefreshTable) -> DataFrame:
     """``scan_sheet`` for a folder's CSV files. Malformed records are flagged."""
-    return _scan(materialize(csv_blocks(skipped.spark, folder, CSV_FILES)), layout, skipped)
+    return _scan(csv_blocks(skipped.spark, folder, CSV_FILES), layout, skipped)
 
 
 def load_sheet(table: StagingTable, folder: str, sheet: str, key_tag: str = KEY_TAG) -> int:

@@ -96,7 +96,7 @@ class Star:
         """
         spark, fact = self.warehouse.spark, self.table(FACT_TABLE)
         keys_used = sum(load.summary.load_rows for load in fact.loads())
-        with scratch_scope(spark), steady_splits(spark):
+        with scratch_scope(spark), steady_splits(staged.rows.sparkSession):
             lines = fresh = staged.rows if staged.is_scan else materialize(staged.rows)
             if keys_used:
                 fresh = materialize(absent_rows(lines, fact.near(lines, "row_id"), "row_id"))

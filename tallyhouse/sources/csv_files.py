@@ -74,12 +74,13 @@ def csv_blocks(
     )
     # Each file also gets a block without records, so that none goes unseen.
     described = materialize(files.select(*FILE_COLUMNS).join(headers, "path", "left"))
+    problem = F.when(F.col("headers").isNull(), UNREADABLE)
     return (
-        lookup(blocks, described, ["path"], "inner", keys_from=pieces)
-        .unionByName(described, allowMissingColumns=True)
+        lookup(blocks, described.dropna(subset="headers"), ["path"], "inner", keys_from=pieces)
+        .unionByName(described.withColumn("problem", problem), allowMissingColumns=True)
         .selectExpr(
             *FILE_COLUMNS,
-            f"IF(headers IS NULL, '{UNREADABLE}', NULL) AS problem",
+            "problem",
             "headers",
             f"""transform(records, each -> struct(
                 each.row_no AS row_no,

@@ -78,10 +78,11 @@ def row_slices(batch: DataFrame, position: str, most_rows: int) -> Iterator[Data
     if count > 1:
         shares = [number / count for number in range(1, count)]
         (bounds,) = rows.agg(F.percentile_approx(place, shares, 100 * count)).first()
-    for bound in sorted(set(bounds)):
-        yield rows.where(place <= bound)
-        rows = rows.where(place.isNull() | (place > bound))
-    yield rows
+    later = rows
+    for bound in sorted(set(bounds or ())):
+        yield later.where(place <= bound)
+        later = rows.where(place.isNull() | (place > bound))
+    yield later
 
 
 def file_slices(batch: DataFrame, most_files: int) -> Iterator[DataFrame]:
