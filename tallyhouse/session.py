@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile longer methods, and converting a wide sheet would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every expression costs several trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
