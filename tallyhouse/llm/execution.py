@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -92,6 +93,6 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    location = f"{new_folder(spark)}/{package.name}.zip"
+    location = f"{new_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
     spark.sparkContext.addPyFile(write_file(spark, location, content.getvalue()))
     _contexts_with_library.add(spark.sparkContext)

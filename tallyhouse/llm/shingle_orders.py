@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.arrays import sorted_distinct
 from tallyhouse.llm.execution import Columns, map_partitions, map_slices, slices
 from tallyhouse.llm.words import LOWER_CASED, Words
+from tallyhouse.session import shuffle_partitions
 
 BITMAP_WORDS = 8
 # A prefix is one shingle longer for so many in the set, and must then share one more.
 SHINGLES_PER_EXTRA = 256
 
 _BITMAP_BITS = 64 * BITMAP_WORDS
-_SHARD_COUNTERS = 2**16
+# A shard has enough counters to show their background level, and few enough for 16-bit places.
+_LEAST_SHARD, _MOST_SHARD = 2**9, 2**16
 _TIE_BITS = np.uint64(58)
 _PROFILE = (
     "doc_id bigint, size bigint, set_digest binary, originality float, bitmap array<bigint>, "
@@ -62,11 +64,17 @@ def profile_documents(texts: DataFrame, shingling: Shingling) -> DataFrame:
 
 def _commonness(texts: DataFrame, shingling: Shingling) -> np.ndarray:
     """A class from 0 to 31 for each counter."""
+    per_task = shingling.counters // shuffle_partitions(texts.sparkSession)
+    shard_size = min(max(per_task, _LEAST_SHARD), _MOST_SHARD)
     counts = map_partitions(
-        texts.select("text"), partial(_count, shingling), "shard int, cells binary, counts binary"
+        texts.select("text"),
+        partial(_count, shingling, shard_size),
+        "shard int, cells binary, counts binary",
     )
-    classes = np.zeros((ceil(shingling.counters / _SHARD_COUNTERS), _SHARD_COUNTERS), np.uint8)
-    graded = map_partitions(counts.repartition("shard"), _grade, "shard int, classes binary")
+    graded = map_partitions(
+        counts.repartition("shard"), partial(_grade, shard_size), "shard int, classes binary"
+    )
+    classes = np.zeros((ceil(shingling.counters / shard_size), shard_size), np.uint8)
     for shard, content in graded.collect():
         classes[shard] = np.frombuffer(content, np.uint8)
     return classes.ravel()
@@ -77,13 +85,15 @@ def _counter_of(hashes: np.ndarray, shingling: Shingling) -> np.ndarray:
     return ((hashes >> half) * np.uint64(shingling.counters) >> half).view(np.int64)
 
 
-def _count(shingling: Shingling, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count(
+    shingling: Shingling, shard_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     counts = np.zeros(shingling.counters, np.uint32)
     for batch in slices(batches):
         hashes, _ = Words.split(batch["text"], LOWER_CASED).shingle_hashes(shingling.words)
         np.add.at(counts, _counter_of(hashes, shingling), np.uint32(1))
-    for shard, start in enumerate(range(0, len(counts), _SHARD_COUNTERS)):
-        cells = np.flatnonzero(counts[start : start + _SHARD_COUNTERS] > 0)
+    for shard, start in enumerate(range(0, len(counts), shard_size)):
+        cells = np.flatnonzero(counts[start : start + shard_size] > 0)
         if len(cells):
             yield {
                 "shard": [shard],
@@ -92,9 +102,9 @@ def _count(shingling: Shingling, batches: Iterator[pa.RecordBatch]) -> Iterator[
             }
 
 
-def _grade(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _grade(shard_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Add the tasks' counts up, and class them by how far they stand out from the background."""
-    totals = defaultdict(lambda: np.zeros(_SHARD_COUNTERS, np.int64))
+    totals = defaultdict(lambda: np.zeros(shard_size, np.int64))
     for batch in slices(batches):
         for row in batch.to_pylist():
             cells = np.frombuffer(row["cells"], np.uint16)
