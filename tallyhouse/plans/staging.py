@@ -14,6 +14,7 @@ from tallyhouse.layout import KEY_TAG, Layout, LayoutError
 from tallyhouse.operators.keyed import absent_rows
 from tallyhouse.reports.quality import row_counts
 from tallyhouse.schemas import STAGING_KEYS, STAGING_LAYOUTS
+from tallyhouse.session import run_together
 from tallyhouse.sources.keyed_tables import LOADED_IN, STORED_IN, KeyedTable, Load, Snapshot
 from tallyhouse.sources.releases import Release
 from tallyhouse.sources.tables import NO_LOAD, LoadTable, Table
@@ -116,8 +117,10 @@ class StagingTable(Table):
         adopted = hadoop_path(self.spark, location)[1].toString()
         release = replace(current.successor(), adopted=adopted)
         key = next((field.name for field in layout if field.comment), layout.names[0])
-        self.part(release).add_adopted(layout, key)
-        release.define(self, self.part(release))
+        part = self.part(release)
+        run_together(
+            self.spark, lambda: part.add_adopted(layout, key), lambda: release.define(self, part)
+        )
         release.publish(NO_LOAD)
 
     def append(self, rows: DataFrame) -> None:
