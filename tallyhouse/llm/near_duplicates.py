@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import owners, sorted_distinct
-from tallyhouse.llm.corpus import texts_of
+from tallyhouse.llm.corpus import id_filter, texts_of
 from tallyhouse.llm.execution import Columns, map_slices, stored_result
 from tallyhouse.llm.shingle_orders import (
     BITMAP_WORDS,
@@ -66,7 +66,7 @@ def find_near_duplicates(
     sets = materialize(
         profiles.where("size > 0").groupBy("set_digest").agg(F.min("doc_id").alias("set_id"))
     )
-    members = _bucket_members(profiles.join(sets.selectExpr("set_id doc_id"), "doc_id", "semi"))
+    members = _bucket_members(profiles)
 
     verified = partial(_verified, profiles=profiles, texts=texts, shingling=shingling)
     spokes = verified(_hub_candidates(members, profiles, shingling.threshold))
@@ -84,8 +84,11 @@ def find_near_duplicates(
 
 @stored_result
 def _bucket_members(profiles: DataFrame) -> DataFrame:
-    """Each prefix ``token`` that several documents have, with its ``place`` and its ``hub``."""
-    postings = profiles.select("doc_id", "originality", F.posexplode("prefix").alias("place", "token"))
+    """Each prefix ``token`` that several distinct sets have, with its ``place`` and its ``hub``."""
+    shared = (F.first(name).alias(name) for name in ("originality", "prefix"))
+    sets = profiles.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), *shared)
+    tokens = F.posexplode("prefix").alias("place", "token")
+    postings = materialize(sets.drop("set_digest")).select("doc_id", "originality", tokens)
     buckets = materialize(
         postings.groupBy("token")
         .agg(F.count("*").alias("members"), F.min(F.struct("originality", "doc_id")).alias("hub"))
@@ -195,7 +198,7 @@ def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Give each pair both documents' columns. The whole table is shuffled once at most."""
     pairs = materialize(pairs)
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    table = materialize(table.join(involved, "doc_id", "semi"))
+    table = materialize(table.join(id_filter(involved), "doc_id", "semi"))
     with_a = lookup(pairs, _side(table, "a"), ["a"], "inner")
     return lookup(with_a, _side(table, "b"), ["b"], "inner", keys_from=pairs)
 
