@@ -28,6 +28,7 @@ Columns = Mapping[str, Any]
 SLICE_BYTES = 2**20
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_library: WeakSet = WeakSet()
 
 
@@ -72,14 +73,18 @@ def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     Each step's shuffle files go as soon as the step is written, instead of at some later garbage
     collection, so a job needs the disk of its largest step and not that of all steps together.
-    The job's first argument must be a DataFrame.
+    Python tasks get their rows in small batches. The job's first argument must be a DataFrame.
     """
 
     @functools.wraps(job)
     def run(rows: DataFrame, /, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         result_path = scratch_path(spark)
-        with scratch_scope(spark), setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        with (
+            scratch_scope(spark),
+            setting(spark, _FREE_SHUFFLE_FILES, "true"),
+            setting(spark, _ARROW_BATCH_BYTES, str(4 * SLICE_BYTES)),
+        ):
             return materialize(job(rows, *args, **kwargs), result_path)
 
     return run
