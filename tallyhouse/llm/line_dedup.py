@@ -177,8 +177,9 @@ def _seen_lines(texts: DataFrame, index: LineIndex, batch: int, min_chars: int)
 
 def _without_lines(texts: DataFrame, seen: DataFrame) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    # The lists grow with the corpus, and are ten times the size that their files make Spark expect.
     return (
-        texts.join(seen, "doc_id", "left")
+        texts.join(seen.hint("merge"), "doc_id", "left")
         .withColumns({"lines": F.split("text", "\n"), "dropped": F.coalesce("dropped", F.array())})
         .select(
             "doc_id",
