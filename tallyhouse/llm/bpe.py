@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import struct
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import binary_column, flat_bytes
 from tallyhouse.llm.corpus import texts_of
-from tallyhouse.llm.execution import Columns, map_slices
+from tallyhouse.llm.execution import Columns, cached_for_step, map_slices
 from tallyhouse.llm.pieces import ID_TYPE, PieceEncoder, broadcast_tokenizer, load_tokenizer
 from tallyhouse.llm.transducers import MergeTransducer, TextDecoder
 
@@ -100,7 +100,7 @@ def _check_supported(settings: dict, word_end: str) -> None:
 
 
 # A Python worker serves many tasks, and keeps its codec with what that has remembered.
-_codec = lru_cache(maxsize=1)(_Codec)
+_codec = cached_for_step(_Codec)
 
 
 def _encode(definition: Broadcast, decode: bool, batch: pa.RecordBatch) -> Columns:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import io
 import uuid
 import zipfile
@@ -30,6 +31,8 @@ SLICE_BYTES = 2**20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_library: WeakSet = WeakSet()
+_cache_clearers: list[Callable[[], None]] = []
+_current_step: uuid.UUID | None = None
 
 
 def map_slices(
@@ -46,15 +49,27 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library that yields plain columns by name."""
     _ship_library(rows.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema, step = to_arrow_schema(StructType.fromDDL(schema)), uuid.uuid4()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _enter_step(step)
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def cached_for_step(build: Callable) -> Callable:
+    """Let a Python worker keep ``build``'s latest result for the tasks of one ``map_partitions``.
+
+    Spark reuses its workers, so a plain cache would take memory from every later job as well.
+    """
+    cached = functools.lru_cache(maxsize=1)(build)
+    _cache_clearers.append(cached.cache_clear)
+    return cached
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice exceeds ``size`` bytes by its last row at most."""
     for batch in filter(len, batches):
@@ -90,6 +105,22 @@ def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def _enter_step(step: uuid.UUID) -> None:
+    """Drop what this worker has cached, unless its last task belonged to the same step."""
+    global _current_step
+    if step != _current_step and _cache_clearers:
+        for clear in _cache_clearers:
+            clear()
+        gc.collect()
+    _current_step = step
+
+
+def _return_free_memory() -> None:
+    """An idle worker would else hold its peak. The system's allocator is the one NumPy uses."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import the library even where it is not installed."""
     if spark.sparkContext in _contexts_with_library:

@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import re
 import string
+from array import array
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,8 +25,8 @@ from tallyhouse.llm.arrays import binary_column, flat_bytes
 # Token ids are passed around and returned as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MOST_REMEMBERED = 600_000
-_LONGEST_REMEMBERED = 40
+# A usual piece takes three times as much, so most hash slots stay free.
+_BYTES_PER_SLOT = 16
 _PROBE_PIECES = ("It's", "  Three", "\n\n12,5", " café.", "\tend", ".", "\nx", ",y", " \n")
 
 
@@ -65,37 +68,69 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
+class _ByteStrings:
+    """A growing list of byte strings, without a Python object for any. The first one is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds) * self._bounds.itemsize
+
+    def extend(self, strings: list[bytes]) -> None:
+        self._bounds[-1:] = array("q", accumulate(map(len, strings), initial=len(self._data)))
+        self._data += b"".join(strings)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(numbers)
+
+
 class PieceEncoder:
     """Encodes texts with ``encode_pieces``, which gives each UTF-8 piece's packed ids.
 
-    Short pieces are remembered, up to a fixed number; the memory then starts afresh.
+    Pieces are remembered until they and their ids fill ``memory_bytes``; the memory then starts
+    afresh. A hash slot names the newest of its pieces, so the others are simply encoded again.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]]) -> None:
-        self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
+    def __init__(
+        self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]], memory_bytes: int = 2**25
+    ) -> None:
+        self._encode_pieces, self._memory_bytes = encode_pieces, memory_bytes
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds among them."""
+        if self._pieces.nbytes + self._ids.nbytes > self._memory_bytes:
+            self._forget()
         data, text_bounds = flat_bytes(texts)
         piece_bounds = _piece_bounds(data, text_bounds)
         pieces = binary_column(data, piece_bounds).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._look_up(distinct), pa.large_binary()).take(pieces.indices)
-        ids, id_bounds = flat_bytes(packed)
+        entries = self._remember(pieces.dictionary)
+        ids, id_bounds = flat_bytes(self._ids.take(entries).take(pieces.indices))
         first_pieces = np.searchsorted(piece_bounds, text_bounds)
         return ids.view(ID_TYPE), id_bounds[first_pieces] // ID_TYPE.itemsize
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MOST_REMEMBERED:
-            self._known.clear()
-        packed = list(map(self._known.get, pieces))
-        new = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(new, self._encode_pieces([pieces[each] for each in new])):
-            packed[number] = ids
-            if len(pieces[number]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[number]] = ids
-        return packed
+    def _forget(self) -> None:
+        self._pieces, self._ids = _ByteStrings(), _ByteStrings()
+        self._entry_in_slot = np.zeros(self._memory_bytes // _BYTES_PER_SLOT + 1, np.int32)
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Where each piece stands in the memory, once the unknown ones are encoded and added."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, pieces), np.int64, len(pieces)) % len(self._entry_in_slot)
+        entries = self._entry_in_slot[slots]
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(entries), distinct))
+        new_pieces = pieces[new].tolist()
+        entries[new] = len(self._pieces) + np.arange(len(new))
+        self._ids.extend(list(self._encode_pieces(new_pieces)))
+        self._pieces.extend(new_pieces)
+        self._entry_in_slot[slots[new]] = entries[new]
+        return entries
 
 
 def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

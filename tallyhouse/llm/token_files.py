@@ -9,7 +9,7 @@ unless a single document needs more, and can be decoded without any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -21,7 +21,7 @@ from tokenizers.decoders import ByteLevel
 
 from tallyhouse.llm.arrays import binary_column, bounds_of
 from tallyhouse.llm.corpus import constant_array, texts_of
-from tallyhouse.llm.execution import Columns, map_partitions, slices
+from tallyhouse.llm.execution import Columns, cached_for_step, map_partitions, slices
 from tallyhouse.llm.pieces import ID_TYPE, PieceEncoder, broadcast_tokenizer, load_tokenizer
 from tallyhouse.llm.range_coder import MOST_BLOCK_IDS, decode_block, encode_block
 
@@ -75,7 +75,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_partitions(placed, _unpack, "doc_id bigint, start bigint, ids binary")
 
 
-@lru_cache(maxsize=1)
+@cached_for_step
 def _encoder(definition: str) -> PieceEncoder:
     """A Python worker serves many tasks, and keeps its encoder with what that has remembered."""
     tokenizer = load_tokenizer(definition)
