@@ -30,6 +30,9 @@ SLICE_BYTES = 2**20
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Each thread of a vectored read keeps a whole column chunk off the heap, and texts make large ones.
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+
 _contexts_with_library: WeakSet = WeakSet()
 _cache_clearers: list[Callable[[], None]] = []
 _current_step: uuid.UUID | None = None
@@ -99,6 +102,7 @@ def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             scratch_scope(spark),
             setting(spark, _FREE_SHUFFLE_FILES, "true"),
             setting(spark, _ARROW_BATCH_BYTES, str(4 * SLICE_BYTES)),
+            setting(spark, _VECTORED_READS, spark.conf.get(_VECTORED_READS, "false")),
         ):
             return materialize(job(rows, *args, **kwargs), result_path)
 
