@@ -23,6 +23,7 @@ from tallyhouse.scratch import materialize
 
 # Digits, small letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_STRETCH_WORDS = 128
 
 
 @stored_result
@@ -59,7 +60,7 @@ def find_contamination(
     windows = materialize(_item_windows(items, window_words, shingle_words))
     (widths,) = windows.agg(F.collect_set("width")).first()
     wanted = windows.select(F.explode("shingles").alias("shingle"))
-    wanted = wanted.select(F.xxhash64("shingle").alias("hash"), F.lit(True).alias("wanted"))
+    wanted = wanted.selectExpr("xxhash64(split(shingle, ' ')) AS hash", "true AS wanted")
 
     # A document's first row stays in any case, to carry its number of words.
     shingles = _document_shingles(texts_of(docs), widths or [shingle_words])
@@ -121,23 +122,40 @@ def _item_windows(items: DataFrame, window_words: int, shingle_words: int) -> Da
 
 
 def _document_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for each word and width, and one for a text without words."""
-    shingles = F.concat(*(_runs(F.col("words"), F.lit(width)) for width in widths))
+    """A row for each word and width, and for each width if a text has no words.
+
+    ``hash`` is taken over the words where they lie, and equals that of their array. So generated
+    code spells a ``shingle`` out only for the few rows that pass a broadcast join on the hash.
+    """
+    whole = "at + width <= size(stretch)"
+    words = ", ".join(f"IF(width > {n}, get(stretch, at + {n}), NULL)" for n in range(max(widths)))
     return (
-        texts.select("doc_id", _words())
-        .select("doc_id", F.size("words").alias("n_words"), shingles.alias("shingles"))
-        .select("doc_id", "n_words", F.posexplode_outer("shingles").alias("number", "shingle"))
+        _stretches(texts, overlap=max(widths) - 1)
+        .selectExpr("*", "posexplode_outer(stretch) AS (at, word)")
+        .where(f"at IS NULL OR at < {_STRETCH_WORDS}")
+        .withColumn("width", F.explode(F.lit(list(widths))))
         .selectExpr(
             "doc_id",
             "bigint(n_words) AS n_words",
-            "try_mod(number, n_words) AS place",
-            "coalesce(number, 0) = 0 AS is_first",
-            "shingle",
-            "xxhash64(shingle) AS hash",
+            f"number * {_STRETCH_WORDS} + at AS place",
+            f"number = 0 AND coalesce(at, 0) = 0 AND width = {widths[0]} AS is_first",
+            f"IF({whole}, concat_ws(' ', slice(stretch, at + 1, width)), NULL) AS shingle",
+            f"IF({whole}, xxhash64({words}), NULL) AS hash",
         )
     )
 
 
+def _stretches(texts: DataFrame, overlap: int) -> DataFrame:
+    """Each text's words in numbered stretches, so that no word's row carries a whole long text."""
+    starts = f"sequence(1, greatest(size(words), 1), {_STRETCH_WORDS})"
+    stretches = f"transform({starts}, start -> slice(words, start, {_STRETCH_WORDS + overlap}))"
+    return (
+        texts.select("doc_id", _words())
+        .selectExpr("doc_id", "size(words) AS n_words", f"{stretches} AS stretches")
+        .selectExpr("doc_id", "n_words", "posexplode_outer(stretches) AS (number, stretch)")
+    )
+
+
 def _rarest_shingles(windows: DataFrame, found: DataFrame, containment: float) -> DataFrame:
     """Each distinct window's prefix, less the shingles that no document has."""
     needed = F.ceil(F.size("shingles") * F.lit(Decimal(str(containment))))

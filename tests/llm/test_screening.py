@@ -100,6 +100,16 @@ def test_windows_hit_only_where_they_stand_whole(spark, as_if_large, broadcast_b
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_passage_is_found_at_every_place_of_a_long_text(spark, broadcast_bytes):
+    items = benchmark(spark, [(1, "a b c d e f g h i j"), (2, "x y"), (3, "x y z")])
+    texts = [f"{'w ' * before}a b c d e f g h i j w x y" for before in range(300)]
+    found = find_contamination(documents(spark, texts), items, broadcast_bytes=broadcast_bytes)
+    assert rows_of(found) == [
+        (n, n + 13, [*range(n, n + 10), n + 11, n + 12], ["1", "2"]) for n in range(300)
+    ]
+
+
 def test_partial_containment_agrees_with_brute_force(spark):
     random = Random(4)
     texts, items = (
