@@ -34,7 +34,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
-# Linked documents share more than this many shingles of their lengthened prefixes.
+# Linked documents' lengthened prefixes hold more than this many of their shared shingles, or all.
 _EXTRA = f"least(a_size, b_size) div {SHINGLES_PER_EXTRA}"
 
 
@@ -134,7 +134,8 @@ def _other_candidates(
     """All pairs that pass the first order's filter and are not in the same star of spokes.
 
     In a bucket, the members of its largest star need not meet each other. So only the rest, the
-    loose members, form the rows of its tiles, and all members the columns.
+    loose members, form the rows of its tiles, and all members the columns. Which of two documents
+    is loose differs from bucket to bucket, so their tokens add up whichever way round they meet.
     """
     cards = profiles.join(spokes.toDF("doc_id", "star"), "doc_id", "left").select(
         "doc_id", "size", "bitmap", F.coalesce("star", "doc_id").alias("star")
@@ -167,14 +168,18 @@ def _other_candidates(
 
     # Only the first shared tokens are counted on, and at most ``_EXTRA`` come before any of them.
     most_shared = f"least(a_size - a_place, b_size - b_place) + {_EXTRA}"
+    # At a very low threshold, a link needs no more than ``_EXTRA`` shingles in all.
+    part, whole = threshold.as_integer_ratio()
+    too_few = f"least({_EXTRA}, ((a_size + b_size) * {part} - 1) div {whole + part})"
     return (
         tiles(members.where("loose"), "a", "row", "column")
         .join(tiles(members, "b", "column", "row"), ["token", "tile_row", "tile_column"])
         .where("a_star != b_star AND (a < b OR NOT b_loose)")
         .where(_within_bounds(threshold, most_shared))
-        .groupBy("a", "b", "a_size", "b_size")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", f"{too_few} AS too_few")
+        .groupBy("a", "b", "too_few")
         .count()
-        .where(f"count > {_EXTRA}")
+        .where("count > too_few")
         .select("a", "b")
     )
 

@@ -91,6 +91,30 @@ def test_no_link_is_lost_near_the_threshold(spark, width, threshold, settings):
     assert rows_of(found) == components_by_brute_force(texts, width, threshold)
 
 
+@pytest.mark.parametrize("width, threshold", [(3, 0.9), (5, 0.8)])
+def test_long_copies_right_at_the_threshold_join_their_groups(spark, width, threshold):
+    # The shortest copy is in only some of the buckets that the two longer texts share, so those
+    # buckets differ in their hubs and in their largest stars.
+    texts = []
+    for family, size in enumerate([400, 700, 1000, 2000] * 6):
+        words = [f"w{family}_{n}" for n in range(size + width - 1)]
+        copies = [words[: round(size * threshold**cuts) + width - 1] for cuts in (2, 1, 0)]
+        if family % 3 == 0:
+            copies.append(["edited", *words[1 : len(copies[1])]])
+        texts += map(" ".join, copies)
+    found = find_near_duplicates(documents(spark, texts), width, threshold)
+    assert rows_of(found) == components_by_brute_force(texts, width, threshold)
+
+
+def test_a_low_threshold_links_long_texts_by_a_few_shingles(spark):
+    texts = [
+        " ".join([shared, *(f"w{n}_{at}" for at in range(998))])
+        for n, shared in enumerate(["one two", "one two", "one"])
+    ]
+    found = find_near_duplicates(documents(spark, texts), 1, 0.001)
+    assert rows_of(found) == [(0, 1000, 0), (1, 1000, 0), (2, 999, 2)]
+
+
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
     base, verify, tried = prose(Random(2), 200), near_duplicates._verified, []
 
