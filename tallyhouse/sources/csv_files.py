@@ -35,11 +35,14 @@ _DIALECT = {
 
 
 class CsvTable(RefreshTable):
-    """A table of CSV files with headers. Any text reads back unchanged, but empty text as null."""
+    """A table of CSV files with headers. Any text reads back unchanged, but empty text as null.
+
+    Text may hold line breaks, so one task has to read a whole file. Files are therefore kept short.
+    """
 
     file_format = "csv"
     # With a detected line end, the reader would also rewrite the line ends inside quoted text.
-    options = {**_DIALECT, "multiLine": "true", "lineSep": "\n"}
+    options = {**_DIALECT, "multiLine": "true", "lineSep": "\n", "maxRecordsPerFile": "100000"}
 
 
 def csv_blocks(

@@ -11,7 +11,7 @@ from tallyhouse.scratch import materialize, new_folder, scratch_scope
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import CsvTable
 from tallyhouse.sources.tables import LoadTable, RefreshTable, UpsertTable
-from tests.comparison import files_of, in_order, rows_of
+from tests.comparison import files_of, in_order, largest_task_share, rows_of
 
 PAIRS = Layout.of({"id": "bigint", "value": "varchar(9)"}, optional=["value"])
 
@@ -87,6 +87,14 @@ def test_any_text_survives_a_csv_table(spark, warehouse):
     assert rows_of(table.read()) == in_order(data)
 
 
+def test_a_large_partition_is_cut_into_csv_files_that_tasks_can_share(spark, warehouse):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", "concat('a\\n', id) AS text")
+    table = warehouse.table(CsvTable, warehouse.staging, "texts")
+    table.replace(rows)
+    assert largest_task_share(table.read()) <= 0.4
+    assert table.read().count() == 250_000 and rows.subtract(table.read()).isEmpty()
+
+
 def test_scratch_files_are_shared_and_freed_with_their_scope(spark):
     lasting = files_of(materialize(spark.range(3)))
     with scratch_scope(spark):
