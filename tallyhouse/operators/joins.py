@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sketches import merge_lane
 from tallyhouse.functions.sql_text import identifier
-from tallyhouse.jvm import fits_broadcast
+from tallyhouse.jvm import broadcast_budget, fits_broadcast
+from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
 
 # Any key beyond these holds under a thousandth of the rows, and is joined without a salt.
 _MOST_SALTED_KEYS = 1000
 
+# What a broadcast row takes in memory, apart from its text: its entry, and a slot for each column.
+_ENTRY_BYTES, _SLOT_BYTES = 40, 8
+
+# With four bits for each key, a Bloom filter this full lets about 3 % of all other keys through.
+_KEYS_PER_WORD = 8
+
 
 def lookup(
     rows: DataFrame,
@@ -65,12 +72,54 @@ def stored_near(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataF
     """Rows of ``stored`` that include all those whose key is in ``batch``.
 
     Joining a small batch to a huge table would shuffle the table. If the batch's keys are within
-    the broadcast threshold, they filter the table where it is read instead.
+    the broadcast threshold, they filter the table where it is read instead. Beyond it, a Bloom
+    filter of them does, which lets a few other rows through as well.
     """
     keys = batch.select(*map(identifier, on))
-    if fits_broadcast(stored) or not fits_broadcast(keys):
+    if fits_broadcast(stored):
         return stored
-    return null_safe_join(stored, keys, on, "left_semi")
+    if fits_broadcast(keys):
+        return null_safe_join(stored, keys, on, "left_semi")
+    return _bloom_filtered(stored, keys)
+
+
+def overlap(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of an inner join, each without most of the rows that would find no partner."""
+    near = stored_near(stored, batch, on)
+    return near, stored_near(batch, near, on)
+
+
+def fits_memory(table: DataFrame) -> bool:
+    """Whether a table of flat columns can be broadcast, to save shuffling a much larger one.
+
+    The session's threshold has to allow for wrong estimates, so beyond it the table is measured.
+    """
+    if fits_broadcast(table):
+        return True
+    if not (budget := broadcast_budget(table.sparkSession)):
+        return False
+    texts = (identifier(name) for name, sql_type in table.dtypes if sql_type == "string")
+    fixed = f"count(*) * {_ENTRY_BYTES + _SLOT_BYTES * len(table.columns)}"
+    sizes = table.selectExpr(fixed, *(f"sum(octet_length({n}) + {_SLOT_BYTES})" for n in texts))
+    return sum(size or 0 for size in sizes.first()) <= budget
+
+
+def broadcast_if_fits(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_memory(table) else table
+
+
+def _bloom_filtered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows that may have one of the keys. A filter that has reached the budget lets more pass."""
+    most_words = broadcast_budget(rows.sparkSession) // (_ENTRY_BYTES + 2 * _SLOT_BYTES)
+    # Equal values of different types have different hashes.
+    if not most_words or not set(keys.dtypes) <= set(rows.dtypes):
+        return rows
+    key_hash, words = _key_hash(keys.columns), min(keys.count() // _KEYS_PER_WORD + 1, most_words)
+    word = f"shiftrightunsigned({key_hash}, 24) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(4))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(materialize(bloom)), all_set, "left_semi")
 
 
 def _key_hash(on: Sequence[str]) -> str:

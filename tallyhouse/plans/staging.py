@@ -132,15 +132,21 @@ class StagingTable(Table):
         part.add(part.write_load(rows, layout.key(), part.next_load_id()))
 
     def prepare(
-        self, rows: DataFrame, layout: Layout, key: str, keys_from: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        key: str,
+        keys_from: DataFrame | None = None,
+        unique: bool = False,
     ) -> PendingLoad:
         """Write the first row of each new key. ``rows`` meet the layout and carry their origin.
 
-        ``keys_from`` may give their keys, and more, in a form that is cheaper to read.
+        ``keys_from`` may give their keys, and more, in a form that is cheaper to read. Rows whose
+        keys are known to be ``unique`` are not searched for repeats.
         """
         part, origin = self.part(), [name for name in ORIGIN.names if name in rows.columns]
         stored = part.near(rows if keys_from is None else keys_from, key)
-        new_rows = absent_rows(rows, stored, key, origin)
+        new_rows = absent_rows(rows, stored, key, () if unique else origin)
         load = part.write_load(new_rows, key, part.next_load_id())
         written = self.spark.read.schema(new_rows.schema).parquet(load.folder)
         return PendingLoad(layout, load, written)

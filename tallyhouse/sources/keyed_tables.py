@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.sql_text import identifier
 from tallyhouse.layout import Layout
+from tallyhouse.operators.joins import broadcast_if_fits
 from tallyhouse.sources.tables import FIRST_LOAD, NO_LOAD, LoadTable
 
 # The load that brought a row, and the one that holds it. They differ once loads were compacted.
@@ -134,7 +135,8 @@ class KeyedTable(LoadTable):
         rows, replaced = reduce(DataFrame.unionByName, parts, nothing), self.replaced_rows()
         if replaced is None:
             return rows
-        return rows.join(replaced, replaced.columns, "anti").select(*map(identifier, rows.columns))
+        current = rows.join(broadcast_if_fits(replaced), replaced.columns, "anti")
+        return current.select(*map(identifier, rows.columns))
 
     def replaced_rows(self) -> DataFrame | None:
         if not self.replaced.exists() or not (folders := self.replaced.partitions().values()):

@@ -67,6 +67,13 @@ def orders(warehouse) -> StagingTable:
     return create_staging_tables(warehouse, ["orders"])[0]
 
 
+@pytest.fixture
+def beyond_threshold(spark) -> Iterator[None]:
+    """Put every table beyond the session's broadcast threshold, without turning broadcasts off."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small input take the paths of large input: no broadcasts, and many partitions."""

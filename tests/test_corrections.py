@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -13,8 +14,8 @@ from tallyhouse.plans.publishing import publish_reports, refresh_monthly_sales
 from tallyhouse.plans.retention import retire_old_releases
 from tallyhouse.plans.row_loads import load_rows, merge_rows
 from tallyhouse.plans.star import Star, run_star_job
-from tallyhouse.sources.tables import LoadTable
-from tests.comparison import files_of, rows_of
+from tallyhouse.sources.tables import LoadTable, Table
+from tests.comparison import files_of, plan_of, rows_of
 from tests.samples import batch_frame, line, lines_frame
 from tests.stops import Stopped, after_each_catalog_change, stop_at
 
@@ -60,6 +61,19 @@ def test_a_merge_shows_all_old_or_all_new_rows_after_every_statement(spark, orde
     assert orders.part().row_count() == 8
 
 
+def test_a_large_merge_writes_new_rows_where_they_lie(spark, orders, history, beyond_threshold):
+    repeats = [line(1, sales=4), line(1, sales=5), line(1, city=None), line(9), line(9, sales=7)]
+    batch = batch_frame(spark, *repeats, line(2), line(3, sales=6), line(8), line(None))
+    with patch.object(Table, "write", autospec=True, side_effect=Table.write) as write:
+        merge_rows(orders, batch, "arrival_id")
+    assert seen(orders) == [(1, 5), (2, 100), (3, 6), (4, 100), (5, 100), (8, 100), (9, 7)]
+    assert [load.summary.load_rows for load in orders.part().loads()] == [5, 2, 2]
+
+    written = (call.args for call in write.call_args_list)
+    new_rows = next(rows for table, rows in written if table.name == "orders_releases")
+    assert "Sort" not in plan_of(new_rows)
+
+
 def test_a_load_that_adds_nothing_leaves_no_partition(spark, orders):
     for _ in range(2):
         load_rows(orders, batch_frame(spark, line(1), line(2, city=None)), "arrival_id")

@@ -64,6 +64,18 @@ def test_a_small_batch_filters_a_huge_table_without_shuffling_it(spark):
     assert rows_of(absent_rows(batch, stored, "id")) == [(5_000_000,), (5_000_001,)]
 
 
+@pytest.mark.parametrize("key", ["id * id * id - 5000", "concat('K-', nullif(id, 0))"])
+def test_a_large_batch_thins_a_table_out_and_loses_no_match(spark, beyond_threshold, key):
+    stored, batch = (spark.range(0, 50_000, step).selectExpr(f"{key} AS key") for step in (1, 10))
+    near = stored_near(stored, batch, ["key"])
+    assert batch.subtract(near).isEmpty() and near.count() < 7_500
+
+
+def test_a_large_batch_with_narrower_keys_loses_no_match(spark, beyond_threshold):
+    stored, batch = spark.range(5_000), spark.range(500).selectExpr("int(id) AS id")
+    assert stored_near(stored, batch, ["id"]).where("id < 500").count() == 500
+
+
 def test_packed_keys_are_matched_exactly(spark, as_if_large):
     random, ends = Random(8), [-(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1]
     sent = [*range(-200, 200), *ends]
