@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
+from tallyhouse.jvm import fits_broadcast
 from tallyhouse.layout import Layout
-from tallyhouse.operators.joins import lookup, null_safe_join, stored_near
+from tallyhouse.operators.joins import fits_memory, lookup, null_safe_join, stored_near
 from tallyhouse.operators.numbering import FIRST_KEY, number_rows
 
 
@@ -27,10 +28,22 @@ class Dimension:
     def table_name(self) -> str:
         return f"{self.name}_dim"
 
+    @property
+    def hash_name(self) -> str:
+        return f"_{self.name}_hash"
+
     @property
     def layout(self) -> Layout:
         return Layout.of({self.key: "bigint"}) + self.attributes
 
+    def hashed(self, rows: DataFrame) -> DataFrame:
+        """Rows with one ``hash_name`` column in place of the attributes."""
+        names = self.attributes.names
+        return rows.withColumn(self.hash_name, F.xxhash64(*names)).drop(*names)
+
+    def hashes_differ(self, members: DataFrame) -> bool:
+        return self.hashed(members).groupBy(self.hash_name).count().where("count > 1").isEmpty()
+
     def members(self, lines: DataFrame) -> DataFrame:
         """The distinct tuples among staged lines. Text compares exactly, and null equals null."""
         return with_attributes(lines).select(*self.attributes.names).distinct()
@@ -189,12 +202,25 @@ def with_dimension_keys(
 ) -> DataFrame:
     """Replace the attributes of each given dimension by the key of the line's member.
 
+    ``members`` must include those of all lines. A large dimension is then joined by a hash instead
+    of its text, which is exact once no two members are found to share one.
+
     ``counts`` are the lines' ``counted_members``, which save a search for hot members.
     """
-    keyed = attributed = with_attributes(lines)
+    attributed, joins = with_attributes(lines), []
     for each in sorted(members, key=_JOIN_ORDER.index):
-        names, counted = each.attributes.names, counts[each] if counts else None
-        keyed = lookup(keyed, members[each], names, "left", attributed, counted).drop(*names)
+        table, names, counted = members[each], each.attributes.names, (counts or {}).get(each)
+        if not fits_broadcast(table) and each.hashes_differ(table):
+            attributed, table, names = each.hashed(attributed), each.hashed(table), [each.hash_name]
+            counted = None if counted is None else each.hashed(counted)
+        joins.append((table, names, counted))
+
+    keyed = attributed
+    for table, names, counted in joins:
+        if fits_memory(table):
+            keyed = null_safe_join(keyed, F.broadcast(table), names, "left").drop(*names)
+        else:
+            keyed = lookup(keyed, table, names, "left", attributed, counted).drop(*names)
     return keyed
 
 

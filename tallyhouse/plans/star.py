@@ -20,7 +20,7 @@ from tallyhouse.operators.dimensions import (
     fact_rows,
     misfit_lines,
 )
-from tallyhouse.operators.joins import stored_near
+from tallyhouse.operators.joins import broadcast_if_fits, overlap, stored_near
 from tallyhouse.operators.keyed import absent_rows
 from tallyhouse.operators.numbering import FIRST_KEY, SplitCounts, steady_splits
 from tallyhouse.plans.audit import Job, Run, logged_run
@@ -131,12 +131,25 @@ class Star:
         rows = self.table(FACT_TABLE).snapshot(after=staging_load).rows
         return rows.withColumns({f"new_{each.name}": is_new(each) for each in DIMENSIONS})
 
+    def fact_with_old_keys(self, earlier: Snapshot) -> DataFrame:
+        """The fact, with each line's ``old_sales_id`` in a snapshot that it was updated from.
+
+        The loads up to that snapshot hold its very rows, so only later loads are joined to it.
+        """
+        fact, old_key = self.table(FACT_TABLE), "sales_id AS old_sales_id"
+        shared = [load for load in fact.loads() if load.load_id <= earlier.last_load]
+        kept = fact.stamped_rows(shared).selectExpr(*FACT.names, old_key)
+        written = fact.snapshot(after=earlier.last_load).rows
+        old_keys = stored_near(earlier.rows.selectExpr("row_id", old_key), written, ["row_id"])
+        return kept.unionByName(written.join(broadcast_if_fits(old_keys), "row_id", "left"))
+
     def _withdraw(self, lines: DataFrame) -> DataFrame:
         """Take the lines' stored versions out; return those that had one, with its ``sales_id``."""
         fact, rejects = self.table(FACT_TABLE), self.table(REJECTS_TABLE)
         rejects.mark_replaced(rejects.near(lines, "row_id").join(lines, "row_id", "semi"), "row_id")
         stored = fact.near(lines, "row_id").select("row_id", "sales_id", STORED_IN)
-        known = materialize(lines.join(stored_near(stored, lines, ["row_id"]), "row_id"))
+        stored, resent = overlap(stored, lines, ["row_id"])
+        known = materialize(resent.join(stored, "row_id"))
         fact.mark_replaced(known, "row_id")
         return known.drop(STORED_IN)
 

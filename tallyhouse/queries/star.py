@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.dimensions import (
@@ -19,7 +21,7 @@ from tallyhouse.plans import daily
 from tallyhouse.plans.publishing import refresh_monthly_sales
 from tallyhouse.plans.row_loads import load_rows
 from tallyhouse.plans.staging import staging_table
-from tallyhouse.plans.star import Star, refresh_dimension, run_star_job, update_star
+from tallyhouse.plans.star import FACT_TABLE, Star, refresh_dimension, run_star_job, update_star
 from tallyhouse.queries.common import (
     MONTH_SQL,
     SHEET_ROWS_SQL,
@@ -181,14 +183,16 @@ FROM keyed WHERE NOT replaced AND {_FITS_SQL}"""
 def propagate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The described fact after the delivered corrections reached it, with each line's old key."""
     warehouse = staged_warehouse(spark, data_dir)
-    before = run_star_job(warehouse).read().fact.selectExpr("row_id", "sales_id AS old_sales_id")
+    before = run_star_job(warehouse).table(FACT_TABLE).snapshot()
     refresh_monthly_sales(warehouse)
     daily.propagate_corrections(warehouse, order_batch(spark, data_dir), "arrival_id")
-    after = mart.described_fact(Star.current(warehouse).read()).withColumnsRenamed(
+    star = Star.current(warehouse)
+    tables = replace(star.read(), fact=star.fact_with_old_keys(before))
+    after = mart.described_fact(tables).withColumnsRenamed(
         {"shipping_mode": "ship_mode", "sub_category": "subcategory"}
     )
-    columns = ["row_id", "sales_id", "old_sales_id", *after.drop("row_id", "sales_id").columns]
-    return after.join(before, "row_id", "left").select(*columns)
+    keys = ["row_id", "sales_id", "old_sales_id"]
+    return after.select(*keys, *after.drop(*keys).columns)
 
 
 STAR_RECONCILIATION_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, total, totals
 from tallyhouse.operators.dimensions import GEO, PRODUCT, SHIPPING, Dimension, StarTables
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fits_memory, lookup
 from tallyhouse.operators.stacking import stack
 
 
@@ -136,12 +136,19 @@ def described_fact(star: StarTables) -> DataFrame:
 
 
 def with_members(star: StarTables, wanted: dict[Dimension, list[str]]) -> DataFrame:
-    """The fact with the wanted attributes of its members."""
+    """The fact with the wanted attributes of its members.
+
+    Dimensions that need a shuffle come first, the widest of them last, so that little text moves.
+    """
+    tables = {each.key: star.members[each].select(each.key, *wanted[each]) for each in wanted}
+    small = [key for key, members in tables.items() if fits_memory(members)]
+    large = [key for key in tables if key not in small]
     rows = star.fact
-    for each, names in wanted.items():
-        members = star.members[each].select(each.key, *names)
-        rows = lookup(rows, members, [each.key], keys_from=star.fact)
-    return rows
+    for key in sorted(large, key=lambda key: len(tables[key].columns)):
+        rows = lookup(rows, tables[key], [key], keys_from=star.fact)
+    for key in small:
+        rows = rows.join(F.broadcast(tables[key]), key, "left")
+    return rows.select(*star.fact.columns, *(name for names in wanted.values() for name in names))
 
 
 def _with_dates(star: StarTables, lines: DataFrame) -> DataFrame:

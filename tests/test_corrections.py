@@ -145,6 +145,14 @@ def test_corrections_reach_the_star_and_the_report_in_one_step(spark, warehouse,
     assert rows_of(report, "month", "sales") == [("2023-03", 10**6 + 200)]
 
 
+def test_the_new_lines_of_a_small_batch_are_numbered_by_key(spark, warehouse, orders):
+    orders.append(lines_frame(spark, line(1)))
+    run_star_job(warehouse)
+    propagate_corrections(warehouse, batch_frame(spark, *map(line, [9, 7, 8, 7])), "arrival_id")
+    fact = Star.current(warehouse).read().fact
+    assert rows_of(fact, "row_id", "sales_id") == [(1, 101), (7, 102), (8, 103), (9, 104)]
+
+
 def test_retention_keeps_the_newest_and_deletes_only_its_own_folders(spark, warehouse, orders):
     def fact_size() -> int:
         return spark.table(f"{warehouse.mart}.sales_fact").count()

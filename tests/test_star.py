@@ -1,23 +1,26 @@
 """Readers always see one complete build of the star and of the reports, with stable keys."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.dimensions import CUSTOMER, GEO
+from tallyhouse.operators.dimensions import CUSTOMER, FITS_FACT, GEO, with_dimension_keys
 from tallyhouse.plans.audit import Run, job_log
 from tallyhouse.plans.publishing import publish_reports, refresh_monthly_sales
 from tallyhouse.plans.row_loads import merge_rows
 from tallyhouse.plans.star import STAR_JOB, Star, run_star_job, update_star
 from tallyhouse.queries.common import staged_lines
-from tallyhouse.queries.star import DESCRIBED_FACT_SQL
+from tallyhouse.queries.star import CORRECTED_FACT_SQL, DESCRIBED_FACT_SQL, propagate_corrections
 from tallyhouse.reports.mart import BrokenStarError, check_keys, described_fact
 from tallyhouse.sources.keyed_tables import Snapshot
 from tallyhouse.sources.tables import LoadTable
-from tests.comparison import assert_gapless, assert_matches_sql, rows_of
+from tests.comparison import assert_gapless, assert_matches_sql, plan_of, rows_of
 from tests.samples import batch_frame, line, lines_frame
 from tests.stops import Stopped, stop_at
 
@@ -130,3 +133,32 @@ def test_the_monthly_report_takes_each_load_once(spark, warehouse, orders):
     merge_rows(orders, batch_frame(spark, line(2), line(4)), "arrival_id")
     recomputed = refresh_monthly_sales(warehouse, from_scratch=True)
     assert rows_of(recomputed) == [("2023-01", "Bench", 300, "new")]
+
+
+def shuffled_columns(rows) -> set[str]:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_lines_find_their_members_without_shuffling_their_text(spark, as_if_large):
+    lines = lines_frame(spark, line(1), line(2, customer_id="B"), line(3))
+    keyed = with_dimension_keys(lines, {CUSTOMER: CUSTOMER.build(lines)})
+    shuffled = shuffled_columns(keyed)
+    assert "row_id" in shuffled and "customer_name" not in shuffled
+    assert rows_of(keyed, "row_id", "cust_id") == [(1, 102), (2, 101), (3, 102)]
+
+
+def test_members_that_share_a_hash_keep_their_own_keys(spark, as_if_large):
+    lines = lines_frame(spark, line(1), line(2, customer_id="B"))
+    with patch.object(F, "xxhash64", lambda *names: F.lit(0)):
+        keyed = with_dimension_keys(lines, {CUSTOMER: CUSTOMER.build(lines)})
+    assert rows_of(keyed, "row_id", "cust_id") == [(1, 102), (2, 101)]
+
+
+def test_a_corrected_fact_is_described_without_being_shuffled(spark, awkward_dir, beyond_threshold):
+    fact = propagate_corrections(spark, awkward_dir)
+    assert "order_id" not in shuffled_columns(fact)
+    assert_matches_sql(fact.drop("sales_id", "old_sales_id"), CORRECTED_FACT_SQL, awkward_dir)
+    were_in_fact = staged_lines(spark, awkward_dir).where(FITS_FACT)
+    kept_their_key = fact.where("sales_id = old_sales_id")
+    assert rows_of(kept_their_key) == rows_of(fact.join(were_in_fact, "row_id", "semi"))
